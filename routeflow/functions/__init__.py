@@ -1 +1 @@
-"""Column expressions for JSON text, dates and times."""
+"""Column expressions for JSON text, dates, times and paths."""

@@ -1,5 +1,7 @@
 """Birth dates and ages."""
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,8 +50,14 @@ def whole_years(start: Column, end: Column) -> Column:
 
     ``months_between`` will not do: it lets someone born on 29 February age on 28 February.
     """
-    return F.call_function("div", _as_number(end) - _as_number(start), F.lit(10000)).cast("int")
+    return F.call_function("div", date_number(end) - date_number(start), F.lit(10000)).cast("int")
 
 
-def _as_number(date: Column) -> Column:
+def date_number(date: Column) -> Column:
+    """A date as the number yyyyMMdd."""
     return F.year(date).cast("long") * 10000 + F.month(date) * 100 + F.dayofmonth(date)
+
+
+def date_literal(day: datetime.date) -> Column:
+    """``day`` as a column, whatever the time zone of the machine."""
+    return F.lit(day.isoformat()).cast("date")

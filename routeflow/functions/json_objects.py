@@ -30,6 +30,18 @@ def parse_object(text: Column) -> Column:
     return F.from_json(text, "map<string, string>", _STRICT)
 
 
+def last_entries(fields: Column) -> Column:
+    """The key and value of each field of a parsed object; of a repeated field only the last."""
+    names, entries = F.map_keys(fields), F.map_entries(fields)
+    distinct = F.array_distinct(names)
+
+    def last_entry(name: Column) -> Column:
+        return F.element_at(entries, -F.array_position(F.reverse(names), name).cast("int"))
+
+    has_repeats = F.size(distinct) < F.size(names)
+    return F.when(has_repeats, F.transform(distinct, last_entry)).otherwise(entries)
+
+
 def needs_marking(text: Column) -> Column:
     """False only if every value is a string, a plain integer, a boolean or null."""
     return text.rlike(_NESTED_OR_INEXACT)

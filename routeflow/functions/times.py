@@ -5,6 +5,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from routeflow.functions.dates import date_number
+
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -48,3 +50,8 @@ def date_in_zone(time: Column | str, zone: str = "UTC") -> Column:
     """The calendar date that ``time`` has in ``zone``."""
     wall_clock = time if zone == "UTC" else F.from_utc_timestamp(time, zone)
     return F.date_from_unix_date(window_number(wall_clock, DAY).cast("int"))
+
+
+def hour_number(time: Column | str) -> Column:
+    """The UTC hour that holds ``time`` as the number yyyyMMddHH, which suits a folder name."""
+    return date_number(date_in_zone(time)) * 100 + F.pmod(window_number(time, HOUR), F.lit(24))

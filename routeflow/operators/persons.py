@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +16,9 @@ from routeflow.schemas import PERSON
 
 TEXT_FIELDS = ("uid", "name", "address", "dob")
 
+# Takes a person struct and gives another, so it can neither add nor drop a record.
+PersonMapping = Callable[[Column], Column]
+
 
 def parse_persons(messages: DataFrame, value: str = "msg_value") -> DataFrame:
     """Add uid, name, address, dob, ``stated_age``, ``birth_date`` and ``reason`` to each message.
@@ -20,43 +26,89 @@ def parse_persons(messages: DataFrame, value: str = "msg_value") -> DataFrame:
     The reasons are those of ``parse_records``, with ``bad_value`` named ``bad_age``, followed by
     ``bad_dob`` for a birth date that is missing or not dd-MM-yyyy.
     """
+    fields = [f"record.{name}" for name in TEXT_FIELDS]
     parsed = parse_records(messages, PERSON, value)
-    fields = {name: F.col(f"record.{name}") for name in TEXT_FIELDS}
-    parsed = parsed.withColumns({**fields, "stated_age": F.col("record.age")}).drop("record")
-    reason = F.col("reason")
-    return with_birth_date(parsed).withColumn(
-        "reason",
-        F.when(reason == "bad_value", "bad_age")
-        .when(reason.isNotNull(), reason)
-        .when(F.col("birth_date").isNull(), "bad_dob"),
-    )
+    parsed = parsed.selectExpr("* EXCEPT (record)", *fields, "record.age AS stated_age")
+    return with_birth_date(parsed).withColumn("reason", _person_reason())
 
 
 def with_birth_date(persons: DataFrame) -> DataFrame:
     """Set ``birth_date`` from the ``dob`` text; null if that is unreadable."""
-    return evaluate_once(persons, "birth_date", parse_birth_date(F.col("dob")))
+    return evaluate_once(persons, "birth_date", _birth_date())
+
 
+def age_on(day: Column) -> Column:
+    """Whole years from ``birth_date`` to ``day``."""
+    return whole_years(F.col("birth_date"), day)
 
-def age_on(day: Column | None = None) -> Column:
-    """Whole years from ``birth_date`` to ``day``, by default the UTC date of ``arrived_at``."""
-    return whole_years(F.col("birth_date"), date_in_zone("arrived_at") if day is None else day)
+
+@cache
+def age_on_arrival(zone: str = "UTC") -> Column:
+    """Whole years from ``birth_date`` to the date that ``arrived_at`` has in ``zone``."""
+    return age_on(date_in_zone("arrived_at", zone))
 
 
 def with_age(persons: DataFrame, day: Column | None = None) -> DataFrame:
-    """Set ``age`` and its ``branch``. An age that the record stated is never trusted."""
-    return persons.withColumn("age", age_on(day)).withColumn("branch", parity(F.col("age")))
+    """Set ``age`` and its ``branch`` as of ``day``, by default the UTC date of arrival."""
+    age = age_on_arrival() if day is None else age_on(day)
+    return persons.withColumn("age", age).withColumn("branch", parity(F.col("age")))
 
 
 def decode_persons(messages: DataFrame, day: Column | None = None) -> DataFrame:
-    """The valid messages, with their person fields, age and branch."""
+    """The valid messages, with their person fields, age and branch. A stated age is not trusted."""
     return with_age(accepted(parse_persons(messages)), day)
 
 
+def person_record() -> Column:
+    """The columns uid, name, address, dob and age as one struct."""
+    return F.struct(*PERSON.fieldNames())
+
+
+@cache
 def person_json() -> Column:
     """The columns uid, name, address, dob and age as the JSON text that every output uses."""
-    return record_json(F.struct(*PERSON.fieldNames()), PERSON)
+    return record_json(person_record(), PERSON)
 
 
-def with_output(persons: DataFrame) -> DataFrame:
-    """Add the outgoing message: ``out_key`` is the uid, even if null, and ``out_value`` the JSON."""
-    return persons.withColumns({"out_key": F.col("uid"), "out_value": person_json()})
+def with_output(persons: DataFrame, mapping: PersonMapping | None = None) -> DataFrame:
+    """Add the outgoing message: ``out_key`` is the uid, even if null, and ``out_value`` the JSON.
+
+    A ``mapping`` changes only this message; the person's columns, and so the branch, stay.
+    """
+    if mapping is None:
+        return persons.withColumns({"out_key": F.col("uid"), "out_value": person_json()})
+    mapped = F.col("_mapped")
+    return (
+        persons.withColumn("_mapped", mapping(person_record()))
+        .withColumns({"out_key": mapped["uid"], "out_value": record_json(mapped, PERSON)})
+        .drop("_mapped")
+    )
+
+
+def masking(salt: str) -> PersonMapping:
+    """A mapping that removes name and address and replaces the uid by its salted SHA-256."""
+
+    def mask(person: Column) -> Column:
+        removed = F.lit(None).cast("string")
+        return (
+            person.withField("uid", F.sha2(F.concat(F.lit(salt), person["uid"]), 256))
+            .withField("name", removed)
+            .withField("address", removed)
+        )
+
+    return mask
+
+
+@cache
+def _birth_date() -> Column:
+    return parse_birth_date(F.col("dob"))
+
+
+@cache
+def _person_reason() -> Column:
+    reason = F.col("reason")
+    return (
+        F.when(reason == "bad_value", "bad_age")
+        .when(reason.isNotNull(), reason)
+        .when(F.col("birth_date").isNull(), "bad_dob")
+    )

@@ -15,7 +15,8 @@ integer fields drop the fraction of a number.
 from __future__ import annotations
 
 import operator
-from functools import reduce
+from functools import cache, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,43 +65,17 @@ def parse_records(messages: DataFrame, schema: StructType, value: str = "msg_val
     for rejected messages too. ``reason`` is null for an accepted message. ``has_nested`` tells
     whether a string field is nested, even where an earlier reason applies.
     """
-    _check_flat(schema)
-    text, marked, fields = F.col(value), F.col("_marked"), F.col("_fields")
-    parsed = evaluate_once(
-        messages.withColumn("_marked", json_objects.needs_marking(text)),
-        "_fields",
-        json_objects.parse_object(F.when(marked, json_objects.mark_scalars(text)).otherwise(text)),
-    )
-    # Reversed, so that the search for a field finds its last value.
-    parsed = parsed.withColumns(
-        {"_names": F.reverse(F.map_keys(fields)), "_values": F.reverse(F.map_values(fields))}
-    )
-    found, typed, nested, unreadable = {}, [], [], []
-    for position, field in enumerate(schema):
-        index = F.array_position("_names", field.name).cast("int") - 1
-        found[f"_field{position}"] = F.get("_values", index)
-        raw = F.col(f"_field{position}")
-        content = F.when(marked, json_objects.marked_text(raw)).otherwise(raw)
-        is_nested = marked & raw.isNotNull() & content.isNull()
-        if field.dataType == StringType():
-            typed.append(content.alias(field.name))
-            nested.append(is_nested)
-        else:
-            read = _read_as(field.dataType, content, is_literal=marked & ~raw.startswith(":"))
-            typed.append(read.alias(field.name))
-            unreadable.append(is_nested | (read.isNull() & ~content.rlike(_NO_VALUE)))
+    steps = _parsing_steps(schema, value)
+    parsed = evaluate_once(messages.withColumn("_marked", steps.marked), "_fields", steps.fields)
+    parsed = parsed.withColumns(steps.entries).withColumns(steps.found)
+    parsed = evaluate_once(parsed, "reason", steps.reason).withColumns(steps.results)
+    return parsed.drop("_marked", "_fields", *steps.entries, *steps.found)
 
-    known = F.array(*map(F.lit, schema.fieldNames()))
-    reason = (
-        F.when(fields.isNull(), "malformed")
-        .when(F.size(F.array_except("_names", known)) > 0, "unknown_field")
-        .when(_any(nested), "nested_value")
-        .when(_any(unreadable), "bad_value")
-    )
-    parsed = evaluate_once(parsed.withColumns(found), "reason", reason)
-    return parsed.withColumns({"record": F.struct(*typed), "has_nested": _any(nested)}).drop(
-        "_marked", "_fields", "_names", "_values", *found
-    )
+
+def read_text_field(messages: DataFrame, name: str, value: str = "msg_value") -> DataFrame:
+    """Add one string field of any well-formed message, whatever else is wrong with the message."""
+    parsed = parse_records(messages, StructType().add(name, StringType()), value)
+    return parsed.select(*messages.columns, F.col("record")[name].alias(name))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -123,6 +98,56 @@ def record_json(record: Column, schema: StructType) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
+class _Steps(NamedTuple):
+    marked: Column
+    fields: Column
+    entries: dict[str, Column]
+    found: dict[str, Column]
+    reason: Column
+    results: dict[str, Column]
+
+
+@cache
+def _parsing_steps(schema: StructType, value: str) -> _Steps:
+    """Cached, since building these takes longer than running them on a small micro-batch."""
+    _check_flat(schema)
+    text, marked, fields = F.col(value), F.col("_marked"), F.col("_fields")
+    found, typed, nested, unreadable = {}, [], [], []
+    for position, field in enumerate(schema):
+        index = F.array_position("_names", field.name).cast("int") - 1
+        found[f"_field{position}"] = F.get("_values", index)
+        raw = F.col(f"_field{position}")
+        content = F.when(marked, json_objects.marked_text(raw)).otherwise(raw)
+        is_nested = marked & raw.isNotNull() & content.isNull()
+        if field.dataType == StringType():
+            typed.append(content.alias(field.name))
+            nested.append(is_nested)
+        else:
+            read = _read_as(field.dataType, content, is_literal=marked & ~raw.startswith(":"))
+            typed.append(read.alias(field.name))
+            unreadable.append(is_nested | (read.isNull() & ~content.rlike(_NO_VALUE)))
+
+    known = F.array(*map(F.lit, schema.fieldNames()))
+    exact_text = F.when(marked, json_objects.mark_scalars(text)).otherwise(text)
+    return _Steps(
+        marked=json_objects.needs_marking(text),
+        fields=json_objects.parse_object(exact_text),
+        # Reversed, so that the search for a field finds its last value.
+        entries={
+            "_names": F.reverse(F.map_keys(fields)),
+            "_values": F.reverse(F.map_values(fields)),
+        },
+        found=found,
+        reason=(
+            F.when(fields.isNull(), "malformed")
+            .when(F.size(F.array_except("_names", known)) > 0, "unknown_field")
+            .when(_any(nested), "nested_value")
+            .when(_any(unreadable), "bad_value")
+        ),
+        results={"record": F.struct(*typed), "has_nested": _any(nested)},
+    )
+
+
 def _read_as(data_type: DataType, content: Column, is_literal: Column) -> Column:
     if data_type not in _INTEGER_BITS:
         spelling = _BOOLEAN if data_type == BooleanType() else _DECIMAL

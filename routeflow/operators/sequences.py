@@ -1,0 +1,77 @@
+"""Each key's rows in order, without sorting any key in a single task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from routeflow.operators.lookup import Lookup
+from routeflow.session import shuffle_partitions
+from routeflow.storage import materialize_measured
+
+_CUTS_PER_TASK = 16
+
+
+def with_neighbours(
+    rows: DataFrame, key: str, order: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """Add each row's ``row_no`` within its key, and ``values`` of its ``previous`` and ``next`` row.
+
+    The result is that of ``row_number``, ``lag`` and ``lead`` over the key, which must not be null;
+    ``order`` must be unique within a key. Large keys are cut into consecutive slices that are
+    sorted independently. What a slice needs from the others comes from a summary with one row per
+    slice, joined on the partitioning that the sort has already made.
+    """
+    sliced = _with_slices(rows, key, order)
+    value, position = F.struct(*values), F.struct(*order)
+    across = Window.partitionBy(key).orderBy("_slice")
+    borders = (
+        sliced.where("_is_cut")
+        .groupBy(key, "_slice")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.min_by(value, position).alias("head"),
+            F.max_by(value, position).alias("tail"),
+        )
+        .select(
+            key,
+            "_slice",
+            (F.sum("n_rows").over(across) - F.col("n_rows")).alias("_n_before"),
+            F.lag("tail").over(across).alias("_before"),
+            F.lead("head").over(across).alias("_after"),
+        )
+    )
+    within = Window.partitionBy(key, "_slice").orderBy(*order)
+    ordered = sliced.select(
+        "*",
+        F.row_number().over(within).alias("_row_no"),
+        F.lag(value).over(within).alias("_previous"),
+        F.lead(value).over(within).alias("_next"),
+    )
+    return ordered.join(borders, [key, "_slice"], "left").select(
+        *rows.columns,
+        (F.zeroifnull("_n_before") + F.col("_row_no")).alias("row_no"),
+        F.coalesce("_previous", "_before").alias("previous"),
+        F.coalesce("_next", "_after").alias("next"),
+    )
+
+
+def _with_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Cut at rows drawn by their hash, so that a key gets slices in proportion to its size."""
+    rows, n_rows = materialize_measured(rows, "sequences", F.count("*"))
+    n_cuts = _CUTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    position = F.struct(*order)
+    draw = F.xxhash64(key, *order) / 2.0**64 + 0.5
+    cuts = rows.where(draw * n_rows < n_cuts).groupBy(key)
+    cuts = cuts.agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
+
+    sliced = Lookup(cuts).join(rows, [key], "left").withColumn("_slice", F.lit(0))
+    # A binary search for the number of cuts at or before the row.
+    passed = F.col("_slice")
+    for power in reversed(range(n_cuts.bit_length())):
+        further = passed + 2**power
+        reaches = F.try_element_at("_cuts", further) <= position
+        sliced = sliced.withColumn("_slice", F.when(reaches, further).otherwise(passed))
+    return sliced.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts")

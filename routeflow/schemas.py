@@ -1,4 +1,4 @@
-"""The person record, and the layout of every table that the jobs read."""
+"""The person record, and the layout of the tables that jobs share."""
 
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -25,6 +25,13 @@ MESSAGES = (
 )
 OFFSET_COMMITS = "group_id string, partition_no bigint, next_offset bigint, committed_at timestamp"
 REGISTRY = "uid string, name string, address string, dob string, age int, updated_at timestamp"
+TOPIC_RECORDS = (
+    "partition_no bigint, msg_offset bigint, topic string, out_key string, out_value string"
+)
+QUARANTINE = (
+    "partition_no bigint, msg_offset bigint, arrived_at timestamp, msg_key string, "
+    "msg_value string, reason string"
+)
 
 TABLES = {
     "person_messages": MESSAGES,

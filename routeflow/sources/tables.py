@@ -3,18 +3,48 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from routeflow.schemas import TABLES
-from routeflow.sources.topics import read_folder_topic
+from routeflow.sources.topics import BATCH_BYTES, read_folder_topic
 from routeflow.storage import literal
 
 
 def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(literal(table_path(data_dir, name)))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, **options) -> DataFrame:
-    """A captured topic as a stream; ``options`` are those of ``read_folder_topic``."""
-    return read_folder_topic(spark, table_path(data_dir, name), TABLES[name], **options)
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
+    """A captured topic as a stream."""
+    return read_folder_topic(spark, table_path(data_dir, name), TABLES[name], batch_bytes)
+
+
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table whose rows cost far more to parse than to move.
+
+    If it has too few splits to keep half of the cores busy, its rows are dealt out to all of them.
+    A table of any real size is not shuffled.
+    """
+    table = read_table(spark, data_dir, name)
+    return _on_all_cores(table, n_splits=table.rdd.getNumPartitions())
+
+
+def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captured input topic, ready to be parsed."""
+    return read_for_parsing(spark, data_dir, "person_messages")
+
+
+def stream_messages(
+    spark: SparkSession, data_dir: str, batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
+    """The captured input topic as a stream, ready to be parsed."""
+    n_splits = read_table(spark, data_dir, "person_messages").rdd.getNumPartitions()
+    return _on_all_cores(stream_table(spark, data_dir, "person_messages", batch_bytes), n_splits)
+
+
+def _on_all_cores(rows: DataFrame, n_splits: int) -> DataFrame:
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(n_cores) if 2 * n_splits < n_cores else rows

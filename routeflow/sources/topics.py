@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 import posixpath
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +48,8 @@ def read_broker_topic(
     servers: str,
     topic: str,
     start: str = LATEST,
-    options: dict[str, str] | None = None,
+    options: Mapping[str, str] | None = None,
+    wall_clock: bool = True,
 ) -> DataFrame:
     """Subscribe to a Kafka topic. Needs the ``spark-sql-kafka-0-10`` package.
 
@@ -63,11 +65,11 @@ def read_broker_topic(
         .option("includeHeaders", "true")
         .load()
     )
-    return messages_from_records(records)
+    return messages_from_records(records, wall_clock)
 
 
-def messages_from_records(records: DataFrame) -> DataFrame:
-    """Kafka records as messages, with the wall clock as their arrival time.
+def messages_from_records(records: DataFrame, wall_clock: bool = True) -> DataFrame:
+    """Kafka records as messages that arrive now, or without ``wall_clock`` at their own timestamp.
 
     On a stream the clock is read once per batch and saved with it, so a batch that is replayed after
     a crash keeps its ages and windows.
@@ -75,7 +77,7 @@ def messages_from_records(records: DataFrame) -> DataFrame:
     return records.select(
         F.col("partition").cast("long").alias("partition_no"),
         F.col("offset").alias("msg_offset"),
-        F.current_timestamp().alias("arrived_at"),
+        (F.current_timestamp() if wall_clock else F.col("timestamp")).alias("arrived_at"),
         F.col("timestamp").alias("sent_at"),
         _header("producer").alias("producer"),
         F.col("key").cast("string").alias("msg_key"),

@@ -5,13 +5,13 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
+
+from routeflow.session import configured, quick_listing
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class FileSystem:
@@ -25,40 +25,51 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def make_folder(self, path: str) -> None:
         if not self._fs.mkdirs(self._path(path)):
             raise OSError(f"could not create {path}")
 
-    def find(self, folder: str, pattern: str = "*") -> list[str]:
-        """Sorted paths under ``folder``, relative to it, that match a glob and are not hidden."""
-        depth = pattern.count("/") + 1
-        visible = "/".join("[^_.]*" if part == "*" else part for part in pattern.split("/"))
-        found = self._fs.globStatus(self._path(f"{literal(folder)}/{visible}")) or []
-        paths = (status.getPath().toString().split("/")[-depth:] for status in found)
-        return sorted("/".join(parts) for parts in paths if parts[-1][0] not in "_.")
+    def find(self, folder: str, depth: int = 1) -> list[str]:
+        """Sorted paths ``depth`` levels under ``folder``, relative to it, that are not hidden."""
+        found = self._fs.globStatus(self._path(literal(folder) + "/[^_.]*" * depth)) or []
+        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
 
-    def move(self, source: str, target: str) -> None:
-        """Rename a file or folder to a path that must not exist yet."""
+    def move(self, source: str, target: str) -> bool:
+        """Rename a file or folder. If the target exists, change nothing and return False."""
         destination = self._path(target)
         if self._fs.exists(destination):
-            raise FileExistsError(target)
+            return False
         self._fs.mkdirs(destination.getParent())
         if not self._fs.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
+        return True
 
-    def read_text(self, path: str) -> str:
+    def read_text(self, path: str) -> str | None:
+        """The content of a small file, or None if there is no such file."""
+        if not self.exists(path):
+            return None
         stream = self._fs.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def write_text(self, path: str, text: str) -> None:
-        stream = self._fs.create(self._path(path), False)
+    def create_text(self, path: str, text: str) -> bool:
+        """Make a small file appear whole. If it exists, leave it as it is and return False."""
+        if self.exists(path):
+            return False
+        folder, _, name = path.rpartition("/")
+        draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+        stream = self._fs.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        return self.move(draft, path)
 
 
 def literal(path: str) -> str:
@@ -66,6 +77,12 @@ def literal(path: str) -> str:
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
+def load(spark: SparkSession, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
+    """Open exactly these paths, however many there are."""
+    with configured(spark, quick_listing(spark)):
+        return reader.load([literal(path) for path in paths])
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session falls back to a temp folder."""
     context = spark.sparkContext
@@ -83,42 +100,21 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/routeflow/{label}-{uuid.uuid4().hex}"
 
 
-@contextmanager
-def quick_listing(spark: SparkSession) -> Iterator[None]:
-    """List many folders with one task per core instead of one task per folder."""
-    before = spark.conf.get(_LISTING_TASKS)
-    spark.conf.set(_LISTING_TASKS, str(spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(_LISTING_TASKS, before)
-
-
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty frame that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+def store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``rows`` as a new Parquet table and return that table. The folder must not exist."""
+    spark = rows.sparkSession
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    reader = spark.read.format("parquet").schema(rows.schema)
+    return load(spark, reader, [folder]).select(*rows.columns)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where losing an executor cannot harm them."""
-    path = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
+    return store(rows, scratch_folder(rows.sparkSession, label))
 
 
-def materialize_measured(rows: DataFrame, label: str, **metrics: Column) -> tuple[DataFrame, dict]:
-    """Like ``materialize``, and evaluate some aggregates over the rows during the same pass."""
+def materialize_measured(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, int]:
+    """Like ``materialize``, and evaluate a count or sum over the rows during the same pass."""
     observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
-    stored = materialize(rows.observe(observation, *named), label)
-    return stored, observation.get
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` while several outputs read them. Lost blocks are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    stored = materialize(rows.observe(observation, measure.alias("measure")), label)
+    return stored, observation.get["measure"] or 0
