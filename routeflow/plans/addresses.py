@@ -43,3 +43,11 @@ def flat_map_records(spark: SparkSession, data_dir: str, folder: str = "") -> Da
     folder = folder or scratch_folder(spark, "addresses")
     pieces, _ = flat_map_to_tables(persons, address_splitter(), ADDRESS_PIECES, folder)
     return pieces
+
+
+ADDRESS_PIECES_SQL = """
+SELECT uid, generate_subscripts(pieces, 1)::INT AS piece_no, unnest(pieces) AS piece
+FROM (
+    SELECT uid, [trim(p, ' ') FOR p IN string_split(address, ',') IF trim(p, ' ') != ''] AS pieces
+    FROM person_registry)
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from routeflow import duckdb_sql as sql
 from routeflow.operators.components import connected_components
 from routeflow.operators.lookup import Lookup
 from routeflow.operators.persons import decode_persons
@@ -37,3 +38,15 @@ def alias_groups(messages: DataFrame) -> DataFrame:
 def link_person_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the uids in the captured topic by person."""
     return alias_groups(read_messages(spark, data_dir))
+
+
+ALIAS_GROUPS_SQL = f"""
+WITH RECURSIVE seen AS MATERIALIZED (
+    SELECT DISTINCT uid, msg_key FROM {sql.VALID_RECORDS} WHERE uid != ''),
+links AS MATERIALIZED (
+    SELECT unnest([uid, msg_key]) AS here, unnest([msg_key, uid]) AS there
+    FROM seen WHERE msg_key IN (SELECT uid FROM seen)),
+reached(uid, here) AS (
+    SELECT uid, uid FROM seen UNION SELECT uid, there FROM reached JOIN links USING (here))
+SELECT uid, min(here) AS person_uid, count(*) AS n_uids FROM reached GROUP BY uid
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from routeflow import duckdb_sql as sql
 from routeflow.operators.persons import decode_persons
 from routeflow.operators.routing import parity
 from routeflow.sources.tables import read_messages
@@ -55,3 +56,20 @@ def hot_output_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def age_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the captured topic's records divide over ages, and so over the two branches."""
     return age_counts(read_messages(spark, data_dir))
+
+
+HOTTEST_KEYS_SQL = f"""
+SELECT branch, row_number() OVER (PARTITION BY branch ORDER BY n_records DESC, uid)::INT AS key_rank,
+    uid, n_records, branch_share
+FROM (
+    SELECT branch, uid, count(*) AS n_records,
+        count(*) / sum(count(*)) OVER (PARTITION BY branch) AS branch_share
+    FROM {sql.VALID_RECORDS} GROUP BY branch, uid)
+WHERE uid IS NOT NULL QUALIFY key_rank <= 20
+"""
+
+AGE_COUNTS_SQL = f"""
+SELECT age, branch, count(*) AS n_records, count(DISTINCT uid) AS n_persons,
+    count(*) / sum(count(*)) OVER () AS record_share
+FROM {sql.VALID_RECORDS} GROUP BY age, branch
+"""

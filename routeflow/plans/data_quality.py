@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routeflow import duckdb_sql as sql
 from routeflow.functions import json_objects
 from routeflow.functions.dates import written_day, written_month
 from routeflow.functions.times import date_in_zone
@@ -96,3 +97,46 @@ def stated_age_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def doubtful_birth_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the captured topic that are routed although their birth date is doubtful."""
     return birth_date_doubts(read_messages(spark, data_dir))
+
+
+FIELD_PROFILE_SQL = f"""
+SELECT field_name,
+    CASE list_reverse(spellings)[list_position(list_reverse(names), field_name)][1]
+        WHEN '"' THEN 'string' WHEN '{{' THEN 'object' WHEN '[' THEN 'array' WHEN 'n' THEN 'null'
+        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END AS json_type,
+    count(*) AS n_messages, count(DISTINCT producer) AS n_producers,
+    {sql.utc("min(arrived_at)")} AS first_seen,
+    field_name IN ('uid', 'name', 'address', 'dob', 'age') AS is_known
+FROM (
+    SELECT *, unnest(list_distinct(names)) AS field_name
+    FROM {sql.objects("person_messages", "msg_value")})
+GROUP BY field_name, json_type
+"""
+
+DATE_ORDERS_SQL = rf"""
+SELECT producer,
+    count(*) FILTER (a BETWEEN '13' AND '31' AND b BETWEEN '01' AND '12') AS n_day_first,
+    count(*) FILTER (a BETWEEN '01' AND '12' AND b BETWEEN '13' AND '31') AS n_month_first,
+    count(*) FILTER (a BETWEEN '01' AND '12' AND b BETWEEN '01' AND '12' AND a != b) AS n_ambiguous,
+    CASE WHEN n_day_first > n_month_first THEN 'day_first'
+        WHEN n_day_first < n_month_first THEN 'month_first' ELSE 'unknown' END AS date_order
+FROM (
+    SELECT producer, dob[1:2] AS a, dob[4:5] AS b FROM {sql.MESSAGE_VERDICTS}
+    WHERE regexp_full_match(dob, '\d\d-\d\d-\d{{4}}'))
+GROUP BY producer
+"""
+
+AGE_DRIFT_SQL = f"""
+SELECT producer, count(*) AS n_stated, count(*) FILTER (difference > 0) AS n_wrong,
+    count(*) FILTER (difference % 2 = 1) AS n_wrong_branch, max(difference) AS max_difference
+FROM (SELECT producer, abs(stated_age::BIGINT - age) AS difference FROM {sql.VALID_RECORDS})
+WHERE difference IS NOT NULL GROUP BY producer
+"""
+
+BIRTH_DATE_DOUBTS_SQL = f"""
+SELECT DISTINCT partition_no, msg_offset, uid, dob, age,
+    CASE WHEN birth_date > {sql.utc("arrived_at")}::DATE THEN 'future'
+        WHEN age > 120 THEN 'too_old'
+        WHEN dob[1:2] != strftime(birth_date, '%d') THEN 'no_such_day' END AS doubt
+FROM {sql.VALID_RECORDS} WHERE doubt IS NOT NULL
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, IntegralType, StructType
 
+from routeflow import duckdb_sql as sql
 from routeflow.operators.persons import decode_persons, parse_persons
 from routeflow.operators.records import parse_records, record_json
 from routeflow.operators.routing import filter_even, filter_odd, parity
@@ -63,3 +64,26 @@ def route_other_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     events = read_for_parsing(spark, data_dir, "events")
     routed = route_by_parity(events, EVENT_PROPS, "k", scratch_folder(spark, "events"), "props")
     return routed.select("event_id", "outcome", "out_value")
+
+
+MESSAGE_VERDICTS_SQL = f"SELECT partition_no, msg_offset, reason FROM {sql.MESSAGE_VERDICTS}"
+
+PERSON_RECORDS_SQL = f"""
+SELECT partition_no, msg_offset, uid, name, address, dob, age, branch FROM {sql.VALID_RECORDS}
+"""
+
+EVEN_PERSONS_SQL = f"SELECT uid, name, address, dob, age FROM {sql.VALID_RECORDS} WHERE age % 2 = 0"
+
+ODD_PERSONS_SQL = f"SELECT uid, name, address, dob, age FROM {sql.VALID_RECORDS} WHERE age % 2 != 0"
+
+EVENT_OUTCOMES_SQL = f"""
+SELECT event_id,
+    CASE WHEN NOT is_object THEN 'malformed'
+        WHEN NOT list_has_all(['k'], names) THEN 'unknown_field'
+        WHEN {sql.is_bad_integer("raw")} THEN 'bad_value'
+        ELSE {sql.branch("k")} END AS outcome,
+    if(outcome IN ('even', 'odd'), json_object('k', k)::VARCHAR, NULL) AS out_value
+FROM (
+    SELECT *, coalesce({sql.as_integer("raw")}, 0) AS k
+    FROM (SELECT *, {sql.spelling("k")} AS raw FROM {sql.objects("events", "props")}))
+"""

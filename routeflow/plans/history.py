@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routeflow import duckdb_sql as sql
 from routeflow.operators.persons import decode_persons
 from routeflow.operators.routing import parity
 from routeflow.operators.sequences import with_neighbours
@@ -60,3 +61,22 @@ def _records(messages: DataFrame, *columns: str) -> DataFrame:
     """The valid records that have a uid, each log position once."""
     persons = decode_persons(messages).where("uid IS NOT NULL")
     return persons.select("uid", *ARRIVAL_ORDER, *columns).distinct()
+
+
+PERSON_VERSIONS_SQL = f"""
+SELECT uid, row_number() OVER in_order AS version_no, name, address, dob,
+    {sql.utc("arrived_at")} AS valid_from, lead({sql.utc("arrived_at")}) OVER in_order AS valid_to
+FROM (
+    SELECT * FROM {sql.VALID_RECORDS} WHERE uid IS NOT NULL
+    QUALIFY [name, address, dob] IS DISTINCT FROM lag([name, address, dob]) OVER (
+        PARTITION BY uid ORDER BY arrived_at, partition_no, msg_offset))
+WINDOW in_order AS (PARTITION BY uid ORDER BY arrived_at, partition_no, msg_offset)
+"""
+
+BRANCH_SWITCHES_SQL = f"""
+SELECT partition_no, msg_offset, uid, lag(age) OVER in_order AS old_age, age AS new_age,
+    branch AS new_branch, if(dob = lag(dob) OVER in_order, 'birthday', 'dob_changed') AS cause
+FROM {sql.VALID_RECORDS} WHERE uid IS NOT NULL
+WINDOW in_order AS (PARTITION BY uid ORDER BY arrived_at, partition_no, msg_offset)
+QUALIFY branch != lag(branch) OVER in_order
+"""

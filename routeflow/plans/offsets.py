@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from routeflow import duckdb_sql as sql
 from routeflow.operators.latest import current_commits
 from routeflow.operators.lookup import Lookup
 from routeflow.session import shuffle_partitions
@@ -143,3 +144,27 @@ def _report_rows(groups: DataFrame, partitions: DataFrame) -> DataFrame:
     dealt = groups.withColumn("task", F.pmod(F.hash("group_id"), F.lit(n_tasks)))
     copies = partitions.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(n_tasks - 1))))
     return dealt.join(copies, "task").drop("task")
+
+
+OFFSET_COVERAGE_SQL = """
+SELECT partition_no, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
+    count(DISTINCT msg_offset) AS n_records, count(*) - n_records AS n_repeats,
+    count(*) FILTER (gap > 0) AS n_gaps, sum(gap)::BIGINT AS n_missing, max(gap) AS longest_gap
+FROM (
+    SELECT partition_no, msg_offset,
+        greatest(msg_offset - lag(msg_offset) OVER in_order - 1, 0) AS gap
+    FROM person_messages WINDOW in_order AS (PARTITION BY partition_no ORDER BY msg_offset))
+GROUP BY partition_no
+"""
+
+LAG_BY_GROUP_SQL = f"""
+SELECT group_id, r.partition_no, next_offset AS committed_offset,
+    count(DISTINCT msg_offset) AS n_waiting, {sql.utc("min(arrived_at)")} AS oldest_waiting
+FROM (
+    SELECT partition_no, unnest((SELECT list(DISTINCT group_id) FROM offset_commits)) AS group_id
+    FROM (SELECT DISTINCT partition_no FROM person_messages)) r
+LEFT JOIN {sql.CURRENT_COMMITS} USING (group_id, partition_no)
+LEFT JOIN person_messages m
+    ON m.partition_no = r.partition_no AND (msg_offset >= next_offset) IS NOT FALSE
+GROUP BY ALL
+"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routeflow import duckdb_sql as sql
 from routeflow.operators.persons import parse_persons, with_age
 from routeflow.schemas import POSITION
 from routeflow.settings import FILTER, SPLIT
@@ -80,3 +81,33 @@ def _fault(found_in: str) -> Column:
 
 def _expected_age() -> Column:
     return F.when(F.isnull("reason"), F.col("age")).alias("expected_age")
+
+
+JOB_DIFFERENCES_SQL = """
+SELECT branch, line_text,
+    count(*) FILTER (job = 'filter') AS n_filter, count(*) FILTER (job = 'split') AS n_split
+FROM window_lines WHERE line_text != '' GROUP BY ALL HAVING n_filter != n_split
+"""
+
+SINK_DIFFERENCES_SQL = """
+WITH published AS (
+    SELECT topic AS branch, msg_value AS out_value, count(DISTINCT (partition_no, msg_offset)) AS n
+    FROM routed_messages WHERE msg_value != '' GROUP BY ALL),
+filed AS (
+    SELECT branch, line_text AS out_value, count(*) AS n
+    FROM window_lines WHERE line_text != '' GROUP BY ALL)
+SELECT branch, out_value, coalesce(published.n, 0) AS n_topic, coalesce(filed.n, 0) AS n_file,
+    CASE WHEN n_topic = 0 THEN 'missing_in_topic' WHEN n_file = 0 THEN 'missing_in_files'
+        ELSE 'count_differs' END AS status
+FROM published FULL JOIN filed USING (branch, out_value) WHERE n_topic != n_file
+"""
+
+RECORD_FAULTS_SQL = f"""
+SELECT DISTINCT topic, partition_no, msg_offset,
+    CASE WHEN reason IS NOT NULL THEN 'invalid'
+        WHEN coalesce(stated_age, 0) != age THEN 'wrong_age'
+        WHEN topic != age_branch THEN 'wrong_branch'
+        WHEN msg_key IS DISTINCT FROM uid THEN 'wrong_key' END AS fault,
+    if(reason IS NULL, age, NULL) AS expected_age
+FROM {sql.verdicts("routed_messages")} WHERE msg_value IS NOT NULL AND fault IS NOT NULL
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from routeflow import duckdb_sql as sql
 from routeflow.functions.times import MINUTE, micros, window_number
 from routeflow.operators.lookup import Lookup
 from routeflow.operators.persons import decode_persons
@@ -113,3 +114,25 @@ def _undo_rounding(estimates: DataFrame, delays: DataFrame) -> DataFrame:
     return stored.table.join(exact, "key", "left").select(
         "producer", "n_rows", *(F.coalesce(f"exact_{name}", name).alias(name) for name in _QUANTILES)
     )
+
+
+SILENCES_SQL = f"""
+WITH active AS (SELECT DISTINCT producer, {sql.minute("arrived_at")} AS start FROM person_messages),
+fenced AS (
+    SELECT * FROM active
+    UNION SELECT producer, (SELECT min(start) FROM active) - INTERVAL 1 MINUTE FROM active
+    UNION SELECT producer, (SELECT max(start) FROM active) + INTERVAL 1 MINUTE FROM active)
+SELECT *, date_diff('minute', silent_from, silent_until) AS n_minutes
+FROM (
+    SELECT producer, start + INTERVAL 1 MINUTE AS silent_from,
+        lead(start) OVER (PARTITION BY producer ORDER BY start) AS silent_until
+    FROM fenced WHERE producer IS NOT NULL)
+WHERE n_minutes >= 3
+"""
+
+KEY_CHANGES_SQL = f"""
+SELECT producer, count(*) FILTER (msg_key = uid) AS n_same,
+    count(*) FILTER (msg_key != uid) AS n_changed,
+    count(uid) FILTER (msg_key IS NULL) AS n_key_added, count(*) - count(uid) AS n_no_uid
+FROM {sql.VALID_RECORDS} GROUP BY producer
+"""

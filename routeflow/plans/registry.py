@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routeflow import duckdb_sql as sql
 from routeflow.functions.dates import date_literal
 from routeflow.functions.times import date_in_zone
 from routeflow.operators.persons import age_on, with_age, with_birth_date, with_output
@@ -68,3 +69,23 @@ def reroute_after_birthdays(
     topics = FolderTopics(spark, scratch_folder(spark, "birthdays"))
     publish_birthday_moves(read_table(spark, data_dir, "person_registry"), last_run, today, topics)
     return topics.read().select("topic", "out_key", "out_value")
+
+
+_AGES_SQL = f"""(
+    SELECT uid, name, address, dob, birth_date,
+        {sql.age(day=f"DATE '{EVE}'")} AS eve_age, {sql.age(day=f"DATE '{MORNING}'")} AS morning_age
+    FROM (SELECT *, {sql.birth_date("dob")} AS birth_date FROM person_registry))"""
+
+REGISTRY_AGES_SQL = f"""
+SELECT uid, birth_date, eve_age AS age, {sql.branch("eve_age")} AS branch FROM {_AGES_SQL}
+"""
+
+REGISTRY_MESSAGES_SQL = f"""
+SELECT uid AS out_key, {sql.person_json(age="coalesce(age, 0)")} AS out_value FROM person_registry
+"""
+
+BIRTHDAY_MOVES_SQL = f"""
+SELECT unnest([{sql.branch("eve_age")}, {sql.branch("morning_age")}]) AS topic, uid AS out_key,
+    unnest([NULL, {sql.person_json(age="morning_age")}]) AS out_value
+FROM {_AGES_SQL} WHERE (morning_age - eve_age) % 2 != 0
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from routeflow import duckdb_sql as sql
 from routeflow.functions.dates import respell_birth_date
 from routeflow.operators.persons import parse_persons, person_json, with_age, with_birth_date
 from routeflow.operators.records import rejected
@@ -86,3 +87,27 @@ def repair_rejects(spark: SparkSession, data_dir: str, folder: str = "") -> Data
     repaired, quarantine = repair(read_messages(spark, data_dir), folder)
     both = repaired.unionByName(quarantine, allowMissingColumns=True)
     return both.select(*POSITION, "reason", "branch", "out_value")
+
+
+REASONS_BY_PRODUCER_SQL = f"""
+SELECT producer, reason, count(*) AS n_rejected,
+    count(*) / sum(count(*)) OVER (PARTITION BY producer) AS reject_share,
+    {sql.utc("min(arrived_at)")} AS first_seen, {sql.utc("max(arrived_at)")} AS last_seen
+FROM {sql.MESSAGE_VERDICTS} GROUP BY producer, reason QUALIFY reason IS NOT NULL
+"""
+
+REPAIR_OUTCOMES_SQL = rf"""
+WITH respelled AS MATERIALIZED (
+    SELECT *, trim(dob, ' ' || chr(9) || chr(13) || chr(10)) AS trimmed,
+        regexp_split_to_array(trimmed, '[-/.T]') AS parts,
+        CASE WHEN reason = 'malformed' OR has_nested THEN NULL
+            WHEN regexp_full_match(trimmed, '(?s)\d{{4}}-\d\d-\d\d(T.*)?')
+            THEN concat_ws('-', parts[3], parts[2], parts[1])
+            WHEN regexp_full_match(trimmed, '\d\d?[-/.]\d\d?[-/.]\d{{4}}')
+            THEN concat_ws('-', lpad(parts[1], 2, '0'), lpad(parts[2], 2, '0'), parts[3])
+            ELSE trimmed END AS new_dob
+    FROM {sql.MESSAGE_VERDICTS} WHERE reason IS NOT NULL)
+SELECT partition_no, msg_offset, reason, {sql.branch("new_age")} AS branch,
+    if(new_age IS NOT NULL, {sql.person_json(dob="new_dob", age="new_age")}, NULL) AS out_value
+FROM (SELECT *, {sql.age(born=sql.birth_date("new_dob"))} AS new_age FROM respelled)
+"""

@@ -7,6 +7,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routeflow import duckdb_sql as sql
 from routeflow.functions.times import window_floor
 from routeflow.settings import DEFAULT_SETTINGS, RouteSettings
 from routeflow.sinks.tables import AppendTable, Quarantine
@@ -89,3 +90,12 @@ def route_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("n_lines"), F.max("file_bytes").alias("n_bytes"))
         .drop("file_path")
     )
+
+
+CLOSED_WINDOW_SIZES_SQL = f"""
+SELECT branch, {sql.minute("arrived_at")} AS window_start,
+    count(*) AS n_lines, sum(strlen(out_value) + 1)::BIGINT AS n_bytes
+FROM {sql.VALID_RECORDS}
+WHERE window_start < (SELECT max({sql.minute("arrived_at")}) FROM person_messages)
+GROUP BY ALL
+"""

@@ -11,6 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routeflow import duckdb_sql as sql
 from routeflow.functions.times import MINUTE
 from routeflow.operators.persons import decode_persons, parse_persons, with_age
 from routeflow.operators.routing import EVEN, ODD, with_fixed_window
@@ -92,3 +93,13 @@ def approx_distinct_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many people each branch received in every ten minutes of the captured topic."""
     job = PersonCounter(spark, scratch_folder(spark, "persons"))
     return job.run(stream_messages(spark, data_dir)).table.read()
+
+
+OUTCOMES_PER_MINUTE_SQL = f"""
+SELECT window_start, window_start + INTERVAL 1 MINUTE AS window_end, count(*) AS n_in,
+    count(*) FILTER (reason IS NULL AND age_branch = 'even') AS n_even,
+    count(*) FILTER (reason IS NULL AND age_branch = 'odd') AS n_odd,
+    count(reason) AS n_rejected
+FROM (SELECT *, {sql.minute("arrived_at")} AS window_start FROM {sql.MESSAGE_VERDICTS})
+GROUP BY window_start
+"""

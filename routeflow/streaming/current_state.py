@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from routeflow import duckdb_sql as sql
 from routeflow.operators.persons import parse_persons, with_age
 from routeflow.schemas import ARRIVAL_ORDER, POSITION, REGISTRY, TABLES
 from routeflow.sinks.tables import KeyedTable
@@ -98,3 +99,31 @@ def current_branch_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the captured output topics; return the records that are alive in each."""
     job = BranchMembers(spark, scratch_folder(spark, "members"))
     return job.run(stream_table(spark, data_dir, "routed_messages")).read()
+
+
+UPDATED_REGISTRY_SQL = f"""
+WITH last_changes AS (
+    SELECT *, if(msg_value IS NULL, msg_key, if(reason IS NULL, uid, NULL)) AS target
+    FROM {sql.MESSAGE_VERDICTS} WHERE target IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY target ORDER BY arrived_at DESC, partition_no DESC, msg_offset DESC) = 1),
+applied AS (
+    SELECT * FROM last_changes c
+    WHERE NOT EXISTS (FROM person_registry r WHERE r.uid = target AND updated_at > c.arrived_at))
+SELECT uid, name, address, dob, age, {sql.utc("arrived_at")} AS updated_at
+FROM applied WHERE msg_value IS NOT NULL
+UNION ALL
+SELECT uid, name, address, dob, age, {sql.utc("updated_at")}
+FROM person_registry WHERE uid NOT IN (SELECT target FROM applied)
+"""
+
+LIVE_TOPIC_KEYS_SQL = f"""
+SELECT topic, msg_key, msg_value, {sql.utc("arrived_at")} AS arrived_at,
+    count(*) OVER (PARTITION BY msg_key) > 1 AS in_other_topic
+FROM (
+    SELECT * FROM routed_messages WHERE msg_key IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY topic, msg_key
+        ORDER BY arrived_at DESC, partition_no DESC, msg_offset DESC) = 1)
+WHERE msg_value IS NOT NULL
+"""

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routeflow import duckdb_sql as sql
 from routeflow.functions.times import later
 from routeflow.schemas import ARRIVAL_ORDER
 from routeflow.settings import DEFAULT_SETTINGS, RouteSettings
@@ -73,3 +74,11 @@ def route_by_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     router = EventTimeRouter(spark, folder, outputs=outputs).run(stream_messages(spark, data_dir))
     return router.punctual.read().unionByName(router.late.read())
+
+
+EVENT_TIME_PLACEMENTS_SQL = f"""
+SELECT partition_no, msg_offset, branch,
+    {sql.minute("coalesce(sent_at, arrived_at)")} AS window_start,
+    {sql.utc("arrived_at")} >= window_start + INTERVAL 1 MINUTE AS is_late, out_value
+FROM {sql.VALID_RECORDS}
+"""

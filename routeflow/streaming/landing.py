@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routeflow import duckdb_sql as sql
 from routeflow.functions.times import HOUR, MINUTE, hour_number, window_floor, window_number
 from routeflow.schemas import MESSAGES, POSITION
 from routeflow.sinks.tables import AppendTable
@@ -112,3 +113,19 @@ def _stored_in_same_minutes(rows: DataFrame, table: AppendTable) -> DataFrame |
         return None
     minutes = ", ".join(str(minute) for in_hour in touched.values() for minute in in_hour)
     return table.read(partitions=list(touched)).where(f"minute IN ({minutes})")
+
+
+LANDED_MESSAGES_SQL = f"""
+SELECT DISTINCT partition_no, msg_offset, {sql.utc("arrived_at")} AS arrived_at,
+    {sql.utc("sent_at")} AS sent_at, producer, msg_key, msg_value,
+    date_trunc('hour', {sql.utc("arrived_at")}) AS arrival_hour
+FROM person_messages
+"""
+
+DISTINCT_MESSAGES_SQL = f"""
+SELECT producer, {sql.utc("sent_at")} AS sent_at, msg_key, msg_value
+FROM (
+    SELECT DISTINCT producer, sent_at, msg_key, msg_value,
+        if(sent_at IS NULL, [partition_no, msg_offset], NULL)
+    FROM person_messages)
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routeflow import duckdb_sql as sql
 from routeflow.operators.lookup import Lookup
 from routeflow.operators.persons import parse_persons, with_age, with_birth_date, with_output
 from routeflow.operators.records import accepted, rejected
@@ -78,3 +79,20 @@ def fill_dob_from_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     rescued = job.topics.read().selectExpr(*POSITION, "topic AS outcome", "out_value")
     lost = job.quarantine.read().selectExpr(*POSITION, "reason AS outcome")
     return rescued.unionByName(lost, allowMissingColumns=True)
+
+
+REJECTED_MESSAGES_SQL = f"""
+SELECT partition_no, msg_offset, {sql.utc("arrived_at")} AS arrived_at, msg_key, msg_value, reason
+FROM {sql.MESSAGE_VERDICTS} WHERE reason IS NOT NULL
+"""
+
+RESCUE_OUTCOMES_SQL = f"""
+SELECT partition_no, msg_offset,
+    if(is_known, coalesce({sql.branch()}, 'no_dob'), 'unknown_person') AS outcome,
+    if(age IS NOT NULL, {sql.person_json()}, NULL) AS out_value
+FROM (
+    SELECT partition_no, msg_offset, m.uid, m.name, m.address, r.dob,
+        r.uid IS NOT NULL AS is_known, {sql.age(born=sql.birth_date("r.dob"))} AS age
+    FROM {sql.MESSAGE_VERDICTS} m LEFT JOIN person_registry r ON m.uid = r.uid
+    WHERE reason = 'bad_dob')
+"""

@@ -12,6 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routeflow import duckdb_sql as sql
 from routeflow.functions.times import later, window_floor
 from routeflow.operators.persons import age_on_arrival, masking, parse_persons, with_output
 from routeflow.operators.records import accepted, rejected
@@ -177,3 +178,25 @@ def _route_to_all_outputs(spark: SparkSession, data_dir: str, settings: RouteSet
         "'topic' AS sink", "topic AS branch", "NULL AS window_start", "out_key", "out_value"
     )
     return filed.unionByName(published)
+
+
+TOPIC_AND_FILE_CONTENTS_SQL = f"""
+SELECT sink, branch,
+    if(sink = 'file', {sql.minute("arrived_at")}, NULL) AS window_start,
+    if(sink = 'topic', uid, NULL) AS out_key, out_value
+FROM (SELECT *, unnest(['topic', 'file']) AS sink FROM {sql.VALID_RECORDS})
+"""
+
+PARIS_SITE_RECORDS_SQL = f"""
+SELECT 'people_' || age_branch AS topic,
+    time_bucket(INTERVAL 5 MINUTES, {sql.utc("arrived_at")}) AS window_start,
+    window_start + INTERVAL 5 MINUTES AS window_end, uid AS out_key, out_value
+FROM {sql.verdicts(day="timezone('Europe/Paris', make_timestamptz(epoch_us(arrived_at)))")}
+WHERE reason IS NULL
+"""
+
+MASKED_RECORDS_SQL = f"""
+SELECT branch AS topic, sha256('demo:' || uid) AS out_key,
+    {sql.person_json(uid="out_key", name="NULL", address="NULL")} AS out_value
+FROM {sql.VALID_RECORDS}
+"""

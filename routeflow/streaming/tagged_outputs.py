@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routeflow import duckdb_sql as sql
 from routeflow.functions.paths import folder_name
 from routeflow.operators.persons import decode_persons, with_output
 from routeflow.operators.routing import ODD
@@ -56,3 +57,21 @@ def fan_out_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     router = TagRouter(spark, scratch_folder(spark, "fan-out"), tagging)
     tagged = router.run(stream_messages(spark, data_dir)).outputs.read()
     return tagged.select(*POSITION, "tag", "out_key", "out_value")
+
+
+_RULE_MATCHES_SQL = """
+(age >= min_age) IS NOT FALSE AND (age <= max_age) IS NOT FALSE AND (parity = branch) IS NOT FALSE
+"""
+
+FIRST_MATCHING_RULES_SQL = f"""
+SELECT partition_no, msg_offset, coalesce(tag, 'odd') AS tag, rule_id, out_value
+FROM (SELECT *, row_number() OVER () AS row_id FROM {sql.VALID_RECORDS})
+LEFT JOIN route_rules ON {_RULE_MATCHES_SQL}
+QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY priority, rule_id) = 1
+"""
+
+ALL_MATCHING_TAGS_SQL = f"""
+SELECT DISTINCT ON (row_id, tag) partition_no, msg_offset, tag, uid AS out_key, out_value
+FROM (SELECT *, row_number() OVER () AS row_id FROM {sql.VALID_RECORDS})
+JOIN route_rules ON {_RULE_MATCHES_SQL}
+"""

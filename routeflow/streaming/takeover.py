@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routeflow import duckdb_sql as sql
 from routeflow.operators.latest import current_commits
 from routeflow.operators.lookup import Lookup
 from routeflow.schemas import OFFSET_COMMITS
@@ -73,3 +74,11 @@ def route_from_commits(
     folder = scratch_folder(spark, "takeover")
     router = TakeoverRouter(spark, folder, commits=commits, group_id=group_id)
     return router.run(stream_messages(spark, data_dir)).outputs.topics.read()
+
+
+RECORDS_AFTER_COMMITS_SQL = f"""
+SELECT partition_no, msg_offset, branch AS topic, uid AS out_key, out_value
+FROM {sql.VALID_RECORDS}
+LEFT JOIN (SELECT * FROM {sql.CURRENT_COMMITS} WHERE group_id = 'filter-job') USING (partition_no)
+WHERE next_offset IS NULL OR msg_offset >= next_offset
+"""
