@@ -30,9 +30,9 @@ def written_month(text: Column) -> Column:
 def parse_birth_date(text: Column) -> Column:
     """The date that dd-MM-yyyy text names, or null. A day past the month's end is its last day."""
     year = F.substring(text, 7, 4).try_cast("int")
-    first_of_month = F.make_date(year, written_month(text), F.lit(1))
-    day = F.date_add(first_of_month, written_day(text) - 1)
-    return F.when(text.rlike(_BIRTH_DATE), F.least(day, F.last_day(first_of_month)))
+    # January has every day, and adding months stops at the end of a shorter month.
+    in_january = F.make_date(year, F.lit(1), written_day(text))
+    return F.when(text.rlike(_BIRTH_DATE), F.add_months(in_january, written_month(text) - 1))
 
 
 def respell_birth_date(text: Column) -> Column:

@@ -1,10 +1,9 @@
-"""Strict JSON objects as maps from field name to text.
+"""Reading the strict JSON object that a text begins with.
 
-``from_json`` into a map of strings shows every field of a message in one pass, but it forgets how a
+``from_json`` into a map of strings shows every field of a message in one pass, but forgets how a
 value was written: ``"[1]"`` and ``[1]`` look alike, and ``1.50`` comes back as ``1.5``. Where that
-matters, the text is *marked* before it is parsed. Marking turns each scalar into a string of the
-form ``literal:content``, so that ``1.50`` reads ``1.50:`` and ``"abc"`` reads ``:abc``, while
-objects and arrays still begin with their bracket. It never changes whether a text is well formed.
+matters, ``marked_fields`` gives *marked* values, which begin with the same character as they do in
+the message. It costs several times as much as ``parse_object``.
 """
 
 from pyspark.sql import Column
@@ -17,56 +16,66 @@ _STRICT = {
 }
 
 # Possessive and anchored at the previous match, so that time is linear in the length of any text.
-_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_CONTENT = r'(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+'
 _LITERAL = r"(?>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false)"
-_UP_TO_SCALAR = rf'(?:[^"0-9tf-]++|"{_CONTENT}"(?=\s*+:))*+'
-_NEXT_SCALAR = rf'(?s)\G({_UP_TO_SCALAR})(?:"({_CONTENT})"|({_LITERAL})(?!\s*+:))'
+_UP_TO_SCALAR = rf'(?:[^"0-9tf-]|(?<!:)"{_CONTENT}"\s*:)*+'
+_NEXT_SCALAR = rf'(?s)\G({_UP_TO_SCALAR})(?:"({_CONTENT})"|({_LITERAL})(?!\s*:))'
 
-_NESTED_OR_INEXACT = r":\s*+(?:[\[{]|-0|-?[0-9]++[.eE])"
+# How the parser prints a number that had a fraction or an exponent.
+_PRINTED_DOUBLE = r"\A-?[0-9]++\.[0-9E-]++\z"
 
 
 def parse_object(text: Column) -> Column:
-    """The fields of the JSON object that ``text`` begins with, repeats included; else null."""
-    return F.from_json(text, "map<string, string>", _STRICT)
+    """The fields as a map from name to text, repeats included; null if there is no such object."""
+    # Text that was cut off or is no JSON at all would cost the parser an exception.
+    is_closed = text.endswith("}") | text.contains("}")
+    return F.from_json(F.when(is_closed, text), "map<string, string>", _STRICT)
 
 
-def last_entries(fields: Column) -> Column:
-    """The key and value of each field of a parsed object; of a repeated field only the last."""
-    names, entries = F.map_keys(fields), F.map_entries(fields)
-    distinct = F.array_distinct(names)
+def may_be_altered(value: Column) -> Column:
+    """False for a value of ``parse_object`` that is certainly a scalar's text as it was written."""
+    may_be_nested = value.startswith("{") | value.startswith("[")
+    may_be_reprinted = value.isin("0", '"Infinity"', '"-Infinity"') | (
+        value.contains(".") & value.rlike(_PRINTED_DOUBLE)
+    )
+    return may_be_nested | may_be_reprinted
+
+
+def marked_fields(text: Column) -> Column:
+    """The ``key`` and marked ``value`` of each field, repeats included; null if there is no object.
+
+    Before the text is parsed, each scalar is rewritten as the string ``literal"content``: ``1.50``
+    then reads ``1.50"``, and ``"abc"`` reads ``"abc``. That never changes whether it is well formed.
+    """
+    return F.map_entries(parse_object(F.regexp_replace(text, _NEXT_SCALAR, r'$1"$3\\"$2"')))
 
-    def last_entry(name: Column) -> Column:
-        return F.element_at(entries, -F.array_position(F.reverse(names), name).cast("int"))
 
-    has_repeats = F.size(distinct) < F.size(names)
-    return F.when(has_repeats, F.transform(distinct, last_entry)).otherwise(entries)
+def last_field(fields: Column, name: Column) -> Column:
+    """The last of ``marked_fields`` that has this name."""
+    return F.try_element_at(F.filter(fields, lambda field: field["key"] == name), F.lit(-1))
 
 
-def needs_marking(text: Column) -> Column:
-    """False only if every value is a string, a plain integer, a boolean or null."""
-    return text.rlike(_NESTED_OR_INEXACT)
+def last_fields(fields: Column) -> Column:
+    """``marked_fields`` without those that a later field of the same name overrides."""
+    names = F.array_distinct(fields["key"])
+    last_of_each = F.transform(names, lambda name: last_field(fields, name))
+    return F.when(F.size(names) < F.size(fields), last_of_each).otherwise(fields)
 
 
-def mark_scalars(text: Column) -> Column:
-    """``text`` with every string, number and boolean value marked."""
-    return F.regexp_replace(text, _NEXT_SCALAR, '$1"$3:$2"')
+def unmarked(value: Column) -> Column:
+    """The content of a marked string, or a number or boolean as it was written; otherwise null."""
+    content, literal = F.substr(value, F.lit(2)), F.substring_index(value, '"', 1)
+    return F.when(value.startswith('"'), content).when(value.endswith('"'), literal)
 
 
-def marked_type(value: Column) -> Column:
-    """The JSON type of a marked value."""
-    first = F.left(value, F.lit(1))
+def json_type(value: Column) -> Column:
+    """The type of a marked value: string, number, boolean, null, object or array."""
+    first = F.substring(value, 1, 1)
     return (
         F.when(value.isNull(), "null")
-        .when(first == ":", "string")
+        .when(first == '"', "string")
         .when(first == "{", "object")
         .when(first == "[", "array")
         .when(first.isin("t", "f"), "boolean")
         .otherwise("number")
     )
-
-
-def marked_text(value: Column) -> Column:
-    """The content of a marked string, a literal as it was written, or null for anything nested."""
-    return F.when(value.startswith(":"), F.substr(value, F.lit(2))).when(
-        value.endswith(":"), F.substring_index(value, ":", 1)
-    )

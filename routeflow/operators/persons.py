@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeflow.functions.dates import parse_birth_date, whole_years
+from routeflow.functions.evaluation import evaluate_once
 from routeflow.functions.times import date_in_zone
-from routeflow.operators.records import accepted, evaluate_once, parse_records, record_json
+from routeflow.operators.records import accepted, parse_records, record_json
 from routeflow.operators.routing import parity
 from routeflow.schemas import PERSON
 

@@ -10,12 +10,16 @@ A message is accepted unless one of these applies; the first is its ``reason``:
 Text after the object is ignored, and of a repeated field the last value counts. A string field
 takes a number or boolean as it was written. Other fields also take their value in quotes, and
 integer fields drop the fraction of a number.
+
+Most messages plainly hold what their schema asks for, and are accepted straight from one parse.
+Only the rest are read again and examined rule by rule.
 """
 
 from __future__ import annotations
 
 import operator
-from functools import cache, reduce
+from collections.abc import Iterable
+from functools import cache, partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -31,16 +35,25 @@ from pyspark.sql.types import (
 )
 
 from routeflow.functions import json_objects
+from routeflow.functions.evaluation import evaluate_once, let
 
-_INTEGER_BITS = {IntegerType(): 32, LongType(): 64}
-# What is written for a field without a value.
-_DEFAULTS = {
-    StringType(): None,
-    IntegerType(): 0,
-    LongType(): 0,
-    DoubleType(): 0.0,
-    BooleanType(): False,
+
+class _FieldType(NamedTuple):
+    default: object
+    plain_spelling: str | None = None
+
+
+# The supported types: what is written for no value, and a pattern for text that is certainly valid.
+_FIELD_TYPES = {
+    StringType(): _FieldType(None),
+    IntegerType(): _FieldType(0, r"\A-?[0-9]{1,9}\z"),
+    LongType(): _FieldType(0, r"\A-?[0-9]{1,18}\z"),
+    DoubleType(): _FieldType(0.0, r"\A-?[0-9]++(?:\.[0-9]++)?\z"),
+    BooleanType(): _FieldType(False, r"\A(?:true|false)\z"),
 }
+_INTEGER_BITS = {IntegerType(): 32, LongType(): 64}
+
+_PARSED, _READING = "_parsed", "_reading"
 
 _PADDED = r"\A[\x00-\x20]*+(?:{})[\x00-\x20]*+\z"
 _NO_VALUE = _PADDED.format("null|")
@@ -49,15 +62,6 @@ _DECIMAL = _PADDED.format(r"[+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?")
 _BOOLEAN = _PADDED.format("true|false")
 
 
-def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that later filters read instead of computing it again.
-
-    The optimizer pushes a filter below a projection by pasting the column's expression into it, once
-    per mention. It cannot push a filter on a generated column below the generator.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def parse_records(messages: DataFrame, schema: StructType, value: str = "msg_value") -> DataFrame:
     """Parse each message once and add three columns.
 
@@ -65,106 +69,118 @@ def parse_records(messages: DataFrame, schema: StructType, value: str = "msg_val
     for rejected messages too. ``reason`` is null for an accepted message. ``has_nested`` tells
     whether a string field is nested, even where an earlier reason applies.
     """
-    steps = _parsing_steps(schema, value)
-    parsed = evaluate_once(messages.withColumn("_marked", steps.marked), "_fields", steps.fields)
-    parsed = parsed.withColumns(steps.entries).withColumns(steps.found)
-    parsed = evaluate_once(parsed, "reason", steps.reason).withColumns(steps.results)
-    return parsed.drop("_marked", "_fields", *steps.entries, *steps.found)
+    reading, results = _parsing_steps(schema, value)
+    parsed = messages.withColumn(_PARSED, json_objects.parse_object(F.col(value)))
+    return evaluate_once(parsed, _READING, reading).withColumns(results).drop(_PARSED, _READING)
 
 
-def read_text_field(messages: DataFrame, name: str, value: str = "msg_value") -> DataFrame:
+def read_text_field(
+    messages: DataFrame, schema: StructType, name: str, value: str = "msg_value"
+) -> DataFrame:
     """Add one string field of any well-formed message, whatever else is wrong with the message."""
-    parsed = parse_records(messages, StructType().add(name, StringType()), value)
+    parsed = parse_records(messages, schema, value)
     return parsed.select(*messages.columns, F.col("record")[name].alias(name))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
     """The rows that have no reason for rejection."""
-    return parsed.where(F.col("reason").isNull())
+    return parsed.where("reason IS NULL")
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """The rows that have a reason for rejection."""
-    return parsed.where(F.col("reason").isNotNull())
+    return parsed.where("reason IS NOT NULL")
 
 
 def record_json(record: Column, schema: StructType) -> Column:
     """A struct as one line of JSON, in schema order. Null strings are kept; null numbers are 0."""
-    _check_flat(schema)
     fields = [
-        F.coalesce(record[field.name], F.lit(_DEFAULTS[field.dataType])).alias(field.name)
+        F.coalesce(record[field.name], F.lit(_field_type(field.dataType).default)).alias(field.name)
         for field in schema
     ]
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-class _Steps(NamedTuple):
-    marked: Column
-    fields: Column
-    entries: dict[str, Column]
-    found: dict[str, Column]
-    reason: Column
-    results: dict[str, Column]
-
-
 @cache
-def _parsing_steps(schema: StructType, value: str) -> _Steps:
+def _parsing_steps(schema: StructType, value: str) -> tuple[Column, dict[str, Column]]:
     """Cached, since building these takes longer than running them on a small micro-batch."""
-    _check_flat(schema)
-    text, marked, fields = F.col(value), F.col("_marked"), F.col("_fields")
-    found, typed, nested, unreadable = {}, [], [], []
-    for position, field in enumerate(schema):
-        index = F.array_position("_names", field.name).cast("int") - 1
-        found[f"_field{position}"] = F.get("_values", index)
-        raw = F.col(f"_field{position}")
-        content = F.when(marked, json_objects.marked_text(raw)).otherwise(raw)
-        is_nested = marked & raw.isNotNull() & content.isNull()
-        if field.dataType == StringType():
-            typed.append(content.alias(field.name))
-            nested.append(is_nested)
-        else:
-            read = _read_as(field.dataType, content, is_literal=marked & ~raw.startswith(":"))
-            typed.append(read.alias(field.name))
-            unreadable.append(is_nested | (read.isNull() & ~content.rlike(_NO_VALUE)))
-
-    known = F.array(*map(F.lit, schema.fieldNames()))
-    exact_text = F.when(marked, json_objects.mark_scalars(text)).otherwise(text)
-    return _Steps(
-        marked=json_objects.needs_marking(text),
-        fields=json_objects.parse_object(exact_text),
-        # Reversed, so that the search for a field finds its last value.
-        entries={
-            "_names": F.reverse(F.map_keys(fields)),
-            "_values": F.reverse(F.map_values(fields)),
-        },
-        found=found,
-        reason=(
-            F.when(fields.isNull(), "malformed")
-            .when(F.size(F.array_except("_names", known)) > 0, "unknown_field")
-            .when(_any(nested), "nested_value")
-            .when(_any(unreadable), "bad_value")
-        ),
-        results={"record": F.struct(*typed), "has_nested": _any(nested)},
+    reading = F.col(_READING)
+    fields = (
+        F.get(reading, position).cast(field.dataType).alias(field.name)
+        for position, field in enumerate(schema)
+    )
+    faults = F.slice(reading, len(schema) + 1, F.size(reading))
+    return _read(schema, F.col(value)), {
+        "record": F.struct(*fields),
+        "reason": F.get(reading, len(schema)),
+        "has_nested": F.array_contains(faults, "nested_value"),
+    }
+
+
+def _read(schema: StructType, text: Column) -> Column:
+    """An array of the text of each field, followed by every fault that the message has."""
+    parsed = F.col(_PARSED)
+    values = [parsed[name] for name in schema.names]
+    n_known = sum(
+        (value.isNotNull() | F.map_contains_key(parsed, name)).cast("int")
+        for name, value in zip(schema.names, values, strict=True)
+    )
+    doubts = [F.size(parsed) > n_known]
+    for field, value in zip(schema, values, strict=True):
+        plain = _field_type(field.dataType).plain_spelling
+        doubts.append(~value.rlike(plain) if plain else json_objects.may_be_altered(value))
+    return (
+        F.when(_any(doubts), let(json_objects.marked_fields(text), partial(_examine, schema)))
+        .when(parsed.isNull(), F.array(*values, F.lit("malformed")))
+        .otherwise(F.array(*values))
     )
 
 
-def _read_as(data_type: DataType, content: Column, is_literal: Column) -> Column:
+def _examine(schema: StructType, fields: Column) -> Column:
+    """The array of ``_read`` for any well-formed message, given its ``marked_fields``."""
+
+    def judge(last_values: Column) -> Column:
+        values, nested, unreadable = [], [], []
+        for position, field in enumerate(schema):
+            value = last_values[position]
+            text = json_objects.unmarked(value)
+            is_nested = value.isNotNull() & text.isNull()
+            if field.dataType == StringType():
+                values.append(text)
+                nested.append(is_nested)
+            else:
+                read = _read_as(field.dataType, text, is_quoted=value.startswith('"'))
+                values.append(read.cast("string"))
+                unreadable.append(is_nested | (read.isNull() & ~text.rlike(_NO_VALUE)))
+        has_unknown = F.exists(fields, lambda field: ~field["key"].isin(schema.names))
+        faults = F.array(
+            F.when(has_unknown, "unknown_field"),
+            F.when(_any(nested), "nested_value"),
+            F.when(_any(unreadable), "bad_value"),
+        )
+        return F.concat(F.array(*values), F.array_compact(faults))
+
+    names = F.array(*map(F.lit, schema.names))
+    return let(F.transform(names, lambda name: json_objects.last_field(fields, name).value), judge)
+
+
+def _read_as(data_type: DataType, text: Column, is_quoted: Column) -> Column:
     if data_type not in _INTEGER_BITS:
         spelling = _BOOLEAN if data_type == BooleanType() else _DECIMAL
-        return F.when(content.rlike(spelling), content.try_cast(data_type))
+        return F.when(text.rlike(spelling), text.try_cast(data_type))
     limit = 2 ** (_INTEGER_BITS[data_type] - 1)
-    number = content.try_cast("double")
-    return F.when(content.rlike(_INTEGER), content.try_cast(data_type)).when(
-        is_literal & number.between(-limit, limit - 1), number.try_cast(data_type)
+    number = text.try_cast("double")
+    return F.when(text.rlike(_INTEGER), text.try_cast(data_type)).when(
+        ~is_quoted & number.between(-limit, limit - 1), number.try_cast(data_type)
     )
 
 
 def _any(conditions: list[Column]) -> Column:
-    return reduce(operator.or_, conditions) if conditions else F.lit(False)
+    return reduce(operator.or_, conditions, F.lit(False))
 
 
-def _check_flat(schema: StructType) -> None:
-    for field in schema:
-        if field.dataType not in _DEFAULTS:
-            supported = ", ".join(data_type.simpleString() for data_type in _DEFAULTS)
-            raise ValueError(f"field {field.simpleString()} must be one of {supported}")
+def _field_type(data_type: DataType) -> _FieldType:
+    if data_type not in _FIELD_TYPES:
+        supported = ", ".join(known.simpleString() for known in _FIELD_TYPES)
+        raise ValueError(f"a field must be one of {supported}, not {data_type.simpleString()}")
+    return _FIELD_TYPES[data_type]

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from routeflow import duckdb_sql as sql
 from routeflow.functions import json_objects
 from routeflow.functions.dates import written_day, written_month
+from routeflow.functions.evaluation import let
 from routeflow.functions.times import date_in_zone
 from routeflow.operators.persons import decode_persons
-from routeflow.operators.records import evaluate_once, read_text_field
+from routeflow.operators.records import read_text_field
 from routeflow.operators.routing import is_odd
 from routeflow.schemas import PERSON, POSITION
 from routeflow.sources.tables import read_messages
@@ -22,12 +23,9 @@ def field_profile(messages: DataFrame) -> DataFrame:
     """Each top-level field and JSON type in the well-formed messages: how often, by how many
     producers, since when, and whether the person schema knows the field.
     """
-    marked = json_objects.parse_object(json_objects.mark_scalars(F.col("msg_value")))
-    objects = evaluate_once(messages, "fields", marked)
-    fields = objects.select(
-        "producer", "arrived_at", F.inline(json_objects.last_entries(F.col("fields")))
-    )
-    json_type = json_objects.marked_type(F.col("value")).alias("json_type")
+    last_values = let(json_objects.marked_fields(F.col("msg_value")), json_objects.last_fields)
+    fields = messages.select("producer", "arrived_at", F.inline(last_values))
+    json_type = json_objects.json_type(F.col("value")).alias("json_type")
     profile = fields.groupBy(F.col("key").alias("field_name"), json_type).agg(
         F.count("*").alias("n_messages"),
         F.count_distinct("producer").alias("n_producers"),
@@ -43,7 +41,7 @@ def date_orders(messages: DataFrame) -> DataFrame:
     the ambiguous rest is silently misread.
     """
     dob = F.col("dob")
-    dated = read_text_field(messages, "dob").where(dob.rlike(r"\A[0-9]{2}-[0-9]{2}-[0-9]{4}\z"))
+    dated = read_text_field(messages, PERSON, "dob").where(dob.rlike(r"\A[0-9]{2}-[0-9]{2}-[0-9]{4}\z"))
     first, second = written_day(dob), written_month(dob)
     both_may_be_months = first.between(1, 12) & second.between(1, 12)
     counts = dated.groupBy("producer").agg(

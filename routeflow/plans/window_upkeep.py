@@ -16,6 +16,7 @@ from routeflow.functions.times import epoch_micros, instant, micros
 from routeflow.operators.lookup import Lookup
 from routeflow.operators.persons import TEXT_FIELDS, parse_persons
 from routeflow.operators.records import accepted, read_text_field, rejected
+from routeflow.schemas import PERSON
 from routeflow.settings import DEFAULT_SETTINGS, RouteSettings
 from routeflow.sinks.window_files import WindowFiles
 from routeflow.sources.text_files import numbered
@@ -103,7 +104,7 @@ def erase_persons(files: WindowFiles, uids: DataFrame, folder: str) -> tuple[Dat
     """
     files.finish_replacing()
     doomed = Lookup(uids.select("uid").distinct())
-    with numbered(read_text_field(files.read(), "uid", "line_text")) as lines:
+    with numbered(read_text_field(files.read(), PERSON, "uid", "line_text")) as lines:
         erased = doomed.join(lines.select("uid", *_LINE), ["uid"])
         erased = store(erased.select(*_LINE), f"{folder}/erased_lines")
         per_file = erased.groupBy("file_path").agg(F.count("*").alias("n_erased"))
