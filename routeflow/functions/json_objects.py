@@ -6,9 +6,13 @@ matters, ``marked_fields`` gives *marked* values, which begin with the same char
 the message. It costs several times as much as ``parse_object``.
 """
 
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from routeflow.functions.evaluation import let
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -23,6 +27,7 @@ _NEXT_SCALAR = rf'(?s)\G({_UP_TO_SCALAR})(?:"({_CONTENT})"|({_LITERAL})(?!\s*:))
 
 # How the parser prints a number that had a fraction or an exponent.
 _PRINTED_DOUBLE = r"\A-?[0-9]++\.[0-9E-]++\z"
+_MAY_BE_NO_STRING = r'\A(?:[\[{"]|(?:true|false|-?[0-9][0-9.E-]*+)\z)'
 
 
 def parse_object(text: Column) -> Column:
@@ -55,21 +60,36 @@ def last_field(fields: Column, name: Column) -> Column:
     return F.try_element_at(F.filter(fields, lambda field: field["key"] == name), F.lit(-1))
 
 
-def last_fields(fields: Column) -> Column:
-    """``marked_fields`` without those that a later field of the same name overrides."""
-    names = F.array_distinct(fields["key"])
-    last_of_each = F.transform(names, lambda name: last_field(fields, name))
-    return F.when(F.size(names) < F.size(fields), last_of_each).otherwise(fields)
-
-
 def unmarked(value: Column) -> Column:
     """The content of a marked string, or a number or boolean as it was written; otherwise null."""
     content, literal = F.substr(value, F.lit(2)), F.substring_index(value, '"', 1)
     return F.when(value.startswith('"'), content).when(value.endswith('"'), literal)
 
 
-def json_type(value: Column) -> Column:
-    """The type of a marked value: string, number, boolean, null, object or array."""
+def field_types(text: Column) -> Column:
+    """The ``name`` and JSON ``type`` of each field, by its last value; null if there is no object."""
+
+    def of_strings(fields: Column) -> Column:
+        return F.transform(fields, lambda field: _typed(field, F.concat(F.lit('"'), field.value)))
+
+    def of_marked(fields: Column) -> Column:
+        last = F.transform(F.array_distinct(fields.key), partial(last_field, fields))
+        return F.transform(last, lambda field: _typed(field, field.value))
+
+    def of_parsed(fields: Column) -> Column:
+        has_repeats = F.size(F.array_distinct(fields.key)) < F.size(fields)
+        is_doubtful = F.exists(fields.value, lambda value: value.rlike(_MAY_BE_NO_STRING))
+        marked = let(marked_fields(text), of_marked)
+        return F.when(is_doubtful | has_repeats, marked).otherwise(of_strings(fields))
+
+    return let(F.map_entries(parse_object(text)), of_parsed)
+
+
+def _typed(field: Column, marked: Column) -> Column:
+    return F.struct(field.key.alias("name"), _json_type(marked).alias("type"))
+
+
+def _json_type(value: Column) -> Column:
     first = F.substring(value, 1, 1)
     return (
         F.when(value.isNull(), "null")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from routeflow.functions.dates import date_number
 
+SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)

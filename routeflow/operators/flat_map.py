@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -30,23 +30,34 @@ def apply_per_record(records: DataFrame, function: RecordFunction, schema: Struc
     layout = to_arrow_schema(outcome)
     rows_type = layout.field("rows").type
 
-    def describe(error: Exception) -> str:
-        return f"{type(error).__name__}: {error}".encode(errors="replace").decode()
+    # These are closures so that executors can run them without having this package installed.
+    def attempt(step: Callable, argument: Any) -> tuple[Any, str | None]:
+        try:
+            return step(argument), None
+        except Exception as error:
+            return None, f"{type(error).__name__}: {error}".encode(errors="replace").decode()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, errors = [None] * len(batch), [None] * len(batch)
-            for index, record in enumerate(batch.to_pylist()):
-                try:
-                    rows[index] = pa.scalar(list(function(record)), rows_type)
-                except Exception as error:
-                    errors[index] = describe(error)
-            succeeded = pa.array([error is None for error in errors], pa.bool_())
-            failed = pa.StructArray.from_arrays(batch.columns, batch.schema.names, mask=succeeded)
-            columns = [pa.array(rows, rows_type), pa.array(errors, pa.string()), failed]
-            yield pa.record_batch(columns, schema=layout)
+    def call(record: dict[str, Any]) -> list:
+        return list(function(record))
 
-    return records.mapInArrow(run, outcome)
+    def convert(rows_by_record: Sequence[list | None]) -> pa.Array:
+        return pa.array(rows_by_record, rows_type)
+
+    def run_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+        results = [attempt(call, record) for record in batch.to_pylist()]
+        rows, errors = [rows for rows, _ in results], [error for _, error in results]
+        converted, misfit = attempt(convert, rows)
+        if misfit:
+            # Converting record by record is slow, so it only serves to find the culprits.
+            for index, own_rows in enumerate(rows):
+                if error := attempt(convert, [own_rows])[1]:
+                    rows[index], errors[index] = None, error
+            converted = convert(rows)
+        errors = pa.array(errors, pa.string())
+        failed = pa.StructArray.from_arrays(batch.columns, batch.schema.names, mask=errors.is_null())
+        return pa.record_batch([converted, errors, failed], schema=layout)
+
+    return records.mapInArrow(lambda batches: map(run_batch, batches), outcome)
 
 
 def emitted(outcomes: DataFrame) -> DataFrame:
@@ -56,4 +67,4 @@ def emitted(outcomes: DataFrame) -> DataFrame:
 
 def failures(outcomes: DataFrame) -> DataFrame:
     """Each ``record`` on which the function failed, with its ``error``."""
-    return outcomes.where(F.col("error").isNotNull()).select("record", "error")
+    return outcomes.where("error IS NOT NULL").select("record", "error")

@@ -20,23 +20,29 @@ class Lookup:
 
     The table is stored and measured once. If it is within the limit it is broadcast. Beyond that
     both sides are shuffled, and the keys that hold more than one task's share of the rows are
-    salted. Only their table rows are repeated.
+    salted. If the rows have few keys, as a micro-batch may, only their part of the table is shuffled.
     """
 
     def __init__(self, table: DataFrame):
-        self.table, n_bytes = materialize_measured(table, "lookup", F.sum(_row_bytes(table)))
-        limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_LIMIT)))
-        self._is_small = n_bytes <= limit
+        self._limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_LIMIT)))
+        self.table, self._n_bytes = materialize_measured(table, "lookup", _total_bytes(table))
 
     def join(self, rows: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
         """An inner or left join of ``rows`` to the table. With a large table they are read twice."""
-        if self._is_small:
+        if self._n_bytes <= self._limit:
             return rows.join(F.broadcast(self.table), on, how)
 
-        n_tasks = shuffle_partitions(rows.sparkSession)
-        counts, n_rows = materialize_measured(rows.groupBy(*on).count(), "keys", F.sum("count"))
+        counts = rows.groupBy(*on).agg(F.count("*").alias("_n_rows"))
+        counts, n_rows, key_bytes = materialize_measured(
+            counts, "keys", F.sum("_n_rows"), _total_bytes(counts)
+        )
+        table = self.table
+        if key_bytes <= self._limit:
+            table = table.join(F.broadcast(counts.select(*on)), on, "left_semi")
+
         # Fewer than n_tasks keys can exceed a task's share, which bounds this broadcast.
-        hot = counts.where(F.col("count") * n_tasks > n_rows).selectExpr(*on, "true AS _is_hot")
+        n_tasks = shuffle_partitions(rows.sparkSession)
+        hot = counts.where(F.col("_n_rows") * n_tasks > n_rows).selectExpr(*on, "true AS _is_hot")
         hot, is_hot = F.broadcast(hot), F.col("_is_hot")
 
         # The input partition tells even identical rows apart, and is the same when a task is retried.
@@ -45,15 +51,15 @@ class Lookup:
         salted = rows.join(hot, on, "left")
         salted = salted.withColumn("_salt", F.when(is_hot | matches_nothing, salt).otherwise(0))
         every_salt = F.sequence(F.lit(0), F.when(is_hot, n_tasks - 1).otherwise(0))
-        table = self.table.join(hot, on, "left").withColumn("_salt", F.explode(every_salt))
+        table = table.join(hot, on, "left").withColumn("_salt", F.explode(every_salt))
         return salted.join(table, [*on, "_salt"], how).drop("_salt", "_is_hot")
 
 
-def _row_bytes(table: DataFrame) -> Column:
+def _total_bytes(table: DataFrame) -> Column:
     size = F.lit(_ROW_OVERHEAD + 8 * len(table.columns)).cast("long")
     for field in table.schema:
         if isinstance(field.dataType, StringType):
             size += F.zeroifnull(F.octet_length(field.name))
         elif not isinstance(field.dataType, AtomicType):
             size += F.zeroifnull(F.octet_length(F.to_json(field.name)))
-    return size
+    return F.sum(size)

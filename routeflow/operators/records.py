@@ -18,7 +18,6 @@ Only the rest are read again and examined rule by rule.
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
 from functools import cache, partial, reduce
 from typing import NamedTuple
 

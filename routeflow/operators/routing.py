@@ -44,7 +44,8 @@ def split_by(records: DataFrame, rules: Mapping[str, Column], default: str) -> D
 def fan_out(records: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """Repeat each record for every ``branch`` whose condition holds, in one pass over the input."""
     tags = F.array(*[F.when(condition, tag) for tag, condition in rules.items()])
-    return records.withColumn("branch", F.explode(F.array_compact(tags.cast("array<string>"))))
+    tagged = records.withColumn("branch", F.explode(tags.cast("array<string>")))
+    return tagged.where("branch IS NOT NULL")
 
 
 def pick(tagged: DataFrame, tag: str) -> DataFrame:
@@ -58,10 +59,8 @@ def branch_by_split(records: DataFrame) -> DataFrame:
 
 
 def branch_by_filters(records: DataFrame) -> DataFrame:
-    """Tag records as even or odd with two independent filters. This reads ``records`` twice."""
-    even = filter_even(records).withColumn("branch", F.lit(EVEN))
-    odd = filter_odd(records).withColumn("branch", F.lit(ODD))
-    return even.unionByName(odd)
+    """Tag records by the two tests of ``filter_even`` and ``filter_odd``, in one pass."""
+    return fan_out(records, {EVEN: is_even(F.col("age")), ODD: is_odd(F.col("age"))})
 
 
 def with_fixed_window(

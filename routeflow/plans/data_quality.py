@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from routeflow import duckdb_sql as sql
 from routeflow.functions import json_objects
 from routeflow.functions.dates import written_day, written_month
-from routeflow.functions.evaluation import let
 from routeflow.functions.times import date_in_zone
 from routeflow.operators.persons import decode_persons
 from routeflow.operators.records import read_text_field
@@ -18,18 +17,25 @@ from routeflow.sources.tables import read_messages
 
 OLDEST_PLAUSIBLE_AGE = 120
 
+_FIELD = ("field_name", "json_type")
+_DATE_SHAPE = r"\A[0-9]{2}-[0-9]{2}-[0-9]{4}\z"
+
 
 def field_profile(messages: DataFrame) -> DataFrame:
     """Each top-level field and JSON type in the well-formed messages: how often, by how many
     producers, since when, and whether the person schema knows the field.
     """
-    last_values = let(json_objects.marked_fields(F.col("msg_value")), json_objects.last_fields)
-    fields = messages.select("producer", "arrived_at", F.inline(last_values))
-    json_type = json_objects.json_type(F.col("value")).alias("json_type")
-    profile = fields.groupBy(F.col("key").alias("field_name"), json_type).agg(
-        F.count("*").alias("n_messages"),
+    # A producer sends few shapes of message, so these are counted before they are taken apart.
+    shapes = (
+        messages.withColumn("shape", json_objects.field_types(F.col("msg_value")))
+        .groupBy("producer", "shape")
+        .agg(F.count("*").alias("n_messages"), F.min("arrived_at").alias("first_seen"))
+    )
+    fields = shapes.select("*", F.inline(F.coalesce("shape", F.array())).alias(*_FIELD))
+    profile = fields.groupBy(*_FIELD).agg(
+        F.sum("n_messages").alias("n_messages"),
         F.count_distinct("producer").alias("n_producers"),
-        F.min("arrived_at").alias("first_seen"),
+        F.min("first_seen").alias("first_seen"),
     )
     return profile.withColumn("is_known", F.col("field_name").isin(PERSON.names))
 
@@ -41,7 +47,7 @@ def date_orders(messages: DataFrame) -> DataFrame:
     the ambiguous rest is silently misread.
     """
     dob = F.col("dob")
-    dated = read_text_field(messages, PERSON, "dob").where(dob.rlike(r"\A[0-9]{2}-[0-9]{2}-[0-9]{4}\z"))
+    dated = read_text_field(messages, PERSON, "dob").where(dob.rlike(_DATE_SHAPE))
     first, second = written_day(dob), written_month(dob)
     both_may_be_months = first.between(1, 12) & second.between(1, 12)
     counts = dated.groupBy("producer").agg(

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeflow import duckdb_sql as sql
 from routeflow.operators.persons import decode_persons
 from routeflow.operators.routing import parity
-from routeflow.operators.sequences import with_neighbours
+from routeflow.operators.runs import run_starts, sample_for_cuts
 from routeflow.schemas import ARRIVAL_ORDER, POSITION
 from routeflow.sources.tables import read_messages
 from routeflow.storage import scratch_folder, store
@@ -18,12 +20,9 @@ _TRACKED = ("name", "address", "dob")
 
 def versions(messages: DataFrame) -> DataFrame:
     """Each uid's successive versions of name, address and birth date, and when each was valid."""
-    records = with_neighbours(_records(messages, *_TRACKED), "uid", ARRIVAL_ORDER, _TRACKED)
-    changes = records.where(~F.struct(*_TRACKED).eqNullSafe(F.col("previous")))
-    changes = changes.select("uid", *ARRIVAL_ORDER, *_TRACKED)
-    return with_neighbours(changes, "uid", ARRIVAL_ORDER, ["arrived_at"]).selectExpr(
+    return _changes(messages, _TRACKED).selectExpr(
         "uid",
-        "row_no AS version_no",
+        "run_no AS version_no",
         *_TRACKED,
         "arrived_at AS valid_from",
         "next.arrived_at AS valid_to",
@@ -32,11 +31,10 @@ def versions(messages: DataFrame) -> DataFrame:
 
 def switches(messages: DataFrame) -> DataFrame:
     """Each record that lies in another branch than its uid's record before it, and why."""
-    compared = ("dob", "age")
-    records = with_neighbours(_records(messages, *compared), "uid", ARRIVAL_ORDER, compared)
     old_age, new_age = F.col("previous.age"), F.col("age")
     cause = F.when(F.col("dob") == F.col("previous.dob"), "birthday").otherwise("dob_changed")
-    return records.where(parity(old_age) != parity(new_age)).select(
+    changes = _changes(messages, ("dob", "age"))
+    return changes.where(parity(old_age) != parity(new_age)).select(
         *POSITION,
         "uid",
         old_age.alias("old_age"),
@@ -57,10 +55,13 @@ def branch_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     return switches(read_messages(spark, data_dir))
 
 
-def _records(messages: DataFrame, *columns: str) -> DataFrame:
-    """The valid records that have a uid, each log position once."""
-    persons = decode_persons(messages).where("uid IS NOT NULL")
-    return persons.select("uid", *ARRIVAL_ORDER, *columns).distinct()
+def _changes(messages: DataFrame, compared: Sequence[str]) -> DataFrame:
+    """The valid records with a uid that differ in ``compared`` from that uid's record before."""
+    records, sample = (
+        decode_persons(rows).where("uid IS NOT NULL").select("uid", *ARRIVAL_ORDER, *compared)
+        for rows in (messages, sample_for_cuts(messages))
+    )
+    return run_starts(records, "uid", ARRIVAL_ORDER, compared, sample)
 
 
 PERSON_VERSIONS_SQL = f"""

@@ -12,6 +12,7 @@ from routeflow.functions.dates import date_literal
 from routeflow.functions.times import date_in_zone
 from routeflow.operators.persons import age_on, with_age, with_birth_date, with_output
 from routeflow.operators.routing import parity
+from routeflow.settings import DEFAULT_SETTINGS, RouteSettings
 from routeflow.sinks.topics import FolderTopics, Topics
 from routeflow.sources.tables import read_table
 from routeflow.storage import scratch_folder
@@ -45,10 +46,15 @@ def birthday_moves(registry: DataFrame, last_run: date, today: date) -> DataFram
 
 
 def publish_birthday_moves(
-    registry: DataFrame, last_run: date, today: date, topics: Topics
+    registry: DataFrame,
+    last_run: date,
+    today: date,
+    topics: Topics,
+    settings: RouteSettings = DEFAULT_SETTINGS,
 ) -> None:
     """Publish ``birthday_moves``. Folder topics take the moves between two given days only once."""
-    topics.append(birthday_moves(registry, last_run, today), f"birthdays/{last_run}-to-{today}")
+    moves = birthday_moves(registry, last_run, today).withColumn("topic", settings.topic("topic"))
+    topics.append(moves, f"birthdays/{last_run}-to-{today}")
 
 
 def derive_ages(spark: SparkSession, data_dir: str, day: date | None = EVE) -> DataFrame:

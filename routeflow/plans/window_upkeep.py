@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from routeflow.functions.times import epoch_micros, instant, micros
 from routeflow.operators.lookup import Lookup
+from routeflow.operators.messages import as_window_lines, branch_records, decode_messages
 from routeflow.operators.persons import TEXT_FIELDS, parse_persons
 from routeflow.operators.records import accepted, read_text_field, rejected
 from routeflow.schemas import PERSON
@@ -21,7 +22,6 @@ from routeflow.settings import DEFAULT_SETTINGS, RouteSettings
 from routeflow.sinks.window_files import WindowFiles
 from routeflow.sources.text_files import numbered
 from routeflow.storage import materialize, store
-from routeflow.streaming.router import as_window_lines, branch_records, decode_messages
 
 _WINDOW = ["job", "branch", "window_start"]
 _LINE = ["file_path", "line_no"]

@@ -56,9 +56,9 @@ class RouteSettings:
             if not _TOPIC_NAME.fullmatch(topic):
                 raise ValueError(f"{topic!r} is not a valid topic name")
 
-    def topic(self) -> Column:
-        """The topic for a row's ``branch``."""
-        return F.when(F.col("branch") == EVEN, self.even_topic).otherwise(self.odd_topic)
+    def topic(self, branch: str = "branch") -> Column:
+        """The topic for the branch in a column."""
+        return F.when(F.col(branch) == EVEN, self.even_topic).otherwise(self.odd_topic)
 
 
 DEFAULT_SETTINGS = RouteSettings()

@@ -61,31 +61,38 @@ class OutputFolder:
         if not self._fs.exists(record):
             self._fs.create_text(record, self.stage(write))
         staged = self._fs.read_text(record)
-        for folder in self.find(staged, depth) if depth else [""]:
-            source, target = self / f"{staged}/{folder}", self / place(folder)
-            if not self._fs.move(source, target):
-                for name in self._fs.find(source):
-                    self._fs.move(f"{source}/{name}", f"{target}/{name}")
+        folders = self.find(staged, depth) if depth else [""]
+        moves = [(self / f"{staged}/{folder}", self / place(folder)) for folder in folders]
+        # A folder moves as a whole, unless an earlier write has made its target.
+        taken = (move for move, done in zip(moves, self._fs.move_all(moves), strict=True) if not done)
+        self._fs.move_all(
+            [
+                (f"{source}/{name}", f"{target}/{name}")
+                for source, target in taken
+                for name in self._fs.find(source)
+            ]
+        )
 
     def replace(self, staged_by_part: Mapping[str, str | None]) -> None:
         """Swap files or folders for their staged successors; None withdraws a part without one.
 
         The moves are saved before the first is made, so ``finish_replacing`` can complete them.
         """
-        run, moves = uuid.uuid4().hex, []
-        for part, staged in sorted(staged_by_part.items()):
-            if self._fs.exists(self / part):
-                moves.append((part, f"_replaced/{run}/{part}"))
-            if staged is not None:
-                moves.append((staged, part))
-        if moves:
-            self._fs.create_text(self / f"_replacing/{run}.json", json.dumps(moves))
+        run = uuid.uuid4().hex
+        old = (part for part in staged_by_part if self._fs.exists(self / part))
+        plan = {
+            "out": {part: f"_replaced/{run}/{part}" for part in old},
+            "in": {staged: part for part, staged in staged_by_part.items() if staged},
+        }
+        if staged_by_part:
+            self._fs.create_text(self / f"_replacing/{run}.json", json.dumps(plan))
             self.finish_replacing()
 
     def finish_replacing(self) -> None:
         """Complete a replacement that was interrupted. Call this before reading for another."""
         for name in self.find("_replacing"):
-            plan = self / f"_replacing/{name}"
-            for source, target in json.loads(self._fs.read_text(plan)):
-                self._fs.move(self / source, self / target)
-            self._fs.move(plan, self / f"_replaced/{name}")
+            plan_file = self / f"_replacing/{name}"
+            plan = json.loads(self._fs.read_text(plan_file))
+            for moves in (plan["out"], plan["in"]):
+                self._fs.move_all([(self / old, self / new) for old, new in moves.items()])
+            self._fs.move(plan_file, self / f"_replaced/{name}")

@@ -35,6 +35,11 @@ class FolderTopics(AppendTable):
         super().append(rows.withColumns(unknown), label)
 
 
+def broker_records(rows: DataFrame) -> DataFrame:
+    """Rows as the Kafka connector takes them, so that a single write serves every topic."""
+    return rows.selectExpr("topic", "out_key AS key", "out_value AS value")
+
+
 @dataclass(frozen=True)
 class BrokerTopics:
     """Topics on a Kafka broker. Needs the ``spark-sql-kafka-0-10`` package.
@@ -47,7 +52,7 @@ class BrokerTopics:
 
     def append(self, rows: DataFrame, label: str) -> None:
         (
-            rows.selectExpr("topic", "out_key AS key", "out_value AS value")
+            broker_records(rows)
             .write.format("kafka")
             .mode("append")
             .options(**self.options)

@@ -20,8 +20,18 @@ from routeflow.sources.window_files import (
 
 _WINDOW = ("job", "branch", "window_micros")
 
-# Creating a file costs the same however little it holds, so small windows still use all cores.
-_KEEP_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+# Adaptive execution divides a large window among tasks. Small windows still use all cores, because
+# creating a file costs the same however little it holds.
+_BALANCED_TASKS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+}
+
+# Consumers list these folders, so a mounted disk gets no checksum file beside each text file.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 class WindowFiles:
@@ -98,8 +108,9 @@ def _write_files(lines: DataFrame, path: str) -> None:
 
 def _write_text(lines: DataFrame, folders: Sequence[str], path: str) -> None:
     writer = lines.select(*folders, "line_text").write.partitionBy(*folders)
-    with configured(lines.sparkSession, _KEEP_SMALL_TASKS):
-        writer.option("maxRecordsPerFile", 0).text(path, compression="none", lineSep="\n")
+    writer = writer.options(maxRecordsPerFile=0, **_NO_CHECKSUM_FILES)
+    with configured(lines.sparkSession, _BALANCED_TASKS):
+        writer.text(path, compression="none", lineSep="\n")
 
 
 def _final_path(partition_path: str) -> str:

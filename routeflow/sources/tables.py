@@ -11,8 +11,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(literal(path))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(literal(table_path(data_dir, name)))
+    return read_parquet(spark, table_path(data_dir, name), TABLES[name])
 
 
 def stream_table(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from routeflow.functions.paths import decoded_path
 from routeflow.operators.lookup import Lookup
-from routeflow.session import cached
+from routeflow.session import cached, configured, quick_listing
 from routeflow.sources.topics import BATCH_BYTES, file_stream
 from routeflow.storage import literal
 
@@ -28,7 +28,9 @@ def stream_text_files(
     The columns are file_path, block_start, written_at (when the file last changed) and line_text.
     """
     reader = file_stream(spark, batch_bytes).option("recursiveFileLookup", "true")
-    return reader.text(literal(folder)).select(
+    with configured(spark, quick_listing(spark)):
+        lines = reader.text(literal(folder))
+    return lines.select(
         decoded_path(F.col("_metadata.file_path")).alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("_metadata.file_modification_time").alias("written_at"),

@@ -6,12 +6,14 @@ import re
 import tempfile
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 
 from routeflow.session import configured, quick_listing
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_MOVE_THREADS = 8
 
 
 class FileSystem:
@@ -48,6 +50,13 @@ class FileSystem:
             raise OSError(f"could not move {source} to {target}")
         return True
 
+    def move_all(self, moves: Sequence[tuple[str, str]]) -> list[bool]:
+        """``move`` for independent pairs, several at a time, since a remote rename is slow."""
+        if len(moves) < _MOVE_THREADS:
+            return [self.move(*pair) for pair in moves]
+        with ThreadPoolExecutor(_MOVE_THREADS) as pool:
+            return list(pool.map(lambda pair: self.move(*pair), moves))
+
     def read_text(self, path: str) -> str | None:
         """The content of a small file, or None if there is no such file."""
         if not self.exists(path):
@@ -113,8 +122,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return store(rows, scratch_folder(rows.sparkSession, label))
 
 
-def materialize_measured(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, int]:
-    """Like ``materialize``, and evaluate a count or sum over the rows during the same pass."""
+def materialize_measured(
+    rows: DataFrame, label: str, *measures: Column
+) -> tuple[DataFrame, *tuple[int, ...]]:
+    """Like ``materialize``, and evaluate counts or sums over the rows during the same pass."""
+    named = {f"measure{number}": measure for number, measure in enumerate(measures)}
     observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")), label)
-    return stored, observation.get["measure"] or 0
+    observed = rows.observe(observation, *(measure.alias(name) for name, measure in named.items()))
+    stored = materialize(observed, label)
+    return stored, *(observation.get[name] or 0 for name in named)

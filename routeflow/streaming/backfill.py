@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from routeflow.operators.messages import as_window_lines, branch_records, decode_messages
 from routeflow.operators.records import rejected
 from routeflow.operators.routing import with_fixed_window
 from routeflow.settings import DEFAULT_SETTINGS, RouteSettings
@@ -11,7 +12,6 @@ from routeflow.sinks.tables import AppendTable
 from routeflow.sinks.window_files import WindowFiles
 from routeflow.sources.text_files import numbered
 from routeflow.streaming.job import Batch, StreamJob
-from routeflow.streaming.router import as_window_lines, branch_records, decode_messages
 
 _ORIGIN = "file_path string, line_no bigint, window_start timestamp"
 
@@ -30,7 +30,7 @@ class ArchiveBackfill(StreamJob):
         settings: RouteSettings = DEFAULT_SETTINGS,
         files: WindowFiles | None = None,
     ):
-        super().__init__(spark, folder, f"{folder}/checkpoint/backfill-{settings.job}")
+        super().__init__(spark, f"{folder}/checkpoint/backfill-{settings.job}")
         self._settings = settings
         self.files = files or WindowFiles(spark, f"{folder}/files")
         self.routed = AppendTable(

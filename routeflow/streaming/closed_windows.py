@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from routeflow import duckdb_sql as sql
 from routeflow.functions.times import window_floor
+from routeflow.operators.messages import as_window_lines, branch_records
 from routeflow.settings import DEFAULT_SETTINGS, RouteSettings
 from routeflow.sinks.tables import AppendTable, Quarantine
 from routeflow.sinks.window_files import WindowFiles
@@ -16,7 +17,7 @@ from routeflow.sources.tables import stream_messages
 from routeflow.sources.window_files import window_name
 from routeflow.storage import scratch_folder
 from routeflow.streaming.job import Batch
-from routeflow.streaming.router import RouteOutputs, Router, as_window_lines, branch_records
+from routeflow.streaming.router import RouteOutputs, Router
 
 _LINES = "job string, branch string, window_start timestamp, line_text string"
 

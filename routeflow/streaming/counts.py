@@ -30,7 +30,7 @@ class OutcomeCounter(StreamJob):
     state_partitions = 2
 
     def __init__(self, spark: SparkSession, folder: str, window: timedelta = MINUTE):
-        super().__init__(spark, folder)
+        super().__init__(spark, f"{folder}/checkpoint/outcomes")
         self._window = window
         self.table = KeyedTable(
             spark,
@@ -61,7 +61,7 @@ class PersonCounter(StreamJob):
     state_partitions = 2
 
     def __init__(self, spark: SparkSession, folder: str, window: timedelta = 10 * MINUTE):
-        super().__init__(spark, folder)
+        super().__init__(spark, f"{folder}/checkpoint/persons")
         self._window = window
         self.table = KeyedTable(
             spark,

@@ -25,7 +25,7 @@ class RegistryUpdater(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, registry: DataFrame):
-        super().__init__(spark, folder)
+        super().__init__(spark, f"{folder}/checkpoint/registry")
         self._table = KeyedTable(
             spark,
             f"{folder}/registry",
@@ -64,7 +64,7 @@ class BranchMembers(StreamJob):
     """Consumes the output topics into a table of the last record per topic and key."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+        super().__init__(spark, f"{folder}/checkpoint/members")
         self._table = KeyedTable(
             spark,
             f"{folder}/members",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from routeflow import duckdb_sql as sql
 from routeflow.functions.times import later
+from routeflow.operators.messages import as_window_lines, branch_records
 from routeflow.schemas import ARRIVAL_ORDER
 from routeflow.settings import DEFAULT_SETTINGS, RouteSettings
 from routeflow.sinks.tables import AppendTable, Quarantine
@@ -16,7 +17,7 @@ from routeflow.sinks.window_files import WindowFiles
 from routeflow.sources.tables import stream_messages
 from routeflow.storage import scratch_folder
 from routeflow.streaming.job import Batch
-from routeflow.streaming.router import RouteOutputs, Router, as_window_lines, branch_records
+from routeflow.streaming.router import RouteOutputs, Router
 
 _PLACED_RECORDS = (
     "partition_no bigint, msg_offset bigint, branch string, window_start timestamp, "

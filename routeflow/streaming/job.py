@@ -14,8 +14,12 @@ from routeflow.session import SHUFFLE_PARTITIONS, configured, quick_listing
 from routeflow.sources.topics import EARLIEST, LATEST
 from routeflow.storage import FileSystem
 
-# Parquet keeps statistics for timestamps in this encoding, so readers can skip files by time.
-_STREAM_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+_STREAM_SETTINGS = {
+    # Parquet keeps statistics for timestamps in this encoding, so readers can skip files by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A batch is cached only briefly, and its texts are too varied for the cache's encodings.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
 
 
 class Batch(NamedTuple):
@@ -31,14 +35,14 @@ class Batch(NamedTuple):
 
 
 class StreamJob(ABC):
-    """A job that keeps its outputs, and by default its checkpoint, under ``folder``."""
+    """A job that goes on from its ``checkpoint`` folder whenever it is started again."""
 
     # Set by jobs whose state is so small that the session's shuffle partitions would be wasted.
     state_partitions: int | None = None
 
-    def __init__(self, spark: SparkSession, folder: str, checkpoint: str | None = None):
+    def __init__(self, spark: SparkSession, checkpoint: str):
         self.spark = spark
-        self.checkpoint = checkpoint or f"{folder}/checkpoint"
+        self.checkpoint = checkpoint
         self._checkpoint_files = FileSystem(spark, self.checkpoint)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -67,7 +71,8 @@ class StreamJob(ABC):
 
     def run(self, stream: DataFrame, start_at: str = EARLIEST) -> Self:
         """Catch up with the input, and return when that is done."""
-        self.start(stream, start_at=start_at).awaitTermination()
+        with configured(self.spark, quick_listing(self.spark)):
+            self.start(stream, start_at=start_at).awaitTermination()
         return self
 
     def _save_starting_point(self, stream: DataFrame, start_at: str) -> None:

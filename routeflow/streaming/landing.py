@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from routeflow import duckdb_sql as sql
 from routeflow.functions.times import HOUR, MINUTE, hour_number, window_floor, window_number
+from routeflow.operators.lookup import Lookup
 from routeflow.schemas import MESSAGES, POSITION
 from routeflow.sinks.tables import AppendTable
 from routeflow.sources.tables import stream_table
@@ -21,7 +22,11 @@ from routeflow.storage import scratch_folder
 from routeflow.streaming.job import Batch, StreamJob
 
 _CONTENT = ("producer", "sent_at", "msg_key", "msg_value")
+
+# ``hour`` selects a folder, and ``minute`` lets Parquet skip row groups inside it.
 _TIME_SLOTS = "minute bigint, hour bigint"
+# A producer's clock may say anything, so its hours wrap around a fixed number of folders.
+_PRODUCER_HOURS = 1000
 
 
 class RawLanding(StreamJob):
@@ -32,16 +37,22 @@ class RawLanding(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+        super().__init__(spark, f"{folder}/checkpoint/landing")
         schema = f"{MESSAGES}, arrival_hour timestamp, {_TIME_SLOTS}"
         self.table = AppendTable(spark, f"{folder}/landed", schema, partition_by="hour")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        stream = stream.withColumn("arrival_hour", window_floor("arrived_at", HOUR))
-        return _with_time_slots(stream, "arrived_at")
+        return stream.withColumns(
+            {
+                "arrival_hour": window_floor("arrived_at", HOUR),
+                "minute": window_number("arrived_at", MINUTE),
+                "hour": hour_number("arrived_at"),
+            }
+        )
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        self.table.append(_not_yet_stored(rows, self.table, POSITION), batch.label)
+        stored = _stored_in_same_minutes(rows, self.table)
+        self.table.append(_not_among(rows, stored, POSITION), batch.label)
 
 
 class Deduplication(StreamJob):
@@ -49,27 +60,37 @@ class Deduplication(StreamJob):
 
     Rows are one message if they agree in producer, sent_at, key and value. Without a ``sent_at`` a
     retry cannot be told from a new message, so such rows must share their log position as well.
+
+    Late messages touch many old minutes. Those are searched by an eight-byte fingerprint first, and
+    stored texts are read, for an exact comparison, only in the minutes where one matches.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+        super().__init__(spark, f"{folder}/checkpoint/deduplication")
         schema = (
             "producer string, sent_at timestamp, msg_key string, msg_value string, "
-            f"undated_position struct<partition_no: bigint, msg_offset: bigint>, {_TIME_SLOTS}"
+            "undated_position struct<partition_no: bigint, msg_offset: bigint>, "
+            f"fingerprint bigint, {_TIME_SLOTS}"
         )
         self.table = AppendTable(spark, f"{folder}/cleaned", schema, partition_by="hour")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        messages = stream.select(
+        position = F.when(F.isnull("sent_at"), F.struct(*POSITION))
+        minute = window_number(F.coalesce("sent_at", "arrived_at"), MINUTE)
+        return stream.select(
             *_CONTENT,
-            F.when(F.isnull("sent_at"), F.struct(*POSITION)).alias("undated_position"),
-            F.coalesce("sent_at", "arrived_at").alias("shared_time"),
-        )
-        return _with_time_slots(messages, "shared_time").drop("shared_time")
+            position.alias("undated_position"),
+            F.xxhash64(*_CONTENT, position).alias("fingerprint"),
+            F.pmod(minute, F.lit(60 * _PRODUCER_HOURS)).alias("minute"),
+        ).withColumn("hour", F.expr("minute div 60"))
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        new = _not_yet_stored(rows, self.table, [*_CONTENT, "undated_position"])
-        # Stragglers touch many old hours, each of which would get a small file from every task.
+        stored = _stored_in_same_minutes(rows, self.table)
+        if stored is not None:
+            matches = Lookup(rows.select("fingerprint").distinct()).join(stored, ["fingerprint"])
+            stored = _stored_in_same_minutes(matches, self.table)
+        new = _not_among(rows, stored, [*_CONTENT, "undated_position"])
+        # Each old hour that late messages touch would otherwise get a small file from every task.
         self.table.append(new.hint("rebalance", "minute"), batch.label)
 
 
@@ -87,14 +108,8 @@ def drop_duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.table.read().select(*_CONTENT)
 
 
-def _with_time_slots(rows: DataFrame, time: str) -> DataFrame:
-    """``hour`` selects a folder, and ``minute`` lets Parquet skip row groups inside it."""
-    return rows.withColumns({"minute": window_number(time, MINUTE), "hour": hour_number(time)})
-
-
-def _not_yet_stored(rows: DataFrame, table: AppendTable, identity: Sequence[str]) -> DataFrame:
-    """The distinct rows that the table lacks. Rows of one identity must be equal in all columns."""
-    stored = _stored_in_same_minutes(rows, table)
+def _not_among(rows: DataFrame, stored: DataFrame | None, identity: Sequence[str]) -> DataFrame:
+    """The distinct rows that are not stored. Rows of one identity must be equal in all columns."""
     if stored is None:
         return rows.distinct()
     key = F.struct(*identity).alias("_identity")

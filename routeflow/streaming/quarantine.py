@@ -24,7 +24,7 @@ class RejectCollector(StreamJob):
     """Keeps every invalid message in ``quarantine``, from where it can be examined and replayed."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+        super().__init__(spark, f"{folder}/checkpoint/rejects")
         self.quarantine = Quarantine(spark, f"{folder}/quarantine")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ class BirthDateRescue(StreamJob):
     def __init__(
         self, spark: SparkSession, folder: str, registry: DataFrame, topics: Topics | None = None
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, f"{folder}/checkpoint/rescue")
         self._birth_dates = Lookup(registry.selectExpr("uid", "dob", "true AS is_known"))
         self.topics = topics or FolderTopics(spark, f"{folder}/topics")
         self.quarantine = Quarantine(spark, f"{folder}/quarantine")

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeflow import duckdb_sql as sql
-from routeflow.functions.times import later, window_floor
-from routeflow.operators.persons import age_on_arrival, masking, parse_persons, with_output
-from routeflow.operators.records import accepted, rejected
-from routeflow.operators.routing import branch_by_filters, branch_by_split
+from routeflow.functions.times import later
+from routeflow.operators.messages import as_window_lines, branch_records, decode_messages
+from routeflow.operators.persons import masking
+from routeflow.operators.records import rejected
 from routeflow.schemas import ARRIVAL_ORDER
 from routeflow.session import cached
 from routeflow.settings import DEFAULT_SETTINGS, FILTER, SPLIT, RouteSettings
@@ -27,8 +27,6 @@ from routeflow.sources.tables import stream_messages
 from routeflow.storage import scratch_folder
 from routeflow.streaming.job import Batch, StreamJob
 
-_BRANCHING = {FILTER: branch_by_filters, SPLIT: branch_by_split}
-
 
 @dataclass(frozen=True)
 class RouteOutputs:
@@ -48,42 +46,6 @@ class RouteOutputs:
         )
 
 
-def decode_messages(messages: DataFrame, settings: RouteSettings) -> DataFrame:
-    """Add ``reason``, ``age``, ``out_key`` and ``out_value`` to every message.
-
-    Each row keeps only the text that an output needs: ``msg_value`` if it is rejected, and
-    ``out_value`` if it is not.
-    """
-    persons = parse_persons(messages).withColumn("age", age_on_arrival(settings.zone))
-    is_valid = F.isnull("reason")
-    return with_output(persons, settings.mapping).select(
-        *(name for name in messages.columns if name != "msg_value"),
-        F.when(~is_valid, F.col("msg_value")).alias("msg_value"),
-        "reason",
-        "age",
-        "out_key",
-        F.when(is_valid, F.col("out_value")).alias("out_value"),
-    )
-
-
-def branch_records(decoded: DataFrame, settings: RouteSettings) -> DataFrame:
-    """The valid rows of ``decode_messages``, each with its ``branch``."""
-    return _BRANCHING[settings.job](accepted(decoded))
-
-
-def as_window_lines(
-    records: DataFrame, settings: RouteSettings, time: str = "arrived_at"
-) -> DataFrame:
-    """Add the columns that ``WindowFiles`` writes."""
-    return records.withColumns(
-        {
-            "job": F.lit(settings.job),
-            "window_start": window_floor(time, settings.window),
-            "line_text": F.col("out_value"),
-        }
-    )
-
-
 class Router(StreamJob):
     """Routes a stream of messages. A bad message goes to the quarantine and never stops the job.
 
@@ -99,7 +61,7 @@ class Router(StreamJob):
         outputs: RouteOutputs | None = None,
         checkpoint: str | None = None,
     ):
-        super().__init__(spark, folder, checkpoint or f"{folder}/checkpoint/{settings.job}")
+        super().__init__(spark, checkpoint or f"{folder}/checkpoint/{settings.job}")
         self.settings = settings
         self.outputs = outputs or RouteOutputs.under(spark, folder)
 

@@ -31,7 +31,7 @@ class TagRouter(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, tagging: Callable[[DataFrame], DataFrame]):
-        super().__init__(spark, folder)
+        super().__init__(spark, f"{folder}/checkpoint/tags")
         self._tagging = tagging
         self.outputs = AppendTable(spark, f"{folder}/tagged", _TAGGED_RECORDS, "output")
 
