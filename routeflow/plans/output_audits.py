@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeflow import duckdb_sql as sql
+from routeflow.functions.times import date_in_zone
 from routeflow.operators.persons import parse_persons, with_age
 from routeflow.schemas import POSITION
 from routeflow.settings import FILTER, SPLIT
@@ -55,6 +56,14 @@ def record_faults(records: DataFrame) -> DataFrame:
     return faults.where("fault IS NOT NULL").distinct()
 
 
+def line_faults(lines: DataFrame) -> DataFrame:
+    """Each stored line that is invalid, or has the wrong age or branch for the day of its window."""
+    filed = lines.where("line_text != ''").withColumnRenamed("branch", "filed_in")
+    checked = with_age(parse_persons(filed, "line_text"), date_in_zone("window_start"))
+    fault = _fault(found_in="filed_in").alias("fault")
+    return checked.select("file_path", "line_no", fault, _expected_age()).where("fault IS NOT NULL")
+
+
 def compare_filter_and_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines on which the stored files of the two jobs disagree."""
     return job_differences(read_table(spark, data_dir, "window_lines"))
@@ -71,6 +80,11 @@ def audit_routed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_faults(read_for_parsing(spark, data_dir, "routed_messages"))
 
 
+def audit_window_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines in the stored files that break the routing rules, and so call for a replay."""
+    return line_faults(read_for_parsing(spark, data_dir, "window_lines"))
+
+
 def _fault(found_in: str) -> Column:
     return (
         F.when(F.isnotnull("reason"), "invalid")
@@ -111,3 +125,13 @@ SELECT DISTINCT topic, partition_no, msg_offset,
     if(reason IS NULL, age, NULL) AS expected_age
 FROM {sql.verdicts("routed_messages")} WHERE msg_value IS NOT NULL AND fault IS NOT NULL
 """
+
+LINE_FAULTS_SQL = f"""
+SELECT file_path, line_no,
+    CASE WHEN reason IS NOT NULL THEN 'invalid'
+        WHEN coalesce(stated_age, 0) != age THEN 'wrong_age'
+        WHEN branch != age_branch THEN 'wrong_branch' END AS fault,
+    if(reason IS NULL, age, NULL) AS expected_age
+FROM {sql.verdicts("window_lines", "line_text", day=sql.utc("window_start"))}
+WHERE line_text != '' AND fault IS NOT NULL
+"""

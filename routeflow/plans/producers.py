@@ -1,20 +1,26 @@
-"""Reports on how producers deliver: their outages, their delays and their keys."""
+"""Reports on how producers deliver: their outages, delays, retries and keys."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routeflow import duckdb_sql as sql
-from routeflow.functions.times import MINUTE, micros, window_number
+from routeflow.functions.times import DAY, HOUR, MINUTE, SECOND, micros, window_floor, window_number
 from routeflow.operators.lookup import Lookup
 from routeflow.operators.persons import decode_persons
+from routeflow.schemas import POSITION
 from routeflow.sources.tables import read_messages, read_table
 from routeflow.storage import materialize
 
+ALLOWANCES = (timedelta(0), 10 * SECOND, MINUTE, 10 * MINUTE, HOUR, DAY)
+
 _QUANTILES = {"p50_us": 0.5, "p95_us": 0.95, "p99_us": 0.99}
-# An estimate's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 10_000
+# An estimate's rank is off by at most one part in this many. Every task's sketch grows with it.
+_QUANTILE_ACCURACY = 1000
 _LARGEST_EXACT_DOUBLE = 2**53
 
 
@@ -62,6 +68,55 @@ def delay_quantiles(messages: DataFrame) -> DataFrame:
     return _undo_rounding(estimates, delays)
 
 
+def late_counts(
+    messages: DataFrame,
+    allowances: Sequence[timedelta] = ALLOWANCES,
+    window: timedelta = MINUTE,
+) -> DataFrame:
+    """How many of each producer's records would miss their window of ``sent_at``, per allowance.
+
+    All allowances are counted in one pass, and only the counts are turned into rows.
+    """
+    window_start = window_floor(F.coalesce("sent_at", "arrived_at"), window)
+    overdue = F.unix_micros("arrived_at") - F.unix_micros(window_start) - micros(window)
+    counts = (
+        F.struct(
+            F.lit(allowance // SECOND).cast("long").alias("allowed_seconds"),
+            F.count_if(overdue >= micros(allowance)).alias("n_late"),
+        )
+        for allowance in allowances
+    )
+    return (
+        decode_persons(messages)
+        .groupBy("producer")
+        .agg(F.count("*").alias("n_records"), F.array(*counts).alias("counts"))
+        .select("producer", "n_records", F.inline("counts"))
+        .withColumn("late_share", F.col("n_late") / F.col("n_records"))
+    )
+
+
+def repeat_counts(messages: DataFrame) -> DataFrame:
+    """Each producer's distinct messages, its retries of them, and the rows that were read twice.
+
+    A retry is the producer's doing and has a log position of its own; a re-read is the reader's.
+    Messages are told apart as ``streaming.landing.Deduplication`` does it.
+    """
+    identity = F.struct(
+        F.unix_micros("sent_at"),
+        "msg_key",
+        "msg_value",
+        F.when(F.isnull("sent_at"), F.struct(*POSITION)),
+    )
+    # A digest stands in for the text, which is then never shuffled.
+    digest = F.unhex(F.sha2(F.to_json(identity), 256)).alias("digest")
+    records = messages.groupBy("producer", digest, *POSITION).count()
+    return records.groupBy("producer").agg(
+        F.count_distinct("digest").alias("n_messages"),
+        (F.count("*") - F.count_distinct("digest")).alias("n_retries"),
+        (F.sum("count") - F.count("*")).alias("n_rereads"),
+    )
+
+
 def key_changes(messages: DataFrame) -> DataFrame:
     """How keying the output by uid treats each producer's keys. Order survives only in n_same."""
     key, uid = F.col("msg_key"), F.col("uid")
@@ -87,6 +142,16 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return delay_quantiles(read_table(spark, data_dir, "person_messages"))
 
 
+def late_records_by_allowance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each choice of allowed lateness would cost in routing the captured topic by event time."""
+    return late_counts(read_messages(spark, data_dir))
+
+
+def duplicates_by_producer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the repeated rows of the captured topic come from."""
+    return repeat_counts(read_messages(spark, data_dir))
+
+
 def rekeying_by_producer(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each producer's records in the captured topic leave under another key."""
     return key_changes(read_messages(spark, data_dir))
@@ -130,6 +195,24 @@ FROM (
 WHERE n_minutes >= 3
 """
 
+LATE_COUNTS_SQL = f"""
+SELECT producer, count(*) AS n_records, allowed_seconds,
+    count(*) FILTER ({sql.utc("arrived_at")} >= start + to_seconds(60 + allowed_seconds)) AS n_late,
+    n_late / n_records AS late_share
+FROM (
+    SELECT producer, arrived_at, {sql.minute("coalesce(sent_at, arrived_at)")} AS start,
+        unnest([0, 10, 60, 600, 3600, 86400]::BIGINT[]) AS allowed_seconds
+    FROM {sql.VALID_RECORDS})
+GROUP BY producer, allowed_seconds
+"""
+
+REPEAT_COUNTS_SQL = """
+SELECT producer,
+    count(DISTINCT (sent_at, msg_key, msg_value, if(sent_at IS NULL, place, NULL))) AS n_messages,
+    count(DISTINCT place) - n_messages AS n_retries, count(*) - count(DISTINCT place) AS n_rereads
+FROM (SELECT *, [partition_no, msg_offset] AS place FROM person_messages) GROUP BY producer
+"""
+
 KEY_CHANGES_SQL = f"""
 SELECT producer, count(*) FILTER (msg_key = uid) AS n_same,
     count(*) FILTER (msg_key != uid) AS n_changed,
