@@ -5,7 +5,7 @@ Both take rows of ``topic``, ``out_key`` and ``out_value``; a null value withdra
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -34,6 +34,10 @@ class FolderTopics(AppendTable):
         unknown = {name: F.lit(None).cast("long") for name in POSITION if name not in rows.columns}
         super().append(rows.withColumns(unknown), label)
 
+    def read(self, partitions: Sequence[object] | None = None) -> DataFrame:
+        # A folder name cannot tell empty text from null, and a topic is never null.
+        return super().read(partitions).fillna("", subset="topic")
+
 
 def broker_records(rows: DataFrame) -> DataFrame:
     """Rows as the Kafka connector takes them, so that a single write serves every topic."""

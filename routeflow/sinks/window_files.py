@@ -89,9 +89,11 @@ def _write_windows(lines: DataFrame, files_per_window: int | None, path: str) ->
     if files_per_window is None:
         grouped = lines.hint("rebalance", *_WINDOW)
     else:
-        file_no = F.pmod(F.xxhash64(*lines.columns), F.lit(files_per_window))
-        file = _WINDOW if files_per_window == 1 else (*_WINDOW, file_no)
-        grouped = lines.repartition(shuffle_partitions(lines.sparkSession), *file)
+        # The input partition tells even equal lines apart, and is the same when a task is retried.
+        file_no = F.pmod(F.hash("line_text").cast("long") + F.spark_partition_id(), files_per_window)
+        n_tasks = max(shuffle_partitions(lines.sparkSession), files_per_window)
+        task = F.pmod(F.hash(*_WINDOW) + file_no, n_tasks).cast("int")
+        grouped = lines.withColumn("task", task).repartitionById(n_tasks, "task")
     _write_text(grouped, _WINDOW, path)
 
 

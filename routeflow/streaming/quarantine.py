@@ -12,7 +12,7 @@ from routeflow.operators.records import accepted, rejected
 from routeflow.schemas import ARRIVAL_ORDER, POSITION
 from routeflow.session import cached
 from routeflow.sinks.tables import Quarantine
-from routeflow.sinks.topics import FolderTopics, Topics
+from routeflow.sinks.topics import FolderTopics
 from routeflow.sources.tables import read_table, stream_messages
 from routeflow.storage import scratch_folder
 from routeflow.streaming.job import Batch, StreamJob
@@ -41,12 +41,10 @@ class BirthDateRescue(StreamJob):
     has no readable date either. The registry is taken as it is when the job is made.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, registry: DataFrame, topics: Topics | None = None
-    ):
+    def __init__(self, spark: SparkSession, folder: str, registry: DataFrame):
         super().__init__(spark, f"{folder}/checkpoint/rescue")
         self._birth_dates = Lookup(registry.selectExpr("uid", "dob", "true AS is_known"))
-        self.topics = topics or FolderTopics(spark, f"{folder}/topics")
+        self.topics = FolderTopics(spark, f"{folder}/topics")
         self.quarantine = Quarantine(spark, f"{folder}/quarantine")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -64,6 +62,12 @@ class BirthDateRescue(StreamJob):
                 self.topics.append(rescued.withColumnRenamed("branch", "topic"), batch.label)
                 self.quarantine.append(rejected(filled), batch.label)
 
+    def outcomes(self) -> DataFrame:
+        """Every message so far with its branch and record, or why it was not rescued."""
+        rescued = self.topics.read().selectExpr(*POSITION, "topic AS outcome", "out_value")
+        lost = self.quarantine.read().selectExpr(*POSITION, "reason AS outcome")
+        return rescued.unionByName(lost, allowMissingColumns=True)
+
 
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect the invalid messages of the captured topic; return the quarantine table."""
@@ -75,10 +79,7 @@ def fill_dob_from_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try to rescue each message without a usable birth date; return its branch, or why not."""
     registry = read_table(spark, data_dir, "person_registry")
     job = BirthDateRescue(spark, scratch_folder(spark, "rescue"), registry)
-    job.run(stream_messages(spark, data_dir))
-    rescued = job.topics.read().selectExpr(*POSITION, "topic AS outcome", "out_value")
-    lost = job.quarantine.read().selectExpr(*POSITION, "reason AS outcome")
-    return rescued.unionByName(lost, allowMissingColumns=True)
+    return job.run(stream_messages(spark, data_dir)).outcomes()
 
 
 REJECTED_MESSAGES_SQL = f"""

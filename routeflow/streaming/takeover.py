@@ -18,15 +18,14 @@ from routeflow.streaming.router import RouteOutputs, Router
 
 
 def starting_offsets(commits: DataFrame, group_id: str) -> DataFrame:
-    """The ``next_offset`` at which the group stands in each ``partition_no`` that it committed."""
-    own = commits.where(F.col("group_id") == group_id)
-    return current_commits(own).select("partition_no", "next_offset")
+    """The group's commit in force for each partition that it has ever committed."""
+    return current_commits(commits.where(F.col("group_id") == group_id))
 
 
 class TakeoverRouter(Router):
     """Routes only what ``group_id`` has not handled; a partition without a commit is read whole.
 
-    After each batch, ``offsets`` holds how far this job has got, in the layout of a commit table.
+    After each batch, ``offsets`` is a commit table from which the next deployment can take over.
     """
 
     def __init__(
@@ -50,12 +49,13 @@ class TakeoverRouter(Router):
             keys=["group_id", "partition_no"],
             order=["next_offset"],
         )
+        self.offsets.seed(self._starts.table)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         remaining = (
             self._starts.join(rows, ["partition_no"], "left")
             .where("next_offset IS NULL OR msg_offset >= next_offset")
-            .drop("next_offset")
+            .select(*rows.columns)
         )
         super().write(remaining, batch)
         reached = remaining.groupBy("partition_no").agg(
