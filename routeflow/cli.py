@@ -7,7 +7,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from routeflow.functions.times import DAY, MINUTE
 from routeflow.plans import registry, rejects, window_upkeep
@@ -47,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     except ValueError as error:
         parser.error(str(error))
     builder = SparkSession.builder.appName(f"routeflow {args.command}")
-    args.run(SparkSession.getActiveSession() or builder.getOrCreate(), args)
+    args.run(builder.config("spark.ui.enabled", args.ui).getOrCreate(), args)
 
 
 def route(spark: SparkSession, args: Namespace) -> None:
@@ -215,6 +215,7 @@ def _file_options(parser: ArgumentParser) -> None:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="routeflow", description=__doc__)
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web page while running")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(run: Command, *option_groups: Callable[[ArgumentParser], None]) -> ArgumentParser:

@@ -14,7 +14,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that later filters and field accesses read instead of computing it again.
 
-    The optimizer pushes a filter below a projection by pasting the column's expression into it, once
-    per mention. It cannot push a filter on a generated column below the generator.
+    The optimizer pushes a filter below a projection by pasting the column's expression into it,
+    once per mention. It cannot push a filter on a generated column below the generator.
     """
     return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

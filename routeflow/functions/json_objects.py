@@ -4,6 +4,8 @@
 value was written: ``"[1]"`` and ``[1]`` look alike, and ``1.50`` comes back as ``1.5``. Where that
 matters, ``marked_fields`` gives *marked* values, which begin with the same character as they do in
 the message. It costs several times as much as ``parse_object``.
+
+All patterns are possessive, so that time is linear in the length of any text.
 """
 
 from functools import partial
@@ -19,15 +21,16 @@ _STRICT = {
     "maxStringLen": str(2**31 - 1),
 }
 
-# Possessive and anchored at the previous match, so that time is linear in the length of any text.
-_CONTENT = r'(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+'
+_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
 _LITERAL = r"(?>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false)"
-_UP_TO_SCALAR = rf'(?:[^"0-9tf-]|(?<!:)"{_CONTENT}"\s*:)*+'
-_NEXT_SCALAR = rf'(?s)\G({_UP_TO_SCALAR})(?:"({_CONTENT})"|({_LITERAL})(?!\s*:))'
+_UP_TO_SCALAR = rf'(?:[^"0-9tf-]++|"{_CONTENT}"\s*+:)*+'
+_NEXT_SCALAR = rf'\G({_UP_TO_SCALAR})(?:"({_CONTENT})"|({_LITERAL})(?!\s*+:))'
+
+# A quote that follows a letter can only close a string, so the quote after the colon opens one.
+_STRING_VALUE = rf':(?<=\w":) *+"{_CONTENT}'
 
 # How the parser prints a number that had a fraction or an exponent.
 _PRINTED_DOUBLE = r"\A-?[0-9]++\.[0-9E-]++\z"
-_MAY_BE_NO_STRING = r'\A(?:[\[{"]|(?:true|false|-?[0-9][0-9.E-]*+)\z)'
 
 
 def parse_object(text: Column) -> Column:
@@ -47,17 +50,17 @@ def may_be_altered(value: Column) -> Column:
 
 
 def marked_fields(text: Column) -> Column:
-    """The ``key`` and marked ``value`` of each field, repeats included; null if there is no object.
+    """The ``key`` and marked ``value`` of each field, repeats included; null without an object.
 
     Before the text is parsed, each scalar is rewritten as the string ``literal"content``: ``1.50``
-    then reads ``1.50"``, and ``"abc"`` reads ``"abc``. That never changes whether it is well formed.
+    then reads ``1.50"``, and ``"abc"`` reads ``"abc``. Malformed text stays malformed.
     """
     return F.map_entries(parse_object(F.regexp_replace(text, _NEXT_SCALAR, r'$1"$3\\"$2"')))
 
 
-def last_field(fields: Column, name: Column) -> Column:
-    """The last of ``marked_fields`` that has this name."""
-    return F.try_element_at(F.filter(fields, lambda field: field["key"] == name), F.lit(-1))
+def last_value(fields: Column, name: Column) -> Column:
+    """The value of the last of ``marked_fields`` that has this name."""
+    return F.try_element_at(F.filter(fields, lambda field: field.key == name), F.lit(-1)).value
 
 
 def unmarked(value: Column) -> Column:
@@ -66,27 +69,22 @@ def unmarked(value: Column) -> Column:
     return F.when(value.startswith('"'), content).when(value.endswith('"'), literal)
 
 
-def field_types(text: Column) -> Column:
-    """The ``name`` and JSON ``type`` of each field, by its last value; null if there is no object."""
+def outline(text: Column) -> Column:
+    """``text`` with most string values emptied. It keeps its ``field_types``, and any fault."""
+    return F.regexp_replace(text, _STRING_VALUE, ':"')
 
-    def of_strings(fields: Column) -> Column:
-        return F.transform(fields, lambda field: _typed(field, F.concat(F.lit('"'), field.value)))
 
-    def of_marked(fields: Column) -> Column:
-        last = F.transform(F.array_distinct(fields.key), partial(last_field, fields))
-        return F.transform(last, lambda field: _typed(field, field.value))
-
-    def of_parsed(fields: Column) -> Column:
-        has_repeats = F.size(F.array_distinct(fields.key)) < F.size(fields)
-        is_doubtful = F.exists(fields.value, lambda value: value.rlike(_MAY_BE_NO_STRING))
-        marked = let(marked_fields(text), of_marked)
-        return F.when(is_doubtful | has_repeats, marked).otherwise(of_strings(fields))
+def field_types(text: Column) -> Column:
+    """Each ``field_name`` with the ``json_type`` of its last value; null without an object."""
 
-    return let(F.map_entries(parse_object(text)), of_parsed)
+    def describe(fields: Column, name: Column) -> Column:
+        json_type = let(last_value(fields, name), _json_type)
+        return F.struct(name.alias("field_name"), json_type.alias("json_type"))
 
+    def describe_all(fields: Column) -> Column:
+        return F.transform(F.array_distinct(fields.key), partial(describe, fields))
 
-def _typed(field: Column, marked: Column) -> Column:
-    return F.struct(field.key.alias("name"), _json_type(marked).alias("type"))
+    return let(marked_fields(text), describe_all)
 
 
 def _json_type(value: Column) -> Column:

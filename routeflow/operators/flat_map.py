@@ -53,8 +53,8 @@ def apply_per_record(records: DataFrame, function: RecordFunction, schema: Struc
                 if error := attempt(convert, [own_rows])[1]:
                     rows[index], errors[index] = None, error
             converted = convert(rows)
-        errors = pa.array(errors, pa.string())
-        failed = pa.StructArray.from_arrays(batch.columns, batch.schema.names, mask=errors.is_null())
+        errors, names = pa.array(errors, pa.string()), batch.schema.names
+        failed = pa.StructArray.from_arrays(batch.columns, names, mask=errors.is_null())
         return pa.record_batch([converted, errors, failed], schema=layout)
 
     return records.mapInArrow(lambda batches: map(run_batch, batches), outcome)

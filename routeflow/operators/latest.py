@@ -24,7 +24,8 @@ def latest_per_key(
 def current_commits(commits: DataFrame) -> DataFrame:
     """The commit in force for each group and partition: the latest, even if it moved backwards.
 
-    Of commits made at the same moment the lowest counts, since reading twice is safer than skipping.
+    Of commits made at the same moment the lowest counts, since reading twice is safer than
+    skipping.
     """
     order = ["committed_at", F.bitwise_not("next_offset")]
     return latest_per_key(commits, ["group_id", "partition_no"], order)

@@ -20,7 +20,8 @@ class Lookup:
 
     The table is stored and measured once. If it is within the limit it is broadcast. Beyond that
     both sides are shuffled, and the keys that hold more than one task's share of the rows are
-    salted. If the rows have few keys, as a micro-batch may, only their part of the table is shuffled.
+    salted. If the rows have few keys, as a micro-batch may, only their part of the table is
+    shuffled.
     """
 
     def __init__(self, table: DataFrame):
@@ -28,7 +29,7 @@ class Lookup:
         self.table, self._n_bytes = materialize_measured(table, "lookup", _total_bytes(table))
 
     def join(self, rows: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
-        """An inner or left join of ``rows`` to the table. With a large table they are read twice."""
+        """An inner or left join of ``rows`` to the table. A large table reads them twice."""
         if self._n_bytes <= self._limit:
             return rows.join(F.broadcast(self.table), on, how)
 
@@ -45,7 +46,7 @@ class Lookup:
         hot = counts.where(F.col("_n_rows") * n_tasks > n_rows).selectExpr(*on, "true AS _is_hot")
         hot, is_hot = F.broadcast(hot), F.col("_is_hot")
 
-        # The input partition tells even identical rows apart, and is the same when a task is retried.
+        # The input partition tells even equal rows apart, and is the same when a task is retried.
         salt = F.spark_partition_id() % n_tasks
         matches_nothing = F.array_contains(F.array(*map(F.isnull, on)), True)
         salted = rows.join(hot, on, "left")

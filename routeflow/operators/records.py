@@ -11,8 +11,8 @@ Text after the object is ignored, and of a repeated field the last value counts.
 takes a number or boolean as it was written. Other fields also take their value in quotes, and
 integer fields drop the fraction of a number.
 
-Most messages plainly hold what their schema asks for, and are accepted straight from one parse.
-Only the rest are read again and examined rule by rule.
+One parse settles nearly all messages. Only those with a repeated field or a doubtful value are read
+again and examined rule by rule.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from pyspark.sql.types import (
     IntegerType,
     LongType,
     StringType,
+    StructField,
     StructType,
 )
 
@@ -108,42 +109,42 @@ def _parsing_steps(schema: StructType, value: str) -> tuple[Column, dict[str, Co
         F.get(reading, position).cast(field.dataType).alias(field.name)
         for position, field in enumerate(schema)
     )
-    faults = F.slice(reading, len(schema) + 1, F.size(reading))
     return _read(schema, F.col(value)), {
         "record": F.struct(*fields),
         "reason": F.get(reading, len(schema)),
-        "has_nested": F.array_contains(faults, "nested_value"),
+        "has_nested": F.get(reading, len(schema) + 1).isNotNull(),
     }
 
 
 def _read(schema: StructType, text: Column) -> Column:
-    """An array of the text of each field, followed by every fault that the message has."""
+    """An array of each field's text, then the reason, then a mark if a string field is nested."""
     parsed = F.col(_PARSED)
     values = [parsed[name] for name in schema.names]
-    n_known = sum(
-        (value.isNotNull() | F.map_contains_key(parsed, name)).cast("int")
-        for name, value in zip(schema.names, values, strict=True)
-    )
-    doubts = [F.size(parsed) > n_known]
-    for field, value in zip(schema, values, strict=True):
-        plain = _field_type(field.dataType).plain_spelling
-        doubts.append(~value.rlike(plain) if plain else json_objects.may_be_altered(value))
-    return (
-        F.when(_any(doubts), let(json_objects.marked_fields(text), partial(_examine, schema)))
-        .when(parsed.isNull(), F.array(*values, F.lit("malformed")))
-        .otherwise(F.array(*values))
+    has_more_fields = F.size(parsed) > sum(
+        (parsed[name].isNotNull() | F.map_contains_key(parsed, name)).cast("int")
+        for name in schema.names
     )
+    has_repeats = has_more_fields & (F.size(F.array_distinct(F.map_keys(parsed))) < F.size(parsed))
+    is_doubtful = _any([has_repeats, *map(_is_doubtful, schema, values)])
+    examined = let(json_objects.marked_fields(text), partial(_examine, schema))
+    reason = F.when(parsed.isNull(), "malformed").when(has_more_fields, "unknown_field")
+    return F.when(is_doubtful, examined).otherwise(F.array(*values, reason))
+
+
+def _is_doubtful(field: StructField, value: Column) -> Column:
+    plain = _field_type(field.dataType).plain_spelling
+    return ~value.rlike(plain) if plain else json_objects.may_be_altered(value)
 
 
 def _examine(schema: StructType, fields: Column) -> Column:
     """The array of ``_read`` for any well-formed message, given its ``marked_fields``."""
 
-    def judge(last_values: Column) -> Column:
+    def apply_rules(last_values: Column) -> Column:
         values, nested, unreadable = [], [], []
         for position, field in enumerate(schema):
             value = last_values[position]
             text = json_objects.unmarked(value)
-            is_nested = value.isNotNull() & text.isNull()
+            is_nested = value.startswith("{") | value.startswith("[")
             if field.dataType == StringType():
                 values.append(text)
                 nested.append(is_nested)
@@ -151,16 +152,16 @@ def _examine(schema: StructType, fields: Column) -> Column:
                 read = _read_as(field.dataType, text, is_quoted=value.startswith('"'))
                 values.append(read.cast("string"))
                 unreadable.append(is_nested | (read.isNull() & ~text.rlike(_NO_VALUE)))
-        has_unknown = F.exists(fields, lambda field: ~field["key"].isin(schema.names))
-        faults = F.array(
-            F.when(has_unknown, "unknown_field"),
-            F.when(_any(nested), "nested_value"),
+        nested_value = F.when(_any(nested), "nested_value")
+        reason = F.coalesce(
+            F.when(F.exists(fields.key, lambda name: ~name.isin(schema.names)), "unknown_field"),
+            nested_value,
             F.when(_any(unreadable), "bad_value"),
         )
-        return F.concat(F.array(*values), F.array_compact(faults))
+        return F.array(*values, reason, nested_value)
 
     names = F.array(*map(F.lit, schema.names))
-    return let(F.transform(names, lambda name: json_objects.last_field(fields, name).value), judge)
+    return let(F.transform(names, partial(json_objects.last_value, fields)), apply_rules)
 
 
 def _read_as(data_type: DataType, text: Column, is_quoted: Column) -> Column:

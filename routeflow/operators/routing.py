@@ -36,7 +36,7 @@ def filter_odd(records: DataFrame, field: str = "age") -> DataFrame:
 
 
 def split_by(records: DataFrame, rules: Mapping[str, Column], default: str) -> DataFrame:
-    """Give each record exactly one ``branch``: the first tag whose condition holds, or the default."""
+    """Give each record one ``branch``: the first tag whose condition holds, or the default."""
     tags = [F.when(condition, tag) for tag, condition in rules.items()]
     return records.withColumn("branch", F.coalesce(*tags, F.lit(default)))
 

@@ -59,7 +59,8 @@ def age_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HOTTEST_KEYS_SQL = f"""
-SELECT branch, row_number() OVER (PARTITION BY branch ORDER BY n_records DESC, uid)::INT AS key_rank,
+SELECT branch,
+    row_number() OVER (PARTITION BY branch ORDER BY n_records DESC, uid)::INT AS key_rank,
     uid, n_records, branch_share
 FROM (
     SELECT branch, uid, count(*) AS n_records,

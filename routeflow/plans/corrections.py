@@ -19,10 +19,10 @@ _ENTRY = ["topic", "msg_key"]
 def topic_corrections(records: DataFrame) -> DataFrame:
     """The fewest messages after which every key is alive at most once, and rightly routed.
 
-    This serves consumers that keep the last value per topic and key. A key should hold the newest of
-    its live records that is valid and carries the key as its uid, with the age and topic that are
-    right for the day of that record. Whatever else is alive under the key is withdrawn by a null
-    ``out_value``. Only live records are parsed, which are at most one per topic and key.
+    This serves consumers that keep the last value per topic and key. A key should hold the newest
+    of its live records that is valid and carries the key as its uid, with the age and topic that
+    are right for the day of that record. Whatever else is alive under the key is withdrawn by a
+    null ``out_value``. Only live records are parsed, which are at most one per topic and key.
     """
     keyed = records.where("msg_key IS NOT NULL")
     alive = latest_per_key(keyed, _ENTRY, ARRIVAL_ORDER).where("msg_value IS NOT NULL")

@@ -17,7 +17,6 @@ from routeflow.sources.tables import read_messages
 
 OLDEST_PLAUSIBLE_AGE = 120
 
-_FIELD = ("field_name", "json_type")
 _DATE_SHAPE = r"\A[0-9]{2}-[0-9]{2}-[0-9]{4}\z"
 
 
@@ -25,14 +24,14 @@ def field_profile(messages: DataFrame) -> DataFrame:
     """Each top-level field and JSON type in the well-formed messages: how often, by how many
     producers, since when, and whether the person schema knows the field.
     """
-    # A producer sends few shapes of message, so these are counted before they are taken apart.
-    shapes = (
-        messages.withColumn("shape", json_objects.field_types(F.col("msg_value")))
-        .groupBy("producer", "shape")
+    # A producer's messages have few outlines, so they are counted first and only those are parsed.
+    outlines = (
+        messages.withColumn("outline", json_objects.outline(F.col("msg_value")))
+        .groupBy("producer", "outline")
         .agg(F.count("*").alias("n_messages"), F.min("arrived_at").alias("first_seen"))
     )
-    fields = shapes.select("*", F.inline(F.coalesce("shape", F.array())).alias(*_FIELD))
-    profile = fields.groupBy(*_FIELD).agg(
+    fields = outlines.select("*", F.inline(json_objects.field_types(F.col("outline"))))
+    profile = fields.groupBy("field_name", "json_type").agg(
         F.sum("n_messages").alias("n_messages"),
         F.count_distinct("producer").alias("n_producers"),
         F.min("first_seen").alias("first_seen"),

@@ -33,12 +33,19 @@ def job_differences(lines: DataFrame) -> DataFrame:
 
 def sink_differences(records: DataFrame, lines: DataFrame) -> DataFrame:
     """Each text that a branch's topic and the files of all its jobs do not hold equally often."""
-    published = records.where("msg_value != ''").select("topic", *POSITION, "msg_value").distinct()
-    published = published.selectExpr("topic AS branch", "msg_value AS out_value", "true AS in_topic")
+    published = (
+        records.where("msg_value != ''")
+        .select("topic", *POSITION, "msg_value")
+        .distinct()
+        .selectExpr("topic AS branch", "msg_value AS out_value", "true AS in_topic")
+    )
     filed = lines.where("line_text != ''").selectExpr("branch", "line_text", "false")
     in_topic = F.col("in_topic")
-    counts = published.union(filed).groupBy("branch", "out_value")
-    counts = counts.agg(F.count_if(in_topic).alias("n_topic"), F.count_if(~in_topic).alias("n_file"))
+    counts = (
+        published.union(filed)
+        .groupBy("branch", "out_value")
+        .agg(F.count_if(in_topic).alias("n_topic"), F.count_if(~in_topic).alias("n_file"))
+    )
     status = (
         F.when(F.col("n_topic") == 0, "missing_in_topic")
         .when(F.col("n_file") == 0, "missing_in_files")
@@ -57,7 +64,7 @@ def record_faults(records: DataFrame) -> DataFrame:
 
 
 def line_faults(lines: DataFrame) -> DataFrame:
-    """Each stored line that is invalid, or has the wrong age or branch for the day of its window."""
+    """Each stored line that is invalid, or has the wrong age or branch for its window's day."""
     filed = lines.where("line_text != ''").withColumnRenamed("branch", "filed_in")
     checked = with_age(parse_persons(filed, "line_text"), date_in_zone("window_start"))
     fault = _fault(found_in="filed_in").alias("fault")

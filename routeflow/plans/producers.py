@@ -143,7 +143,7 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_records_by_allowance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each choice of allowed lateness would cost in routing the captured topic by event time."""
+    """What each allowed lateness would cost in routing the captured topic by event time."""
     return late_counts(read_messages(spark, data_dir))
 
 
@@ -176,9 +176,8 @@ def _undo_rounding(estimates: DataFrame, delays: DataFrame) -> DataFrame:
         for name in _QUANTILES
     )
     exact = stored.join(huge, ["key"]).groupBy("key").agg(*originals)
-    return stored.table.join(exact, "key", "left").select(
-        "producer", "n_rows", *(F.coalesce(f"exact_{name}", name).alias(name) for name in _QUANTILES)
-    )
+    restored = (F.coalesce(f"exact_{name}", name).alias(name) for name in _QUANTILES)
+    return stored.table.join(exact, "key", "left").select("producer", "n_rows", *restored)
 
 
 SILENCES_SQL = f"""

@@ -82,7 +82,7 @@ def sample_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_rejects(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
-    """Every rejected message with its reason and, if it could be repaired, its branch and record."""
+    """Every rejected message with its reason and, if it was repaired, its branch and record."""
     folder = folder or scratch_folder(spark, "repair")
     repaired, quarantine = repair(read_messages(spark, data_dir), folder)
     both = repaired.unionByName(quarantine, allowMissingColumns=True)

@@ -1,4 +1,4 @@
-"""The reports and audits by name. Each takes a session and a folder of tables, and changes neither."""
+"""The reports and audits by name. Each takes a session and a folder of tables."""
 
 from routeflow.plans import (
     alerts,

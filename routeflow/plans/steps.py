@@ -1,6 +1,7 @@
 """Each step of the routing job on its own, over the captured topic and without writing anything.
 
-These show what the job would do with a capture: what it reads, parses, keeps and hands to its sinks.
+These show what the job would do with a capture: what it reads, parses, keeps and hands to its
+sinks.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ def keys_and_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parsed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that fit the person schema, as they came: birth date unchecked, age as stated."""
+    """The messages that fit the person schema: birth date unchecked, age as stated."""
     return accepted(parse_records(read_messages(spark, data_dir), PERSON)).select("record.*")
 
 

@@ -1,4 +1,4 @@
-"""Small helpers around the caller's Spark session, whose settings the library leaves as it found."""
+"""Helpers around the caller's Spark session, whose settings the library leaves as it found."""
 
 from __future__ import annotations
 

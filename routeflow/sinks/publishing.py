@@ -64,11 +64,11 @@ class OutputFolder:
         folders = self.find(staged, depth) if depth else [""]
         moves = [(self / f"{staged}/{folder}", self / place(folder)) for folder in folders]
         # A folder moves as a whole, unless an earlier write has made its target.
-        taken = (move for move, done in zip(moves, self._fs.move_all(moves), strict=True) if not done)
+        blocked = self._fs.move_all(moves)
         self._fs.move_all(
             [
                 (f"{source}/{name}", f"{target}/{name}")
-                for source, target in taken
+                for source, target in blocked
                 for name in self._fs.find(source)
             ]
         )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,15 +62,27 @@ class _Part(NamedTuple):
         return f"{self.first:010}-{self.last:010}"
 
 
+def _current(parts: Iterable[_Part]) -> list[_Part]:
+    """The parts that have not been folded into another, oldest first."""
+    current: list[_Part] = []
+    for part in sorted(parts, key=lambda part: (part.first, -part.last)):
+        if not current or part.first > current[-1].last:
+            current.append(part)
+    return current
+
+
 class KeyedTable:
     """A table of the latest row per key, by ``order``, for one writer at a time.
 
-    Since the order lies in the rows, changes may be merged late or twice. A merge does not rewrite
-    a large table for a small batch: the batch is stored as a new part, and is folded only into
-    parts that are at most twice its size. So a row is rewritten, and a reader combines parts, only
-    a logarithmic number of times. Folded parts stay in place for readers that are still on them.
+    Plain Parquet has no ``MERGE``, and rewriting a large table for every batch would not keep up.
+    So a batch is stored as a new part, and folded only into parts that are at most twice its size.
+    A reader combines the few parts that remain. Since the order lies in the rows, changes may be
+    merged late or twice.
     """
 
+    # A result of ``read`` stays usable for this many further merges.
+    kept_merges = 200
+
     def __init__(
         self,
         spark: SparkSession,
@@ -86,11 +98,12 @@ class KeyedTable:
 
     def seed(self, rows: DataFrame) -> None:
         """Fill a new table with rows whose keys are unique. An existing table stays as it is."""
-        if not self._current_parts():
+        if not self._parts():
             self._write(_Part(0, 0), rows.select(*self._schema.names))
 
     def merge(self, changes: DataFrame) -> None:
-        older = self._current_parts()
+        stored = self._parts()
+        older = _current(stored)
         number = older[-1].last + 1 if older else 0
         folded = [_Part(number, number)]
         self._write(folded[0], self._latest(changes.select(*self._schema.names)))
@@ -101,17 +114,15 @@ class KeyedTable:
         if len(folded) > 1:
             self._write(_Part(folded[-1].first, number), self._combine(folded))
 
+        # Folded parts stay in view for a while, for readers that are still on them.
+        aged = {part for part in stored if part.last <= number - self.kept_merges}
+        self._folder.replace({part.name: None for part in aged - set(_current(aged))})
+
     def read(self) -> DataFrame:
-        return self._combine(self._current_parts())
-
-    def _current_parts(self) -> list[_Part]:
-        """The parts that have not been folded into another, oldest first."""
-        stored = (_Part(*map(int, name.split("-"))) for name in self._folder.find())
-        current: list[_Part] = []
-        for part in sorted(stored, key=lambda part: (part.first, -part.last)):
-            if not current or part.first > current[-1].last:
-                current.append(part)
-        return current
+        return self._combine(_current(self._parts()))
+
+    def _parts(self) -> list[_Part]:
+        return [_Part(*map(int, name.split("-"))) for name in self._folder.find()]
 
     def _combine(self, parts: Sequence[_Part]) -> DataFrame:
         reader = self._spark.read.format("parquet").schema(self._schema)

@@ -1,4 +1,4 @@
-"""Writing text files by job, branch and window, in the layout that ``sources.window_files`` reads."""
+"""Writing text files by job, branch and window, in the layout of ``sources.window_files``."""
 
 from __future__ import annotations
 
@@ -28,7 +28,7 @@ _BALANCED_TASKS = {
 }
 
 # Consumers list these folders, so a mounted disk gets no checksum file beside each text file.
-_NO_CHECKSUM_FILES = {
+NO_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
@@ -90,9 +90,9 @@ def _write_windows(lines: DataFrame, files_per_window: int | None, path: str) ->
         grouped = lines.hint("rebalance", *_WINDOW)
     else:
         # The input partition tells even equal lines apart, and is the same when a task is retried.
-        file_no = F.pmod(F.hash("line_text").cast("long") + F.spark_partition_id(), files_per_window)
+        draw = F.hash("line_text").cast("long") + F.spark_partition_id()
         n_tasks = max(shuffle_partitions(lines.sparkSession), files_per_window)
-        task = F.pmod(F.hash(*_WINDOW) + file_no, n_tasks).cast("int")
+        task = F.pmod(F.hash(*_WINDOW) + F.pmod(draw, files_per_window), n_tasks).cast("int")
         grouped = lines.withColumn("task", task).repartitionById(n_tasks, "task")
     _write_text(grouped, _WINDOW, path)
 
@@ -110,7 +110,7 @@ def _write_files(lines: DataFrame, path: str) -> None:
 
 def _write_text(lines: DataFrame, folders: Sequence[str], path: str) -> None:
     writer = lines.select(*folders, "line_text").write.partitionBy(*folders)
-    writer = writer.options(maxRecordsPerFile=0, **_NO_CHECKSUM_FILES)
+    writer = writer.options(maxRecordsPerFile=0, **NO_CHECKSUM_FILES)
     with configured(lines.sparkSession, _BALANCED_TASKS):
         writer.text(path, compression="none", lineSep="\n")
 

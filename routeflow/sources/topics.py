@@ -19,6 +19,8 @@ from routeflow.storage import literal
 EARLIEST, LATEST = "earliest", "latest"
 BATCH_BYTES = 64 * 2**30
 
+# These bound a batch, and divide a partition among tasks once it has more than a minute's work.
+_BROKER_LIMITS = {"maxOffsetsPerTrigger": "500000000", "maxRecordsPerPartition": "5000000"}
 # How the Kafka connector spells "the beginning of this partition".
 _FROM_BEGINNING = -2
 
@@ -55,10 +57,13 @@ def read_broker_topic(
 
     ``start`` is latest, earliest or the result of ``broker_offsets``. It applies to the first start
     only, after which the checkpoint decides. ``options`` go to the connector unchanged.
+
+    A partition's records keep their order unless a batch takes more of them than the option
+    ``maxRecordsPerPartition``.
     """
     records = (
         spark.readStream.format("kafka")
-        .options(**(options or {}))
+        .options(**{**_BROKER_LIMITS, **(options or {})})
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", start)
@@ -71,8 +76,8 @@ def read_broker_topic(
 def messages_from_records(records: DataFrame, wall_clock: bool = True) -> DataFrame:
     """Kafka records as messages that arrive now, or without ``wall_clock`` at their own timestamp.
 
-    On a stream the clock is read once per batch and saved with it, so a batch that is replayed after
-    a crash keeps its ages and windows.
+    On a stream the clock is read once per batch and saved with it, so a batch that is replayed
+    after a crash keeps its ages and windows.
     """
     return records.select(
         F.col("partition").cast("long").alias("partition_no"),

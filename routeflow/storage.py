@@ -50,12 +50,13 @@ class FileSystem:
             raise OSError(f"could not move {source} to {target}")
         return True
 
-    def move_all(self, moves: Sequence[tuple[str, str]]) -> list[bool]:
-        """``move`` for independent pairs, several at a time, since a remote rename is slow."""
+    def move_all(self, moves: Sequence[tuple[str, str]]) -> list[tuple[str, str]]:
+        """Make independent moves, several at a time. Returns those whose target already existed."""
         if len(moves) < _MOVE_THREADS:
-            return [self.move(*pair) for pair in moves]
+            return [pair for pair in moves if not self.move(*pair)]
         with ThreadPoolExecutor(_MOVE_THREADS) as pool:
-            return list(pool.map(lambda pair: self.move(*pair), moves))
+            outcomes = pool.map(lambda pair: self.move(*pair), moves)
+            return [pair for pair, done in zip(moves, outcomes, strict=True) if not done]
 
     def read_text(self, path: str) -> str | None:
         """The content of a small file, or None if there is no such file."""

@@ -23,6 +23,9 @@ class ArchiveBackfill(StreamJob):
     each good one went. The checkpoint remembers the dumps, so a rerun takes only new ones.
     """
 
+    # Most dumps are tiny. By default a task would take only 32 of them, and write files of its own.
+    sql_settings = {"spark.sql.files.openCostInBytes": "512k"}
+
     def __init__(
         self,
         spark: SparkSession,

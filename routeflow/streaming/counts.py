@@ -15,6 +15,7 @@ from routeflow import duckdb_sql as sql
 from routeflow.functions.times import MINUTE
 from routeflow.operators.persons import decode_persons, parse_persons, with_age
 from routeflow.operators.routing import EVEN, ODD, with_fixed_window
+from routeflow.session import SHUFFLE_PARTITIONS
 from routeflow.sinks.tables import KeyedTable
 from routeflow.sources.tables import stream_messages
 from routeflow.storage import scratch_folder
@@ -22,12 +23,14 @@ from routeflow.streaming.job import Batch, StreamJob
 
 # A sketch of 2**14 registers takes 16 KiB and has a standard error of 0.8%.
 _SKETCH_BITS = 14
+# Every state partition costs a file per batch, and only the tasks' partial results reach them.
+_SMALL_STATE = {SHUFFLE_PARTITIONS: 2}
 
 
 class OutcomeCounter(StreamJob):
     """Keeps in ``table`` how many messages of each window came in, and where they went."""
 
-    state_partitions = 2
+    sql_settings = _SMALL_STATE
 
     def __init__(self, spark: SparkSession, folder: str, window: timedelta = MINUTE):
         super().__init__(spark, f"{folder}/checkpoint/outcomes")
@@ -58,7 +61,7 @@ class OutcomeCounter(StreamJob):
 class PersonCounter(StreamJob):
     """Keeps in ``table`` the records, and an estimate of the people, per branch and window."""
 
-    state_partitions = 2
+    sql_settings = _SMALL_STATE
 
     def __init__(self, spark: SparkSession, folder: str, window: timedelta = 10 * MINUTE):
         super().__init__(spark, f"{folder}/checkpoint/persons")

@@ -20,8 +20,9 @@ from routeflow.streaming.job import Batch, StreamJob
 class RegistryUpdater(StreamJob):
     """Merges person messages into its own stored copy of ``registry``, made on the first run.
 
-    A valid message replaces the row of its uid, and a message without a value deletes the uid in its
-    key. The last change by arrival and log position wins, unless the registry's row was saved later.
+    A valid message replaces the row of its uid, and a message without a value deletes the uid in
+    its key. The last change by arrival and log position wins, unless the registry's row was saved
+    later.
     """
 
     def __init__(self, spark: SparkSession, folder: str, registry: DataFrame):

@@ -28,9 +28,9 @@ _PLACED_RECORDS = (
 class EventTimeRouter(Router):
     """Files each record under the window of ``time_column``, or of its arrival if that is null.
 
-    A record that arrives once its window has been over for ``allowed_lateness`` goes to the ``late``
-    table instead. That is decided by the record's own two times and not by a watermark, so the
-    outcome does not depend on batches, and one producer's wrong clock cannot make others late.
+    A record that arrives once its window has been over for ``allowed_lateness`` goes to the
+    ``late`` table instead. That is decided by the record's own two times and not by a watermark, so
+    the outcome does not depend on batches, and one producer's wrong clock cannot make others late.
     Text lines do not say where they came from; the ``punctual`` table does.
     """
 

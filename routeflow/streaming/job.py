@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from datetime import timedelta
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from routeflow.session import SHUFFLE_PARTITIONS, configured, quick_listing
+from routeflow.session import configured, quick_listing
 from routeflow.sources.topics import EARLIEST, LATEST
 from routeflow.storage import FileSystem
 
@@ -37,8 +38,8 @@ class Batch(NamedTuple):
 class StreamJob(ABC):
     """A job that goes on from its ``checkpoint`` folder whenever it is started again."""
 
-    # Set by jobs whose state is so small that the session's shuffle partitions would be wasted.
-    state_partitions: int | None = None
+    # SQL settings for this job's stream alone.
+    sql_settings: Mapping[str, object] = {}
 
     def __init__(self, spark: SparkSession, checkpoint: str):
         self.spark = spark
@@ -62,9 +63,7 @@ class StreamJob(ABC):
         has caught up. If the very first start is at ``latest``, the input so far is skipped.
         """
         self._save_starting_point(stream, start_at)
-        settings = _STREAM_SETTINGS | quick_listing(self.spark)
-        if self.state_partitions:
-            settings[SHUFFLE_PARTITIONS] = self.state_partitions
+        settings = {**_STREAM_SETTINGS, **quick_listing(self.spark), **self.sql_settings}
         writer = self._writer(self.prepare(stream), every).foreachBatch(self._write_numbered)
         with configured(self.spark, settings):
             return writer.start()

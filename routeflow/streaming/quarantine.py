@@ -37,8 +37,8 @@ class RejectCollector(StreamJob):
 class BirthDateRescue(StreamJob):
     """Publishes messages whose only fault is their birth date, with the date that the registry has.
 
-    The others go to ``quarantine`` with the reason ``unknown_person``, or ``no_dob`` if the registry
-    has no readable date either. The registry is taken as it is when the job is made.
+    The others go to ``quarantine`` with the reason ``unknown_person``, or ``no_dob`` if the
+    registry has no readable date either. The registry is taken as it is when the job is made.
     """
 
     def __init__(self, spark: SparkSession, folder: str, registry: DataFrame):

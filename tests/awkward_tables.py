@@ -71,10 +71,8 @@ def _messages(rng):
 def _commits(rng):
     groups = ["filter-job", "Filter-job", "", "split-job"]
     offsets = [-100, 0, 5, 2**16, 2**25, 2**46, 2**62 + 2**45, 2**63 - 1]
-    rows = [
-        (rng.choice(groups), rng.choice([0, 1, 7, 2**40]), rng.choice(offsets), rng.choice(TIMES[:3]))
-        for _ in range(60)
-    ]
+    choices = (groups, [0, 1, 7, 2**40], offsets, TIMES[:3])
+    rows = [tuple(map(rng.choice, choices)) for _ in range(60)]
     return [*rows, *rows[:5], ("elsewhere", 7, 1, at())]
 
 
@@ -97,9 +95,7 @@ def _archive(rng):
     contents = [None, "", "\n", "\ufeff", " ", good, good, f"{good}\r", f"\ufeff{good}\n"]
     contents += [f"\ufeff\ufeff{good}\n\ufeff{good}", content(corpus.VALUES)]
     names = ["", "_hidden", "a b/%41+[*].jsonl", *(f"dump{n}" for n in range(len(contents) - 3))]
-    return [
-        (name, rng.choice(TIMES), text) for name, text in zip(reversed(names), contents, strict=True)
-    ]
+    return [(names.pop(), rng.choice(TIMES), text) for text in contents]
 
 
 def _output_value(rng):
@@ -115,7 +111,8 @@ def _routed(rng):
         own_key = (model.record(value, at().date()) or {}).get("uid")
         key = rng.choice([None, rng.choice(UIDS), *[own_key] * 4])
         topic = rng.choice(["even", "odd"] * 4 + ["Even", ""])
-        rows += [(topic, offset % 2, offset // 2, rng.choice(TIMES), key, value)] * rng.randint(1, 2)
+        row = (topic, offset % 2, offset // 2, rng.choice(TIMES), key, value)
+        rows += [row] * rng.randint(1, 2)
     return rows
 
 

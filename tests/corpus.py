@@ -27,7 +27,7 @@ BY_REASON = {
         *_with(r'"\u0075id":"\u0061"', r'"name":"a\"b\\c\/d\b\f\n\r\t\u001f\u007f\u0000"'),
         *_with(r'"name":"\ud83d\ude00"', '"name":"😀 ü \u2028 \x7f \x85 \ufeff"', r'"name":"\\"'),
         *_with(r'"name":"\":{","uid":2.0', '"address":"' + "long, " * 2000 + '"'),
-        *_ages("7", "-7", "7.9", "-0.5", "1e2", "null", "2147483647", "-2147483648", "1,\"age\":2"),
+        *_ages("7", "-7", "7.9", "-0.5", "1e2", "null", "2147483647", "-2147483648", '1,"age":2'),
         *_ages('"7"', '" 7 "', r'"\t7\n"', '"+7"', '"007"', '""', '" "', '"null"', '" null "'),
         *_dobs("31-02-2000", "31-04-2001", "29-02-1900", "01-01-0001", "31-12-9999"),
         *_dobs("10-10-1582", "01-03-2028", "28-02-2026", "29-02-2000", "01-03-1999"),
@@ -38,7 +38,8 @@ BY_REASON = {
         *(f"null {{{_DOB}}}", f'"" {{{_DOB}}}', "{'dob':'01-01-2000'}", '{dob:"01-01-2000"}'),
         *_with('"name":"raw\ttab"', '"name":"raw\nbreak"', r'"name":"\x"', r'"name":"\u12"'),
         *_with('/* note */"uid":"a"', '"uid"', '"uid":', '"uid":"a":"b"', '1:"a"', '"name":[1'),
-        *_ages("NaN", "Infinity", "-Infinity", "007", "+7", "7.", ".7", "0x7", "tru", "7 7", "[1,]"),
+        *_ages("NaN", "Infinity", "-Infinity", "007", "+7", "7.", ".7", "0x7"),
+        *_ages("tru", "7 7", "[1,]"),
     ],
     "unknown_field": [
         *_with('"extra":1', '"UID":"a"', '"uid ":"a"', '"":null', '"extra":{"uid":"a"}'),

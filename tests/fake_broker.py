@@ -33,7 +33,8 @@ class FakeBroker(DataSource):
     def schema(self):
         return (
             "key binary, value binary, topic string, partition int, offset bigint, "
-            "timestamp timestamp, timestampType int, headers array<struct<key string, value binary>>"
+            "timestamp timestamp, timestampType int, "
+            "headers array<struct<key string, value binary>>"
         )
 
     def streamReader(self, schema):
@@ -54,7 +55,9 @@ class _Reader(DataSourceStreamReader):
     def initialOffset(self):
         if self.start == "latest":
             return self.latestOffset()
-        return {"offset": 0 if self.start == "earliest" else json.loads(self.start)[self.topic]["0"]}
+        if self.start == "earliest":
+            return {"offset": 0}
+        return {"offset": json.loads(self.start)[self.topic]["0"]}
 
     def latestOffset(self):
         return {"offset": len(self.records())}

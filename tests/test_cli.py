@@ -64,7 +64,8 @@ def test_live_routing_starts_at_the_end_and_goes_by_the_clock(spark, folder, rou
         write_files(broker, {"people.json": json.dumps(records)})
         routeflow("route", "--servers", broker, "--topic", "people", "--once")
 
-    [((window,), n_lines)] = bag(WindowFiles(spark, f"{folder}/files").read(), "window_start").items()
+    lines = WindowFiles(spark, f"{folder}/files").read()
+    [((window,), n_lines)] = bag(lines, "window_start").items()
     assert n_lines == 2 and started <= window <= datetime.now(UTC)
     expected = model.routed(message(0, value, window) for _, value in arriving)
     assert Counter(fake_broker.published(broker)) == Counter(record[1:] for record in expected)

@@ -46,7 +46,8 @@ def test_only_unambiguous_dates_are_respelled(spark):
         ("2000-02-01T\nanything", "01-02-2000"),
         ("\t1.2/2000\r\n", "01-02-2000"),
         ("12/25/1990", "12-25-1990"),
-        *((text, text) for text in ("1-2-99", "2000-2-1", "2000-02-01 10:00", "\xa01.2.2000", None)),
+        *((text, text) for text in ("1-2-99", "2000-2-1", "2000-02-01 10:00", "\xa01.2.2000")),
+        (None, None),
     ]
     rows = frame(spark, cases, "dob string, expected string")
     assert bag(rows, "dob", respell_birth_date(F.col("dob"))) == Counter(cases)

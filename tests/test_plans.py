@@ -17,7 +17,10 @@ _LONGEST_COMPILED_METHOD = 8000
 @pytest.fixture(autouse=True)
 def many_splits(spark):
     """Makes the sample look like a table of real size, which is not dealt out before parsing."""
-    settings = {"spark.sql.files.maxPartitionBytes": "32k", "spark.sql.maxMetadataStringLength": 999}
+    settings = {
+        "spark.sql.files.maxPartitionBytes": "32k",
+        "spark.sql.maxMetadataStringLength": 1000,
+    }
     with configured(spark, settings):
         yield
 

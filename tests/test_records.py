@@ -7,8 +7,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from routeflow.functions.json_objects import field_types
-from routeflow.operators.persons import decode_persons, masking, parse_persons, with_age, with_output
+from routeflow.functions.json_objects import field_types, outline
+from routeflow.operators.persons import (
+    decode_persons,
+    masking,
+    parse_persons,
+    with_age,
+    with_output,
+)
 from routeflow.operators.records import parse_records, record_json
 from routeflow.session import configured
 from tests import corpus, model
@@ -21,7 +27,7 @@ def as_messages(spark, values):
 
 def assert_agrees_with_model(spark, values):
     parsed = with_output(with_age(parse_persons(as_messages(spark, values))))
-    rows = dicts(parsed.withColumn("types", field_types(F.col("msg_value"))))
+    rows = dicts(parsed.withColumn("types", field_types(outline(F.col("msg_value")))))
     assert len(rows) == len(values)
     for row in rows:
         text = row["msg_value"]
@@ -29,7 +35,7 @@ def assert_agrees_with_model(spark, values):
         if record := model.record(text, MIDNIGHT.date()):
             assert row["out_value"] == model.spelled(record), text
             assert (row["out_key"], row["branch"]) == (record["uid"], model.branch(record)), text
-        types = [(field["name"], field["type"]) for field in row["types"] or []]
+        types = [(field["field_name"], field["json_type"]) for field in row["types"] or []]
         fields = model.read_object(text) or {}
         assert types == [(name, model.json_type(value)) for name, value in fields.items()], text
 

@@ -74,7 +74,8 @@ def test_an_interrupted_replacement_ends_all_old_or_all_new(spark, folder, fail_
 def test_a_table_takes_each_label_once(spark, folder):
     table = AppendTable(spark, folder, "n int, part string", partition_by="part")
     assert not bag(table.read())
-    for label, rows in [("a", [(1, "x"), (2, "y")]), ("a", [(9, "x")]), ("b", [(1, "x")]), ("c", [])]:
+    batches = [("a", [(1, "x"), (2, "y")]), ("a", [(9, "x")]), ("b", [(1, "x")]), ("c", [])]
+    for label, rows in batches:
         table.append(frame(spark, rows, "n int, part string"), label)
     assert bag(table.read()) == {(1, "x"): 2, (2, "y"): 1}
     assert bag(table.read(partitions=["y"])) == {(2, "y"): 1}
@@ -94,6 +95,16 @@ def test_a_keyed_table_keeps_the_latest_row_without_rewriting_a_large_base(spark
     assert base < set(table.read().inputFiles())
 
 
+def test_a_keyed_table_retires_folded_parts_but_not_under_a_recent_reader(spark, folder):
+    table = KeyedTable(spark, folder, "key int, version int", keys=["key"], order=["version"])
+    table.kept_merges, readers = 1, []
+    for version in range(5):
+        table.merge(frame(spark, [(1, version)], "key int, version int"))
+        readers.append(table.read())
+    assert [bag(reader) for reader in readers[-2:]] == [{(1, 3): 1}, {(1, 4): 1}]
+    assert len(OutputFolder(spark, folder).find()) == 3
+
+
 def test_windows_are_named_for_their_start_and_read_back(spark, folder):
     names = {
         at(-55): "20250228T2305",

@@ -1,4 +1,4 @@
-"""Tables that streams keep end up the same whatever the order, batches and crashes of the reading."""
+"""Tables that streams keep end up the same whatever the order, batches and crashes."""
 
 import random
 
