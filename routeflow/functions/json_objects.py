@@ -18,6 +18,7 @@ from routeflow.functions.evaluation import let
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxNumLen": str(2**31 - 1),
     "maxStringLen": str(2**31 - 1),
 }
 

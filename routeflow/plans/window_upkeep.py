@@ -103,7 +103,7 @@ def erase_persons(files: WindowFiles, uids: DataFrame, folder: str) -> tuple[Dat
     The former files stay under ``_replaced``. The erasure is final once their owner purges those.
     """
     files.finish_replacing()
-    doomed = Lookup(uids.select("uid").distinct())
+    doomed = Lookup(uids.selectExpr("uid", "true AS is_erased").distinct())
     with numbered(read_text_field(files.read(), PERSON, "uid", "line_text")) as lines:
         erased = doomed.join(lines.select("uid", *_LINE), ["uid"])
         erased = store(erased.select(*_LINE), f"{folder}/erased_lines")
@@ -111,9 +111,10 @@ def erase_persons(files: WindowFiles, uids: DataFrame, folder: str) -> tuple[Dat
         per_file = store(per_file, f"{folder}/erased_per_file")
 
         affected = Lookup(per_file.select("file_path"))
-        kept = affected.join(lines, ["file_path"])
+        marked = doomed.join(affected.join(lines, ["file_path"]), ["uid"], "left")
+        # At most one row for each of the files that were listed in order to read them.
         paths = (row.file_path for row in affected.table.toLocalIterator())
-        files.replace_files(paths, kept.join(erased, _LINE, "left_anti"))
+        files.replace_files(paths, marked.where("is_erased IS NULL"))
     return erased, per_file
 
 

@@ -17,8 +17,10 @@ from routeflow.sources.window_files import (
     read_window_lines,
     window_name,
 )
+from routeflow.storage import FileSystem
 
 _WINDOW = ("job", "branch", "window_micros")
+_FILE = (*_WINDOW, "file_name")
 
 # Adaptive execution divides a large window among tasks. Small windows still use all cores, because
 # creating a file costs the same however little it holds.
@@ -38,11 +40,15 @@ class WindowFiles:
     """The text output under ``root``. Lines are rows of job, branch, window_start and line_text.
 
     By default a write gives a small window one file and divides a large one by size. With
-    ``files_per_window`` it gives each window at most that many, and each file takes one task.
+    ``files_per_window`` it gives each window at most that many.
+
+    Where lines must end up in a single file, HDFS lets many tasks write pieces that it then joins
+    without copying. On other file systems one task streams out each such file.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
+        self._fs = FileSystem(spark, root)
         self._folder = OutputFolder(spark, root)
 
     def windows(self) -> list[WindowFolder]:
@@ -56,15 +62,16 @@ class WindowFiles:
 
     def append(self, lines: DataFrame, label: str, files_per_window: int | None = None) -> None:
         """Add lines to their windows, unless lines were added under this label before."""
-        write = partial(_write_windows, lines, files_per_window)
-        self._folder.add_once(label, write, depth=3, place=_final_path)
+        write = partial(self._write_windows, lines, files_per_window)
+        self._folder.add_once(label, write, depth=len(_WINDOW), place=_final_path)
 
     def replace_windows(
         self, old: Iterable[WindowFolder], lines: DataFrame, files_per_window: int | None = None
     ) -> None:
         """Let ``lines`` take the place of the ``old`` windows, even of those that get no line."""
-        staged = self._folder.stage(partial(_write_windows, lines, files_per_window))
-        new = {_final_path(path): f"{staged}/{path}" for path in self._folder.find(staged, 3)}
+        staged = self._folder.stage(partial(self._write_windows, lines, files_per_window))
+        written = self._folder.find(staged, len(_WINDOW))
+        new = {_final_path(path): f"{staged}/{path}" for path in written}
         self._folder.replace({**dict.fromkeys(window.path for window in old), **new})
 
     def replace_files(self, old_paths: Iterable[str], lines: DataFrame) -> None:
@@ -72,47 +79,59 @@ class WindowFiles:
 
         A file in ``old_paths`` that gets no line is withdrawn.
         """
-        staged = self._folder.stage(partial(_write_files, lines))
-        new = {
-            _final_path(path.rpartition("/")[0]): f"{staged}/{path}"
-            for path in self._folder.find(staged, 5)
-        }
+        staged = self._folder.stage(partial(self._write_files, lines))
+        written = self._folder.find(staged, len(_FILE) + 1)
+        new = {_final_path(path.rpartition("/")[0]): f"{staged}/{path}" for path in written}
         self._folder.replace({**dict.fromkeys(old_paths), **new})
 
     def finish_replacing(self) -> None:
         """Complete a replacement that was interrupted. Call this before reading for another."""
         self._folder.finish_replacing()
 
-
-def _write_windows(lines: DataFrame, files_per_window: int | None, path: str) -> None:
-    lines = lines.withColumn("window_micros", F.unix_micros("window_start"))
-    if files_per_window is None:
-        grouped = lines.hint("rebalance", *_WINDOW)
-    else:
-        # The input partition tells even equal lines apart, and is the same when a task is retried.
-        draw = F.hash("line_text").cast("long") + F.spark_partition_id()
-        n_tasks = max(shuffle_partitions(lines.sparkSession), files_per_window)
-        task = F.pmod(F.hash(*_WINDOW) + F.pmod(draw, files_per_window), n_tasks).cast("int")
-        grouped = lines.withColumn("task", task).repartitionById(n_tasks, "task")
-    _write_text(grouped, _WINDOW, path)
-
-
-def _write_files(lines: DataFrame, path: str) -> None:
-    file = (*_WINDOW, "file_name")
-    named = lines.withColumns(
-        {
-            "window_micros": F.unix_micros("window_start"),
-            "file_name": F.substring_index("file_path", "/", -1),
-        }
-    )
-    _write_text(named.repartition(*file).sortWithinPartitions(*file, "line_no"), file, path)
-
-
-def _write_text(lines: DataFrame, folders: Sequence[str], path: str) -> None:
-    writer = lines.select(*folders, "line_text").write.partitionBy(*folders)
-    writer = writer.options(maxRecordsPerFile=0, **NO_CHECKSUM_FILES)
-    with configured(lines.sparkSession, _BALANCED_TASKS):
-        writer.text(path, compression="none", lineSep="\n")
+    def _write_windows(self, lines: DataFrame, files_per_window: int | None, path: str) -> None:
+        lines = lines.withColumn("window_micros", F.unix_micros("window_start"))
+        in_pieces = files_per_window == 1 and self._fs.can_join_files()
+        if files_per_window is None or in_pieces:
+            grouped = lines.hint("rebalance", *_WINDOW)
+        else:
+            grouped = _deal_to_files(lines, files_per_window)
+        self._write_text(grouped, _WINDOW, path, in_pieces)
+
+    def _write_files(self, lines: DataFrame, path: str) -> None:
+        line = F.struct(
+            "job",
+            "branch",
+            F.unix_micros("window_start").alias("window_micros"),
+            F.substring_index("file_path", "/", -1).alias("file_name"),
+            "line_no",
+            "line_text",
+        )
+        # The generator hides constants from the optimizer. It would drop them from the sort, and
+        # the writer would then sort by folder alone, losing the order of the lines.
+        lines = lines.select(F.inline(F.array(line)))
+        in_pieces, order = self._fs.can_join_files(), (*_FILE, "line_no")
+        grouped = lines.repartitionByRange(*order) if in_pieces else lines.repartition(*_FILE)
+        self._write_text(grouped.sortWithinPartitions(*order), _FILE, path, in_pieces)
+
+    def _write_text(
+        self, lines: DataFrame, folders: Sequence[str], path: str, in_pieces: bool
+    ) -> None:
+        writer = lines.select(*folders, "line_text").write.partitionBy(*folders)
+        writer = writer.options(maxRecordsPerFile=0, **NO_CHECKSUM_FILES)
+        with configured(lines.sparkSession, _BALANCED_TASKS):
+            writer.text(path, compression="none", lineSep="\n")
+        if in_pieces:
+            for folder in self._fs.find(path, len(folders)):
+                self._fs.join_files(f"{path}/{folder}")
+
+
+def _deal_to_files(lines: DataFrame, files_per_window: int) -> DataFrame:
+    """Spread each window evenly over this many different tasks."""
+    # The input partition tells even equal lines apart, and is the same when a task is retried.
+    draw = F.hash("line_text").cast("long") + F.spark_partition_id()
+    n_tasks = max(shuffle_partitions(lines.sparkSession), files_per_window)
+    task = F.pmod(F.hash(*_WINDOW) + F.pmod(draw, files_per_window), n_tasks)
+    return lines.withColumn("task", task.cast("int")).repartitionById(n_tasks, "task")
 
 
 def _final_path(partition_path: str) -> str:

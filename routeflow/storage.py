@@ -20,6 +20,7 @@ class FileSystem:
     """Listing and moving on the Hadoop file system that holds ``path``. It cannot delete."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._gateway = spark.sparkContext._gateway
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._path(path).getFileSystem(conf)
@@ -58,6 +59,16 @@ class FileSystem:
             outcomes = pool.map(lambda pair: self.move(*pair), moves)
             return [pair for pair, done in zip(moves, outcomes, strict=True) if not done]
 
+    def can_join_files(self) -> bool:
+        """Other file systems that offer ``concat`` copy the data, or mean something else by it."""
+        return self._fs.getUri().getScheme() == "hdfs"
+
+    def join_files(self, folder: str) -> None:
+        """Make one file of those that a single write has just left in ``folder``, in task order."""
+        names = sorted(self.find(folder), key=lambda name: (len(name), name))
+        if len(names) > 1:
+            self._concat(f"{folder}/{names[0]}", [f"{folder}/{name}" for name in names[1:]])
+
     def read_text(self, path: str) -> str | None:
         """The content of a small file, or None if there is no such file."""
         if not self.exists(path):
@@ -81,6 +92,12 @@ class FileSystem:
             stream.close()
         return self.move(draft, path)
 
+    def _concat(self, first: str, others: Sequence[str]) -> None:
+        sources = self._gateway.new_array(self._path, len(others))
+        for index, other in enumerate(others):
+            sources[index] = self._path(other)
+        self._fs.concat(self._path(first), sources)
+
 
 def literal(path: str) -> str:
     """``path`` with its glob characters escaped, for readers that would expand them."""

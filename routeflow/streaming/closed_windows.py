@@ -28,8 +28,7 @@ class ClosedWindowRouter(Router):
     The clock is the latest arrival read so far, of valid and invalid messages alike, so exactly one
     window is open. Its lines wait as Parquet beside the checkpoint, not as state in one task's
     memory. A published file never changes: a line that is read after its window has closed goes to
-    the ``late`` table. One task streams out each file, so choose the window length to suit the
-    rate.
+    the ``late`` table.
     """
 
     def __init__(

@@ -22,6 +22,7 @@ BY_REASON = {
         *_with('"uid":"a"', '"uid":""', '"uid":null', '"uid":1,"name":true,"address":false'),
         *_with('"uid":1.50', '"uid":1e2', '"uid":-0', '"uid":0', '"uid":1E400', '"uid":-1e-400'),
         *_with('"uid":123456789012345678901234567890', '"uid":0.10000000000000000000001'),
+        *_with('"uid":' + "9" * 1200),
         *_with('"uid":"1","uid":"2"', '"uid":"1","uid":null', '"name":{"a":1},"name":"x"'),
         *_with('"name":"{x}"', '"name":"[1]"', '"name":"1.5"', r'"name":"\"Infinity\""'),
         *_with(r'"\u0075id":"\u0061"', r'"name":"a\"b\\c\/d\b\f\n\r\t\u001f\u007f\u0000"'),

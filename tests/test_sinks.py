@@ -2,6 +2,7 @@ import itertools
 import random
 from collections import Counter
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from routeflow.storage import CHECKPOINT_DIR, FileSystem, materialize
 from tests.support import at, bag, frame, text_files, write_files
 
 _LINES = "job string, branch string, window_start timestamp, line_text string"
+# Not written as a constant, which the optimizer would take out of the partitioning.
+_ONE_WINDOW = ("'split' AS job", "'odd' AS branch", "timestamp_seconds(id % 1) AS window_start")
 
 
 @pytest.fixture
@@ -122,12 +125,7 @@ def test_windows_are_named_for_their_start_and_read_back(spark, folder):
 
 @pytest.mark.parametrize(("files_per_window", "n_files"), [(None, 8), (1, 1), (3, 3)])
 def test_a_large_window_is_divided_among_tasks(spark, folder, files_per_window, n_files):
-    copies = spark.range(0, 80_000, 1, 8).select(
-        F.lit("split").alias("job"),
-        F.lit("odd").alias("branch"),
-        F.timestamp_seconds(F.least("id", F.lit(0))).alias("window_start"),
-        F.lit("the same line").alias("line_text"),
-    )
+    copies = spark.range(0, 80_000, 1, 8).selectExpr(*_ONE_WINDOW, "'the same line' AS line_text")
     with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
         WindowFiles(spark, folder).append(copies, "label", files_per_window)
     sizes = [content.count("\n") for content in text_files(folder).values()]
@@ -136,6 +134,32 @@ def test_a_large_window_is_divided_among_tasks(spark, folder, files_per_window,
     assert max(sizes) < 2 * 80_000 / len(sizes)
 
 
+def test_many_tasks_write_one_file_where_pieces_can_be_joined(spark, folder, monkeypatch):
+    n_pieces = []
+
+    def concat(self, first, others):
+        """Does to local files what HDFS does to its own."""
+        n_pieces.append(1 + len(others))
+        with open(first, "ab") as joined:
+            for other in map(Path, others):
+                joined.write(other.read_bytes())
+                other.unlink()
+
+    monkeypatch.setattr(FileSystem, "can_join_files", lambda self: True)
+    monkeypatch.setattr(FileSystem, "_concat", concat)
+    files, texts = WindowFiles(spark, folder), [str(number) for number in range(40_000)]
+    lines = spark.range(0, len(texts), 1, 4).selectExpr(
+        *_ONE_WINDOW, "'a.txt' AS file_path", "-id AS line_no", "string(id) AS line_text"
+    )
+    with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
+        files.append(lines, "label", files_per_window=1)
+        [(path, content)] = text_files(folder).items()
+        assert sorted(content.split(), key=int) == texts
+        files.replace_files([path], lines)
+    assert text_files(folder) == {"split/odd/19700101T0000/a.txt": "\n".join(texts[::-1]) + "\n"}
+    assert n_pieces == [4, 4]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(spark.conf.get(CHECKPOINT_DIR) in path for path in files)
