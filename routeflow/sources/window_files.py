@@ -65,17 +65,22 @@ def read_window_lines(
     windows = list_windows(spark, root) if windows is None else windows
     reader = spark.read.format("text").schema("value string").option("pathGlobFilter", "*.txt")
     lines = load(spark, reader, [f"{root}/{window.path}" for window in windows]).select(
-        decoded_path(F.substring_index("_metadata.file_path", "/", -4)).alias("file_path"),
+        F.substring_index("_metadata.file_path", "/", -4).alias("uri"),
         F.col("_metadata.file_size").alias("file_bytes"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line_text"),
     )
-    job, branch, name = (
-        F.substring_index(F.substring_index("file_path", "/", depth), "/", -1)
-        for depth in (1, 2, 3)
+    folders = F.split(decoded_path(F.substring_index("uri", "/", 3)), "/")
+    job, branch, name = (F.col("folders")[depth] for depth in range(3))
+    return lines.withColumn("folders", folders).select(
+        decoded_path(F.col("uri")).alias("file_path"),
+        "file_bytes",
+        "block_start",
+        job.alias("job"),
+        branch.alias("branch"),
+        _window_start(name).alias("window_start"),
+        "line_text",
     )
-    lines = lines.withColumns({"job": job, "branch": branch, "_name": name})
-    return lines.withColumn("window_start", _window_start(F.col("_name"))).drop("_name")
 
 
 def _is_window(folder: WindowFolder) -> bool:
