@@ -59,9 +59,9 @@ def marked_fields(text: Column) -> Column:
     return F.map_entries(parse_object(F.regexp_replace(text, _NEXT_SCALAR, r'$1"$3\\"$2"')))
 
 
-def last_value(fields: Column, name: Column) -> Column:
-    """The value of the last of ``marked_fields`` that has this name."""
-    return F.try_element_at(F.filter(fields, lambda field: field.key == name), F.lit(-1)).value
+def last_field(fields: Column, name: Column) -> Column:
+    """The last of ``marked_fields`` that has this name."""
+    return F.try_element_at(F.filter(fields, lambda field: field.key == name), F.lit(-1))
 
 
 def unmarked(value: Column) -> Column:
@@ -78,12 +78,14 @@ def outline(text: Column) -> Column:
 def field_types(text: Column) -> Column:
     """Each ``field_name`` with the ``json_type`` of its last value; null without an object."""
 
-    def describe(fields: Column, name: Column) -> Column:
-        json_type = let(last_value(fields, name), _json_type)
-        return F.struct(name.alias("field_name"), json_type.alias("json_type"))
+    def describe(field: Column) -> Column:
+        return F.struct(field.key.alias("field_name"), _json_type(field.value).alias("json_type"))
 
     def describe_all(fields: Column) -> Column:
-        return F.transform(F.array_distinct(fields.key), partial(describe, fields))
+        names = F.array_distinct(fields.key)
+        last_of_each = F.transform(names, partial(last_field, fields))
+        has_repeats = F.size(names) < F.size(fields)
+        return F.transform(F.when(has_repeats, last_of_each).otherwise(fields), describe)
 
     return let(marked_fields(text), describe_all)
 

@@ -161,7 +161,7 @@ def _examine(schema: StructType, fields: Column) -> Column:
         return F.array(*values, reason, nested_value)
 
     names = F.array(*map(F.lit, schema.names))
-    return let(F.transform(names, partial(json_objects.last_value, fields)), apply_rules)
+    return let(F.transform(names, partial(json_objects.last_field, fields)).value, apply_rules)
 
 
 def _read_as(data_type: DataType, text: Column, is_quoted: Column) -> Column:

@@ -1,6 +1,6 @@
-"""Reports on log positions: whether the input was read completely, and who is behind.
+"""Reports on log positions: whether the input was read completely, who is behind, who went back.
 
-One partition may hold much of a topic, so neither report sorts or groups a partition's records.
+One partition may hold much of a topic, so no report sorts a partition's records in a single task.
 Tasks fold their offsets into 64-bit masks, and only those are shuffled.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from routeflow import duckdb_sql as sql
 from routeflow.operators.latest import current_commits
 from routeflow.operators.lookup import Lookup
+from routeflow.operators.runs import run_starts
 from routeflow.session import shuffle_partitions
 from routeflow.sources.tables import read_table
 from routeflow.storage import materialize
@@ -79,6 +80,22 @@ def lag_by_group(messages: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def rewinds(commits: DataFrame) -> DataFrame:
+    """Each moment at which a group's position in a partition moved backwards.
+
+    The group then handles those offsets again, which explains records that it published twice.
+    """
+    positions = commits.groupBy(F.struct(*_READER).alias("reader"), "committed_at")
+    positions = positions.agg(F.min("next_offset").alias("next_offset"))
+    moves = run_starts(positions, "reader", ["committed_at"], ["next_offset"])
+    return moves.where("next_offset < previous.next_offset").selectExpr(
+        "reader.*",
+        "committed_at",
+        "previous.next_offset AS from_offset",
+        "next_offset AS to_offset",
+    )
+
+
 def audit_topic_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each partition of the input topic was captured completely, and only once."""
     return offset_coverage(read_table(spark, data_dir, "person_messages"))
@@ -90,6 +107,11 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return lag_by_group(messages, read_table(spark, data_dir, "offset_commits"))
 
 
+def commit_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the readers of the captured topic went back to an earlier offset."""
+    return rewinds(read_table(spark, data_dir, "offset_commits"))
+
+
 def _offset_masks(messages: DataFrame) -> DataFrame:
     """Bit ``i`` of ``mask`` is set if the partition has the offset ``base + i``."""
     return messages.groupBy("partition_no", F.expr("msg_offset & ~63L AS base")).agg(
@@ -168,3 +190,13 @@ LEFT JOIN person_messages m
     ON m.partition_no = r.partition_no AND (msg_offset >= next_offset) IS NOT FALSE
 GROUP BY ALL
 """
+
+REWINDS_SQL = f"""
+SELECT group_id, partition_no, {sql.utc("moment")} AS committed_at,
+    lag(to_offset) OVER (PARTITION BY group_id, partition_no ORDER BY moment) AS from_offset,
+    to_offset
+FROM (
+    SELECT group_id, partition_no, committed_at AS moment, min(next_offset) AS to_offset
+    FROM offset_commits GROUP BY ALL)
+QUALIFY to_offset < from_offset
+"""

@@ -1,7 +1,7 @@
 """Checks of what a deployment has written: against the routing rules, and against itself.
 
-The comparisons count equal texts in one aggregate over both sides. There is no join, and a text
-that fills much of the output is reduced to a count before it is shuffled.
+Two outputs are compared by counting equal texts in one aggregate over both, not by a join. So a
+text that fills much of the output is reduced to a count before it is shuffled.
 """
 
 from __future__ import annotations
@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from routeflow import duckdb_sql as sql
 from routeflow.functions.times import date_in_zone
+from routeflow.operators.lookup import Lookup
 from routeflow.operators.persons import parse_persons, with_age
 from routeflow.schemas import POSITION
 from routeflow.settings import FILTER, SPLIT
 from routeflow.sources.tables import read_for_parsing, read_table
+from routeflow.storage import materialize
 
 
 def job_differences(lines: DataFrame) -> DataFrame:
@@ -71,6 +73,28 @@ def line_faults(lines: DataFrame) -> DataFrame:
     return checked.select("file_path", "line_no", fault, _expected_age()).where("fault IS NOT NULL")
 
 
+def file_copies(lines: DataFrame) -> DataFrame:
+    """Each file that has the same lines, in any order, as another of its job, branch and window.
+
+    That is what a job without exactly-once output leaves when it writes a batch twice. ``copy_of``
+    is the first path with those lines. Files are compared by the sum of their lines' 64-bit hashes,
+    which tasks add up without shuffling any text. Unreadable and empty lines are ignored.
+    """
+    window = ["job", "branch", "window_start"]
+    files = (
+        lines.where("line_text != ''")
+        .groupBy("file_path", *window)
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.sum(F.xxhash64("line_text").cast("decimal(28, 0)")).alias("checksum"),
+        )
+    )
+    files, content = materialize(files, "file-checksums"), [*window, "n_lines", "checksum"]
+    originals = files.groupBy(*content).agg(F.min("file_path").alias("copy_of"))
+    copies = Lookup(originals).join(files, content).where("file_path != copy_of")
+    return copies.select("file_path", *window, "n_lines", "copy_of")
+
+
 def compare_filter_and_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines on which the stored files of the two jobs disagree."""
     return job_differences(read_table(spark, data_dir, "window_lines"))
@@ -92,6 +116,11 @@ def audit_window_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_faults(read_for_parsing(spark, data_dir, "window_lines"))
 
 
+def repeated_window_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored files that seem to have been written twice, to look at before compacting them."""
+    return file_copies(read_table(spark, data_dir, "window_lines"))
+
+
 def _fault(found_in: str) -> Column:
     return (
         F.when(F.isnotnull("reason"), "invalid")
@@ -142,3 +171,12 @@ SELECT file_path, line_no,
 FROM {sql.verdicts("window_lines", "line_text", day=sql.utc("window_start"))}
 WHERE line_text != '' AND fault IS NOT NULL
 """
+
+FILE_COPIES_SQL = f"""
+SELECT file_path, job, branch, {sql.utc("window_start")} AS window_start, len(lines) AS n_lines,
+    min(file_path) OVER (PARTITION BY job, branch, window_start, lines) AS copy_of
+FROM (
+    SELECT file_path, job, branch, window_start, list(line_text ORDER BY line_text) AS lines
+    FROM window_lines WHERE line_text != '' GROUP BY ALL)
+QUALIFY file_path != copy_of
+"""

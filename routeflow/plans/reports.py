@@ -28,11 +28,13 @@ REPORTS = {
         history.branch_switches,
         history.person_change_history,
         offsets.audit_topic_offsets,
+        offsets.commit_rewinds,
         offsets.consumer_lag,
         output_audits.audit_routed_messages,
         output_audits.audit_window_lines,
         output_audits.compare_filter_and_split,
         output_audits.reconcile_topics_with_files,
+        output_audits.repeated_window_files,
         producers.approx_delay_quantiles,
         producers.duplicates_by_producer,
         producers.late_records_by_allowance,

@@ -9,8 +9,10 @@ deleted: whatever a replacement takes out of view is kept under ``_replaced`` an
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +21,8 @@ from routeflow.storage import FileSystem
 # Writes data to the path that it is given.
 Write = Callable[[str], None]
 
+_MOVE_THREADS = 8
+
 
 class OutputFolder:
     """A folder that consumers read. Paths that its methods take and return are relative to it."""
@@ -61,17 +65,11 @@ class OutputFolder:
         if not self._fs.exists(record):
             self._fs.create_text(record, self.stage(write))
         staged = self._fs.read_text(record)
-        folders = self.find(staged, depth) if depth else [""]
-        moves = [(self / f"{staged}/{folder}", self / place(folder)) for folder in folders]
-        # A folder moves as a whole, unless an earlier write has made its target.
-        blocked = self._fs.move_all(moves)
-        self._fs.move_all(
-            [
-                (f"{source}/{name}", f"{target}/{name}")
-                for source, target in blocked
-                for name in self._fs.find(source)
-            ]
-        )
+        moves = {}
+        for path in self.find(staged, depth + 1):
+            folder, name = posixpath.split(path)
+            moves[f"{staged}/{path}"] = posixpath.join(place(folder), name)
+        self._move_all(moves)
 
     def replace(self, staged_by_part: Mapping[str, str | None]) -> None:
         """Swap files or folders for their staged successors; None withdraws a part without one.
@@ -93,6 +91,12 @@ class OutputFolder:
         for name in self.find("_replacing"):
             plan_file = self / f"_replacing/{name}"
             plan = json.loads(self._fs.read_text(plan_file))
-            for moves in (plan["out"], plan["in"]):
-                self._fs.move_all([(self / old, self / new) for old, new in moves.items()])
+            self._move_all(plan["out"])
+            self._move_all(plan["in"])
             self._fs.move(plan_file, self / f"_replaced/{name}")
+
+    def _move_all(self, moves: Mapping[str, str]) -> None:
+        """Several at a time, since a remote rename is slow. Moves already made are skipped."""
+        sources, targets = ([self / path for path in paths] for paths in (moves, moves.values()))
+        with ThreadPoolExecutor(_MOVE_THREADS) as pool:
+            list(pool.map(self._fs.move, sources, targets))

@@ -6,14 +6,12 @@ import re
 import tempfile
 import uuid
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 
 from routeflow.session import configured, quick_listing
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
-_MOVE_THREADS = 8
 
 
 class FileSystem:
@@ -51,14 +49,6 @@ class FileSystem:
             raise OSError(f"could not move {source} to {target}")
         return True
 
-    def move_all(self, moves: Sequence[tuple[str, str]]) -> list[tuple[str, str]]:
-        """Make independent moves, several at a time. Returns those whose target already existed."""
-        if len(moves) < _MOVE_THREADS:
-            return [pair for pair in moves if not self.move(*pair)]
-        with ThreadPoolExecutor(_MOVE_THREADS) as pool:
-            outcomes = pool.map(lambda pair: self.move(*pair), moves)
-            return [pair for pair, done in zip(moves, outcomes, strict=True) if not done]
-
     def can_join_files(self) -> bool:
         """Other file systems that offer ``concat`` copy the data, or mean something else by it."""
         return self._fs.getUri().getScheme() == "hdfs"

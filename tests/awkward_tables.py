@@ -126,7 +126,8 @@ def _lines(rng):
     blank = [("blank", 1, "split", "odd", at(9), None), ("blank", 2, "split", "odd", at(9), "")]
     marked = [("marked", 1, "split", "odd", at(10), "\ufeff" + person("a"))]
     edges = [("edges", n + 1, "filter", "even", at(), v) for n, v in enumerate(corpus.VALUES)]
-    return rows + blank + marked + edges
+    twice = [("again", 40 - row[1], *row[2:]) for row in rows if row[0] == "file 0"]
+    return rows + twice + blank + marked + edges
 
 
 def _events():

@@ -53,11 +53,13 @@ STATEMENTS = {
     landing.drop_duplicate_messages: landing.DISTINCT_MESSAGES_SQL,
     landing.land_raw_messages: landing.LANDED_MESSAGES_SQL,
     offsets.audit_topic_offsets: offsets.OFFSET_COVERAGE_SQL,
+    offsets.commit_rewinds: offsets.REWINDS_SQL,
     offsets.consumer_lag: offsets.LAG_BY_GROUP_SQL,
     output_audits.audit_routed_messages: output_audits.RECORD_FAULTS_SQL,
     output_audits.audit_window_lines: output_audits.LINE_FAULTS_SQL,
     output_audits.compare_filter_and_split: output_audits.JOB_DIFFERENCES_SQL,
     output_audits.reconcile_topics_with_files: output_audits.SINK_DIFFERENCES_SQL,
+    output_audits.repeated_window_files: output_audits.FILE_COPIES_SQL,
     producers.duplicates_by_producer: producers.REPEAT_COUNTS_SQL,
     producers.late_records_by_allowance: producers.LATE_COUNTS_SQL,
     producers.producer_silences: producers.SILENCES_SQL,

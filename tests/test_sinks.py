@@ -5,7 +5,6 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from routeflow.session import configured
 from routeflow.sinks.publishing import OutputFolder
@@ -44,15 +43,15 @@ def test_an_interrupted_addition_is_completed_from_its_first_write(
     write_files(folder, {"a/old": "old"})
 
     def write(path):
-        name = next(attempts)
-        write_files(path, {f"a/{name}-1": "one", f"a/{name}-2": "two", f"b/{name}": "three"})
+        attempt = next(attempts)
+        write_files(path, {f"{name}-{attempt}": name for name in ("a/1", "a/2", "b/1", "b/2")})
 
     fail_move(failing_move)
     with pytest.raises(InterruptedError):
         output.add_once("label", write, depth=1)
     for _ in range(2):
         output.add_once("label", write, depth=1)
-        assert sorted(text_files(folder).values()) == ["old", "one", "three", "two"]
+        assert sorted(text_files(folder).values()) == ["a/1", "a/2", "b/1", "b/2", "old"]
 
 
 @pytest.mark.parametrize("failing_move", range(6))
