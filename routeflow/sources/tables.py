@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from routeflow.schemas import TABLES
-from routeflow.sources.topics import BATCH_BYTES, read_folder_topic
+from routeflow.sources.topics import read_folder_topic
 from routeflow.storage import literal
 
 
@@ -19,11 +19,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), TABLES[name])
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = BATCH_BYTES
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, bounded: bool = True) -> DataFrame:
     """A captured topic as a stream."""
-    return read_folder_topic(spark, table_path(data_dir, name), TABLES[name], batch_bytes)
+    return read_folder_topic(spark, table_path(data_dir, name), TABLES[name], bounded)
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,12 +39,10 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_for_parsing(spark, data_dir, "person_messages")
 
 
-def stream_messages(
-    spark: SparkSession, data_dir: str, batch_bytes: int | None = BATCH_BYTES
-) -> DataFrame:
+def stream_messages(spark: SparkSession, data_dir: str, bounded: bool = True) -> DataFrame:
     """The captured input topic as a stream, ready to be parsed."""
     n_splits = read_table(spark, data_dir, "person_messages").rdd.getNumPartitions()
-    return _on_all_cores(stream_table(spark, data_dir, "person_messages", batch_bytes), n_splits)
+    return _on_all_cores(stream_table(spark, data_dir, "person_messages", bounded), n_splits)
 
 
 def _on_all_cores(rows: DataFrame, n_splits: int) -> DataFrame:

@@ -14,20 +14,18 @@ from pyspark.sql import functions as F
 from routeflow.functions.paths import decoded_path
 from routeflow.operators.lookup import Lookup
 from routeflow.session import cached, configured, quick_listing
-from routeflow.sources.topics import BATCH_BYTES, file_stream
+from routeflow.sources.topics import file_stream
 from routeflow.storage import literal
 
 _BLOCK = ["file_path", "block_start"]
 
 
-def stream_text_files(
-    spark: SparkSession, folder: str, batch_bytes: int | None = BATCH_BYTES
-) -> DataFrame:
+def stream_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each line of each file under ``folder``, at any depth. A file is never split over batches.
 
     The columns are file_path, block_start, written_at (when the file last changed) and line_text.
     """
-    reader = file_stream(spark, batch_bytes).option("recursiveFileLookup", "true")
+    reader = file_stream(spark).option("recursiveFileLookup", "true")
     with configured(spark, quick_listing(spark)):
         lines = reader.text(literal(folder))
     return lines.select(

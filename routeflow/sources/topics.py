@@ -17,31 +17,36 @@ from routeflow.schemas import MESSAGES
 from routeflow.storage import literal
 
 EARLIEST, LATEST = "earliest", "latest"
-BATCH_BYTES = 64 * 2**30
 
-# These bound a batch, and divide a partition among tasks once it has more than a minute's work.
-_BROKER_LIMITS = {"maxOffsetsPerTrigger": "500000000", "maxRecordsPerPartition": "5000000"}
+# Session setting: how many tasks' worth of a backlog one batch takes. By default, four per core.
+TASKS_PER_BATCH = "spark.routeflow.tasksPerBatch"
+_FEWEST_TASKS = 512
+_BYTES_PER_TASK = 128 * 2**20
+_RECORDS_PER_TASK = 2_000_000
+
 # How the Kafka connector spells "the beginning of this partition".
 _FROM_BEGINNING = -2
 
 
-def file_stream(spark: SparkSession, batch_bytes: int | None = BATCH_BYTES) -> DataStreamReader:
+def file_stream(spark: SparkSession, bounded: bool = True) -> DataStreamReader:
     """A reader that takes files in bounded batches and, unlike the default, skips none for age."""
     reader = spark.readStream.option("maxFileAge", "100000d")
-    return reader if batch_bytes is None else reader.option("maxBytesPerTrigger", batch_bytes)
+    if bounded:
+        reader = reader.option("maxBytesPerTrigger", _tasks_per_batch(spark) * _BYTES_PER_TASK)
+    return reader
 
 
 def read_folder_topic(
-    spark: SparkSession, path: str, schema: str = MESSAGES, batch_bytes: int | None = BATCH_BYTES
+    spark: SparkSession, path: str, schema: str = MESSAGES, bounded: bool = True
 ) -> DataFrame:
     """Stream a topic that was captured in one Parquet file, or in a folder that may still grow.
 
-    With ``batch_bytes=None`` each batch takes all files that have appeared since the last one.
+    Unless ``bounded``, each batch takes all files that have appeared since the last one.
     """
     # The file source accepts a single file only as the match of a glob.
     folder, name = posixpath.split(path.rstrip("/"))
     pattern = posixpath.join(literal(folder), "{" + literal(name).replace(",", "\\,") + "}")
-    reader = file_stream(spark, batch_bytes).option("recursiveFileLookup", "true")
+    reader = file_stream(spark, bounded).option("recursiveFileLookup", "true")
     return reader.schema(schema).parquet(pattern)
 
 
@@ -58,12 +63,14 @@ def read_broker_topic(
     ``start`` is latest, earliest or the result of ``broker_offsets``. It applies to the first start
     only, after which the checkpoint decides. ``options`` go to the connector unchanged.
 
-    A partition's records keep their order unless a batch takes more of them than the option
-    ``maxRecordsPerPartition``.
+    A partition's records keep their order, unless a batch takes more of them than the option
+    ``maxRecordsPerPartition`` and so divides them among several tasks.
     """
     records = (
         spark.readStream.format("kafka")
-        .options(**{**_BROKER_LIMITS, **(options or {})})
+        .option("maxOffsetsPerTrigger", _tasks_per_batch(spark) * _RECORDS_PER_TASK)
+        .option("maxRecordsPerPartition", _RECORDS_PER_TASK)
+        .options(**(options or {}))
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", start)
@@ -97,6 +104,12 @@ def broker_offsets(topic: str, offsets: DataFrame, n_partitions: int) -> str:
     return json.dumps({topic: {n: given.get(n, _FROM_BEGINNING) for n in range(n_partitions)}})
 
 
+def _tasks_per_batch(spark: SparkSession) -> int:
+    # The floor is for clusters that start small and add executors as work arrives.
+    default = max(4 * spark.sparkContext.defaultParallelism, _FEWEST_TASKS)
+    return int(spark.conf.get(TASKS_PER_BATCH, str(default)))
+
+
 def _header(name: str) -> Column:
     matches = F.filter("headers", lambda header: header["key"] == name)
     return F.try_element_at(matches, F.lit(-1))["value"].cast("string")

@@ -83,7 +83,7 @@ def route_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     files = WindowFiles(spark, f"{folder}/files")
     outputs = RouteOutputs(files=files, quarantine=Quarantine(spark, f"{folder}/quarantine"))
     # A capture's files are in no order. Taken as one batch, none of its rows is behind the clock.
-    messages = stream_messages(spark, data_dir, batch_bytes=None)
+    messages = stream_messages(spark, data_dir, bounded=False)
     ClosedWindowRouter(spark, folder, outputs=outputs).run(messages)
     return (
         files.read()

@@ -1,14 +1,13 @@
 """Storing each message once, however much later its copy is read.
 
 Spark's streaming deduplication would have to keep every message in its state for ever to promise
-that. Here the output table is the memory. It is divided by a time that all copies of a message
-share, so a batch is compared only with what is stored for the stretches of time that it covers.
+that, and would send all copies of a message to one task. Here the output table is the memory. It is
+divided by a time that all copies of a message share, so a batch is compared only with what is
+stored for the minutes that it covers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +15,7 @@ from routeflow import duckdb_sql as sql
 from routeflow.functions.times import HOUR, MINUTE, hour_number, window_floor, window_number
 from routeflow.operators.lookup import Lookup
 from routeflow.schemas import MESSAGES, POSITION
+from routeflow.session import cached
 from routeflow.sinks.tables import AppendTable
 from routeflow.sources.tables import stream_table
 from routeflow.storage import scratch_folder
@@ -29,13 +29,44 @@ _TIME_SLOTS = "minute bigint, hour bigint"
 _PRODUCER_HOURS = 1000
 
 
-class RawLanding(StreamJob):
+class _StoreOnce(StreamJob):
+    """Adds to ``table`` the rows whose ``identity`` it lacks. Rows that share one are copies."""
+
+    identity: tuple[str, ...]
+    table: AppendTable
+
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        if not self.table.partitions():
+            self._append(rows.distinct(), batch)
+            return
+        # Inside a struct, null equals null.
+        key = F.struct(*self.identity).alias("_identity")
+        with cached(rows):
+            stored = self._possible_copies(rows).select(key)
+            new = rows.distinct().select("*", key).join(stored, "_identity", "left_anti")
+            self._append(new, batch)
+
+    def _possible_copies(self, rows: DataFrame) -> DataFrame:
+        """What is stored for the minutes of ``rows``."""
+        in_stored_hours = rows.where(f"hour IN ({', '.join(self.table.partitions())})")
+        # At most one row per folder of the table, with up to 60 minutes in each.
+        touched = dict(in_stored_hours.groupBy("hour").agg(F.collect_set("minute")).collect())
+        minutes = ", ".join(str(minute) for in_hour in touched.values() for minute in in_hour)
+        return self.table.read(partitions=list(touched)).where(f"minute IN ({minutes or 'NULL'})")
+
+    def _append(self, new: DataFrame, batch: Batch) -> None:
+        self.table.append(new, batch.label)
+
+
+class RawLanding(_StoreOnce):
     """Lands the topic unparsed in ``table``, one row per log position, divided by hour of arrival.
 
     A position must have the same ``arrived_at`` whenever it is read, so read a broker with
     ``wall_clock=False``.
     """
 
+    identity = POSITION
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, f"{folder}/checkpoint/landing")
         schema = f"{MESSAGES}, arrival_hour timestamp, {_TIME_SLOTS}"
@@ -50,21 +81,16 @@ class RawLanding(StreamJob):
             }
         )
 
-    def write(self, rows: DataFrame, batch: Batch) -> None:
-        stored = _stored_in_same_minutes(rows, self.table)
-        self.table.append(_not_among(rows, stored, POSITION), batch.label)
-
 
-class Deduplication(StreamJob):
+class Deduplication(_StoreOnce):
     """Writes each message once to ``table``, without the producers' retries and the re-read rows.
 
     Rows are one message if they agree in producer, sent_at, key and value. Without a ``sent_at`` a
     retry cannot be told from a new message, so such rows must share their log position as well.
-
-    Late messages touch many old minutes. Those are searched by an eight-byte fingerprint first, and
-    stored texts are read, for an exact comparison, only in the minutes where one matches.
     """
 
+    identity = (*_CONTENT, "undated_position")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, f"{folder}/checkpoint/deduplication")
         schema = (
@@ -84,50 +110,35 @@ class Deduplication(StreamJob):
             F.pmod(minute, F.lit(60 * _PRODUCER_HOURS)).alias("minute"),
         ).withColumn("hour", F.expr("minute div 60"))
 
-    def write(self, rows: DataFrame, batch: Batch) -> None:
-        stored = _stored_in_same_minutes(rows, self.table)
-        if stored is not None:
-            matches = Lookup(rows.select("fingerprint").distinct()).join(stored, ["fingerprint"])
-            stored = _stored_in_same_minutes(matches, self.table)
-        new = _not_among(rows, stored, [*_CONTENT, "undated_position"])
+    def _possible_copies(self, rows: DataFrame) -> DataFrame:
+        """Late messages touch many old minutes, so these are searched by fingerprint first.
+
+        Stored texts are read, for the exact comparison, only in the minutes where one matches.
+        """
+        fingerprints = Lookup(rows.select("fingerprint").distinct())
+        matches = fingerprints.join(super()._possible_copies(rows), ["fingerprint"])
+        return super()._possible_copies(matches)
+
+    def _append(self, new: DataFrame, batch: Batch) -> None:
         # Each old hour that late messages touch would otherwise get a small file from every task.
-        self.table.append(new.hint("rebalance", "minute"), batch.label)
+        super()._append(new.hint("rebalance", "minute"), batch)
 
 
 def land_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the captured topic so that it can be replayed; return the landing table."""
     job = RawLanding(spark, scratch_folder(spark, "landing"))
-    job.run(stream_table(spark, data_dir, "person_messages"))
-    return job.table.read().drop("minute", "hour")
+    return job.run(_capture(spark, data_dir)).table.read().drop("minute", "hour")
 
 
 def drop_duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the captured topic of retries and re-read rows; return one row per message."""
     job = Deduplication(spark, scratch_folder(spark, "cleaned"))
-    job.run(stream_table(spark, data_dir, "person_messages"))
-    return job.table.read().select(*_CONTENT)
-
-
-def _not_among(rows: DataFrame, stored: DataFrame | None, identity: Sequence[str]) -> DataFrame:
-    """The distinct rows that are not stored. Rows of one identity must be equal in all columns."""
-    if stored is None:
-        return rows.distinct()
-    key = F.struct(*identity).alias("_identity")
-    new = rows.distinct().select("*", key).join(stored.select(key), "_identity", "left_anti")
-    return new.drop("_identity")
-
-
-def _stored_in_same_minutes(rows: DataFrame, table: AppendTable) -> DataFrame | None:
-    """Collects at most one row per folder of the table, with up to 60 minutes in each."""
-    hours = table.partitions()
-    if not hours:
-        return None
-    in_stored_hours = rows.where(f"hour IN ({', '.join(hours)})")
-    touched = dict(in_stored_hours.groupBy("hour").agg(F.collect_set("minute")).collect())
-    if not touched:
-        return None
-    minutes = ", ".join(str(minute) for in_hour in touched.values() for minute in in_hour)
-    return table.read(partitions=list(touched)).where(f"minute IN ({minutes})")
+    return job.run(_capture(spark, data_dir)).table.read().select(*_CONTENT)
+
+
+def _capture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A capture's files are in no order, so each of many batches would cover all stored minutes."""
+    return stream_table(spark, data_dir, "person_messages", bounded=False)
 
 
 LANDED_MESSAGES_SQL = f"""

@@ -70,14 +70,18 @@ class Router(StreamJob):
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         with cached(decode_messages(rows, self.settings)) as decoded:
-            if self.outputs.topics:
-                records = branch_records(decoded, self.settings)
-                records = records.withColumn("topic", self.settings.topic())
-                self.outputs.topics.append(records, batch.label)
-            if self.outputs.files:
-                self.write_files(decoded, batch)
-            if self.outputs.quarantine:
-                self.outputs.quarantine.append(rejected(decoded), batch.label)
+            self.write_outputs(decoded, batch)
+
+    def write_outputs(self, decoded: DataFrame, batch: Batch) -> None:
+        """Feed every output from the cached result of ``decode_messages``."""
+        if self.outputs.topics:
+            records = branch_records(decoded, self.settings)
+            records = records.withColumn("topic", self.settings.topic())
+            self.outputs.topics.append(records, batch.label)
+        if self.outputs.files:
+            self.write_files(decoded, batch)
+        if self.outputs.quarantine:
+            self.outputs.quarantine.append(rejected(decoded), batch.label)
 
     def write_files(self, decoded: DataFrame, batch: Batch) -> None:
         """Add each record to the window in which it arrived, at once."""

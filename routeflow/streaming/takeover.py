@@ -58,7 +58,10 @@ class TakeoverRouter(Router):
             .select(*rows.columns)
         )
         super().write(remaining, batch)
-        reached = remaining.groupBy("partition_no").agg(
+
+    def write_outputs(self, decoded: DataFrame, batch: Batch) -> None:
+        super().write_outputs(decoded, batch)
+        reached = decoded.groupBy("partition_no").agg(
             F.lit(self._group_id).alias("group_id"),
             (F.max("msg_offset") + 1).alias("next_offset"),
             F.current_timestamp().alias("committed_at"),

@@ -1,6 +1,7 @@
 """Tables that streams keep end up the same whatever the order, batches and crashes."""
 
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,7 @@ from routeflow.operators.rules import EveryMatchingTag
 from routeflow.schemas import POSITION, TABLES
 from routeflow.sources.tables import read_table, table_path
 from routeflow.streaming import counts, current_state, landing, quarantine, tagged_outputs
-from tests.support import Inbox, assert_matches_sql, crash_after_writing
+from tests.support import Inbox, assert_matches_sql, at, bag, crash_after_writing, message
 
 
 @pytest.fixture
@@ -41,6 +42,21 @@ def test_deduplication_remembers_messages(spark, folder, run_roughly, awkward_ta
     assert_matches_sql(cleaned, landing.DISTINCT_MESSAGES_SQL, awkward_tables)
 
 
+@pytest.mark.parametrize("job", [landing.RawLanding, landing.Deduplication])
+def test_a_copy_is_known_months_later_without_reading_other_hours(spark, folder, inbox, job):
+    first, other_hour, months_later = (
+        message(offset, "same", at(minutes), sent_at=at(minutes))
+        for offset, minutes in enumerate([0, 60, 60 * 2000])
+    )
+    table = job(spark, folder).run(inbox.deliver(other_hour)).table
+    [unrelated] = Path(folder).glob("*/hour=*/*.parquet")
+    content = unrelated.read_bytes()
+    unrelated.write_bytes(b"made-up damage that fails any reader")
+    job(spark, folder).run(inbox.deliver(first)).run(inbox.deliver(months_later, first))
+    unrelated.write_bytes(content)
+    assert bag(table.read(), "sent_at") == {(at(0),): 1, (at(60),): 1, (at(60 * 2000),): 1}
+
+
 def test_an_older_change_never_undoes_a_newer_one(spark, folder, run_roughly, awkward_tables):
     registry = read_table(spark, awkward_tables, "person_registry")
     job = run_roughly(lambda: current_state.RegistryUpdater(spark, folder, registry))
