@@ -10,9 +10,11 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import SparkSession
 
 from routeflow.functions.times import DAY, MINUTE
-from routeflow.plans import registry, rejects, window_upkeep
+from routeflow.operators.routing import ODD
+from routeflow.operators.rules import EveryMatchingTag, FirstMatchingRule
+from routeflow.plans import corrections, registry, rejects, window_upkeep
 from routeflow.plans.reports import REPORTS
-from routeflow.schemas import MESSAGES, OFFSET_COMMITS, QUARANTINE, REGISTRY
+from routeflow.schemas import MESSAGES, OFFSET_COMMITS, QUARANTINE, REGISTRY, ROUTED_MESSAGES, RULES
 from routeflow.settings import DEFAULT_SETTINGS, FILTER, SPLIT, RouteSettings
 from routeflow.sinks.tables import Quarantine
 from routeflow.sinks.topics import BrokerTopics, FolderTopics, Topics
@@ -33,7 +35,9 @@ from routeflow.streaming.current_state import RegistryUpdater
 from routeflow.streaming.event_time import EventTimeRouter
 from routeflow.streaming.job import StreamJob
 from routeflow.streaming.landing import Deduplication, RawLanding
+from routeflow.streaming.quarantine import BirthDateRescue
 from routeflow.streaming.router import RouteOutputs, Router
+from routeflow.streaming.tagged_outputs import TagRouter
 from routeflow.streaming.takeover import TakeoverRouter, starting_offsets
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -69,6 +73,13 @@ def route(spark: SparkSession, args: Namespace) -> None:
     _consume(job, args, start, wall_clock=True)
 
 
+def tag(spark: SparkSession, args: Namespace) -> None:
+    """Send person messages to any number of outputs, as a table of rules decides."""
+    rules = read_parquet(spark, args.rules, RULES)
+    tagging = EveryMatchingTag(rules) if args.fan_out else FirstMatchingRule(rules, args.default)
+    _consume(TagRouter(spark, args.output, tagging), args)
+
+
 def land(spark: SparkSession, args: Namespace) -> None:
     """Keep the input unparsed in a table, each log position once, so that it can be replayed."""
     _consume(RawLanding(spark, args.output), args)
@@ -90,6 +101,12 @@ def upsert(spark: SparkSession, args: Namespace) -> None:
     _consume(RegistryUpdater(spark, args.output, persons), args)
 
 
+def rescue(spark: SparkSession, args: Namespace) -> None:
+    """Route messages that lack only a usable birth date, with the date from the registry."""
+    persons = read_parquet(spark, args.registry, REGISTRY)
+    _consume(BirthDateRescue(spark, f"{args.output}/rescued", persons), args)
+
+
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Fill the window files from a folder of archived JSON-lines dumps."""
     ArchiveBackfill(spark, args.output, _settings(args)).run(stream_text_files(spark, args.archive))
@@ -130,6 +147,12 @@ def birthdays(spark: SparkSession, args: Namespace) -> None:
     registry.publish_birthday_moves(persons, args.last_run or today - DAY, today, topics, settings)
 
 
+def correct(spark: SparkSession, args: Namespace) -> None:
+    """Withdraw and republish the faulty live records that a capture of the output topics shows."""
+    records = read_parquet(spark, args.records, ROUTED_MESSAGES)
+    corrections.publish_corrections(records, _topics(spark, args), _settings(args))
+
+
 def report(spark: SparkSession, args: Namespace) -> None:
     """Compute a report or audit over a folder of stored tables."""
     result = REPORTS[args.name](spark, args.tables)
@@ -236,9 +259,16 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--group", help="the consumer group to take over from")
     sub.add_argument("--partitions", type=int, help="of --topic, so that a takeover can seek")
 
+    sub = command(tag, _stream_options)
+    sub.add_argument("--rules", required=True)
+    sub.add_argument("--default", default=ODD, help="the tag of records that match no rule")
+    sub.add_argument("--fan-out", action="store_true", help="use all matching rules, not the first")
+
     for run in (land, deduplicate, count):
         command(run, _stream_options)
-    command(upsert, _stream_options).add_argument("--registry", required=True)
+    for run in (upsert, rescue):
+        command(run, _stream_options).add_argument("--registry", required=True)
+    command(correct, _broker_options, _topic_options).add_argument("--records", required=True)
     command(backfill, _file_options).add_argument("--archive", required=True)
 
     sub = command(replay, _file_options)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from routeflow import duckdb_sql as sql
 from routeflow.operators.latest import latest_per_key
 from routeflow.operators.persons import decode_persons, with_output
 from routeflow.schemas import ARRIVAL_ORDER
+from routeflow.settings import DEFAULT_SETTINGS, RouteSettings
 from routeflow.sinks.topics import FolderTopics
 from routeflow.sources.tables import read_table
 from routeflow.storage import materialize, scratch_folder
@@ -16,7 +19,7 @@ from routeflow.storage import materialize, scratch_folder
 _ENTRY = ["topic", "msg_key"]
 
 
-def topic_corrections(records: DataFrame) -> DataFrame:
+def topic_corrections(records: DataFrame, settings: RouteSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The fewest messages after which every key is alive at most once, and rightly routed.
 
     This serves consumers that keep the last value per topic and key. A key should hold the newest
@@ -31,15 +34,22 @@ def topic_corrections(records: DataFrame) -> DataFrame:
     usable = with_output(decode_persons(alive)).where("uid = msg_key")
     usable = usable.select("msg_key", "branch", "out_value", *order)
     newest = latest_per_key(usable, ["msg_key"], order)
-    wanted = newest.selectExpr("branch AS topic", "msg_key", "out_value")
+    wanted = newest.select(settings.topic().alias("topic"), "msg_key", "out_value")
     differences = alive.join(wanted, _ENTRY, "full").where("NOT (msg_value <=> out_value)")
     return differences.select("topic", F.col("msg_key").alias("out_key"), "out_value")
 
 
+def publish_corrections(
+    records: DataFrame, topics: Topics, settings: RouteSettings = DEFAULT_SETTINGS
+) -> None:
+    """Publish ``topic_corrections``. Nothing else may have written since ``records`` were read."""
+    topics.append(topic_corrections(records, settings), f"corrections/{uuid.uuid4().hex}")
+
+
 def correct_routed_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the corrections for the captured output topics; return what the topics received."""
     topics = FolderTopics(spark, scratch_folder(spark, "corrections"))
-    topics.append(topic_corrections(read_table(spark, data_dir, "routed_messages")), "corrections")
+    publish_corrections(read_table(spark, data_dir, "routed_messages"), topics)
     return topics.read().select("topic", "out_key", "out_value")
 
 

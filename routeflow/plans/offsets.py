@@ -162,7 +162,7 @@ def _report_rows(groups: DataFrame, partitions: DataFrame) -> DataFrame:
 
     Groups are dealt to tasks and each task gets the partitions, so neither list has to be small.
     """
-    n_tasks = shuffle_partitions(groups.sparkSession)
+    n_tasks = min(groups.count(), shuffle_partitions(groups.sparkSession)) or 1
     dealt = groups.withColumn("task", F.pmod(F.hash("group_id"), F.lit(n_tasks)))
     copies = partitions.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(n_tasks - 1))))
     return dealt.join(copies, "task").drop("task")

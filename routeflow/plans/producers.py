@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from routeflow import duckdb_sql as sql
 from routeflow.functions.times import DAY, HOUR, MINUTE, SECOND, micros, window_floor, window_number
-from routeflow.operators.lookup import Lookup
 from routeflow.operators.persons import decode_persons
 from routeflow.schemas import POSITION
 from routeflow.sources.tables import read_messages, read_table
@@ -19,9 +18,9 @@ from routeflow.storage import materialize
 ALLOWANCES = (timedelta(0), 10 * SECOND, MINUTE, 10 * MINUTE, HOUR, DAY)
 
 _QUANTILES = {"p50_us": 0.5, "p95_us": 0.95, "p99_us": 0.99}
-# An estimate's rank is off by at most one part in this many. Every task's sketch grows with it.
-_QUANTILE_ACCURACY = 1000
-_LARGEST_EXACT_DOUBLE = 2**53
+# A KLL sketch of this size takes about 50 KB and misses a rank by about 0.15% at most.
+_SKETCH_SIZE = 2000
+_MERGE_GROUPS = 256
 
 
 def silences(messages: DataFrame, min_minutes: int = 3) -> DataFrame:
@@ -56,16 +55,25 @@ def silences(messages: DataFrame, min_minutes: int = 3) -> DataFrame:
 def delay_quantiles(messages: DataFrame) -> DataFrame:
     """Estimates of how many microseconds each producer's messages take to arrive.
 
-    They come from a sketch that tasks build and merge. Each is a delay that really occurred.
+    Each is a delay that really occurred. Tasks sketch their own rows, and the sketches are merged
+    in two steps, so that no task receives one from every other.
     """
     delay = F.unix_micros("arrived_at") - F.unix_micros("sent_at")
-    delays = messages.where("sent_at IS NOT NULL").select("producer", delay.alias("delay"))
-    sketch = F.percentile_approx("delay", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    estimates = delays.groupBy("producer").agg(
-        F.count("*").alias("n_rows"),
-        *(sketch[index].alias(name) for index, name in enumerate(_QUANTILES)),
+    merged = F.kll_merge_agg_bigint("sketch", _SKETCH_SIZE)
+    return (
+        messages.where("sent_at IS NOT NULL")
+        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("producer", "merge_group")
+        .agg(F.kll_sketch_agg_bigint(delay, _SKETCH_SIZE).alias("sketch"))
+        .groupBy("producer")
+        .agg(
+            F.kll_sketch_get_n_bigint(merged).alias("n_rows"),
+            *(
+                F.kll_sketch_get_quantile_bigint(merged, F.lit(share)).alias(name)
+                for name, share in _QUANTILES.items()
+            ),
+        )
     )
-    return _undo_rounding(estimates, delays)
 
 
 def late_counts(
@@ -157,29 +165,6 @@ def rekeying_by_producer(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_changes(read_messages(spark, data_dir))
 
 
-def _undo_rounding(estimates: DataFrame, delays: DataFrame) -> DataFrame:
-    """The sketch holds doubles, which round the delays of a clock that is centuries off.
-
-    Only if an estimate is that large are the delays read again, for one that was rounded to it.
-    """
-    # Wrapped in a struct, a null producer joins like any other.
-    key = F.struct("producer").alias("key")
-    stored = Lookup(estimates.select("*", key))
-    largest = F.greatest(*map(F.abs, _QUANTILES))
-    if stored.table.where(largest >= _LARGEST_EXACT_DOUBLE).isEmpty():
-        return stored.table.drop("key")
-
-    delay = F.col("delay")
-    huge = delays.where(F.abs(delay) >= _LARGEST_EXACT_DOUBLE).select(key, delay).distinct()
-    originals = (
-        F.min(F.when(delay.cast("double") == F.col(name), delay)).alias(f"exact_{name}")
-        for name in _QUANTILES
-    )
-    exact = stored.join(huge, ["key"]).groupBy("key").agg(*originals)
-    restored = (F.coalesce(f"exact_{name}", name).alias(name) for name in _QUANTILES)
-    return stored.table.join(exact, "key", "left").select("producer", "n_rows", *restored)
-
-
 SILENCES_SQL = f"""
 WITH active AS (SELECT DISTINCT producer, {sql.minute("arrived_at")} AS start FROM person_messages),
 fenced AS (

@@ -25,6 +25,11 @@ MESSAGES = (
 )
 OFFSET_COMMITS = "group_id string, partition_no bigint, next_offset bigint, committed_at timestamp"
 REGISTRY = "uid string, name string, address string, dob string, age int, updated_at timestamp"
+RULES = "rule_id bigint, priority int, tag string, min_age int, max_age int, parity string"
+ROUTED_MESSAGES = (
+    "topic string, partition_no bigint, msg_offset bigint, arrived_at timestamp, "
+    "msg_key string, msg_value string"
+)
 TOPIC_RECORDS = (
     "partition_no bigint, msg_offset bigint, topic string, out_key string, out_value string"
 )
@@ -34,20 +39,23 @@ QUARANTINE = (
 )
 
 TABLES = {
+    # The input topic as a reader captured it. A null value deletes the uid in the key.
     "person_messages": MESSAGES,
+    # How far each consumer group says it got: the first offset that it has not handled.
     "offset_commits": OFFSET_COMMITS,
+    # The known people, one row per uid.
     "person_registry": REGISTRY,
-    "archive_files": "file_path string, written_at timestamp, content string",
-    "routed_messages": (
-        "topic string, partition_no bigint, msg_offset bigint, arrived_at timestamp, "
-        "msg_key string, msg_value string"
-    ),
+    # Conditions on the age for routing into more than two outputs.
+    "route_rules": RULES,
+    # The output topics as a reader captured them.
+    "routed_messages": ROUTED_MESSAGES,
+    # The window files, one row per line.
     "window_lines": (
         "file_path string, line_no bigint, job string, branch string, window_start timestamp, "
         "line_text string"
     ),
-    "route_rules": (
-        "rule_id bigint, priority int, tag string, min_age int, max_age int, parity string"
-    ),
+    # Text dumps of the input topic, one row per file.
+    "archive_files": "file_path string, written_at timestamp, content string",
+    # Messages of another record type, as JSON in props.
     "events": "event_id bigint, props string",
 }

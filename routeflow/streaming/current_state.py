@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from routeflow import duckdb_sql as sql
 from routeflow.operators.persons import parse_persons, with_age
-from routeflow.schemas import ARRIVAL_ORDER, POSITION, REGISTRY, TABLES
+from routeflow.schemas import ARRIVAL_ORDER, POSITION, REGISTRY, ROUTED_MESSAGES
 from routeflow.sinks.tables import KeyedTable
 from routeflow.sources.tables import read_table, stream_messages, stream_table
 from routeflow.storage import scratch_folder
@@ -69,7 +69,7 @@ class BranchMembers(StreamJob):
         self._table = KeyedTable(
             spark,
             f"{folder}/members",
-            TABLES["routed_messages"],
+            ROUTED_MESSAGES,
             keys=["topic", "msg_key"],
             order=ARRIVAL_ORDER,
         )

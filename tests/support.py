@@ -122,6 +122,15 @@ def crash_after_writing(job, stream):
         job.run(stream)
 
 
+def lose_executor_data(spark):
+    """Forget every cached block and shuffle output, as the loss of all executors would."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in list(context.getPersistentRDDs().keySet()):
+        environment.blockManager().master().removeRdd(cached, True)
+
+
 def assert_matches_sql(result, statement, data_dir):
     """The same columns, types and rows as DuckDB gets from ``statement``."""
     with duckdb.connect() as connection:

@@ -9,9 +9,12 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
 from routeflow.cli import main
-from routeflow.schemas import OFFSET_COMMITS, REGISTRY
+from routeflow.schemas import OFFSET_COMMITS, REGISTRY, ROUTED_MESSAGES, RULES
 from routeflow.sinks.tables import Quarantine
+from routeflow.sinks.topics import FolderTopics
 from routeflow.sinks.window_files import WindowFiles
+from routeflow.sources.tables import table_path
+from routeflow.storage import literal
 from routeflow.streaming.counts import OutcomeCounter
 from routeflow.streaming.current_state import RegistryUpdater
 from routeflow.streaming.landing import Deduplication, RawLanding
@@ -138,6 +141,36 @@ def test_side_jobs_share_a_deployments_folder(spark, folder, routeflow, inbox, t
     assert [path.split("/")[0] for path in text_files(f"{folder}/files")] == ["filter"]
 
 
+@pytest.mark.parametrize(("options", "tags"), [([], ["all"]), (["--fan-out"], ["all", "adult"])])
+def test_rules_decide_the_outputs(spark, folder, routeflow, inbox, tmp_path, options, tags):
+    rules = [(1, 1, "all", None, None, None), (2, 2, "adult", 18, None, None)]
+    inbox.deliver(message(0, person()))
+    table = stored(tmp_path / "rules", rules, RULES)
+    routeflow("tag", "--input", inbox.path, "--once", "--rules", table, *options)
+    assert bag(spark.read.parquet(literal(f"{folder}/tagged")), "output") == Counter(zip(tags))
+
+
+def test_a_missing_birth_date_is_taken_from_the_registry(spark, folder, routeflow, inbox, tmp_path):
+    inbox.deliver(message(0, person("a", dob=None)))
+    registry = stored(tmp_path / "registry", [{"uid": "a", "dob": ODD_DOB}], REGISTRY)
+    routeflow("rescue", "--input", inbox.path, "--once", "--registry", registry)
+    rescued = FolderTopics(spark, f"{folder}/rescued/topics").read()
+    assert bag(rescued, "topic", "out_key") == {("odd", "a"): 1}
+
+
+def test_corrected_topics_need_no_further_correction(routeflow, broker, awkward_tables, tmp_path):
+    captured = table_path(awkward_tables, "routed_messages")
+    routeflow("correct", "--servers", broker, "--records", captured)
+    corrections = fake_broker.published(broker)
+    assert corrections
+
+    records = pq.read_table(captured).to_pylist()
+    records += [(topic, 9, n, at(60), *rest) for n, (topic, *rest) in enumerate(corrections)]
+    captured_again = stored(tmp_path / "again", records, ROUTED_MESSAGES)
+    routeflow("correct", "--servers", broker, "--records", captured_again)
+    assert len(fake_broker.published(broker)) == len(corrections)
+
+
 def test_a_report_is_shown_or_stored(spark, awkward_tables, tmp_path, capsys):
     report = ["report", "audit_topic_offsets", "--tables", awkward_tables]
     main(report)

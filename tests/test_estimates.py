@@ -10,7 +10,7 @@ import pytest
 
 from routeflow.functions.times import micros
 from routeflow.plans.alerts import RejectModel, learn_reject_alerts
-from routeflow.plans.producers import approx_delay_quantiles
+from routeflow.plans.producers import approx_delay_quantiles, delay_quantiles
 from routeflow.plans.rejects import reject_sample, sample_rejects
 from routeflow.sources.tables import table_path
 from routeflow.streaming.counts import PersonCounter, approx_distinct_persons
@@ -70,6 +70,16 @@ def test_delay_quantiles_are_real_delays_near_their_rank(spark, data_dir, messag
     assert not delays
 
 
+def test_delay_quantiles_stay_near_their_rank_when_many_sketches_are_merged(spark):
+    n_rows = 3_000_000
+    messages = spark.range(0, n_rows, 1, 300).selectExpr(
+        "'busy' AS producer", "timestamp_micros(id) AS arrived_at", "timestamp_micros(0) AS sent_at"
+    )
+    [(_, counted, *quantiles)] = bag(delay_quantiles(messages))
+    assert counted == n_rows
+    assert [delay / n_rows for delay in quantiles] == pytest.approx([0.5, 0.95, 0.99], abs=0.003)
+
+
 def test_the_sample_has_twenty_different_records_of_each_group(spark, data_dir, messages):
     groups = defaultdict(dict)
     for row in messages:

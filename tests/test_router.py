@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from routeflow.schemas import OFFSET_COMMITS
 from routeflow.settings import RouteSettings
-from routeflow.sources.topics import LATEST
+from routeflow.sources.topics import LATEST, messages_from_records
 from routeflow.streaming.closed_windows import ClosedWindowRouter
 from routeflow.streaming.event_time import EventTimeRouter
 from routeflow.streaming.router import Router
@@ -24,6 +24,7 @@ from tests.support import (
     crash_after_writing,
     frame,
     lines_by_window,
+    lose_executor_data,
     message,
     person,
     text_files,
@@ -61,6 +62,26 @@ def test_nothing_is_lost_or_doubled_by_a_stop_or_a_crash(spark, folder, inbox, j
     assert text_files(f"{folder}/files") == files
 
 
+def test_a_replayed_batch_keeps_the_wall_clock_of_its_first_attempt(spark, folder, inbox):
+    clocks = []
+
+    class Watched(Router):
+        def write_outputs(self, decoded, batch):
+            clocks.append(bag(decoded, "arrived_at"))
+
+    records = inbox.deliver(message(0, person())).selectExpr(
+        "partition_no AS partition",
+        "msg_offset AS offset",
+        "arrived_at AS timestamp",
+        "binary(msg_key) AS key",
+        "binary(msg_value) AS value",
+        "cast(NULL AS array<struct<key string, value binary>>) AS headers",
+    )
+    crash_after_writing(Watched(spark, folder), messages_from_records(records))
+    Watched(spark, folder).run(messages_from_records(records))
+    assert clocks[0] == clocks[1] != {(at(),): 1}
+
+
 def test_a_crash_between_two_outputs_is_made_good(spark, folder, inbox):
     class FullDisk(Router):
         def write_files(self, decoded, batch):
@@ -82,6 +103,16 @@ def test_tasks_that_fail_halfway_leave_no_trace(spark, folder, inbox):
     assert_holds(router.outputs, folder, MESSAGES)
 
 
+def test_a_batch_that_is_lost_between_two_outputs_is_computed_again(spark, folder, inbox):
+    class Unlucky(Router):
+        def write_files(self, decoded, batch):
+            lose_executor_data(spark)
+            super().write_files(decoded, batch)
+
+    router = Unlucky(spark, folder).run(inbox.deliver(*MESSAGES).repartition(3))
+    assert_holds(router.outputs, folder, MESSAGES)
+
+
 def test_a_started_job_runs_until_it_is_stopped(spark, folder, inbox):
     settings_before = spark.conf.getAll
     router = Router(spark, folder)

@@ -15,7 +15,7 @@ from routeflow.operators.routing import (
     split_by,
 )
 from routeflow.operators.rules import EveryMatchingTag, FirstMatchingRule
-from routeflow.schemas import TABLES
+from routeflow.schemas import RULES
 from routeflow.settings import RouteSettings
 from tests.support import bag, frame
 
@@ -63,7 +63,7 @@ def test_rule_tables_agree_with_trying_every_rule(spark, records):
             if parity in (None, "odd" if age % 2 else "even")
         )
 
-    table = frame(spark, rules, TABLES["route_rules"])
+    table = frame(spark, rules, RULES)
     first = FirstMatchingRule(table, default_tag="rest")(records)
     assert bag(first, "age", "rule_id", "tag") == Counter(
         (age, *(matching(age) or [(None, None, "rest")])[0][1:]) for age in AGES

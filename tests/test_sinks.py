@@ -3,6 +3,7 @@ import random
 from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -10,7 +11,7 @@ from routeflow.session import configured
 from routeflow.sinks.publishing import OutputFolder
 from routeflow.sinks.tables import AppendTable, KeyedTable
 from routeflow.sinks.window_files import WindowFiles
-from routeflow.storage import CHECKPOINT_DIR, FileSystem, materialize
+from routeflow.storage import CHECKPOINT_DIR, FileSystem, materialize, shared_folder
 from tests.support import at, bag, frame, text_files, write_files
 
 _LINES = "job string, branch string, window_start timestamp, line_text string"
@@ -162,3 +163,9 @@ def test_many_tasks_write_one_file_where_pieces_can_be_joined(spark, folder, mon
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(spark.conf.get(CHECKPOINT_DIR) in path for path in files)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
