@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SETTINGS_LOCK = threading.Lock()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -22,10 +24,16 @@ def quick_listing(spark: SparkSession) -> dict[str, object]:
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, str(value))
+    """Apply SQL settings for the length of a block.
+
+    A setting that is in force already is left alone, so that blocks which overlap in several
+    threads cannot restore one another's values.
+    """
+    with _SETTINGS_LOCK:
+        current = {name: spark.conf.get(name, None) for name in settings}
+        before = {name: value for name, value in current.items() if value != str(settings[name])}
+        for name in before:
+            spark.conf.set(name, str(settings[name]))
     try:
         yield
     finally:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructType
 from routeflow.operators.latest import latest_per_key
 from routeflow.schemas import QUARANTINE
 from routeflow.sinks.publishing import OutputFolder
-from routeflow.storage import load
+from routeflow.storage import load, write_parquet
 
 
 class AppendTable:
@@ -27,8 +28,9 @@ class AppendTable:
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add the table's columns of ``rows``, unless rows were added under this label before."""
-        writer = rows.select(*self._schema.names).write.partitionBy(*self._partition_by)
-        self._folder.add_once(label, writer.parquet, depth=len(self._partition_by))
+        columns = rows.select(*self._schema.names)
+        write = partial(write_parquet, columns, partition_by=self._partition_by)
+        self._folder.add_once(label, write, depth=len(self._partition_by))
 
     def partitions(self) -> list[str]:
         """The values of the partition column that have a folder, as the folders spell them."""
@@ -133,4 +135,4 @@ class KeyedTable:
         return latest_per_key(rows, self._keys, self._order)
 
     def _write(self, part: _Part, rows: DataFrame) -> None:
-        self._folder.add(part.name, rows.write.parquet)
+        self._folder.add(part.name, partial(write_parquet, rows))

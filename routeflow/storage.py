@@ -13,6 +13,9 @@ from routeflow.session import configured, quick_listing
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Parquet keeps statistics for timestamps in this encoding, so readers can skip files by time.
+_PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 class FileSystem:
     """Listing and moving on the Hadoop file system that holds ``path``. It cannot delete."""
@@ -117,10 +120,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/routeflow/{label}-{uuid.uuid4().hex}"
 
 
+def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Write ``rows`` as a new Parquet table. The folder must not exist."""
+    with configured(rows.sparkSession, _PARQUET_SETTINGS):
+        rows.write.partitionBy(*partition_by).parquet(folder)
+
+
 def store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``rows`` as a new Parquet table and return that table. The folder must not exist."""
+    """``write_parquet``, and return the table that was written."""
+    write_parquet(rows, folder, partition_by)
     spark = rows.sparkSession
-    rows.write.partitionBy(*partition_by).parquet(folder)
     reader = spark.read.format("parquet").schema(rows.schema)
     return load(spark, reader, [folder]).select(*rows.columns)
 

@@ -15,12 +15,8 @@ from routeflow.session import configured, quick_listing
 from routeflow.sources.topics import EARLIEST, LATEST
 from routeflow.storage import FileSystem
 
-_STREAM_SETTINGS = {
-    # Parquet keeps statistics for timestamps in this encoding, so readers can skip files by time.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A batch is cached only briefly, and its texts are too varied for the cache's encodings.
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
-}
+# A batch is cached only briefly, and its texts are too varied for the cache's encodings.
+_STREAM_SETTINGS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
 
 class Batch(NamedTuple):

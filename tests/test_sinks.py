@@ -1,6 +1,7 @@
 import itertools
 import random
 from collections import Counter
+from contextlib import ExitStack
 from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -84,6 +85,13 @@ def test_a_table_takes_each_label_once(spark, folder):
     assert bag(table.read(partitions=["y"])) == {(2, "y"): 1}
 
 
+def test_a_task_may_write_to_very_many_folders(spark, folder):
+    rows = spark.range(0, 500, 1, 1).selectExpr("id AS n", "id * 7 % 50 AS part")
+    table = AppendTable(spark, folder, "n bigint, part bigint", partition_by="part")
+    table.append(rows, "label")
+    assert bag(table.read()) == bag(rows)
+
+
 def test_a_keyed_table_keeps_the_latest_row_without_rewriting_a_large_base(spark, folder):
     schema, rng = "key bigint, version bigint", random.Random(0)
     table = KeyedTable(spark, folder, schema, keys=["key"], order=["version"])
@@ -169,3 +177,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_overlapping_blocks_leave_the_session_as_it_was(spark):
+    first, second = (configured(spark, {"spark.routeflow.example": 1}) for _ in range(2))
+    with ExitStack() as ends_last, first:
+        ends_last.enter_context(second)
+    assert spark.conf.get("spark.routeflow.example", None) is None
