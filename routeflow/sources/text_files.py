@@ -19,6 +19,10 @@ from routeflow.storage import literal
 
 _BLOCK = ["file_path", "block_start"]
 
+# Opening a file takes about as long as parsing this much of it. Spark's default of 4 MiB gives many
+# tasks a few tiny files each, and packs the large files together.
+SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
+
 
 def stream_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each line of each file under ``folder``, at any depth. A file is never split over batches.
@@ -44,7 +48,8 @@ def numbered(lines: DataFrame) -> Iterator[DataFrame]:
     number is its place in its block plus the lines in the file's earlier blocks, so no text is
     sorted. The cache pins the blocks: a lost partition is read again with the same places.
     """
-    with cached(lines.withColumn("_place", F.monotonically_increasing_id())) as placed:
+    placed = lines.withColumn("_place", F.monotonically_increasing_id())
+    with configured(lines.sparkSession, SMALL_FILES), cached(placed):
         blocks = placed.groupBy(*_BLOCK).agg(
             F.count("*").alias("n_lines"), F.max("_place").alias("last_place")
         )

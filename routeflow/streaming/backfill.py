@@ -10,7 +10,7 @@ from routeflow.operators.routing import with_fixed_window
 from routeflow.settings import DEFAULT_SETTINGS, RouteSettings
 from routeflow.sinks.tables import AppendTable
 from routeflow.sinks.window_files import WindowFiles
-from routeflow.sources.text_files import numbered
+from routeflow.sources.text_files import SMALL_FILES, numbered
 from routeflow.streaming.job import Batch, StreamJob
 
 _ORIGIN = "file_path string, line_no bigint, window_start timestamp"
@@ -23,8 +23,7 @@ class ArchiveBackfill(StreamJob):
     each good one went. The checkpoint remembers the dumps, so a rerun takes only new ones.
     """
 
-    # Most dumps are tiny. By default a task would take only 32 of them, and write files of its own.
-    sql_settings = {"spark.sql.files.openCostInBytes": "512k"}
+    scan_settings = SMALL_FILES
 
     def __init__(
         self,

@@ -36,6 +36,8 @@ class StreamJob(ABC):
 
     # SQL settings for this job's stream alone.
     sql_settings: Mapping[str, object] = {}
+    # A file source lists and plans with the caller's session, so ``run`` applies these to that.
+    scan_settings: Mapping[str, object] = {}
 
     def __init__(self, spark: SparkSession, checkpoint: str):
         self.spark = spark
@@ -66,7 +68,7 @@ class StreamJob(ABC):
 
     def run(self, stream: DataFrame, start_at: str = EARLIEST) -> Self:
         """Catch up with the input, and return when that is done."""
-        with configured(self.spark, quick_listing(self.spark)):
+        with configured(self.spark, {**quick_listing(self.spark), **self.scan_settings}):
             self.start(stream, start_at=start_at).awaitTermination()
         return self
 
