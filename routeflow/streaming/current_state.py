@@ -25,7 +25,7 @@ class RegistryUpdater(StreamJob):
     later.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, registry: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, registry: DataFrame | None = None):
         super().__init__(spark, f"{folder}/checkpoint/registry")
         self._table = KeyedTable(
             spark,
@@ -34,9 +34,10 @@ class RegistryUpdater(StreamJob):
             keys=["uid"],
             order=["updated_at", *POSITION],
         )
-        # A null position sorts first, so a stored row yields to a message of the same instant.
-        no_position = dict.fromkeys(POSITION, F.lit(None).cast("long"))
-        self._table.seed(registry.withColumns({**no_position, "is_deleted": F.lit(False)}))
+        if registry is not None:
+            # A null position sorts first, so a stored row yields to a message of the same instant.
+            no_position = dict.fromkeys(POSITION, F.lit(None).cast("long"))
+            self._table.seed(registry.withColumns({**no_position, "is_deleted": F.lit(False)}))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         is_deleted = F.isnull("msg_value")

@@ -25,7 +25,7 @@ def starting_offsets(commits: DataFrame, group_id: str) -> DataFrame:
 class TakeoverRouter(Router):
     """Routes only what ``group_id`` has not handled; a partition without a commit is read whole.
 
-    After each batch, ``offsets`` is a commit table from which the next deployment can take over.
+    After each batch, ``offsets.read()`` gives commits from which another deployment can go on.
     """
 
     def __init__(

@@ -25,7 +25,6 @@ from tests.support import (
     arrow_table,
     at,
     bag,
-    frame,
     lines_by_window,
     message,
     person,
@@ -136,7 +135,7 @@ def test_side_jobs_share_a_deployments_folder(spark, folder, routeflow, inbox, t
 
     assert bag(OutcomeCounter(spark, folder).table.read(), "n_in", "n_even") == {(2, 2): 1}
     assert Deduplication(spark, folder).table.read().count() == 1
-    registry = RegistryUpdater(spark, folder, frame(spark, [], REGISTRY)).read()
+    registry = RegistryUpdater(spark, folder).read()
     assert bag(registry, "uid", "age") == {("a", 24): 1, ("b", None): 1}
     assert [path.split("/")[0] for path in text_files(f"{folder}/files")] == ["filter"]
 
