@@ -1,49 +1,46 @@
 """Connected components by randomized contraction.
 
-In each pass every node joins the neighbour, or itself, that has the lowest random rank, and the
-edges are restated between these leaders. A pass removes a constant share of the nodes whatever the
-graph's shape, so even a single long chain takes a logarithmic number of passes, each smaller than
-the last. See Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
+In each pass every node joins the node of lowest random rank within two steps of it, and the edges
+are restated between these leaders. A star collapses at once, and a pass removes a constant share of
+the nodes whatever the graph's shape, so even a single long chain takes a logarithmic number of
+passes, each smaller than the last. See Łącki, Mirrokni and Włodarczyk, "Connected components at
+scale via local contractions" (2018).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeflow.operators.lookup import Lookup
 from routeflow.storage import materialize_measured
 
-# A remainder of this many edges takes one task less time than another pass would.
-SMALL_REMAINDER = 100_000
-
 
-def connected_components(edges: DataFrame, small_remainder: int = SMALL_REMAINDER) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges ``a``, ``b``: each ``node`` that is linked to another one, the
     ``first_node`` of its component, and the component's ``n_nodes``.
     """
-    edges, _ = _store_edges(edges)
-    passes = [Lookup(_pick_leaders(edges, seed=0))]
-    while True:
-        edges, n_edges = _store_edges(_contract(edges, passes[-1]))
-        if n_edges <= small_remainder:
-            break
-        passes.append(Lookup(_pick_leaders(edges, seed=len(passes))))
-
-    final = Lookup(_solve_remainder(edges)) if n_edges else passes.pop()
-    for leaders in reversed(passes):
-        final = Lookup(_follow(leaders.table, final))
-
-    members = final.table
+    members = component_leaders(edges).table
     components = members.groupBy("leader").agg(
         F.min("node").alias("first_node"), F.count("*").alias("n_nodes")
     )
     return Lookup(components).join(members, ["leader"]).drop("leader")
 
 
+def component_leaders(edges: DataFrame) -> Lookup:
+    """Each linked ``node`` with a ``leader``: some node that stands for its whole component."""
+    passes = []
+    edges, n_edges = _store_edges(edges)
+    while n_edges or not passes:
+        passes.append(Lookup(_pick_leaders(edges, seed=len(passes))))
+        edges, n_edges = _store_edges(_contract(edges, passes[-1]))
+
+    final = passes.pop()
+    for leaders in reversed(passes):
+        final = Lookup(_follow(leaders.table, final))
+    return final
+
+
 def _store_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     """Each edge once, without loops, and their number."""
     ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
@@ -51,12 +48,16 @@ def _store_edges(edges: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    a, b = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("leader"))
-        for end in ("a", "b")
-    )
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["leader"].alias("leader"))
+    def ranked(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("leader"))
+
+    def best_offers(rows: DataFrame, offer: Column) -> DataFrame:
+        offers = rows.select(both_ends, offer.alias("offer"))
+        return offers.groupBy("node").agg(F.min("offer")["leader"].alias("leader"))
+
+    both_ends = F.explode(F.array("a", "b")).alias("node")
+    nearest = Lookup(best_offers(edges, F.least(ranked("a"), ranked("b"))))
+    return best_offers(nearest.join(edges.select("a", "b", both_ends), ["node"]), ranked("leader"))
 
 
 def _contract(edges: DataFrame, leaders: Lookup) -> DataFrame:
@@ -72,25 +73,3 @@ def _follow(leaders: DataFrame, later: Lookup) -> DataFrame:
     members = leaders.selectExpr("node AS member", "leader AS node")
     followed = later.join(members, ["node"], "left")
     return followed.selectExpr("member AS node", "coalesce(leader, node) AS leader")
-
-
-def _solve_remainder(edges: DataFrame) -> DataFrame:
-    """Union-find in a single task. The caller has counted the edges."""
-
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        parents = {}
-
-        def root(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for a, b in zip(*(column.to_pylist() for column in table.columns), strict=True):
-            parents[root(a)] = root(b)
-        nodes = list(parents)
-        yield pa.record_batch([nodes, [root(node) for node in nodes]], schema=table.schema)
-
-    pairs = edges.toDF("node", "leader")
-    return pairs.coalesce(1).mapInArrow(solve, pairs.schema)

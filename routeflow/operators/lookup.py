@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from routeflow.session import shuffle_partitions
 from routeflow.storage import materialize_measured
@@ -59,7 +59,7 @@ class Lookup:
 def _total_bytes(table: DataFrame) -> Column:
     size = F.lit(_ROW_OVERHEAD + 8 * len(table.columns)).cast("long")
     for field in table.schema:
-        if isinstance(field.dataType, StringType):
+        if isinstance(field.dataType, StringType | BinaryType):
             size += F.zeroifnull(F.octet_length(field.name))
         elif not isinstance(field.dataType, AtomicType):
             size += F.zeroifnull(F.octet_length(F.to_json(field.name)))

@@ -73,6 +73,9 @@ class FileSystem:
             stream.close()
 
     def create_text(self, path: str, text: str) -> bool:
+        return self.create_file(path, text.encode())
+
+    def create_file(self, path: str, content: bytes) -> bool:
         """Make a small file appear whole. If it exists, leave it as it is and return False."""
         if self.exists(path):
             return False
@@ -80,7 +83,7 @@ class FileSystem:
         draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
         stream = self._fs.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         return self.move(draft, path)

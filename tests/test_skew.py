@@ -70,13 +70,12 @@ def test_no_slice_holds_much_of_a_hot_key(spark, hot_time):
         assert max(bag(sliced, "key", "_slice").values()) <= 48_000 / 16
 
 
-@pytest.mark.parametrize("small_remainder", [0, 1000])
-def test_components_follow_chains_stars_and_cycles(spark, small_remainder):
-    chain = random.Random(2).sample(range(100, 160), 60)
+def test_components_follow_chains_stars_and_cycles(spark):
+    chain = random.Random(2).sample(range(100, 10_100), 10_000)
     edges = [*zip(chain, chain[1:]), *((50, leaf) for leaf in range(20, 50))]
     edges += [(1, 2), (2, 3), (3, 1), (2, 1), (1, 2), (9, 9)]
     groups = [chain, range(20, 51), [1, 2, 3]]
-    found = connected_components(frame(spark, edges, "a int, b int"), small_remainder)
+    found = connected_components(frame(spark, edges, "a int, b int"))
     assert bag(found, "node", "first_node", "n_nodes") == Counter(
         (node, min(group), len(group)) for group in groups for node in group
     )
