@@ -35,9 +35,10 @@ _MARKED_TURN = re.compile(r"### (.*?):\n(.*?)</turn>\n", re.DOTALL)
 
 
 def marked_turns(turns: Sequence[Turn]) -> str:
-    """The default template. No role or text can imitate its markers, and none is changed for good."""
+    """The default template. No role or text can imitate its markers, and all can be read back."""
     return "".join(
-        f"### {escape(role).replace('\n', '\\\n')}:\n{escape(text)}</turn>\n" for role, text in turns
+        f"### {escape(role).replace('\n', '\\\n')}:\n{escape(text)}</turn>\n"
+        for role, text in turns
     )
 
 
@@ -56,7 +57,7 @@ def unescape(text: str) -> str:
 
 
 def render(template: Template, turns: Sequence[Turn]) -> Rendering:
-    """Render ever longer prefixes of ``turns``. A turn begins where an output departs from the last.
+    """Render ever longer prefixes. A turn begins where an output departs from the one before.
 
     A template may end every output with a footer. If an output departs before the end of the
     previous turn's text, the template rewrites history, and the positions found on the way no

@@ -84,7 +84,10 @@ class Guesser:
         all_runs = runs(value)
         least, last_parts, open_runs = [0.0], [None], [(math.inf, 0)] * len(all_runs)
         for at in range(len(value)):
-            options = [(least[p.start] + PART_BITS + p.bits, p.start, p.kind) for p in ending[at + 1]]
+            options = [
+                (least[part.start] + PART_BITS + part.bits, part.start, part.kind)
+                for part in ending[at + 1]
+            ]
             for number, run in enumerate(all_runs):
                 cost, start = open_runs[number]
                 opened = least[at] + PART_BITS + run.first_bits[at], at
@@ -109,9 +112,9 @@ class Guesser:
             for start in range(len(value)):
                 for end in range(start + 3, min(start + MAX_WORD, len(value)) + 1):
                     if rank := self._ranks.get(spelling[start:end]):
-                        bits = math.log2(rank) + _variant_bits(value[start:end], spelling[start:end])
+                        variant_bits = _variant_bits(value[start:end], spelling[start:end])
                         kind = "common" if rank <= len(COMMON_PASSWORDS) else "word"
-                        yield Part(kind, start, end, bits)
+                        yield Part(kind, start, end, math.log2(rank) + variant_bits)
 
 
 def runs(value: str) -> list[Run]:

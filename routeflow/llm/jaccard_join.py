@@ -149,7 +149,8 @@ class JaccardJoin:
         entry, other, bound = F.col("entry"), F.col("other"), F.col("bound")
         cell = ["shingle", "size", "other_settled"]
         smaller = postings.where(self._may_overlap(entry, entry)).selectExpr(
-            "shingle", "entry.size", "settled AS other_settled", "entry AS other", "hub AS other_hub"
+            *("shingle", "entry.size", "settled AS other_settled"),
+            *("entry AS other", "hub AS other_hub"),
         )
         cells = smaller.groupBy(*cell).agg(
             F.struct("size", F.max(other["remaining"]).alias("remaining")).alias("bound"),

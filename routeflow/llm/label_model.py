@@ -15,7 +15,7 @@ import numpy as np
 
 from routeflow.llm.models import sigmoid
 
-# Imagined documents per class in which a voter keeps its overall rate. One that never fires is mute.
+# Imagined documents per class in which a voter keeps its overall rate, so a silent one is neutral.
 _SMOOTHING = 1.0
 
 

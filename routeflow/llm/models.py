@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from routeflow.llm.arrays import Ragged
+from routeflow.llm.batches import with_computed
 
-FEATURES = "feature_ids array<int>, feature_values array<float>"
+_FEATURES = "feature_ids array<int>, feature_values array<float>"
 
 
 @dataclass(frozen=True)
@@ -62,10 +66,10 @@ class FactorizationMachine:
         model, moments = cls(*parameters), [np.zeros((2, *p.shape)) for p in parameters]
         for step in range(1, n_steps + 1) if len(labels) else ():
             batch = random.choice(len(labels), min(batch_size, len(labels)), replace=False)
-            gradients = model.gradients(rows.take(batch), labels[batch], penalties)
+            slopes = model.gradients(rows.take(batch), labels[batch], penalties)
             rate = learning_rate * (1 - (step - 1) / n_steps)
             rate *= np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-            for parameter, slope, (mean, square) in zip(parameters, gradients, moments, strict=True):
+            for parameter, slope, (mean, square) in zip(parameters, slopes, moments, strict=True):
                 mean += 0.1 * (slope - mean)
                 square += 0.001 * (slope**2 - square)
                 parameter -= rate * mean / (np.sqrt(square) + 1e-6)
@@ -101,5 +105,19 @@ class FactorizationMachine:
         return linear + (sum(total**2 for total in sums) - squares) / 2, sums
 
 
+def collect_examples(
+    sample: DataFrame, extract: Callable[..., SparseRows], *inputs: Column
+) -> tuple[SparseRows, np.ndarray]:
+    """Let the executors extract a bounded sample's features; fetch them and its ``label``s.
+
+    Each ``doc_id`` comes once, in ascending order, so a fit does not depend on the partitioning.
+    """
+    sample = with_computed(sample, lambda *given: extract(*given).to_arrow(), _FEATURES, *inputs)
+    example = F.min(F.struct("feature_ids", "feature_values", "label")).alias("example")
+    examples = sample.groupBy("doc_id").agg(example).select("doc_id", "example.*")
+    examples = examples.toArrow().sort_by("doc_id")
+    return SparseRows.from_arrow(examples), examples["label"].to_numpy()
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from routeflow.llm.arrays import AT_PUNCTUATION, Ragged, Words, shingles, split_words, utf8_bytes
 from routeflow.llm.batches import whole_text, with_computed
-from routeflow.llm.models import FEATURES, FactorizationMachine, SparseRows
+from routeflow.llm.models import FactorizationMachine, SparseRows, collect_examples
 from routeflow.llm.tables import in_fold, labelled_sample, read_corpus_table, training_labels
 
 KEEP_FROM = 0.3
@@ -87,7 +87,8 @@ def _statistics(texts: pa.Array, words: Words, concentration: np.ndarray) -> lis
     classes = np.frombuffer(data.values.tobytes().translate(_CLASS_OF_BYTE), np.uint8)
     n_bytes, n_words, lengths = data.lengths + 16, hashes.lengths + 4, words.ends - words.starts
     triples = shingles(hashes, 3)
-    echoes = (hashes.values == np.roll(hashes.values, 1)) & (np.diff(hashes.owners, prepend=-1) == 0)
+    follows_word = np.diff(hashes.owners, prepend=-1) == 0
+    echoes = follows_word & (hashes.values == np.roll(hashes.values, 1))
     return [
         *(4 * np.sqrt(data.sums(classes == n) / n_bytes) for n in range(1, len(_CLASSES) + 1)),
         np.log(n_words) / 8,
@@ -120,17 +121,10 @@ class QualityClassifier:
         row counts once. Without any example, every score is 0.5.
         """
         sample = labelled_sample(docs, labels, max_examples)
-        sample = with_computed(
-            sample, lambda *inputs: features.extract(*inputs).to_arrow(), FEATURES, *features.inputs()
-        )
-        example = F.min(F.struct("feature_ids", "feature_values", "label")).alias("example")
-        examples = sample.groupBy("doc_id").agg(example).select("doc_id", "example.*")
-        examples = examples.toArrow().sort_by("doc_id")
-
+        rows, targets = collect_examples(sample, features.extract, *features.inputs())
         # There are enough words to memorise any sample, so they are held back more than the rest.
         is_word = np.arange(features.size) < features.n_word_buckets
-        penalties = np.where(is_word, 1.0, 0.1) / max(len(examples), 1)
-        rows, targets = SparseRows.from_arrow(examples), examples["label"].to_numpy()
+        penalties = np.where(is_word, 1.0, 0.1) / max(len(targets), 1)
         machine = FactorizationMachine.fit(
             rows, targets, penalties, rank, n_steps=400, batch_size=64, learning_rate=0.03
         )

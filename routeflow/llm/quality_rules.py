@@ -144,7 +144,8 @@ def with_base_rules(docs: DataFrame) -> DataFrame:
     ``base_failed`` is true with fewer than 50 words, or if more than half of them repeat.
     """
     name = unused_name()
-    return _with_base_counts(evaluate_once(docs, name, _words(whole_text())), F.col(name)).drop(name)
+    worded = evaluate_once(docs, name, _words(whole_text()))
+    return _with_base_counts(worded, F.col(name)).drop(name)
 
 
 def _words(text: Column) -> Column:
@@ -187,7 +188,7 @@ def _n_repeat_words(words: Column, sorted_tags: Column) -> Column:
 
     likely = _with_equal_neighbour(sorted_tags, lambda tag: F.shiftright(tag, 32))
     runs = F.sort_array(F.transform(F.array_distinct(likely), spelled))
-    starts = let(runs, lambda runs: _with_equal_neighbour(runs, lambda entry: entry["run"]))["start"]
+    starts = let(runs, lambda runs: _with_equal_neighbour(runs, lambda own: own["run"]))["start"]
     covered = F.transform(F.array_distinct(starts), lambda at: F.array(at, at + 1, at + 2))
     return F.size(F.array_distinct(F.flatten(covered)))
 
@@ -195,8 +196,11 @@ def _n_repeat_words(words: Column, sorted_tags: Column) -> Column:
 def _with_equal_neighbour(values: Column, key: Callable[[Column], Column]) -> Column:
     """Both values of every neighbouring pair with the same ``key``."""
     followers = F.slice(values, 2, F.size(values))
-    places = F.transform(followers, lambda own, i: F.when(key(own) == key(values[i]), i).otherwise(-1))
-    return F.flatten(F.transform(F.array_remove(places, -1), lambda i: F.array(values[i], values[i + 1])))
+    places = F.transform(
+        followers, lambda own, i: F.when(key(own) == key(values[i]), i).otherwise(-1)
+    )
+    pairs = F.transform(F.array_remove(places, -1), lambda i: F.array(values[i], values[i + 1]))
+    return F.flatten(pairs)
 
 
 def _class_counts(text: Column) -> Column:
@@ -262,7 +266,8 @@ def document_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 BASE_RULES_SQL = r"""
 WITH worded AS (
     SELECT doc_id, coalesce(text, '') AS t, regexp_extract_all(t, '[^\x20\x09-\x0D]+') AS w,
-        list_filter(string_split(t, chr(10)), lambda l: regexp_matches(l, '[^\x20\x09-\x0D]')) AS lines
+        list_filter(string_split(t, chr(10)), lambda l: regexp_matches(l, '[^\x20\x09-\x0D]'))
+            AS lines
     FROM documents
 ), runs AS (
     SELECT doc_id, unnest(range(1, len(w) - 1)) AS i,

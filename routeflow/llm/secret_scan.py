@@ -36,7 +36,9 @@ _SHAPES = {
 KINDS = (*_SHAPES, "credential", "weak_password")
 
 # The names that credentials go by, and the places where their values stand.
-_NAMES = r"pass(?:word|wd|phrase|code|wort)|pwd|mot de passe|contraseña|secret|token|[a-z]_key|api-?key"
+_NAMES = (
+    "pass(?:word|wd|phrase|code|wort)|pwd|mot de passe|contraseña|secret|token|[a-z]_key|api-?key"
+)
 _VALUE = r"""(?:"([^"\n]{4,})"|'([^'\n]{4,})'|([^\s"']{3,}[^\s"'.,;:)]))"""
 _STATED = (
     re.compile(rf"""(?i)(?:{_NAMES})["']?[ \t]*(?::=|=>|[:=])[ \t]*{_VALUE}"""),
@@ -47,7 +49,9 @@ _STATED = (
 _IN_PROSE = re.compile(rf"(?i)(?:{_NAMES}) (?:is|was|ist|lautet|est|es):? +{_VALUE}")
 _MAY_HOLD_SECRET = rf"(?i:{_NAMES}|authorization:)|://[^\s/:@]+:|AKIA|[0-9a-f]{{24}}"
 # Variables, calls, template fields and masks, which stand for a value without being one.
-_STAND_IN = re.compile(r"[\[<{(].*|\$[{(].*|\$[A-Z_]+|%\(?\w+[%)].*|[\w.]+[(\[].*|(?i:null|none|true|false)")
+_STAND_IN = re.compile(
+    r"[\[<{(].*|\$[{(].*|\$[A-Z_]+|%\(?\w+[%)].*|[\w.]+[(\[].*|(?i:null|none|true|false)"
+)
 
 _FINDINGS = (
     "secrets array<struct<kind: string, start: int, end: int, guess_bits: double>>, "

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from routeflow.llm.arrays import AT_PUNCTUATION, factorize, fold_case, shingles, split_words
 from routeflow.llm.batches import map_batches, slices, whole_text, with_computed
 from routeflow.llm.label_model import LabelModel
-from routeflow.llm.models import FEATURES, FactorizationMachine, SparseRows
+from routeflow.llm.models import FactorizationMachine, SparseRows, collect_examples
 from routeflow.llm.tables import (
     in_fold,
     labelled_sample,
@@ -34,7 +34,7 @@ from routeflow.storage import materialize
 TOXIC_FROM = 0.3
 # Terms learned from labels are dealt into several lexicons, which can then confirm one another.
 N_LEARNED_LEXICONS = 6
-# A term is telling if this share of its documents is toxic, with this log-likelihood ratio to chance.
+# A term is telling if this share of its documents is toxic, at this log-likelihood ratio to chance.
 _LEAST_SHARE, _LEAST_EVIDENCE = 0.6, 9.0
 
 
@@ -123,7 +123,8 @@ def _telling_terms(labelled: DataFrame, max_terms: int) -> np.ndarray:
         return F.when(share > 0, share * F.log(share / chance)).otherwise(0)
 
     # Whole numbers add up to the same sum in any order.
-    labelled = labelled.select("text", F.round(1000 * F.col("label")).cast("long").alias("permille"))
+    permille = F.round(1000 * F.col("label")).cast("long")
+    labelled = labelled.select("text", permille.alias("permille"))
     n_docs, total = labelled.agg(F.count("*"), F.zeroifnull(F.sum("permille"))).first()
     rate = (total / 1000 + 1) / (n_docs + 2)
 
@@ -142,7 +143,8 @@ def _votes(texts: DataFrame, labels: Lookup, ballot: Ballot) -> DataFrame:
         return shared.value.votes(fold_case(texts)), _families(texts)
 
     voted = with_computed(texts, compute, "votes bigint, family bigint", F.col("text")).drop("text")
-    return materialize(_one_per_family(voted.join(labels.table, "doc_id", "left"), "votes"), "votes")
+    voted = voted.join(labels.table, "doc_id", "left")
+    return materialize(_one_per_family(voted, "votes"), "votes")
 
 
 def _posterior_labels(votes: DataFrame, voters: Sequence[Voter]) -> tuple[LabelModel, DataFrame]:
@@ -171,14 +173,8 @@ def _features(texts: pa.Array, vocabulary: pd.Index) -> SparseRows:
 
 
 def _fit_linear(sample: DataFrame, vocabulary: pd.Index) -> FactorizationMachine:
-    def compute(texts: pa.Array) -> tuple:
-        return _features(texts, vocabulary).to_arrow()
-
-    example = F.min(F.struct("feature_ids", "feature_values", "label")).alias("example")
-    examples = with_computed(sample, compute, FEATURES, F.col("text")).groupBy("doc_id").agg(example)
-    examples = examples.select("doc_id", "example.*").toArrow().sort_by("doc_id")
-    rows, targets = SparseRows.from_arrow(examples), examples["label"].to_numpy()
-    penalties = np.full(len(vocabulary), 0.2 / max(len(examples), 1))
+    rows, targets = collect_examples(sample, lambda t: _features(t, vocabulary), F.col("text"))
+    penalties = np.full(len(vocabulary), 0.2 / max(len(targets), 1))
     return FactorizationMachine.fit(
         rows, targets, penalties, rank=0, n_steps=500, batch_size=4096, learning_rate=0.2
     )

@@ -48,7 +48,7 @@ DEFAULT_VOTERS = (
         "arschloch dummkopf vollidiot abschaum mistkerl connard salaud salope crétin imbécile "
         "idiota estúpido imbécil gilipollas cabrón pendejo",
     ),
-    Voter("name-calling", pattern=r"\byou(?: are|'re| re) (?:such an? |so |a )(?:fool|ugly|useless)"),
+    Voter("name-calling", pattern=r"\byou(?: are|'re) (?:such an? |so |a )(?:fool|ugly|useless)"),
     Voter("threat", pattern=r"\bi(?: will|'ll| ll| am going to) (?:kill|hurt|destroy|beat) you\b"),
     Voter("dismissal", pattern=r"\b(?:shut up|go to hell|drop dead|kill yourself|screw you)\b"),
     Voter("masked profanity", pattern=r"\b(?:f[*#@]+c?k|sh[*#!1]t|b[*#!1]tch|a[*$]{2}hole)"),

@@ -13,7 +13,7 @@ from tests.support import bag, dicts, frame
 _ROWS = "conv_id bigint, turn bigint, role string, text string"
 _FRAGMENTS = ["a", "b", "\\", "#", "##", "### user:\n", "</turn>", "</", ":", "\n", "🙂"]
 _TRICKY = st.lists(st.sampled_from(_FRAGMENTS), max_size=6).map("".join)
-_TALK = [Turn("user", "hi"), Turn("assistant", "a|yes"), Turn("user", "b"), Turn("assistant", "c|no")]
+_TALK = list(map(Turn, ["user", "assistant"] * 2, ["hi", "a|yes", "b", "c|no"]))
 
 
 def texts_of(rendering):
@@ -62,8 +62,9 @@ def test_a_turn_that_the_template_drops_gets_an_empty_span():
 
 def test_odd_rows_are_ordered_and_read_back(spark):
     long = "é\\" * 700_000
-    rows = [(1, None, "user", "last"), (1, 5, "user", "b"), (1, 5, "user", "a"), (1, -1, None, None)]
-    rows += [(1, 5, "assistant", "</turn>")] * 2 + [(None, 0, "assistant", long), (2, 0, "user", "")]
+    rows = [(1, None, "user", "last"), (1, 5, "user", "b"), (1, 5, "user", "a")]
+    rows += [(1, -1, None, None), *[(1, 5, "assistant", "</turn>")] * 2]
+    rows += [(None, 0, "assistant", long), (2, 0, "user", "")]
     turns = frame(spark, rows, _ROWS).withColumns({"block": F.lit("x"), "n_blocks": F.lit("y")})
     said = "\n\n" + "assistant\n</turn>\n" * 2 + "user\na\nuser\nb\nuser\nlast\n"
     assert set(bag(read_back(format_conversations(turns)).drop("formatted_chars"))) == {

@@ -58,7 +58,8 @@ def test_matches_are_those_of_trying_every_window(items, texts, limits):
 @pytest.mark.parametrize("share_bytes", [10**6, 150], ids=["one pass", "several passes"])
 def test_hit_words_are_cut_however_the_benchmark_is_divided(spark, share_bytes):
     rng, limits = random.Random(6), Limits(max_words=4)
-    items, texts = (["".join(rng.choices("abcd", k=rng.randint(3, n))) for _ in range(n)] for n in (16, 40))
+    items = ["".join(rng.choices("abcd", k=rng.randint(3, 16))) for _ in range(16)]
+    texts = ["".join(rng.choices("abcd", k=rng.randint(3, 40))) for _ in range(40)]
     benchmark = frame(spark, enumerate(map(" ".join, items)), _ITEMS)
     docs = documents(spark, [", ".join(text.upper()) for text in texts * 2])
     for doc_id, row in by_id(decontaminate(docs, benchmark, limits, share_bytes)).items():
@@ -82,7 +83,8 @@ def test_spans_are_exact_and_documents_are_not_shuffled(spark):
 
 def test_odd_rows_and_odd_items(spark):
     ending = " ".join(ODD_TEXTS[-1].split()[-15:])
-    items = frame(spark, [(None, "X"), (1, None), (2, "?"), (10, ending), *[(9, ending)] * 2], _ITEMS)
+    odd_items = [(None, "X"), (1, None), (2, "?"), (10, ending), (9, ending), (9, ending)]
+    items = frame(spark, odd_items, _ITEMS)
     rows = on_odd_rows(spark, lambda docs: decontaminate(docs, items))
     assert [row["n_hit"] for row in rows] == [0, 0, 0, 1, 0, 0, 0, 15]
     assert (rows[3]["item_ids"], rows[-1]["item_ids"]) == ([""], ["10", "9"])

@@ -62,7 +62,8 @@ def test_words_and_metadata_interact(spark):
 
 def test_held_out_sample_documents_are_classified_well(spark, sample_tables):
     found = by_id(document_quality_scores(spark, sample_tables))
-    held_out = [row for row in sample_rows(sample_tables, "labels") if found[row["doc_id"]]["held_out"]]
+    known = sample_rows(sample_tables, "labels")
+    held_out = [row for row in known if found[row["doc_id"]]["held_out"]]
     for quality in (0, 1):
         own = [found[row["doc_id"]]["predicted"] for row in held_out if row["quality"] == quality]
         assert own.count(quality) >= 0.9 * len(own) > 0

@@ -44,7 +44,8 @@ def base_counts(text):
     n_repeats = len({at + n for at, run in enumerate(runs) if seen[run] > 1 for n in range(3)})
     failed = len(words) < 50 or 2 * n_repeats > len(words)
     n_symbols = sum(map(text.count, "#*$%&|<>"))
-    return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), n_repeats, failed
+    n_dup_lines = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), n_symbols, n_dup_lines, n_repeats, failed
 
 
 def jensen_shannon(counts, shares):
@@ -83,8 +84,8 @@ def test_profiles_take_median_shares_and_the_commonest_words(spark):
 def test_divergent_documents_go_and_ordinary_ones_stay(spark, profiles):
     text = prose("judged", 200)
     cases = [(text, "aa", True), (text, None, True), (text, "other", True), (text, "bb", False)]
-    without_common_words = " ".join(word for word in text.split() if len(word) > 5)
-    junk = text.upper(), text.replace(" ", "$$$ "), text.replace(" ", "12345 "), without_common_words
+    only_rare_words = " ".join(word for word in text.split() if len(word) > 5)
+    junk = text.upper(), text.replace(" ", "$$$ "), text.replace(" ", "12345 "), only_rare_words
     texts, langs, expected = zip(*cases, *((own, "aa", False) for own in junk))
     result = apply_quality_rules(documents(spark, texts, langs), profiles)
     assert tuple(column(result, "kept")) == expected and not any(column(result, "base_failed"))
@@ -113,7 +114,8 @@ def test_sample_documents_are_judged_in_the_engine_as_they_are_labelled(spark, s
     assert not re.search("Python|Arrow|Pandas|Exchange", plan(result))
     assert_matches_statement(result, BASE_RULES_SQL, sample_tables)
     found = by_id(result)
-    judged = [(found[row["doc_id"]], row["quality"]) for row in sample_rows(sample_tables, "labels")]
+    known = sample_rows(sample_tables, "labels")
+    judged = [(found[row["doc_id"]], row["quality"]) for row in known]
     outcomes = Counter((row["kept"], good) for row, good in judged if not row["base_failed"])
     assert outcomes[False, 1] <= 0.01 * outcomes[True, 1]
     assert outcomes[True, 0] <= 0.1 * outcomes[False, 0]

@@ -21,7 +21,13 @@ from tests.llm.support import by_id, column, documents, on_odd_rows, prose, samp
 _WORDS = ["horse", "battery", "required", "summer"]
 _GUESSER = Guesser(_WORDS)
 _ASSIGN = r"""(?ai:(password|passwd|secret|token|api_?key))["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-_PLAIN = [("assign", _ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+_PLAIN = [
+    ("assign", _ASSIGN, 2, 6),
+    ("access", "AKIA[A-Z0-9]+", 0, 20),
+    ("hex", "[0-9a-f]+", 0, 24),
+]
+_OF_PASSWORDS = ["horse", "H0rse", "1987", "0101", "asd", "f", "aa", "%", "İ"]
+_OF_SHAPES = ["TOKEN", "to\N{KELVIN SIGN}en", "api_key", *'=: "é', "AKIA", "0a1b2c3d4e5f", "Z9" * 4]
 
 _IN_CONTEXT = {
     "PWD = 'x7!Kq#92vL$m'": [("credential", "x7!Kq#92vL$m")],
@@ -63,7 +69,7 @@ def test_values_fall_into_their_guessable_parts(value, expected):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.sampled_from(["horse", "H0rse", "1987", "0101", "asd", "f", "aa", "%", "İ"]), max_size=5))
+@given(st.lists(st.sampled_from(_OF_PASSWORDS), max_size=5))
 def test_no_segmentation_is_cheaper_than_the_one_found(fragments):
     value = "".join(fragments)
     fixed, all_runs = list(_GUESSER.fixed_parts(value)), runs(value)
@@ -83,7 +89,7 @@ def test_no_segmentation_is_cheaper_than_the_one_found(fragments):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from(["TOKEN", "toKen", "api_key", "=", ":", " ", '"', "AKIA", "0a1b2c3d4e5f", "Z9" * 4, "é"])))
+@given(st.lists(st.sampled_from(_OF_SHAPES)))
 def test_shapes_are_found_as_by_the_plain_patterns_and_masked(fragments):
     text = "".join(fragments)
     secrets = find_secrets(text, _GUESSER)

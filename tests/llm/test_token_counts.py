@@ -54,7 +54,8 @@ def test_sample_documents_count_as_in_the_tokenizers_library(spark, sample_table
 
 
 def test_odd_rows(spark):
-    rows = on_odd_rows(spark, lambda docs: count_tokens(docs, ["x", "z", "##zz", "##z", "1", "##2"]))
+    pieces = ["x", "z", "##zz", "##z", "1", "##2"]
+    rows = on_odd_rows(spark, lambda docs: count_tokens(docs, pieces))
     counts = [(row["n_words"], row["n_tokens"], row["n_unknown"]) for row in rows]
     assert counts[:7] == [(0, 0, 0)] * 3 + [(1, 1, 0), (4, 5, 3), (8, 8, 8), (1, 15_001, 0)]
 
