@@ -4,7 +4,7 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus's folder.
 All but the last return the five columns of documents, and drop any other. A null text is judged as
-an empty one and stays null. Repeated rows become one in the second stage. No documents give no rows.
+an empty one and stays null. Repeated rows become one in the second stage. No rows give no rows.
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ MAX_CONTAMINATION = 0.5
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, trained on the corpus's quality labels, rejects."""
-    return score_against_labels(spark, docs, sf_dir).where("predicted = 1").select(*DOCUMENT_COLUMNS)
+    scored = score_against_labels(spark, docs, sf_dir)
+    return scored.where("predicted = 1").select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
