@@ -13,9 +13,6 @@ _PADDING = " \t\r\n"
 _YEAR_FIRST = r"(?s)\A([0-9]{4})-([0-9]{2})-([0-9]{2})(?:T.*)?\z"
 _DAY_FIRST = r"\A([0-9]{1,2})[-/.]([0-9]{1,2})[-/.]([0-9]{4})\z"
 
-# Both dates lie in the years 1 to 9999, so no age lies outside this range.
-MIN_AGE, MAX_AGE = -9999, 9999
-
 
 def written_day(text: Column) -> Column:
     """The day of the month as it stands in dd-MM-yyyy text."""

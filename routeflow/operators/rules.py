@@ -1,48 +1,61 @@
 """Routing by a table of rules: rule_id, priority, tag, min_age, max_age and parity.
 
-A rule matches a record if every one of its conditions that is not null holds. All conditions are
-about the age, which has a bounded range, so the rules are resolved per age beforehand and a record
-finds its tags by one equi-join, however many rules there are.
+A rule matches a record if every one of its conditions that is not null holds. Rules are settings
+that people keep by hand, so they are read once and become one expression on the record's age.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from routeflow.functions.dates import MAX_AGE, MIN_AGE
-from routeflow.operators.lookup import Lookup
 from routeflow.operators.routing import parity
 
+# A table beyond this is refused: it is data, and should be joined instead.
+MAX_RULES = 10_000
+
 
 class FirstMatchingRule:
     """Gives each record one ``tag``: that of the matching rule with the lowest priority and id."""
 
     def __init__(self, rules: DataFrame, default_tag: str):
-        winner = F.min(F.struct("priority", "rule_id", "tag")).alias("winner")
-        winners = _rules_by_age(rules).groupBy("age").agg(winner)
-        self._winners = Lookup(winners.select("age", "winner.tag", "winner.rule_id"))
-        self._default_tag = default_tag
+        self._winner = F.coalesce(*map(_if_matched, _in_order(rules)), _outcome(default_tag, None))
 
     def __call__(self, records: DataFrame) -> DataFrame:
-        tagged = self._winners.join(records, ["age"], "left")
-        return tagged.withColumn("tag", F.coalesce("tag", F.lit(self._default_tag)))
+        return records.select("*", F.inline(F.array(self._winner)))
 
 
 class EveryMatchingTag:
     """Repeats each record once for every ``tag`` that has a matching rule; there may be none."""
 
     def __init__(self, rules: DataFrame):
-        tags = _rules_by_age(rules).groupBy("age", "tag").agg(F.min("rule_id").alias("rule_id"))
-        self._tags = Lookup(tags)
+        by_tag: dict[str, list[Column]] = {}
+        for rule in _in_order(rules):
+            by_tag.setdefault(rule.tag, []).append(_if_matched(rule))
+        self._matches = [F.coalesce(*own) for own in by_tag.values()] or [_outcome(None, None)]
 
     def __call__(self, records: DataFrame) -> DataFrame:
-        return self._tags.join(records, ["age"])
+        return records.select("*", F.inline(F.array(*self._matches))).where("tag IS NOT NULL")
+
+
+def _in_order(rules: DataFrame) -> list[Row]:
+    ordered = rules.orderBy("priority", "rule_id").take(MAX_RULES + 1)
+    if len(ordered) > MAX_RULES:
+        raise ValueError(f"there are more than {MAX_RULES} rules")
+    return ordered
+
+
+def _if_matched(rule: Row) -> Column:
+    age, holds = F.col("age"), F.lit(True)
+    if rule.min_age is not None:
+        holds &= age >= rule.min_age
+    if rule.max_age is not None:
+        holds &= age <= rule.max_age
+    if rule.parity is not None:
+        holds &= parity(age) == rule.parity
+    return F.when(holds, _outcome(rule.tag, rule.rule_id))
 
 
-def _rules_by_age(rules: DataFrame) -> DataFrame:
-    """One row for each rule and each age that it matches."""
-    lowest, highest = F.greatest("min_age", F.lit(MIN_AGE)), F.least("max_age", F.lit(MAX_AGE))
-    ages = F.explode(F.when(lowest <= highest, F.sequence(lowest, highest)))
-    wanted = F.col("parity")
-    return rules.withColumn("age", ages).where(wanted.isNull() | (wanted == parity(F.col("age"))))
+def _outcome(tag: str | None, rule_id: int | None) -> Column:
+    tag_column, id_column = F.lit(tag).cast("string"), F.lit(rule_id).cast("long")
+    return F.struct(tag_column.alias("tag"), id_column.alias("rule_id"))

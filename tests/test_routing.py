@@ -19,7 +19,7 @@ from routeflow.schemas import RULES
 from routeflow.settings import RouteSettings
 from tests.support import bag, frame
 
-AGES = [-9998, -3, -2, -1, 0, 0, 1, 17, 18, 24, 25, 25, 9998]
+AGES = [-55_132, -9998, -3, -2, -1, 0, 0, 1, 17, 18, 24, 25, 25, 9998, 55_132]
 
 
 @pytest.fixture
@@ -46,7 +46,14 @@ def test_a_split_takes_the_first_tag_and_a_fan_out_takes_all(spark):
     assert not bag(fan_out(rows, {}))
 
 
-@pytest.mark.usefixtures("either_join")
+def test_a_rule_without_conditions_matches_every_age_and_no_rules_match_none(spark, records):
+    anything, nothing = (frame(spark, r, RULES) for r in ([(1, 1, "all", None, None, None)], []))
+    for tagging in (FirstMatchingRule(anything, "rest"), EveryMatchingTag(anything)):
+        assert bag(tagging(records)) == Counter((age, "all", 1) for age in AGES)
+    assert bag(FirstMatchingRule(nothing, "rest")(records), "tag") == {("rest",): len(AGES)}
+    assert not bag(EveryMatchingTag(nothing)(records))
+
+
 def test_rule_tables_agree_with_trying_every_rule(spark, records):
     rng = random.Random(3)
     bounds, parities = [None, *range(-4, 30)], [None, "even", "odd", "ODD"]
