@@ -4,39 +4,60 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeflow import duckdb_sql as sql
 from routeflow.operators.latest import latest_per_key
-from routeflow.operators.persons import decode_persons, with_output
+from routeflow.operators.persons import decode_persons, parse_persons, person_json, with_output
 from routeflow.schemas import ARRIVAL_ORDER
 from routeflow.settings import DEFAULT_SETTINGS, RouteSettings
-from routeflow.sinks.topics import FolderTopics
+from routeflow.sinks.topics import FolderTopics, Topics
 from routeflow.sources.tables import read_table
-from routeflow.storage import materialize, scratch_folder
+from routeflow.storage import scratch_folder
 
 _ENTRY = ["topic", "msg_key"]
 
 
 def topic_corrections(records: DataFrame, settings: RouteSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """The fewest messages after which every key is alive at most once, and rightly routed.
+    """The fewest messages after which every person is alive once, and rightly routed.
 
-    This serves consumers that keep the last value per topic and key. A key should hold the newest
-    of its live records that is valid and carries the key as its uid, with the age and topic that
-    are right for the day of that record. Whatever else is alive under the key is withdrawn by a
-    null ``out_value``. Only live records are parsed, which are at most one per topic and key.
+    This serves consumers that keep the last value per topic and key. A uid should hold its newest
+    valid record, under whatever key that came and whatever hides it now, with the age and topic
+    that are right for the day of that record. A live record with the same fields stays as it is
+    spelled. Whatever else is alive is withdrawn by a null ``out_value``.
+
+    No deletion is undone. After one in the right topic the person is gone, and after one in the
+    topic where the record was found it is not published again.
     """
-    keyed = records.where("msg_key IS NOT NULL")
-    alive = latest_per_key(keyed, _ENTRY, ARRIVAL_ORDER).where("msg_value IS NOT NULL")
-    alive = materialize(alive, "alive")
     order = [*ARRIVAL_ORDER, "topic"]
-    usable = with_output(decode_persons(alive)).where("uid = msg_key")
-    usable = usable.select("msg_key", "branch", "out_value", *order)
-    newest = latest_per_key(usable, ["msg_key"], order)
-    wanted = newest.select(settings.topic().alias("topic"), "msg_key", "out_value")
-    differences = alive.join(wanted, _ENTRY, "full").where("NOT (msg_value <=> out_value)")
-    return differences.select("topic", F.col("msg_key").alias("out_key"), "out_value")
+    last = latest_per_key(records.where("msg_key IS NOT NULL"), _ENTRY, ARRIVAL_ORDER)
+    last = parse_persons(last).withColumn("age", F.col("stated_age"))
+    fields = F.when(F.isnull("reason"), person_json()).alias("fields")
+    is_alive = F.isnotnull("msg_value").alias("is_alive")
+    entry = F.struct(F.struct(*order).alias("at"), is_alive, fields)
+    # At most one entry per topic.
+    entries = F.map_from_entries(F.collect_list(F.struct("topic", entry)))
+    held = last.groupBy(F.col("msg_key").alias("out_key")).agg(entries.alias("entries"))
+
+    valid = with_output(decode_persons(records)).where("uid IS NOT NULL")
+    valid = valid.select("out_key", "out_value", settings.topic().alias("right_topic"), *order)
+    newest = latest_per_key(valid, ["out_key"], order)
+
+    def is_deleted_in(topic: str) -> Column:
+        there = F.col("entries")[F.col(topic)]
+        return F.coalesce(~there["is_alive"] & (there["at"] > F.struct(*order)), F.lit(False))
+
+    is_in_place = F.col("entries")[F.col("right_topic")]["fields"] == F.col("out_value")
+    is_wanted = is_in_place | ~(is_deleted_in("right_topic") | is_deleted_in("topic"))
+    keys = held.join(newest, "out_key", "full")
+    keys = keys.withColumn("right_topic", F.when(is_wanted, F.col("right_topic")))
+    topics = "array_union(coalesce(map_keys(entries), array()), array(right_topic))"
+    changes = keys.selectExpr("* EXCEPT (topic)", f"explode(array_compact({topics})) AS topic")
+    changes = changes.withColumn("out_value", F.expr("if(topic = right_topic, out_value, NULL)"))
+    return changes.where(
+        "if(out_value IS NULL, entries[topic].is_alive, NOT (entries[topic].fields <=> out_value))"
+    ).select("topic", "out_key", "out_value")
 
 
 def publish_corrections(
@@ -54,17 +75,28 @@ def correct_routed_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOPIC_CORRECTIONS_SQL = f"""
-WITH alive AS (
+WITH last AS MATERIALIZED (
     SELECT * FROM routed_messages WHERE msg_key IS NOT NULL
-    QUALIFY msg_value IS NOT NULL AND row_number() OVER (
+    QUALIFY row_number() OVER (
         PARTITION BY topic, msg_key
         ORDER BY arrived_at DESC, partition_no DESC, msg_offset DESC) = 1),
-wanted AS (
-    SELECT age_branch AS topic, msg_key, out_value FROM {sql.verdicts("alive")} a
-    WHERE reason IS NULL AND uid = msg_key
+alive AS MATERIALIZED (
+    SELECT topic, msg_key AS out_key,
+        if(reason IS NULL, {sql.person_json(age="coalesce(stated_age, 0)")}, 'unreadable') AS fields
+    FROM {sql.verdicts("last")} WHERE msg_value IS NOT NULL),
+newest AS (
+    SELECT * FROM {sql.verdicts("routed_messages")} WHERE reason IS NULL AND uid IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY msg_key
-        ORDER BY arrived_at DESC, partition_no DESC, msg_offset DESC, a.topic DESC) = 1)
-SELECT topic, msg_key AS out_key, out_value FROM alive FULL JOIN wanted USING (topic, msg_key)
-WHERE msg_value IS DISTINCT FROM out_value
+        PARTITION BY uid
+        ORDER BY arrived_at DESC, partition_no DESC, msg_offset DESC, topic DESC) = 1),
+wanted AS (
+    SELECT age_branch AS topic, uid AS out_key, out_value FROM newest n
+    WHERE EXISTS (FROM alive a WHERE a.topic = age_branch AND out_key = uid AND fields = out_value)
+        OR NOT EXISTS (
+            FROM last d
+            WHERE d.msg_key = n.uid AND d.msg_value IS NULL AND d.topic IN (n.topic, n.age_branch)
+                AND (d.arrived_at, d.partition_no, d.msg_offset, d.topic)
+                    > (n.arrived_at, n.partition_no, n.msg_offset, n.topic)))
+SELECT topic, out_key, out_value FROM alive FULL JOIN wanted USING (topic, out_key)
+WHERE fields IS DISTINCT FROM out_value
 """
