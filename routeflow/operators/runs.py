@@ -20,7 +20,7 @@ _CUTS_PER_TASK = 16
 
 
 def sample_for_cuts(rows: DataFrame) -> DataFrame:
-    """A few rows per task. Draw them before any costly step, which then runs on these alone."""
+    """A few rows per task. This reads ``rows``, so store them first if they are costly."""
     n_cuts = _CUTS_PER_TASK * shuffle_partitions(rows.sparkSession)
     return rows.sample(fraction=n_cuts / max(rows.count(), n_cuts), seed=0)
 

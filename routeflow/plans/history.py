@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from routeflow import duckdb_sql as sql
 from routeflow.operators.persons import decode_persons
 from routeflow.operators.routing import parity
-from routeflow.operators.runs import run_starts, sample_for_cuts
+from routeflow.operators.runs import run_starts
 from routeflow.schemas import ARRIVAL_ORDER, POSITION
 from routeflow.sources.tables import read_messages
-from routeflow.storage import scratch_folder, store
+from routeflow.storage import materialize, scratch_folder, store
 
 _TRACKED = ("name", "address", "dob")
 
@@ -57,11 +57,9 @@ def branch_switches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _changes(messages: DataFrame, compared: Sequence[str]) -> DataFrame:
     """The valid records with a uid that differ in ``compared`` from that uid's record before."""
-    records, sample = (
-        decode_persons(rows).where("uid IS NOT NULL").select("uid", *ARRIVAL_ORDER, *compared)
-        for rows in (messages, sample_for_cuts(messages))
-    )
-    return run_starts(records, "uid", ARRIVAL_ORDER, compared, sample)
+    records = decode_persons(messages).where("uid IS NOT NULL")
+    records = materialize(records.select("uid", *ARRIVAL_ORDER, *compared), "records")
+    return run_starts(records, "uid", ARRIVAL_ORDER, compared)
 
 
 PERSON_VERSIONS_SQL = f"""
