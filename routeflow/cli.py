@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 import json
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
+from routeflow.clocks import RECORD, WALL, DeploymentClock
 from routeflow.functions.times import DAY, MINUTE
-from routeflow.operators.routing import ODD
+from routeflow.operators.routing import EVEN, ODD
 from routeflow.operators.rules import EveryMatchingTag, FirstMatchingRule
 from routeflow.plans import corrections, registry, rejects, window_upkeep
 from routeflow.plans.reports import REPORTS
 from routeflow.schemas import MESSAGES, OFFSET_COMMITS, QUARANTINE, REGISTRY, ROUTED_MESSAGES, RULES
 from routeflow.settings import DEFAULT_SETTINGS, FILTER, SPLIT, RouteSettings
-from routeflow.sinks.tables import Quarantine
+from routeflow.sinks.tables import Arrivals, Quarantine
 from routeflow.sinks.topics import BrokerTopics, FolderTopics, Topics
-from routeflow.sinks.window_files import WindowFiles
+from routeflow.sinks.window_files import BranchFiles, WindowFiles
 from routeflow.sources.tables import read_parquet
 from routeflow.sources.text_files import stream_text_files
 from routeflow.sources.topics import (
@@ -29,7 +31,7 @@ from routeflow.sources.topics import (
     read_folder_topic,
 )
 from routeflow.streaming.backfill import ArchiveBackfill
-from routeflow.streaming.closed_windows import ClosedWindowRouter
+from routeflow.streaming.closed_windows import ClosedWindowRouter, WallClockRouter
 from routeflow.streaming.counts import OutcomeCounter
 from routeflow.streaming.current_state import RegistryUpdater
 from routeflow.streaming.event_time import EventTimeRouter
@@ -42,6 +44,13 @@ from routeflow.streaming.takeover import TakeoverRouter, starting_offsets
 
 Command = Callable[[SparkSession, Namespace], None]
 
+_NEEDS = [
+    ("topic", "servers"),
+    ("commits", "group"),
+    ("even-folder", "odd-folder"),
+    ("odd-folder", "even-folder"),
+]
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
@@ -50,27 +59,36 @@ def main(argv: Sequence[str] | None = None) -> None:
         _check(args)
     except ValueError as error:
         parser.error(str(error))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("routeflow").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"routeflow {args.command}")
     args.run(builder.config("spark.ui.enabled", args.ui).getOrCreate(), args)
 
 
 def route(spark: SparkSession, args: Namespace) -> None:
     """Send person messages to an even and an odd branch, each a topic and windowed text files."""
+    clock = DeploymentClock(spark, args.output)
+    wall_clock = bool(args.topic) and clock.choose(args.clock, args.job) == WALL
+    arrivals = Arrivals(spark, clock.arrivals(args.job)) if wall_clock else None
     quarantine = Quarantine(spark, f"{args.output}/quarantine")
-    outputs = RouteOutputs(_topics(spark, args), _files(spark, args), quarantine)
+    outputs = RouteOutputs(_topics(spark, args), _branch_files(spark, args), quarantine, arrivals)
     shared = (spark, args.output, _settings(args), outputs)
     start = args.start or (LATEST if args.topic else EARLIEST)
     if args.commits:
         commits = read_parquet(spark, args.commits, OFFSET_COMMITS)
         job, start = TakeoverRouter(*shared, commits=commits, group_id=args.group), EARLIEST
-        if args.topic and args.partitions:
+        if args.topic:
             offsets = starting_offsets(commits, args.group)
             start = broker_offsets(args.topic, offsets, args.partitions)
     elif args.allowed_lateness is not None:
         job = EventTimeRouter(*shared, allowed_lateness=args.allowed_lateness)
+    elif args.closed_windows and wall_clock:
+        job = WallClockRouter(*shared)
+    elif args.closed_windows:
+        job = ClosedWindowRouter(*shared, in_order=not args.once)
     else:
-        job = ClosedWindowRouter(*shared) if args.closed_windows else Router(*shared)
-    _consume(job, args, start, wall_clock=True)
+        job = Router(*shared)
+    _consume(job, args, start, wall_clock)
 
 
 def tag(spark: SparkSession, args: Namespace) -> None:
@@ -82,12 +100,12 @@ def tag(spark: SparkSession, args: Namespace) -> None:
 
 def land(spark: SparkSession, args: Namespace) -> None:
     """Keep the input unparsed in a table, each log position once, so that it can be replayed."""
-    _consume(RawLanding(spark, args.output), args)
+    _consume(RawLanding(spark, args.output, in_order=not args.once), args)
 
 
 def deduplicate(spark: SparkSession, args: Namespace) -> None:
     """Write each message once, without producer retries and re-read rows."""
-    _consume(Deduplication(spark, args.output), args)
+    _consume(Deduplication(spark, args.output, in_order=not args.once), args)
 
 
 def count(spark: SparkSession, args: Namespace) -> None:
@@ -109,15 +127,23 @@ def rescue(spark: SparkSession, args: Namespace) -> None:
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Fill the window files from a folder of archived JSON-lines dumps."""
-    ArchiveBackfill(spark, args.output, _settings(args)).run(stream_text_files(spark, args.archive))
+    job = ArchiveBackfill(spark, args.output, _settings(args), _branch_files(spark, args))
+    job.run(stream_text_files(spark, args.archive))
 
 
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Route a stretch of time again from stored messages, replacing exactly its windows."""
-    messages, files = read_parquet(spark, args.messages, MESSAGES), _files(spark, args)
+    path = DeploymentClock(spark, args.output).arrivals(args.job) or args.messages
+    messages = read_parquet(spark, path or f"{args.output}/landed", MESSAGES)
+    files = _branch_files(spark, args)
     window_upkeep.replay_windows(messages, files, args.since, args.until, _settings(args))
 
 
+def mend(spark: SparkSession, args: Namespace) -> None:
+    """Put the ages and branches in the window files right, and set broken lines aside."""
+    window_upkeep.correct_windows(_files(spark, args), f"{args.output}/broken_lines")
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the files of each closed window into one."""
     window_upkeep.compact_windows(_files(spark, args), args.before)
@@ -165,13 +191,16 @@ def report(spark: SparkSession, args: Namespace) -> None:
 def _consume(
     job: StreamJob, args: Namespace, start: str = EARLIEST, wall_clock: bool = False
 ) -> None:
-    every = None if args.once else args.every
-    if args.topic:
+    every, path = None if args.once else args.every, args.input
+    if args.topic and not wall_clock:
+        clock = DeploymentClock(job.spark, args.output)
+        path = clock.arrivals() if clock.choose() == WALL else None
+    if path:
+        query = job.start(read_folder_topic(job.spark, path), every, start)
+    else:
         source = (args.servers, args.topic, start, args.broker_options, wall_clock)
         query = job.start(read_broker_topic(job.spark, *source), every)
-    else:
-        query = job.start(read_folder_topic(job.spark, args.input), every, start)
-    query.awaitTermination()
+    job.wait(query)
 
 
 def _topics(spark: SparkSession, args: Namespace) -> Topics:
@@ -181,7 +210,13 @@ def _topics(spark: SparkSession, args: Namespace) -> Topics:
 
 
 def _files(spark: SparkSession, args: Namespace) -> WindowFiles:
-    return WindowFiles(spark, f"{args.output}/files")
+    return WindowFiles(spark, getattr(args, "files", None) or f"{args.output}/files")
+
+
+def _branch_files(spark: SparkSession, args: Namespace) -> WindowFiles | BranchFiles:
+    if args.even_folder:
+        return BranchFiles(spark, {EVEN: args.even_folder, ODD: args.odd_folder})
+    return _files(spark, args)
 
 
 def _settings(args: Namespace) -> RouteSettings:
@@ -192,8 +227,10 @@ def _settings(args: Namespace) -> RouteSettings:
 def _check(args: Namespace) -> None:
     """Refuse what cannot work before a session is started."""
     _settings(args)
-    for option, needed in (("topic", "servers"), ("commits", "group")):
-        if getattr(args, option, None) and not getattr(args, needed):
+    given = {name.replace("_", "-") for name, value in vars(args).items() if value}
+    needs = _NEEDS + [("commits", "partitions")] * ("topic" in given)
+    for option, needed in needs:
+        if option in given and needed not in given:
             raise ValueError(f"--{option} needs --{needed}")
 
 
@@ -234,6 +271,12 @@ def _file_options(parser: ArgumentParser) -> None:
     add("--zone", default=DEFAULT_SETTINGS.zone, help="the time zone whose date decides ages")
     add("--window", type=seconds, default=DEFAULT_SETTINGS.window, help="seconds per file window")
     add("--files-per-window", type=int, help="per batch; by default files are cut by size")
+    add("--even-folder", help="a folder of its own for the even files, instead of <output>/files")
+    add("--odd-folder", help="the same for the odd files")
+
+
+def _root_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--files", help="a branch's own folder, instead of <output>/files")
 
 
 def _parser() -> ArgumentParser:
@@ -252,6 +295,7 @@ def _parser() -> ArgumentParser:
 
     sub = command(route, _stream_options, _topic_options, _file_options)
     sub.add_argument("--start", choices=(EARLIEST, LATEST), help="by default latest on a broker")
+    sub.add_argument("--clock", choices=(WALL, RECORD), help="the time at which messages arrive")
     mode = sub.add_mutually_exclusive_group().add_argument
     mode("--closed-windows", action="store_true", help="publish each window once, as one file")
     mode("--allowed-lateness", type=seconds, help="window by sending time, with this much grace")
@@ -272,19 +316,20 @@ def _parser() -> ArgumentParser:
     command(backfill, _file_options).add_argument("--archive", required=True)
 
     sub = command(replay, _file_options)
-    sub.add_argument("--messages", required=True, help="a table of messages, as land writes it")
+    sub.add_argument("--messages", help="by default what land wrote; unused on the wall clock")
     sub.add_argument("--since", type=moment, required=True)
     sub.add_argument("--until", type=moment, required=True)
 
-    sub = command(compact)
+    command(mend)
+    sub = command(compact, _root_option)
     sub.add_argument("--before", type=moment, required=True, help="leave later windows alone")
 
-    sub = command(erase)
+    sub = command(erase, _root_option)
     sub.add_argument("--messages", required=True, help="a table of messages, as land writes it")
-    sub.add_argument("--into", required=True, help="a new folder for the list of erased lines")
+    sub.add_argument("--into", required=True, help="a new folder for the report and the old files")
 
-    for run in (load, repair):
-        command(run).add_argument("--into", required=True, help="a new folder for the tables")
+    for sub in (command(load, _root_option), command(repair)):
+        sub.add_argument("--into", required=True, help="a new folder for the tables")
 
     sub = command(birthdays, _broker_options, _topic_options)
     sub.add_argument("--registry", required=True)

@@ -15,14 +15,17 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 RecordFunction = Callable[[dict[str, Any]], Iterable[Mapping[str, Any]]]
 
 
-def apply_per_record(records: DataFrame, function: RecordFunction, schema: StructType) -> DataFrame:
+def apply_per_record(
+    records: DataFrame, function: RecordFunction, schema: StructType, keep: Sequence[str] = ()
+) -> DataFrame:
     """Run ``function`` on every record; take the outcome apart with ``emitted`` and ``failures``.
 
     A record fails if the function raises or gives a row that does not fit ``schema``. It then
-    emits nothing, not even the rows before the error, and no other record is affected.
+    emits nothing, not even the rows before the error, and no other record is affected. The
+    columns in ``keep`` are passed on beside each outcome.
     """
     outcome = (
-        StructType()
+        StructType([records.schema[name] for name in keep])
         .add("rows", ArrayType(schema))
         .add("error", StringType())
         .add("record", records.schema.toNullable())
@@ -55,7 +58,7 @@ def apply_per_record(records: DataFrame, function: RecordFunction, schema: Struc
             converted = convert(rows)
         errors, names = pa.array(errors, pa.string()), batch.schema.names
         failed = pa.StructArray.from_arrays(batch.columns, names, mask=errors.is_null())
-        return pa.record_batch([converted, errors, failed], schema=layout)
+        return pa.record_batch([*batch.select(keep), converted, errors, failed], schema=layout)
 
     return records.mapInArrow(lambda batches: map(run_batch, batches), outcome)
 

@@ -21,12 +21,13 @@ class Lookup:
     The table is stored and measured once. If it is within the limit it is broadcast. Beyond that
     both sides are shuffled, and the keys that hold more than one task's share of the rows are
     salted. If the rows have few keys, as a micro-batch may, only their part of the table is
-    shuffled.
+    shuffled. A snapshot that must outlive the shared folder's retention goes ``under`` another.
     """
 
-    def __init__(self, table: DataFrame):
+    def __init__(self, table: DataFrame, under: str | None = None):
         self._limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_LIMIT)))
-        self.table, self._n_bytes = materialize_measured(table, "lookup", _total_bytes(table))
+        size = _total_bytes(table)
+        self.table, self._n_bytes = materialize_measured(table, "lookup", size, under=under)
 
     def join(self, rows: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
         """An inner or left join of ``rows`` to the table. A large table reads them twice."""

@@ -11,7 +11,7 @@ from routeflow.operators.persons import decode_persons, parse_persons
 from routeflow.operators.records import parse_records, record_json
 from routeflow.operators.routing import parity
 from routeflow.schemas import PERSON, POSITION
-from routeflow.sources.tables import read_for_parsing, read_messages
+from routeflow.sources.tables import read_messages, read_table
 from routeflow.storage import scratch_folder, store
 
 EVENT_PROPS = StructType().add("k", IntegerType())
@@ -51,7 +51,7 @@ def decode_person_records(spark: SparkSession, data_dir: str, folder: str = "")
 
 def route_other_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the events' ``props`` by the parity of their one field; return each event's outcome."""
-    events = read_for_parsing(spark, data_dir, "events")
+    events = read_table(spark, data_dir, "events")
     routed = route_by_parity(events, EVENT_PROPS, "k", scratch_folder(spark, "events"), "props")
     return routed.select("event_id", "outcome", "out_value")
 

@@ -15,7 +15,7 @@ from routeflow.operators.lookup import Lookup
 from routeflow.operators.persons import parse_persons, with_age
 from routeflow.schemas import POSITION
 from routeflow.settings import FILTER, SPLIT
-from routeflow.sources.tables import read_for_parsing, read_table
+from routeflow.sources.tables import read_table
 from routeflow.storage import materialize
 
 
@@ -66,8 +66,8 @@ def record_faults(records: DataFrame) -> DataFrame:
 
 
 def line_faults(lines: DataFrame) -> DataFrame:
-    """Each stored line that is invalid, or has the wrong age or branch for its window's day."""
-    filed = lines.where("line_text != ''").withColumnRenamed("branch", "filed_in")
+    """Each stored line that is unreadable or invalid, or wrongly aged or filed for its day."""
+    filed = lines.where("line_text IS DISTINCT FROM ''").withColumnRenamed("branch", "filed_in")
     checked = with_age(parse_persons(filed, "line_text"), date_in_zone("window_start"))
     fault = _fault(found_in="filed_in").alias("fault")
     return checked.select("file_path", "line_no", fault, _expected_age()).where("fault IS NOT NULL")
@@ -108,12 +108,12 @@ def reconcile_topics_with_files(spark: SparkSession, data_dir: str) -> DataFrame
 
 def audit_routed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records in the captured output topics that break the routing rules."""
-    return record_faults(read_for_parsing(spark, data_dir, "routed_messages"))
+    return record_faults(read_table(spark, data_dir, "routed_messages"))
 
 
 def audit_window_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines in the stored files that break the routing rules, and so call for a replay."""
-    return line_faults(read_for_parsing(spark, data_dir, "window_lines"))
+    return line_faults(read_table(spark, data_dir, "window_lines"))
 
 
 def repeated_window_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +169,7 @@ SELECT file_path, line_no,
         WHEN branch != age_branch THEN 'wrong_branch' END AS fault,
     if(reason IS NULL, age, NULL) AS expected_age
 FROM {sql.verdicts("window_lines", "line_text", day=sql.utc("window_start"))}
-WHERE line_text != '' AND fault IS NOT NULL
+WHERE line_text IS DISTINCT FROM '' AND fault IS NOT NULL
 """
 
 FILE_COPIES_SQL = f"""

@@ -1,4 +1,4 @@
-"""Looking after the window files: replaying, compacting, erasing from and loading them.
+"""Looking after the window files: replaying, correcting, compacting, erasing and loading.
 
 A job that changes files gives up the old ones only when the new ones are complete, and first
 completes whatever an interrupted run left half done. Run one at a time, on windows that no stream
@@ -12,31 +12,36 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routeflow.functions.times import epoch_micros, instant, micros
+from routeflow.functions.times import date_in_zone, epoch_micros, instant, micros
 from routeflow.operators.lookup import Lookup
 from routeflow.operators.messages import as_window_lines, branch_records, decode_messages
-from routeflow.operators.persons import TEXT_FIELDS, parse_persons
+from routeflow.operators.persons import TEXT_FIELDS, parse_persons, person_json, with_age
 from routeflow.operators.records import accepted, read_text_field, rejected
 from routeflow.schemas import PERSON
 from routeflow.settings import DEFAULT_SETTINGS, RouteSettings
-from routeflow.sinks.window_files import WindowFiles
-from routeflow.sources.text_files import numbered
+from routeflow.sinks.tables import AppendTable
+from routeflow.sinks.window_files import BranchFiles, WindowFiles
+from routeflow.sources.text_files import guard_first_marks, numbered
 from routeflow.storage import materialize, store
 
 _WINDOW = ["job", "branch", "window_start"]
 _LINE = ["file_path", "line_no"]
+_BROKEN_LINES = "file_path string, line_no bigint, reason string, line_text string"
+
+COMPACTED_NAME = "compacted.txt"
 
 
 def replay_windows(
     messages: DataFrame,
-    files: WindowFiles,
+    files: WindowFiles | BranchFiles,
     start: datetime,
     end: datetime,
     settings: RouteSettings = DEFAULT_SETTINGS,
 ) -> None:
     """Route what arrived from ``start`` up to ``end`` again, in place of the job's files for then.
 
-    Both branches are replaced, so a record whose branch has changed is gone from the old one.
+    Both branches are replaced, so a record whose branch has changed is gone from the old one. The
+    ``arrived_at`` of ``messages`` must be the time by which they were first filed.
     """
     first, after = epoch_micros(start), epoch_micros(end)
     if first >= after or first % micros(settings.window) or after % micros(settings.window):
@@ -53,11 +58,45 @@ def replay_windows(
     files.replace_windows(old, as_window_lines(records, settings), settings.files_per_window)
 
 
+def correct_windows(files: WindowFiles, folder: str) -> DataFrame:
+    """Put stored lines right when their input is gone, going by the UTC date of their window.
+
+    A valid line gets its true age, branch and spelling. Empty lines are removed, and invalid ones
+    are moved to the quarantine table in ``folder``, which is returned. The branches of a job's
+    window are replaced together, and only if one of their lines changes, moves or is removed.
+    """
+    files.finish_replacing()
+    windows = files.windows()
+    stored = files.read(windows).withColumnRenamed("branch", "filed_in")
+    quarantine = AppendTable(stored.sparkSession, folder, _BROKEN_LINES)
+    judged = with_age(parse_persons(stored, "line_text"), date_in_zone("window_start"))
+    judged = judged.withColumn("right_text", F.when(F.isnull("reason"), person_json())).selectExpr(
+        *("file_path", "block_start", *_WINDOW, "reason"),
+        "coalesce(right_text, line_text) AS line_text",
+        "line_text <=> right_text AND branch <=> filed_in AS is_right",
+    )
+    with numbered(judged) as lines:
+        # At most one row for each of the windows that were listed above.
+        start = F.unix_micros("window_start").alias("start")
+        faulty = Lookup(lines.where("NOT is_right").select("job", start).distinct())
+        if faulty_keys := set(faulty.table.collect()):
+            # The label stands for the lines themselves, so a rerun does not set them aside twice.
+            broken = rejected(lines).where("line_text != ''")
+            digest = broken.agg(F.bit_xor(F.xxhash64(*_LINE, "line_text"))).first()[0]
+            quarantine.append(broken, f"lines-{digest}")
+
+            kept = accepted(lines).select("*", start)
+            old = [w for w in windows if (w.job, w.start_micros) in faulty_keys]
+            files.replace_windows(old, faulty.join(kept, ["job", "start"]))
+    return quarantine.read()
+
+
 def compact_windows(files: WindowFiles, before: datetime | None = None) -> DataFrame:
     """Merge the files of each window, or of each that starts ``before`` a moment, into one.
 
     Empty lines are dropped, and with them a window that has no others. A window that is already
-    compact is not written again. Returns files_before, n_lines and n_bytes for each resulting file.
+    compact is not written again. Returns for each resulting file the ``files_before``, and the
+    ``n_lines`` and ``n_bytes`` that are measured on it.
     """
     files.finish_replacing()
     windows = [
@@ -65,26 +104,39 @@ def compact_windows(files: WindowFiles, before: datetime | None = None) -> DataF
         for window in files.windows()
         if before is None or window.start_micros < epoch_micros(before)
     ]
-    is_kept = F.col("line_text") != ""
-    folder = F.substring_index("file_path", "/", 3).alias("folder")
-    n_bytes = F.sum(F.when(is_kept, F.octet_length("line_text") + 1))
-    sizes = files.read(windows).groupBy(folder, *_WINDOW)
-    sizes = sizes.agg(
-        F.count_distinct("file_path").alias("files_before"),
-        F.count_if(is_kept).alias("n_lines"),
-        n_bytes.alias("n_bytes"),
-        (F.every(is_kept) & (n_bytes == F.max("file_bytes"))).alias("is_tidy"),
-    )
-    sizes = materialize(sizes, "window-sizes")
-    # At most one row for each of the folders that were listed above.
-    tidy = {row.folder for row in sizes.where("is_tidy").select("folder").collect()}
+    found = materialize(_measure(files.read(windows)), "window-sizes")
+
+    # At most one row for each of the folders that were listed above. Files without any line are
+    # seen only in a listing, which a folder that was compacted before is spared.
+    rows = {row.folder: row for row in found.drop(*_WINDOW).collect()}
     untidy = [
         window
         for window in windows
-        if window.path not in tidy or len(files.file_names(window)) > 1
+        if not (row := rows.get(window.path))
+        or not (row.is_compacted or row.is_tidy and len(files.file_names(window)) == 1)
     ]
-    files.replace_windows(untidy, files.read(untidy).where(is_kept), files_per_window=1)
-    return sizes.where("n_lines > 0").drop("folder", "is_tidy")
+    lines = files.read(untidy).where("line_text != ''")
+    files.replace_windows(untidy, lines, single_name=COMPACTED_NAME)
+
+    rewritten = set(untidy).intersection(files.windows())
+    new = materialize(_measure(files.read(sorted(rewritten))), "window-sizes")
+    left_alone = found.where("is_compacted OR is_tidy").join(new, "folder", "left_anti")
+    counts = found.selectExpr("folder", "n_files AS files_before")
+    sizes = new.unionByName(left_alone).join(counts, "folder")
+    return sizes.select(*_WINDOW, "files_before", "n_lines", "n_bytes")
+
+
+def _measure(lines: DataFrame) -> DataFrame:
+    """One row per window folder. It is tidy if its lines, each with an LF, fill one file."""
+    text = F.col("line_text")
+    fill_one_file = F.sum(F.octet_length(text) + 1) == F.max("file_bytes")
+    return lines.groupBy(F.substring_index("file_path", "/", 3).alias("folder"), *_WINDOW).agg(
+        F.count_distinct("file_path").alias("n_files"),
+        F.count("*").alias("n_lines"),
+        F.max("file_bytes").alias("n_bytes"),
+        F.every(F.col("file_path").endswith(f"/{COMPACTED_NAME}")).alias("is_compacted"),
+        (F.every(text != "") & fill_one_file).alias("is_tidy"),
+    )
 
 
 def deleted_uids(messages: DataFrame) -> DataFrame:
@@ -100,8 +152,12 @@ def erase_persons(files: WindowFiles, uids: DataFrame, folder: str) -> tuple[Dat
     all other files are not touched. Writes to ``folder``, and returns, the ``erased_lines`` under
     their former numbers and their count in ``erased_per_file``.
 
-    The former files stay under ``_replaced``. The erasure is final once their owner purges those.
+    As the last step all former files, also those of earlier replays and compactions, are moved
+    from under the root to ``superseded`` in ``folder``, which must lie on the same file system.
+    The library deletes no data of its user's: purging that one folder makes the erasure final.
     """
+    if not files.can_move_to(folder):
+        raise ValueError(f"{folder} is not on the file system of the window files")
     files.finish_replacing()
     doomed = Lookup(uids.selectExpr("uid", "true AS is_erased").distinct())
     with numbered(read_text_field(files.read(), PERSON, "uid", "line_text")) as lines:
@@ -114,7 +170,8 @@ def erase_persons(files: WindowFiles, uids: DataFrame, folder: str) -> tuple[Dat
         marked = doomed.join(affected.join(lines, ["file_path"]), ["uid"], "left")
         # At most one row for each of the files that were listed in order to read them.
         paths = (row.file_path for row in affected.table.toLocalIterator())
-        files.replace_files(paths, marked.where("is_erased IS NULL"))
+        files.replace_files(paths, guard_first_marks(marked.where("is_erased IS NULL")))
+    files.hand_over_replaced(f"{folder}/superseded")
     return erased, per_file
 
 

@@ -11,6 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTINGS_LOCK = threading.Lock()
 
+# For writes by folder. Adaptive execution divides a large folder among tasks. Small folders still
+# use all cores, because creating a file costs the same however little it holds.
+BALANCED_TASKS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+}
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))

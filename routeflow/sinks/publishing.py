@@ -2,8 +2,10 @@
 
 Spark's own file sink is exactly-once for one output per stream, and only for readers that consult
 its log. The routing jobs feed several outputs from one read, for consumers that just list files.
-So data is written to a hidden folder first and moved into view when it is complete. Nothing is ever
-deleted: whatever a replacement takes out of view is kept under ``_replaced`` and can be put back.
+So data is written to a hidden folder first and moved into view when it is complete.
+
+A job clears away the helper files that it has itself made since it started. It deletes nothing
+else: whatever a replacement takes out of view is kept under ``_replaced`` and can be put back.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
@@ -31,6 +33,9 @@ class OutputFolder:
         self.path = path.rstrip("/")
         self._fs = FileSystem(spark, path)
         self._fs.make_folder(path)
+        # What this object has made and may yet discard.
+        self._own: set[str] = set()
+        self._last_notes: dict[str, str] = {}
 
     def __truediv__(self, relative: str) -> str:
         return f"{self.path}/{relative}"
@@ -44,32 +49,79 @@ class OutputFolder:
     def stage(self, write: Write) -> str:
         """Write out of sight, and return where."""
         staged = f"_staging/{uuid.uuid4().hex}"
+        self._own.add(staged)
         write(self / staged)
         return staged
 
+    def discard(self, part: str) -> None:
+        """Delete ``part`` if this object made it. Anything else is left alone."""
+        if part in self._own:
+            self._fs.delete(self / part)
+            self._own.remove(part)
+
     def add(self, part: str, write: Write) -> None:
         """Make one new subfolder appear whole."""
-        if not self._fs.move(self / self.stage(write), self / part):
+        staged = self.stage(write)
+        if not self._fs.move(self / staged, self / part):
             raise FileExistsError(self / part)
+        self._own.remove(staged)
+        self._own.add(part)
 
     def add_once(
-        self, label: str, write: Write, depth: int, place: Callable[[str], str] = str
+        self,
+        label: str,
+        write: Write,
+        depth: int,
+        place: Callable[[str], str] = str,
+        temporary: bool = False,
     ) -> None:
         """Add the files that ``write`` makes, unless that was done under this label before.
 
         The files lie ``depth`` folders deep, and ``place`` gives each such folder its final path.
-        The first complete write is recorded under the label. A repeated call only finishes moving
-        the files of that write.
+        A new folder takes one rename; only one that exists already gets its files one by one. The
+        first complete write is recorded under the label, and a repeated call only finishes moving
+        its files. A label like ``series/7`` promises that lower numbers will not come again.
+        ``retire`` may later delete what is added as ``temporary``.
         """
-        record = self / f"_added/{label}"
-        if not self._fs.exists(record):
-            self._fs.create_text(record, self.stage(write))
-        staged = self._fs.read_text(record)
-        moves = {}
-        for path in self.find(staged, depth + 1):
-            folder, name = posixpath.split(path)
-            moves[f"{staged}/{path}"] = posixpath.join(place(folder), name)
-        self._move_all(moves)
+        record = f"_added/{label}"
+        if not self._fs.exists(self / record):
+            self.save_note(record, self.stage(write))
+        staged, moves = self._fs.read_text(self / record), {}
+        for folder in self.find(staged, depth):
+            source, target = posixpath.join(staged, folder), place(folder)
+            if self._fs.exists(self / target):
+                moves |= {f"{source}/{name}": f"{target}/{name}" for name in self.find(source)}
+            else:
+                moves[source] = target
+        self.move_all(moves)
+        if temporary and staged in self._own:
+            self._own.update(moves.values())
+        self.discard(staged)
+
+    def save_note(self, name: str, text: str) -> None:
+        """Create a small file, unless it exists. One like ``series/7`` supersedes lower numbers."""
+        series, number = posixpath.split(name)
+        if self._fs.create_text(self / name, text) and number.isdigit():
+            self.discard(self._last_notes.get(series, ""))
+            self._last_notes[series] = name
+            self._own.add(name)
+
+    def last_note(self, series: str) -> tuple[int, str | None]:
+        """The highest number in a series of notes and its text, or -1 and None."""
+        number = max(map(int, self.find(series)), default=-1)
+        return number, self._fs.read_text(self / f"{series}/{number}")
+
+    def retire(self, parts: Iterable[str]) -> None:
+        """Take parts out of view for good. Those of an earlier run are kept under ``_replaced``."""
+        parts = set(parts)
+        self.replace(dict.fromkeys(parts - self._own))
+        with ThreadPoolExecutor(_MOVE_THREADS) as pool:
+            list(pool.map(self.discard, parts))
+
+    def hand_over_replaced(self, folder: str) -> None:
+        """Move everything that replacements have taken out of view to a new folder elsewhere."""
+        if self._fs.exists(self / "_replaced") and not self._fs.move(self / "_replaced", folder):
+            raise FileExistsError(folder)
 
     def replace(self, staged_by_part: Mapping[str, str | None]) -> None:
         """Swap files or folders for their staged successors; None withdraws a part without one.
@@ -91,11 +143,11 @@ class OutputFolder:
         for name in self.find("_replacing"):
             plan_file = self / f"_replacing/{name}"
             plan = json.loads(self._fs.read_text(plan_file))
-            self._move_all(plan["out"])
-            self._move_all(plan["in"])
+            self.move_all(plan["out"])
+            self.move_all(plan["in"])
             self._fs.move(plan_file, self / f"_replaced/{name}")
 
-    def _move_all(self, moves: Mapping[str, str]) -> None:
+    def move_all(self, moves: Mapping[str, str]) -> None:
         """Several at a time, since a remote rename is slow. Moves already made are skipped."""
         sources, targets = ([self / path for path in paths] for paths in (moves, moves.values()))
         with ThreadPoolExecutor(_MOVE_THREADS) as pool:

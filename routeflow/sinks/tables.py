@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import posixpath
 from collections.abc import Iterable, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -9,14 +11,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from routeflow.functions.times import hour_number
 from routeflow.operators.latest import latest_per_key
-from routeflow.schemas import QUARANTINE
+from routeflow.schemas import MESSAGES, QUARANTINE
 from routeflow.sinks.publishing import OutputFolder
 from routeflow.storage import load, write_parquet
 
 
 class AppendTable:
-    """A table that only grows, optionally with one folder per value of a column."""
+    """A table that only grows, optionally with one folder per value of a column.
+
+    Each addition is a subfolder of its own, so one rename publishes any number of files.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, schema: str, partition_by: str | None = None
@@ -28,9 +34,14 @@ class AppendTable:
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add the table's columns of ``rows``, unless rows were added under this label before."""
+
+        def place(partition: str) -> str:
+            digest = hashlib.sha256(label.encode()).hexdigest()
+            return posixpath.join(partition, f"addition=a{digest[:24]}")
+
         columns = rows.select(*self._schema.names)
         write = partial(write_parquet, columns, partition_by=self._partition_by)
-        self._folder.add_once(label, write, depth=len(self._partition_by))
+        self._folder.add_once(label, write, len(self._partition_by), place)
 
     def partitions(self) -> list[str]:
         """The values of the partition column that have a folder, as the folders spell them."""
@@ -46,6 +57,16 @@ class AppendTable:
         return load(self._spark, reader, paths).select(*self._schema.names)
 
 
+class Arrivals(AppendTable):
+    """Every message that a job has read, by hour, with the time at which the job saw it arrive."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, f"{MESSAGES}, hour bigint", partition_by="hour")
+
+    def append(self, rows: DataFrame, label: str) -> None:
+        super().append(rows.withColumn("hour", hour_number("arrived_at")), label)
+
+
 class Quarantine(AppendTable):
     """Dropped messages, unchanged and with their reason."""
 
@@ -118,7 +139,7 @@ class KeyedTable:
 
         # Folded parts stay in view for a while, for readers that are still on them.
         aged = {part for part in stored if part.last <= number - self.kept_merges}
-        self._folder.replace({part.name: None for part in aged - set(_current(aged))})
+        self._folder.retire(part.name for part in aged - set(_current(aged)))
 
     def read(self) -> DataFrame:
         return self._combine(_current(self._parts()))

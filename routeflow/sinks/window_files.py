@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import partial
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial, reduce
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeflow.session import configured, shuffle_partitions
+from routeflow.session import BALANCED_TASKS, configured, shuffle_partitions
 from routeflow.sinks.publishing import OutputFolder
 from routeflow.sources.window_files import (
     WindowFolder,
@@ -22,13 +23,6 @@ from routeflow.storage import FileSystem
 _WINDOW = ("job", "branch", "window_micros")
 _FILE = (*_WINDOW, "file_name")
 
-# Adaptive execution divides a large window among tasks. Small windows still use all cores, because
-# creating a file costs the same however little it holds.
-_BALANCED_TASKS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
-}
-
 # Consumers list these folders, so a mounted disk gets no checksum file beside each text file.
 NO_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -60,19 +54,40 @@ class WindowFiles:
     def read(self, windows: Sequence[WindowFolder] | None = None) -> DataFrame:
         return read_window_lines(self._spark, self._folder.path, windows)
 
-    def append(self, lines: DataFrame, label: str, files_per_window: int | None = None) -> None:
-        """Add lines to their windows, unless lines were added under this label before."""
-        write = partial(self._write_windows, lines, files_per_window)
+    def append(
+        self,
+        lines: DataFrame,
+        label: str,
+        files_per_window: int | None = None,
+        expected: Sequence[WindowFolder] = (),
+    ) -> None:
+        """Add lines to their windows, unless lines were added under this label before.
+
+        With ``files_per_window``, no two of the ``expected`` windows share a task.
+        """
+        write = partial(self._write_windows, lines, files_per_window, expected)
         self._folder.add_once(label, write, depth=len(_WINDOW), place=_final_path)
 
     def replace_windows(
-        self, old: Iterable[WindowFolder], lines: DataFrame, files_per_window: int | None = None
+        self,
+        old: Sequence[WindowFolder],
+        lines: DataFrame,
+        files_per_window: int | None = None,
+        single_name: str | None = None,
     ) -> None:
-        """Let ``lines`` take the place of the ``old`` windows, even of those that get no line."""
-        staged = self._folder.stage(partial(self._write_windows, lines, files_per_window))
+        """Let ``lines`` take the place of the ``old`` windows, even of those that get no line.
+
+        With ``single_name``, each window becomes one file of that name.
+        """
+        n_files = 1 if single_name else files_per_window
+        staged = self._folder.stage(partial(self._write_windows, lines, n_files, old))
         written = self._folder.find(staged, len(_WINDOW))
+        if single_name:
+            paths = (f"{staged}/{path}" for path in self._folder.find(staged, len(_FILE)))
+            self._folder.move_all({p: f"{p.rpartition('/')[0]}/{single_name}" for p in paths})
         new = {_final_path(path): f"{staged}/{path}" for path in written}
         self._folder.replace({**dict.fromkeys(window.path for window in old), **new})
+        self._folder.discard(staged)
 
     def replace_files(self, old_paths: Iterable[str], lines: DataFrame) -> None:
         """Rewrite files under their names from ``lines``, which also have file_path and line_no.
@@ -83,18 +98,32 @@ class WindowFiles:
         written = self._folder.find(staged, len(_FILE) + 1)
         new = {_final_path(path.rpartition("/")[0]): f"{staged}/{path}" for path in written}
         self._folder.replace({**dict.fromkeys(old_paths), **new})
+        self._folder.discard(staged)
 
     def finish_replacing(self) -> None:
         """Complete a replacement that was interrupted. Call this before reading for another."""
         self._folder.finish_replacing()
 
-    def _write_windows(self, lines: DataFrame, files_per_window: int | None, path: str) -> None:
+    def can_move_to(self, folder: str) -> bool:
+        return self._fs.reaches(FileSystem(self._spark, folder))
+
+    def hand_over_replaced(self, folder: str) -> None:
+        """Move all former files out from under the root, into a new folder."""
+        self._folder.hand_over_replaced(folder)
+
+    def _write_windows(
+        self,
+        lines: DataFrame,
+        files_per_window: int | None,
+        expected: Sequence[WindowFolder],
+        path: str,
+    ) -> None:
         lines = lines.withColumn("window_micros", F.unix_micros("window_start"))
         in_pieces = files_per_window == 1 and self._fs.can_join_files()
         if files_per_window is None or in_pieces:
             grouped = lines.hint("rebalance", *_WINDOW)
         else:
-            grouped = _deal_to_files(lines, files_per_window)
+            grouped = _deal_to_files(lines, files_per_window, expected)
         self._write_text(grouped, _WINDOW, path, in_pieces)
 
     def _write_files(self, lines: DataFrame, path: str) -> None:
@@ -118,19 +147,72 @@ class WindowFiles:
     ) -> None:
         writer = lines.select(*folders, "line_text").write.partitionBy(*folders)
         writer = writer.options(maxRecordsPerFile=0, **NO_CHECKSUM_FILES)
-        with configured(lines.sparkSession, _BALANCED_TASKS):
+        with configured(lines.sparkSession, BALANCED_TASKS):
             writer.text(path, compression="none", lineSep="\n")
         if in_pieces:
             for folder in self._fs.find(path, len(folders)):
                 self._fs.join_files(f"{path}/{folder}")
 
 
-def _deal_to_files(lines: DataFrame, files_per_window: int) -> DataFrame:
-    """Spread each window evenly over this many different tasks."""
+class BranchFiles:
+    """Window files with a root of its own for each branch, on the same file system or not.
+
+    Each root is laid out, and looked after, like any other.
+    """
+
+    def __init__(self, spark: SparkSession, roots: Mapping[str, str]):
+        self.by_branch = {branch: WindowFiles(spark, root) for branch, root in roots.items()}
+
+    def append(
+        self,
+        lines: DataFrame,
+        label: str,
+        files_per_window: int | None = None,
+        expected: Sequence[WindowFolder] = (),
+    ) -> None:
+        for branch, files in self.by_branch.items():
+            own = lines.where(F.col("branch") == branch)
+            files.append(own, f"{branch}-{label}", files_per_window, _of_branch(expected, branch))
+
+    def replace_windows(
+        self, old: Sequence[WindowFolder], lines: DataFrame, files_per_window: int | None = None
+    ) -> None:
+        for branch, files in self.by_branch.items():
+            own = lines.where(F.col("branch") == branch)
+            files.replace_windows(_of_branch(old, branch), own, files_per_window)
+
+    def finish_replacing(self) -> None:
+        for files in self.by_branch.values():
+            files.finish_replacing()
+
+    def windows(self) -> list[WindowFolder]:
+        listed = (_of_branch(files.windows(), branch) for branch, files in self.by_branch.items())
+        return [window for own in listed for window in own]
+
+    def read(self) -> DataFrame:
+        windows = self.windows()
+        parts = (own.read(_of_branch(windows, branch)) for branch, own in self.by_branch.items())
+        return reduce(DataFrame.union, parts)
+
+
+def _of_branch(windows: Sequence[WindowFolder], branch: str) -> list[WindowFolder]:
+    return [window for window in windows if window.branch == branch]
+
+
+def _deal_to_files(
+    lines: DataFrame, files_per_window: int, expected: Sequence[WindowFolder]
+) -> DataFrame:
+    """Spread each window evenly over this many tasks: its own if expected, else some by hash."""
+    spark, first_task = lines.sparkSession, F.hash(*_WINDOW).cast("long")
+    n_tasks = len(expected) * files_per_window or max(shuffle_partitions(spark), files_per_window)
+    if expected:
+        keys = zip(*((w.job, w.branch, w.start_micros) for w in expected), strict=True)
+        tasks = pa.table([*keys, range(0, n_tasks, files_per_window)], [*_WINDOW, "first_task"])
+        lines = lines.join(F.broadcast(spark.createDataFrame(tasks)), list(_WINDOW), "left")
+        first_task = F.coalesce("first_task", first_task)
     # The input partition tells even equal lines apart, and is the same when a task is retried.
     draw = F.hash("line_text").cast("long") + F.spark_partition_id()
-    n_tasks = max(shuffle_partitions(lines.sparkSession), files_per_window)
-    task = F.pmod(F.hash(*_WINDOW) + F.pmod(draw, files_per_window), n_tasks)
+    task = F.pmod(first_task + F.pmod(draw, files_per_window), n_tasks)
     return lines.withColumn("task", task.cast("int")).repartitionById(n_tasks, "task")
 
 

@@ -1,6 +1,7 @@
 """The stored tables, read under their declared schemas from a folder of ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from routeflow.schemas import TABLES
 from routeflow.sources.topics import read_folder_topic
@@ -12,39 +13,25 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(literal(path))
+    """The columns of ``schema``, without those that only name folders."""
+    fields = StructType.fromDDL(schema)
+    return spark.read.schema(fields).parquet(literal(path)).select(*fields.names)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), TABLES[name])
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, bounded: bool = True) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A captured topic as a stream."""
-    return read_folder_topic(spark, table_path(data_dir, name), TABLES[name], bounded)
-
-
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table whose rows cost far more to parse than to move.
-
-    If it has too few splits to keep half of the cores busy, its rows are dealt out to all of them.
-    A table of any real size is not shuffled.
-    """
-    table = read_table(spark, data_dir, name)
-    return _on_all_cores(table, n_splits=table.rdd.getNumPartitions())
+    return read_folder_topic(spark, table_path(data_dir, name), TABLES[name])
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The captured input topic, ready to be parsed."""
-    return read_for_parsing(spark, data_dir, "person_messages")
-
-
-def stream_messages(spark: SparkSession, data_dir: str, bounded: bool = True) -> DataFrame:
-    """The captured input topic as a stream, ready to be parsed."""
-    n_splits = read_table(spark, data_dir, "person_messages").rdd.getNumPartitions()
-    return _on_all_cores(stream_table(spark, data_dir, "person_messages", bounded), n_splits)
+    """The captured input topic."""
+    return read_table(spark, data_dir, "person_messages")
 
 
-def _on_all_cores(rows: DataFrame, n_splits: int) -> DataFrame:
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(n_cores) if 2 * n_splits < n_cores else rows
+def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captured input topic as a stream."""
+    return stream_table(spark, data_dir, "person_messages")

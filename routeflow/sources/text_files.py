@@ -17,6 +17,7 @@ from routeflow.session import cached, configured, quick_listing
 from routeflow.sources.topics import file_stream
 from routeflow.storage import literal
 
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _BLOCK = ["file_path", "block_start"]
 
 # Opening a file takes about as long as parsing this much of it. Spark's default of 4 MiB gives many
@@ -61,3 +62,14 @@ def numbered(lines: DataFrame) -> Iterator[DataFrame]:
             .withColumn("line_no", F.col("_place") + F.col("_shift"))
             .drop("block_start", "_place", "_shift")
         )
+
+
+def guard_first_marks(lines: DataFrame) -> DataFrame:
+    """Before writing numbered lines: give readers a mark to drop where a first line has its own."""
+    has_mark, line_no = F.col("line_text").startswith(BYTE_ORDER_MARK), F.col("line_no")
+    firsts = lines.groupBy("file_path").agg(
+        F.min(line_no).alias("line_no"), F.min(F.when(has_mark, line_no)).alias("_marked")
+    )
+    lines = Lookup(firsts.where("line_no = _marked")).join(lines, ["file_path", "line_no"], "left")
+    mark = F.when(F.isnotnull("_marked"), BYTE_ORDER_MARK).otherwise("")
+    return lines.withColumn("line_text", F.concat(mark, "line_text")).drop("_marked")

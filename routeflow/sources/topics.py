@@ -21,32 +21,29 @@ EARLIEST, LATEST = "earliest", "latest"
 # Session setting: how many tasks' worth of a backlog one batch takes. By default, four per core.
 TASKS_PER_BATCH = "spark.routeflow.tasksPerBatch"
 _FEWEST_TASKS = 512
-_BYTES_PER_TASK = 128 * 2**20
 _RECORDS_PER_TASK = 2_000_000
 
 # How the Kafka connector spells "the beginning of this partition".
 _FROM_BEGINNING = -2
 
 
-def file_stream(spark: SparkSession, bounded: bool = True) -> DataStreamReader:
-    """A reader that takes files in bounded batches and, unlike the default, skips none for age."""
-    reader = spark.readStream.option("maxFileAge", "100000d")
-    if bounded:
-        reader = reader.option("maxBytesPerTrigger", _tasks_per_batch(spark) * _BYTES_PER_TASK)
-    return reader
+def bytes_per_batch(spark: SparkSession) -> int:
+    """How much of a backlog of files one batch takes."""
+    bytes_per_task = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return _tasks_per_batch(spark) * bytes_per_task
 
 
-def read_folder_topic(
-    spark: SparkSession, path: str, schema: str = MESSAGES, bounded: bool = True
-) -> DataFrame:
-    """Stream a topic that was captured in one Parquet file, or in a folder that may still grow.
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes files in bounded batches and, unlike the default, skips none for age."""
+    return spark.readStream.options(maxFileAge="100000d", maxBytesPerTrigger=bytes_per_batch(spark))
 
-    Unless ``bounded``, each batch takes all files that have appeared since the last one.
-    """
+
+def read_folder_topic(spark: SparkSession, path: str, schema: str = MESSAGES) -> DataFrame:
+    """Stream a topic that was captured in one Parquet file, or in a folder that may still grow."""
     # The file source accepts a single file only as the match of a glob.
     folder, name = posixpath.split(path.rstrip("/"))
     pattern = posixpath.join(literal(folder), "{" + literal(name).replace(",", "\\,") + "}")
-    reader = file_stream(spark, bounded).option("recursiveFileLookup", "true")
+    reader = file_stream(spark).option("recursiveFileLookup", "true")
     return reader.schema(schema).parquet(pattern)
 
 

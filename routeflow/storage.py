@@ -6,6 +6,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 
@@ -18,7 +19,7 @@ _PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"
 
 
 class FileSystem:
-    """Listing and moving on the Hadoop file system that holds ``path``. It cannot delete."""
+    """Listing and moving on the Hadoop file system that holds ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._gateway = spark.sparkContext._gateway
@@ -40,7 +41,8 @@ class FileSystem:
     def find(self, folder: str, depth: int = 1) -> list[str]:
         """Sorted paths ``depth`` levels under ``folder``, relative to it, that are not hidden."""
         found = self._fs.globStatus(self._path(literal(folder) + "/[^_.]*" * depth)) or []
-        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
+        paths = (entry.getPath().toString().split("/") for entry in found)
+        return sorted("/".join(names[len(names) - depth :]) for names in paths)
 
     def move(self, source: str, target: str) -> bool:
         """Rename a file or folder. If the target exists, change nothing and return False."""
@@ -52,6 +54,14 @@ class FileSystem:
             raise OSError(f"could not move {source} to {target}")
         return True
 
+    def delete(self, path: str) -> None:
+        """Only for what the caller has itself made in this run."""
+        self._fs.delete(self._path(path), True)
+
+    def reaches(self, other: FileSystem) -> bool:
+        """Whether files can be moved there by renaming them."""
+        return self._fs.getUri().equals(other._fs.getUri())
+
     def can_join_files(self) -> bool:
         """Other file systems that offer ``concat`` copy the data, or mean something else by it."""
         return self._fs.getUri().getScheme() == "hdfs"
@@ -114,13 +124,18 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="routeflow-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return "file://" + tempfile.mkdtemp(prefix="routeflow-")
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. Results are read lazily from it, so it is kept."""
-    return f"{shared_folder(spark)}/routeflow/{label}-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession, label: str, under: str | None = None) -> str:
+    """An unused path, by default in the shared folder. It is kept, as results are read lazily."""
+    under = under or f"{shared_folder(spark)}/routeflow"
+    return f"{under}/{label}-{uuid.uuid4().hex}"
 
 
 def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
@@ -143,11 +158,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def materialize_measured(
-    rows: DataFrame, label: str, *measures: Column
+    rows: DataFrame, label: str, *measures: Column, under: str | None = None
 ) -> tuple[DataFrame, *tuple[int, ...]]:
     """Like ``materialize``, and evaluate counts or sums over the rows during the same pass."""
     named = {f"measure{number}": measure for number, measure in enumerate(measures)}
     observation = Observation()
     observed = rows.observe(observation, *(measure.alias(name) for name, measure in named.items()))
-    stored = materialize(observed, label)
+    stored = store(observed, scratch_folder(rows.sparkSession, label, under))
     return stored, *(observation.get[name] or 0 for name in named)

@@ -9,7 +9,7 @@ from routeflow.operators.records import rejected
 from routeflow.operators.routing import with_fixed_window
 from routeflow.settings import DEFAULT_SETTINGS, RouteSettings
 from routeflow.sinks.tables import AppendTable
-from routeflow.sinks.window_files import WindowFiles
+from routeflow.sinks.window_files import BranchFiles, WindowFiles
 from routeflow.sources.text_files import SMALL_FILES, numbered
 from routeflow.streaming.job import Batch, StreamJob
 
@@ -30,7 +30,7 @@ class ArchiveBackfill(StreamJob):
         spark: SparkSession,
         folder: str,
         settings: RouteSettings = DEFAULT_SETTINGS,
-        files: WindowFiles | None = None,
+        files: WindowFiles | BranchFiles | None = None,
     ):
         super().__init__(spark, f"{folder}/checkpoint/backfill-{settings.job}")
         self._settings = settings

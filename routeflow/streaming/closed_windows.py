@@ -1,34 +1,47 @@
-"""Routing for consumers that want each window once, as one finished file."""
+"""Routing for consumers that want each window once, as one finished file.
+
+Lines wait as Parquet beside the checkpoint, not as state in one task's memory. Each batch only adds
+to them, and a window is read once more, by a task of its own, when it is published.
+"""
 
 from __future__ import annotations
 
-import json
+from collections.abc import Callable
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from routeflow import duckdb_sql as sql
-from routeflow.functions.times import window_floor
+from routeflow.functions.times import epoch_micros, micros, window_number
 from routeflow.operators.messages import as_window_lines, branch_records
+from routeflow.operators.routing import EVEN, ODD
 from routeflow.settings import DEFAULT_SETTINGS, RouteSettings
+from routeflow.sinks.pending import PendingRows, Settlement
 from routeflow.sinks.tables import AppendTable, Quarantine
 from routeflow.sinks.window_files import WindowFiles
 from routeflow.sources.tables import stream_messages
-from routeflow.sources.window_files import window_name
+from routeflow.sources.topics import EARLIEST
+from routeflow.sources.window_files import WindowFolder, window_name
 from routeflow.storage import scratch_folder
-from routeflow.streaming.job import Batch
+from routeflow.streaming.job import Batch, SettlingJob
 from routeflow.streaming.router import RouteOutputs, Router
 
 _LINES = "job string, branch string, window_start timestamp, line_text string"
 
 
-class ClosedWindowRouter(Router):
+def wall_clock() -> datetime:
+    return datetime.now(UTC)
+
+
+class ClosedWindowRouter(Router, SettlingJob):
     """Publishes a branch's window as a single file when the clock has reached the window's end.
 
     The clock is the latest arrival read so far, of valid and invalid messages alike, so exactly one
-    window is open. Its lines wait as Parquet beside the checkpoint, not as state in one task's
-    memory. A published file never changes: a line that is read after its window has closed goes to
-    the ``late`` table.
+    window is open. A published file never changes: a line that is read after its window, or a later
+    one, was published goes to the ``late`` table. Unless the input comes ``in_order``, windows are
+    therefore published only when the job has caught up, not after each batch.
     """
 
     def __init__(
@@ -38,43 +51,75 @@ class ClosedWindowRouter(Router):
         settings: RouteSettings = DEFAULT_SETTINGS,
         outputs: RouteOutputs | None = None,
         checkpoint: str | None = None,
+        *,
+        in_order: bool = True,
     ):
         super().__init__(spark, folder, settings, outputs, checkpoint)
         self.late = AppendTable(spark, f"{folder}/late_lines", _LINES)
+        self.in_order = in_order
+        self._waiting = PendingRows(spark, f"{self.checkpoint}/waiting", _LINES)
 
     def write_files(self, decoded: DataFrame, batch: Batch) -> None:
-        was_open = self._open_window_after(batch.number - 1)
-        now_open = self._advance_clock(decoded, was_open, batch)
-        if now_open is None:
-            return
+        slot = window_number("arrived_at", self.settings.window).alias("slot")
         lines = as_window_lines(branch_records(decoded, self.settings), self.settings)
-        lines = lines.select("job", "branch", "window_start", "line_text")
-        start = F.unix_micros("window_start")
-        self._waiting(now_open).append(lines.where(start == now_open), batch.label)
-        closing = lines.where(start < now_open)
-        if was_open is not None:
-            self.late.append(lines.where(start < was_open), batch.label)
-            closing = closing.where(start >= was_open).unionByName(self._waiting(was_open).read())
-        if now_open != was_open:
-            self.outputs.files.append(closing, batch.label, self.settings.files_per_window or 1)
-
-    def _advance_clock(self, decoded: DataFrame, was_open: int | None, batch: Batch) -> int | None:
-        """Save and return the start, in microseconds, of the window that this batch leaves open."""
-        newest = F.unix_micros(window_floor(F.max("arrived_at"), self.settings.window))
-        now_open = decoded.agg(F.greatest(newest, F.lit(was_open))).first()[0]
-        self._checkpoint_files.create_text(self._clock_file(batch.number), json.dumps(now_open))
-        return now_open
-
-    def _open_window_after(self, batch_number: int) -> int | None:
-        saved = self._checkpoint_files.read_text(self._clock_file(batch_number))
-        return json.loads(saved) if saved else None
-
-    def _clock_file(self, batch_number: int) -> str:
-        return f"{self.checkpoint}/open_window/{batch_number}"
-
-    def _waiting(self, window_start: int) -> AppendTable:
-        folder = f"{self.checkpoint}/waiting/{window_name(window_start)}"
-        return AppendTable(self.spark, folder, _LINES)
+        lines = lines.select("job", "branch", "window_start", "line_text", slot)
+        # A row without a line saves the clock, in case the latest message is not valid.
+        clock = decoded.agg(F.max(slot).alias("slot")).dropna()
+        self._waiting.append(lines.unionByName(clock, allowMissingColumns=True), batch.label)
+        if self.in_order:
+            self._close_all_but_newest()
+
+    def caught_up(self) -> None:
+        self._close_all_but_newest()
+
+    def _close_all_but_newest(self) -> None:
+        self._waiting.settle(self._publish, below=max(self._waiting.slots(), default=0))
+
+    def _publish(self, rows: DataFrame, settlement: Settlement) -> None:
+        lines, length = rows.dropna(subset="line_text"), micros(self.settings.window)
+        published = settlement.highest_before
+        if published is not None and settlement.slots[0] <= published:
+            is_late = window_number("window_start", self.settings.window) <= published
+            self.late.append(lines.where(is_late), settlement.label)
+            lines = lines.where(~is_late)
+        names = (window_name(slot * length) for slot in settlement.slots)
+        windows = [WindowFolder(self.settings.job, b, name) for name in names for b in (EVEN, ODD)]
+        n_files = self.settings.files_per_window or 1
+        self.outputs.files.append(lines, settlement.label, n_files, windows)
+
+
+class WallClockRouter(ClosedWindowRouter):
+    """Also publishes the windows that have ended by ``clock``, even while no message arrives.
+
+    It reads the clock, lets the stream handle all that there is, and only then closes the windows
+    that had ended at that reading, which it shows as ``closed_until``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        settings: RouteSettings = DEFAULT_SETTINGS,
+        outputs: RouteOutputs | None = None,
+        checkpoint: str | None = None,
+        *,
+        in_order: bool = True,
+        clock: Callable[[], datetime] = wall_clock,
+    ):
+        super().__init__(spark, folder, settings, outputs, checkpoint, in_order=in_order)
+        self.closed_until: datetime | None = None
+        self._clock, self._reading = clock, clock()
+
+    def start(
+        self, stream: DataFrame, every: timedelta | None = None, start_at: str = EARLIEST
+    ) -> StreamingQuery:
+        self._reading = self._clock()
+        return super().start(stream, every, start_at)
+
+    def caught_up(self) -> None:
+        ended = epoch_micros(self._reading) // micros(self.settings.window)
+        self._waiting.settle(self._publish, below=ended)
+        self.closed_until, self._reading = self._reading, self._clock()
 
 
 def route_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,9 +127,8 @@ def route_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "closed-windows")
     files = WindowFiles(spark, f"{folder}/files")
     outputs = RouteOutputs(files=files, quarantine=Quarantine(spark, f"{folder}/quarantine"))
-    # A capture's files are in no order. Taken as one batch, none of its rows is behind the clock.
-    messages = stream_messages(spark, data_dir, bounded=False)
-    ClosedWindowRouter(spark, folder, outputs=outputs).run(messages)
+    router = ClosedWindowRouter(spark, folder, outputs=outputs, in_order=False)
+    router.run(stream_messages(spark, data_dir))
     return (
         files.read()
         .groupBy("file_path", "branch", "window_start")

@@ -24,17 +24,23 @@ from routeflow.streaming.job import Batch, StreamJob
 # A sketch of 2**14 registers takes 16 KiB and has a standard error of 0.8%.
 _SKETCH_BITS = 14
 # Every state partition costs a file per batch, and only the tasks' partial results reach them.
-_SMALL_STATE = {SHUFFLE_PARTITIONS: 2}
+# The first start fixes their number, so give more to a job that will keep very many windows.
+STATE_PARTITIONS = 2
 
 
 class OutcomeCounter(StreamJob):
     """Keeps in ``table`` how many messages of each window came in, and where they went."""
 
-    sql_settings = _SMALL_STATE
-
-    def __init__(self, spark: SparkSession, folder: str, window: timedelta = MINUTE):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        window: timedelta = MINUTE,
+        state_partitions: int = STATE_PARTITIONS,
+    ):
         super().__init__(spark, f"{folder}/checkpoint/outcomes")
         self._window = window
+        self.sql_settings = {SHUFFLE_PARTITIONS: state_partitions}
         self.table = KeyedTable(
             spark,
             f"{folder}/outcomes",
@@ -61,11 +67,16 @@ class OutcomeCounter(StreamJob):
 class PersonCounter(StreamJob):
     """Keeps in ``table`` the records, and an estimate of the people, per branch and window."""
 
-    sql_settings = _SMALL_STATE
-
-    def __init__(self, spark: SparkSession, folder: str, window: timedelta = 10 * MINUTE):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        window: timedelta = 10 * MINUTE,
+        state_partitions: int = STATE_PARTITIONS,
+    ):
         super().__init__(spark, f"{folder}/checkpoint/persons")
         self._window = window
+        self.sql_settings = {SHUFFLE_PARTITIONS: state_partitions}
         self.table = KeyedTable(
             spark,
             f"{folder}/persons",

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from routeflow import duckdb_sql as sql
 from routeflow.functions.times import later
 from routeflow.operators.messages import as_window_lines, branch_records
-from routeflow.schemas import ARRIVAL_ORDER
 from routeflow.settings import DEFAULT_SETTINGS, RouteSettings
 from routeflow.sinks.tables import AppendTable, Quarantine
 from routeflow.sinks.window_files import WindowFiles
@@ -31,9 +30,11 @@ class EventTimeRouter(Router):
     A record that arrives once its window has been over for ``allowed_lateness`` goes to the
     ``late`` table instead. That is decided by the record's own two times and not by a watermark, so
     the outcome does not depend on batches, and one producer's wrong clock cannot make others late.
-    Text lines do not say where they came from; the ``punctual`` table does.
+    Text lines do not say where they came from. With ``trace`` the table ``punctual`` does.
     """
 
+    extra_columns = ("event_time",)
+
     def __init__(
         self,
         spark: SparkSession,
@@ -44,17 +45,18 @@ class EventTimeRouter(Router):
         *,
         time_column: str = "sent_at",
         allowed_lateness: timedelta = timedelta(0),
+        trace: bool = False,
     ):
         if allowed_lateness < timedelta(0):
             raise ValueError(f"allowed lateness must not be negative, but is {allowed_lateness}")
         super().__init__(spark, folder, settings, outputs, checkpoint)
         self._time_column, self._allowed_lateness = time_column, allowed_lateness
-        self.punctual = AppendTable(spark, f"{folder}/punctual", _PLACED_RECORDS)
+        self.punctual = AppendTable(spark, f"{folder}/punctual", _PLACED_RECORDS) if trace else None
         self.late = AppendTable(spark, f"{folder}/late", _PLACED_RECORDS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        event_time = F.coalesce(self._time_column, "arrived_at").alias("event_time")
-        return stream.select(*ARRIVAL_ORDER, "msg_key", "msg_value", event_time)
+        event_time = F.coalesce(self._time_column, "arrived_at")
+        return super().prepare(stream.withColumn("event_time", event_time))
 
     def write_files(self, decoded: DataFrame, batch: Batch) -> None:
         lines = as_window_lines(branch_records(decoded, self.settings), self.settings, "event_time")
@@ -62,7 +64,8 @@ class EventTimeRouter(Router):
         lines = lines.withColumn("is_late", F.col("arrived_at") >= deadline)
         punctual = lines.where("NOT is_late")
         self.outputs.files.append(punctual, batch.label, self.settings.files_per_window)
-        self.punctual.append(punctual, batch.label)
+        if self.punctual:
+            self.punctual.append(punctual, batch.label)
         self.late.append(lines.where("is_late"), batch.label)
 
 
@@ -73,7 +76,8 @@ def route_by_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
         files=WindowFiles(spark, f"{folder}/files"),
         quarantine=Quarantine(spark, f"{folder}/quarantine"),
     )
-    router = EventTimeRouter(spark, folder, outputs=outputs).run(stream_messages(spark, data_dir))
+    router = EventTimeRouter(spark, folder, outputs=outputs, trace=True)
+    router.run(stream_messages(spark, data_dir))
     return router.punctual.read().unionByName(router.late.read())
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from datetime import timedelta
@@ -69,19 +70,27 @@ class StreamJob(ABC):
     def run(self, stream: DataFrame, start_at: str = EARLIEST) -> Self:
         """Catch up with the input, and return when that is done."""
         with configured(self.spark, {**quick_listing(self.spark), **self.scan_settings}):
-            self.start(stream, start_at=start_at).awaitTermination()
+            self.wait(self.start(stream, start_at=start_at))
         return self
 
+    def wait(self, query: StreamingQuery) -> None:
+        """Wait until a started job has ended, and raise the error that ended it, if any."""
+        query.awaitTermination()
+
     def _save_starting_point(self, stream: DataFrame, start_at: str) -> None:
         if start_at not in (EARLIEST, LATEST):
             raise ValueError(f"the starting point must be {EARLIEST} or {LATEST}, not {start_at!r}")
-        started = f"{self.checkpoint}/started"
-        if start_at == LATEST and not self._checkpoint_files.exists(started):
-            # Batches that write nothing move the checkpoint past the backlog without reading it.
-            skip = self._writer(stream, every=None).foreachBatch(lambda rows, number: None)
-            skip.start().awaitTermination()
+        started, skipped = (f"{self.checkpoint}/{name}" for name in ("started", "commits/0"))
+        if start_at == LATEST and not any(map(self._checkpoint_files.exists, (started, skipped))):
+            # The whole backlog becomes batch 0, which reads nothing. Spark saves where a batch ends
+            # before it runs it, so after a crash this repeats that batch and skips nothing more.
+            skip = self._writer(stream, every=None).trigger(once=True)
+            skip.foreachBatch(self._skip).start().awaitTermination()
         self._checkpoint_files.create_text(started, start_at)
 
+    def _skip(self, rows: DataFrame, number: int) -> None:
+        """Leave a batch unread."""
+
     def _writer(self, stream: DataFrame, every: timedelta | None) -> DataStreamWriter:
         writer = stream.writeStream.outputMode("update")
         writer = writer.option("checkpointLocation", self.checkpoint)
@@ -92,3 +101,45 @@ class StreamJob(ABC):
     def _write_numbered(self, rows: DataFrame, number: int) -> None:
         metadata = json.loads(self._checkpoint_files.read_text(f"{self.checkpoint}/metadata"))
         self.write(rows, Batch(metadata["id"], number))
+
+
+class SettlingJob(StreamJob):
+    """A job with a further step for whenever it has handled all the input that there is."""
+
+    @abstractmethod
+    def caught_up(self) -> None:
+        """All that had arrived when the job started, or this last returned, has been written."""
+
+    def start(
+        self, stream: DataFrame, every: timedelta | None = None, start_at: str = EARLIEST
+    ) -> StreamingQuery:
+        """Spark runs no batch while nothing arrives, so a thread watches for those moments."""
+        self._turn, self._failure = threading.Lock(), None
+        query = super().start(stream, every, start_at)
+        self._watcher = threading.Thread(target=self._watch, args=(query, every), daemon=True)
+        self._watcher.start()
+        return query
+
+    def wait(self, query: StreamingQuery) -> None:
+        self._watcher.join()
+        super().wait(query)
+        if self._failure:
+            raise self._failure
+
+    def _watch(self, query: StreamingQuery, every: timedelta | None) -> None:
+        try:
+            if every is None:
+                query.awaitTermination()
+                self.caught_up()
+            while query.isActive:
+                query.processAllAvailable()
+                with self._turn:
+                    if query.isActive:
+                        self.caught_up()
+        except Exception as error:
+            self._failure = error
+            query.stop()
+
+    def _write_numbered(self, rows: DataFrame, number: int) -> None:
+        with self._turn:
+            super()._write_numbered(rows, number)

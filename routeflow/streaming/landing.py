@@ -4,6 +4,9 @@ Spark's streaming deduplication would have to keep every message in its state fo
 that, and would send all copies of a message to one task. Here the output table is the memory. It is
 divided by a time that all copies of a message share, so a batch is compared only with what is
 stored for the minutes that it covers.
+
+Where the input is in no order, as a capture's files are, every batch would cover all minutes. Such
+batches are only set aside by minute, and each minute is settled once, when the job has caught up.
 """
 
 from __future__ import annotations
@@ -16,10 +19,11 @@ from routeflow.functions.times import HOUR, MINUTE, hour_number, window_floor, w
 from routeflow.operators.lookup import Lookup
 from routeflow.schemas import MESSAGES, POSITION
 from routeflow.session import cached
+from routeflow.sinks.pending import PendingRows
 from routeflow.sinks.tables import AppendTable
-from routeflow.sources.tables import stream_table
+from routeflow.sources.tables import stream_messages
 from routeflow.storage import scratch_folder
-from routeflow.streaming.job import Batch, StreamJob
+from routeflow.streaming.job import Batch, SettlingJob
 
 _CONTENT = ("producer", "sent_at", "msg_key", "msg_value")
 
@@ -27,24 +31,43 @@ _CONTENT = ("producer", "sent_at", "msg_key", "msg_value")
 _TIME_SLOTS = "minute bigint, hour bigint"
 # A producer's clock may say anything, so its hours wrap around a fixed number of folders.
 _PRODUCER_HOURS = 1000
+# Minutes that are set aside wrap around this many slots.
+_N_SLOTS = 60
 
 
-class _StoreOnce(StreamJob):
+class _StoreOnce(SettlingJob):
     """Adds to ``table`` the rows whose ``identity`` it lacks. Rows that share one are copies."""
 
     identity: tuple[str, ...]
-    table: AppendTable
+
+    def __init__(
+        self, spark: SparkSession, checkpoint: str, folder: str, schema: str, in_order: bool
+    ):
+        super().__init__(spark, checkpoint)
+        self.table = AppendTable(spark, folder, schema, partition_by="hour")
+        self._set_aside = PendingRows(spark, f"{checkpoint}/set_aside", schema)
+        self._in_order = in_order
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
+        if self._in_order:
+            self._store_new(rows, batch.label)
+        else:
+            slot = F.pmod("minute", F.lit(_N_SLOTS))
+            self._set_aside.append(rows.withColumn("slot", slot), batch.label)
+
+    def caught_up(self) -> None:
+        self._set_aside.settle(lambda rows, settlement: self._store_new(rows, settlement.label))
+
+    def _store_new(self, rows: DataFrame, label: str) -> None:
         if not self.table.partitions():
-            self._append(rows.distinct(), batch)
+            self._append(rows.distinct(), label)
             return
         # Inside a struct, null equals null.
         key = F.struct(*self.identity).alias("_identity")
         with cached(rows):
             stored = self._possible_copies(rows).select(key)
             new = rows.distinct().select("*", key).join(stored, "_identity", "left_anti")
-            self._append(new, batch)
+            self._append(new, label)
 
     def _possible_copies(self, rows: DataFrame) -> DataFrame:
         """What is stored for the minutes of ``rows``."""
@@ -54,8 +77,8 @@ class _StoreOnce(StreamJob):
         minutes = ", ".join(str(minute) for in_hour in touched.values() for minute in in_hour)
         return self.table.read(partitions=list(touched)).where(f"minute IN ({minutes or 'NULL'})")
 
-    def _append(self, new: DataFrame, batch: Batch) -> None:
-        self.table.append(new, batch.label)
+    def _append(self, new: DataFrame, label: str) -> None:
+        self.table.append(new.sortWithinPartitions("hour", "minute"), label)
 
 
 class RawLanding(_StoreOnce):
@@ -67,10 +90,10 @@ class RawLanding(_StoreOnce):
 
     identity = POSITION
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, f"{folder}/checkpoint/landing")
+    def __init__(self, spark: SparkSession, folder: str, in_order: bool = True):
         schema = f"{MESSAGES}, arrival_hour timestamp, {_TIME_SLOTS}"
-        self.table = AppendTable(spark, f"{folder}/landed", schema, partition_by="hour")
+        checkpoint = f"{folder}/checkpoint/landing"
+        super().__init__(spark, checkpoint, f"{folder}/landed", schema, in_order)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.withColumns(
@@ -91,14 +114,14 @@ class Deduplication(_StoreOnce):
 
     identity = (*_CONTENT, "undated_position")
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, f"{folder}/checkpoint/deduplication")
+    def __init__(self, spark: SparkSession, folder: str, in_order: bool = True):
         schema = (
             "producer string, sent_at timestamp, msg_key string, msg_value string, "
             "undated_position struct<partition_no: bigint, msg_offset: bigint>, "
             f"fingerprint bigint, {_TIME_SLOTS}"
         )
-        self.table = AppendTable(spark, f"{folder}/cleaned", schema, partition_by="hour")
+        checkpoint = f"{folder}/checkpoint/deduplication"
+        super().__init__(spark, checkpoint, f"{folder}/cleaned", schema, in_order)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         position = F.when(F.isnull("sent_at"), F.struct(*POSITION))
@@ -119,26 +142,21 @@ class Deduplication(_StoreOnce):
         matches = fingerprints.join(super()._possible_copies(rows), ["fingerprint"])
         return super()._possible_copies(matches)
 
-    def _append(self, new: DataFrame, batch: Batch) -> None:
+    def _append(self, new: DataFrame, label: str) -> None:
         # Each old hour that late messages touch would otherwise get a small file from every task.
-        super()._append(new.hint("rebalance", "minute"), batch)
+        super()._append(new.hint("rebalance", "minute"), label)
 
 
 def land_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the captured topic so that it can be replayed; return the landing table."""
-    job = RawLanding(spark, scratch_folder(spark, "landing"))
-    return job.run(_capture(spark, data_dir)).table.read().drop("minute", "hour")
+    job = RawLanding(spark, scratch_folder(spark, "landing"), in_order=False)
+    return job.run(stream_messages(spark, data_dir)).table.read().drop("minute", "hour")
 
 
 def drop_duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the captured topic of retries and re-read rows; return one row per message."""
-    job = Deduplication(spark, scratch_folder(spark, "cleaned"))
-    return job.run(_capture(spark, data_dir)).table.read().select(*_CONTENT)
-
-
-def _capture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A capture's files are in no order, so each of many batches would cover all stored minutes."""
-    return stream_table(spark, data_dir, "person_messages", bounded=False)
+    job = Deduplication(spark, scratch_folder(spark, "cleaned"), in_order=False)
+    return job.run(stream_messages(spark, data_dir)).table.read().select(*_CONTENT)
 
 
 LANDED_MESSAGES_SQL = f"""

@@ -43,7 +43,8 @@ class BirthDateRescue(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, registry: DataFrame):
         super().__init__(spark, f"{folder}/checkpoint/rescue")
-        self._birth_dates = Lookup(registry.selectExpr("uid", "dob", "true AS is_known"))
+        birth_dates = registry.selectExpr("uid", "dob", "true AS is_known")
+        self._birth_dates = Lookup(birth_dates, under=f"{self.checkpoint}/registry")
         self.topics = FolderTopics(spark, f"{folder}/topics")
         self.quarantine = Quarantine(spark, f"{folder}/quarantine")
 

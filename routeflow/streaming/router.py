@@ -6,6 +6,7 @@ a shuffle, which regroups their lines so that a window does not get a file from
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -20,21 +21,26 @@ from routeflow.operators.records import rejected
 from routeflow.schemas import ARRIVAL_ORDER
 from routeflow.session import cached
 from routeflow.settings import DEFAULT_SETTINGS, FILTER, SPLIT, RouteSettings
-from routeflow.sinks.tables import Quarantine
+from routeflow.sinks.tables import Arrivals, Quarantine
 from routeflow.sinks.topics import FolderTopics, Topics
-from routeflow.sinks.window_files import WindowFiles
+from routeflow.sinks.window_files import BranchFiles, WindowFiles
 from routeflow.sources.tables import stream_messages
 from routeflow.storage import scratch_folder
 from routeflow.streaming.job import Batch, StreamJob
+from routeflow.streaming.monitoring import OutcomeCounters
 
 
 @dataclass(frozen=True)
 class RouteOutputs:
-    """Where a routing job writes. An output that is None is left out."""
+    """Where a routing job writes. An output that is None is left out.
+
+    A job on the wall clock needs ``arrivals`` to be replayed, since no one else knows its times.
+    """
 
     topics: Topics | None = None
-    files: WindowFiles | None = None
+    files: WindowFiles | BranchFiles | None = None
     quarantine: Quarantine | None = None
+    arrivals: Arrivals | None = None
 
     @classmethod
     def under(cls, spark: SparkSession, folder: str) -> RouteOutputs:
@@ -50,9 +56,13 @@ class Router(StreamJob):
     """Routes a stream of messages. A bad message goes to the quarantine and never stops the job.
 
     ``arrived_at`` is the job's clock: it gives the day for the age and the window for the files.
-    Files and quarantine are written exactly once, and topics at least once.
+    Files and quarantine are written exactly once, and topics at least once. ``counters`` show
+    while the job runs how many messages it has routed and dropped.
     """
 
+    # Input columns that a variant of the job needs besides the message and its arrival.
+    extra_columns: tuple[str, ...] = ()
+
     def __init__(
         self,
         spark: SparkSession,
@@ -64,13 +74,20 @@ class Router(StreamJob):
         super().__init__(spark, checkpoint or f"{folder}/checkpoint/{settings.job}")
         self.settings = settings
         self.outputs = outputs or RouteOutputs.under(spark, folder)
+        self.counters = OutcomeCounters(spark, f"{self.checkpoint}/counters")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*ARRIVAL_ORDER, "msg_key", "msg_value")
+        if self.outputs.arrivals:
+            return stream
+        return stream.select(*ARRIVAL_ORDER, "msg_key", "msg_value", *self.extra_columns)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(decode_messages(rows, self.settings)) as decoded:
+        with ExitStack() as caches:
+            if self.outputs.arrivals:
+                self.outputs.arrivals.append(caches.enter_context(cached(rows)), batch.label)
+            decoded = caches.enter_context(cached(decode_messages(rows, self.settings)))
             self.write_outputs(decoded, batch)
+            self.counters.record(decoded, batch.number)
 
     def write_outputs(self, decoded: DataFrame, batch: Batch) -> None:
         """Feed every output from the cached result of ``decode_messages``."""

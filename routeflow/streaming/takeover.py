@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeflow import duckdb_sql as sql
 from routeflow.operators.latest import current_commits
-from routeflow.operators.lookup import Lookup
 from routeflow.schemas import OFFSET_COMMITS
 from routeflow.settings import DEFAULT_SETTINGS, RouteSettings
 from routeflow.sinks.tables import KeyedTable
@@ -22,6 +23,21 @@ def starting_offsets(commits: DataFrame, group_id: str) -> DataFrame:
     return current_commits(commits.where(F.col("group_id") == group_id))
 
 
+def is_unhandled(starts: Sequence[tuple[int, int]]) -> Column:
+    """Whether a message is at or past the start of its partition, given sorted pairs of both.
+
+    The condition is a binary search over the partitions, which Parquet can apply to row groups.
+    """
+    partition, half = F.col("partition_no"), len(starts) // 2
+    if not starts:
+        return F.lit(True)
+    middle, offset = starts[half]
+    if not half:
+        return (partition != middle) | (F.col("msg_offset") >= offset)
+    below, above = is_unhandled(starts[:half]), is_unhandled(starts[half:])
+    return (partition < middle) & below | (partition >= middle) & above
+
+
 class TakeoverRouter(Router):
     """Routes only what ``group_id`` has not handled; a partition without a commit is read whole.
 
@@ -41,7 +57,9 @@ class TakeoverRouter(Router):
     ):
         super().__init__(spark, folder, settings, outputs, checkpoint)
         self._group_id = group_id
-        self._starts = Lookup(starting_offsets(commits, group_id))
+        # One row per partition of the topic.
+        starts = starting_offsets(commits, group_id).toArrow().sort_by("partition_no")
+        self._starts = [(row["partition_no"], row["next_offset"]) for row in starts.to_pylist()]
         self.offsets = KeyedTable(
             spark,
             f"{folder}/offsets/{settings.job}",
@@ -49,15 +67,10 @@ class TakeoverRouter(Router):
             keys=["group_id", "partition_no"],
             order=["next_offset"],
         )
-        self.offsets.seed(self._starts.table)
+        self.offsets.seed(spark.createDataFrame(starts))
 
-    def write(self, rows: DataFrame, batch: Batch) -> None:
-        remaining = (
-            self._starts.join(rows, ["partition_no"], "left")
-            .where("next_offset IS NULL OR msg_offset >= next_offset")
-            .select(*rows.columns)
-        )
-        super().write(remaining, batch)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return super().prepare(stream.where(is_unhandled(self._starts)))
 
     def write_outputs(self, decoded: DataFrame, batch: Batch) -> None:
         super().write_outputs(decoded, batch)

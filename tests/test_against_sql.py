@@ -22,6 +22,7 @@ from routeflow.streaming import (
     counts,
     current_state,
     event_time,
+    function_outputs,
     landing,
     quarantine,
     router,
@@ -48,6 +49,7 @@ STATEMENTS = {
     decoding.route_other_schema: decoding.EVENT_OUTCOMES_SQL,
     decoding.validate_messages: decoding.MESSAGE_VERDICTS_SQL,
     event_time.route_by_event_time: event_time.EVENT_TIME_PLACEMENTS_SQL,
+    function_outputs.route_by_function: function_outputs.BRANCHES_AND_ADDRESS_PARTS_SQL,
     history.branch_switches: history.BRANCH_SWITCHES_SQL,
     history.person_change_history: history.PERSON_VERSIONS_SQL,
     landing.drop_duplicate_messages: landing.DISTINCT_MESSAGES_SQL,

@@ -1,6 +1,6 @@
 import json
 from collections import Counter
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -90,6 +90,44 @@ def test_landing_from_a_broker_keeps_the_records_own_time(spark, folder, routefl
     assert landed == {(fake_broker.RECORD_TIME, "web", "anything"): 1}
 
 
+@pytest.mark.parametrize("commands", [("route", "land"), ("land", "route")], ids=["wall", "record"])
+def test_all_jobs_share_a_clock_so_that_no_replay_changes_a_line(
+    spark, folder, routeflow, broker, commands
+):
+    write_files(broker, {"people.json": json.dumps([[None, person(uid)] for uid in "abc"])})
+    for command in (*commands, "count"):
+        start = ("--start", "earliest") * (command == "route")
+        routeflow(command, "--servers", broker, "--topic", "people", "--once", *start)
+    filed, lines = lines_by_window(f"{folder}/files"), WindowFiles(spark, f"{folder}/files").read()
+    [((window,), n_lines)] = bag(lines, "window_start").items()
+    assert n_lines == 3 and (window == fake_broker.RECORD_TIME) == (commands[0] == "land")
+    assert bag(OutcomeCounter(spark, folder).table.read(), "window_start") == {(window,): 1}
+
+    for day in (fake_broker.RECORD_TIME.date(), datetime.now(UTC).date()):
+        stretch = ("--since", day, "--until", day + timedelta(days=1))
+        routeflow("replay", "--messages", f"{folder}/landed", *stretch)
+        assert lines_by_window(f"{folder}/files") == filed
+
+
+def test_a_deployment_refuses_a_second_clock(routeflow, broker):
+    write_files(broker, {"people.json": "[]"})
+    source = ("--servers", broker, "--topic", "people", "--once")
+    routeflow("route", *source, "--clock", "record")
+    with pytest.raises(ValueError, match="already goes by the record clock"):
+        routeflow("route", *source, "--clock", "wall")
+
+
+def test_each_branch_can_have_a_folder_of_its_own(routeflow, inbox, tmp_path):
+    even, odd = message(0, person()), message(1, person(dob=ODD_DOB))
+    inbox.deliver(even, odd)
+    folders = ("--even-folder", tmp_path / "here", "--odd-folder", tmp_path / "there")
+    routeflow("route", "--input", inbox.path, "--once", *folders)
+    stretch = ("--since", "2025-03-01", "--until", "2025-03-02")
+    routeflow("replay", "--messages", inbox.path, *stretch, *folders)
+    assert lines_by_window(tmp_path / "here") == model.window_lines([even])
+    assert lines_by_window(tmp_path / "there") == model.window_lines([odd])
+
+
 def test_birthdays_are_published_to_the_sites_topics(routeflow, broker, tmp_path):
     registry = stored(tmp_path / "registry", [{"uid": "a", "dob": LEAP_DOB}], REGISTRY)
     topics = ("--servers", broker, "--even-topic", "e", "--odd-topic", "o")

@@ -6,22 +6,19 @@ import pytest
 
 from routeflow.operators.persons import decode_persons
 from routeflow.plans import branch_load, data_quality, offsets, output_audits, rejects, steps
+from routeflow.schemas import OFFSET_COMMITS
 from routeflow.session import configured
 from routeflow.sources.tables import read_messages, read_table
-from tests.support import plan
+from routeflow.streaming.takeover import TakeoverRouter
+from tests.support import at, frame, message, person, plan
 
 # The JVM interprets a longer method instead of compiling it.
 _LONGEST_COMPILED_METHOD = 8000
 
 
 @pytest.fixture(autouse=True)
-def many_splits(spark):
-    """Makes the sample look like a table of real size, which is not dealt out before parsing."""
-    settings = {
-        "spark.sql.files.maxPartitionBytes": "32k",
-        "spark.sql.maxMetadataStringLength": 1000,
-    }
-    with configured(spark, settings):
+def whole_plans(spark):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         yield
 
 
@@ -66,3 +63,13 @@ def test_the_offset_audit_reads_only_positions(spark, sample_tables):
 def test_each_task_hands_on_only_its_best_few(spark, sample_tables, report):
     result = report(read_table(spark, sample_tables, "person_messages"))
     assert re.search("WindowGroupLimit .* Partial", plan(result))
+
+
+def test_a_takeover_pushes_its_starting_offsets_into_the_scan(spark, folder, inbox, capsys):
+    commits = frame(spark, [("old", n, 70 + n, at()) for n in range(3)], OFFSET_COMMITS)
+    router = TakeoverRouter(spark, folder, commits=commits, group_id="old")
+    query = router.start(inbox.deliver(message(99, person())))
+    router.wait(query)
+    query.explain()
+    pushed = capsys.readouterr().out.partition("PushedFilters")[2]
+    assert all(f"GreaterThanOrEqual(msg_offset,{70 + n})" in pushed for n in range(3))

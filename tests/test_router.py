@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from routeflow.schemas import OFFSET_COMMITS
 from routeflow.settings import RouteSettings
 from routeflow.sources.topics import LATEST, messages_from_records
+from routeflow.storage import FileSystem
 from routeflow.streaming.closed_windows import ClosedWindowRouter
 from routeflow.streaming.event_time import EventTimeRouter
 from routeflow.streaming.router import Router
@@ -161,6 +162,19 @@ def test_only_the_first_start_at_latest_skips_anything(spark, folder, inbox, bac
     assert_holds(router.outputs, folder, while_stopped)
 
 
+@pytest.mark.parametrize("step", [(Router, "_skip"), (FileSystem, "create_text")])
+def test_a_crash_around_the_first_skip_loses_no_later_record(spark, folder, inbox, step):
+    def crash(*arguments):
+        raise InterruptedError("planned crash")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="planned crash"):
+        patch.setattr(*step, crash)
+        Router(spark, folder).run(inbox.deliver(*MESSAGES), LATEST)
+    meanwhile = [message(1000, person("new"))]
+    router = Router(spark, folder).run(inbox.deliver(*meanwhile), LATEST)
+    assert_holds(router.outputs, folder, meanwhile)
+
+
 def test_a_takeover_resumes_at_the_latest_commit_and_saves_its_own(spark, folder, inbox):
     commits = [("old", 0, 3, at(-2)), ("old", 0, 2, at(-1)), ("old", 0, 1, at(-1))]
     commits = frame(spark, [*commits, ("other", 1, 9, at()), ("old", 2, 7, at())], OFFSET_COMMITS)

@@ -3,15 +3,18 @@ import random
 from collections import Counter
 from contextlib import ExitStack
 from datetime import UTC, datetime
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from routeflow.session import configured
+from routeflow.sinks.pending import PendingRows
 from routeflow.sinks.publishing import OutputFolder
 from routeflow.sinks.tables import AppendTable, KeyedTable
 from routeflow.sinks.window_files import WindowFiles
+from routeflow.sources.window_files import WindowFolder
 from routeflow.storage import CHECKPOINT_DIR, FileSystem, materialize, shared_folder
 from tests.support import at, bag, frame, text_files, write_files
 
@@ -42,7 +45,7 @@ def test_an_interrupted_addition_is_completed_from_its_first_write(
     spark, folder, fail_move, failing_move
 ):
     output, attempts = OutputFolder(spark, folder), itertools.count()
-    write_files(folder, {"a/old": "old"})
+    write_files(folder, {"a/old": "old", "b/old": "old"})
 
     def write(path):
         attempt = next(attempts)
@@ -53,7 +56,7 @@ def test_an_interrupted_addition_is_completed_from_its_first_write(
         output.add_once("label", write, depth=1)
     for _ in range(2):
         output.add_once("label", write, depth=1)
-        assert sorted(text_files(folder).values()) == ["a/1", "a/2", "b/1", "b/2", "old"]
+        assert sorted(text_files(folder).values()) == ["a/1", "a/2", "b/1", "b/2", "old", "old"]
 
 
 @pytest.mark.parametrize("failing_move", range(6))
@@ -75,6 +78,60 @@ def test_an_interrupted_replacement_ends_all_old_or_all_new(spark, folder, fail_
         assert {"old", "withdrawn"} <= set(text_files(f"{folder}/_replaced").values())
 
 
+def test_a_new_folder_is_published_by_one_rename(spark, folder, fail_move):
+    files = {f"new/{number}": "text" for number in range(30)}
+    fail_move(2)
+    OutputFolder(spark, folder).add_once("label", lambda path: write_files(path, files), depth=1)
+    assert text_files(folder) == files
+
+
+def test_fifty_batches_leave_no_more_hidden_entries_than_one(spark, folder):
+    output, n_hidden = OutputFolder(spark, folder), set()
+    for number in range(50):
+        files = {f"window{number // 2}/{number}": "text"}
+        output.add_once(f"stream/{number}", partial(write_files, contents=files), depth=1)
+        n_hidden.add(len(list(Path(folder).glob("_*/**/*"))))
+    assert len(n_hidden) == 1 and len(text_files(folder)) == 50
+
+
+def test_only_what_a_job_made_itself_is_ever_deleted(spark, folder):
+    write_files(folder, {"earlier/1": "theirs", "_staging/other/1": "theirs"})
+    output = OutputFolder(spark, folder)
+    output.add("own", partial(write_files, contents={"1": "mine"}))
+    output.discard("_staging/other")
+    output.retire(["own", "earlier"])
+    assert text_files(folder) == {}
+    assert [path.read_text() for path in Path(folder).rglob("1")] == ["theirs"] * 2
+
+
+def test_an_interrupted_settlement_comes_again_without_the_rows_added_since(spark, folder):
+    def pending_with(label, *rows):
+        pending = PendingRows(spark, folder, "n int")
+        pending.append(frame(spark, rows, "n int, slot int"), label)
+        return pending
+
+    def step(rows, settlement):
+        seen.append((settlement.label, sorted(n for (n,) in bag(rows)), settlement.highest_before))
+        if len(seen) == 1:
+            raise InterruptedError
+
+    seen = []
+    with pytest.raises(InterruptedError):
+        pending_with("a", (1, -1), (2, 5), (3, 6)).settle(step, below=6)
+    pending = pending_with("b", (4, 5))
+    for _ in range(2):
+        pending.settle(step, below=6)
+    assert seen[0] == seen[1] and [own[1:] for own in seen[1:]] == [([1, 2], None), ([4], 5)]
+    assert pending.slots() == [6]
+
+
+def test_each_expected_window_is_written_by_a_task_of_its_own(spark, folder):
+    lines = frame(spark, [("split", "odd", at(minute), "x") for minute in range(10)], _LINES)
+    windows = [WindowFolder("split", "odd", f"20250301T000{minute}") for minute in range(10)]
+    WindowFiles(spark, folder).append(lines, "label", files_per_window=1, expected=windows)
+    assert len({path.split("-")[1] for path in text_files(folder)}) == 10
+
+
 def test_a_table_takes_each_label_once(spark, folder):
     table = AppendTable(spark, folder, "n int, part string", partition_by="part")
     assert not bag(table.read())
@@ -114,6 +171,7 @@ def test_a_keyed_table_retires_folded_parts_but_not_under_a_recent_reader(spark,
         readers.append(table.read())
     assert [bag(reader) for reader in readers[-2:]] == [{(1, 3): 1}, {(1, 4): 1}]
     assert len(OutputFolder(spark, folder).find()) == 3
+    assert not Path(folder, "_replaced").exists()
 
 
 def test_windows_are_named_for_their_start_and_read_back(spark, folder):

@@ -8,8 +8,18 @@ import pytest
 
 from routeflow.operators.rules import EveryMatchingTag
 from routeflow.schemas import POSITION, TABLES
+from routeflow.session import configured
+from routeflow.sinks.pending import PendingRows
 from routeflow.sources.tables import read_table, table_path
-from routeflow.streaming import counts, current_state, landing, quarantine, tagged_outputs
+from routeflow.sources.topics import TASKS_PER_BATCH
+from routeflow.streaming import (
+    closed_windows,
+    counts,
+    current_state,
+    landing,
+    quarantine,
+    tagged_outputs,
+)
 from tests.support import Inbox, assert_matches_sql, at, bag, crash_after_writing, message
 
 
@@ -28,8 +38,9 @@ def run_roughly(spark, tmp_path, awkward_tables):
     return run
 
 
-def test_landing_stores_each_position_once(spark, folder, run_roughly, awkward_tables):
-    table = run_roughly(lambda: landing.RawLanding(spark, folder)).table
+@pytest.mark.parametrize("in_order", [True, False])
+def test_landing_stores_each_position_once(spark, folder, run_roughly, awkward_tables, in_order):
+    table = run_roughly(lambda: landing.RawLanding(spark, folder, in_order)).table
     landed = table.read().drop("minute", "hour")
     assert_matches_sql(landed, landing.LANDED_MESSAGES_SQL, awkward_tables)
     assert table.partitions() == ["2025022823", "2025030100"]
@@ -49,7 +60,7 @@ def test_a_copy_is_known_months_later_without_reading_other_hours(spark, folder,
         for offset, minutes in enumerate([0, 60, 60 * 2000])
     )
     table = job(spark, folder).run(inbox.deliver(other_hour)).table
-    [unrelated] = Path(folder).glob("*/hour=*/*.parquet")
+    [unrelated] = Path(folder).glob("*/hour=*/*/*.parquet")
     content = unrelated.read_bytes()
     unrelated.write_bytes(b"made-up damage that fails any reader")
     job(spark, folder).run(inbox.deliver(first)).run(inbox.deliver(months_later, first))
@@ -91,3 +102,34 @@ def test_every_tag_gets_an_output_of_its_own(spark, folder, run_roughly, awkward
     tagged = outputs.read().select(*POSITION, "tag", "out_key", "out_value")
     assert_matches_sql(tagged, tagged_outputs.ALL_MATCHING_TAGS_SQL, awkward_tables)
     assert len(outputs.partitions()) == tagged.select("tag").distinct().count() == 4
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (closed_windows.route_closed_windows, closed_windows.CLOSED_WINDOW_SIZES_SQL),
+        (landing.land_raw_messages, landing.LANDED_MESSAGES_SQL),
+        (landing.drop_duplicate_messages, landing.DISTINCT_MESSAGES_SQL),
+    ],
+    ids=["closed windows", "landing", "deduplication"],
+)
+def test_an_unordered_capture_is_taken_in_bounded_batches(
+    spark, tmp_path, awkward_tables, monkeypatch, job, statement
+):
+    rows = pq.read_table(table_path(awkward_tables, "person_messages")).to_pylist()
+    random.Random(1).shuffle(rows)
+    inbox = Inbox(spark, tmp_path / "person_messages.parquet")
+    batches, append = [], PendingRows.append
+    for first in range(4):
+        inbox.deliver(*rows[first::4])
+
+    def counted_append(pending, rows, label):
+        batches.append(label)
+        append(pending, rows, label)
+
+    monkeypatch.setattr(PendingRows, "append", counted_append)
+    largest = max(path.stat().st_size for path in inbox.path.iterdir())
+    with configured(spark, {TASKS_PER_BATCH: 1, "spark.sql.files.maxPartitionBytes": largest}):
+        result = job(spark, str(tmp_path))
+    assert len(batches) >= 3
+    assert_matches_sql(result, statement, awkward_tables)
