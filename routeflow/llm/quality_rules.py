@@ -55,42 +55,57 @@ class DivergenceLimit:
 
 
 def learn_profiles(
-    docs: DataFrame, n_words: int = 24, max_languages: int = 200
+    docs: DataFrame, n_words: int = 24, max_word_chars: int = 6, max_languages: int = 200
 ) -> dict[str, LanguageProfile]:
     """A profile for each of the ``max_languages`` commonest values of ``lang``, from all its texts.
 
-    Class shares are medians over the documents, which a minority of junk cannot move, and the
-    words are the ``n_words`` most frequent, ties by spelling. Texts without a letter or without a
-    language are left out.
+    Junk and copies must not shape a profile, even if they are a third of the corpus. So class
+    shares are medians over the documents, and a common word is a short one that two documents in
+    five use. The ``n_words`` most widely used are taken, ties by spelling, each with its mean share
+    of a document. Texts without a letter or without a language are left out.
     """
     known = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
     known = known.where(F.col("text").rlike(r"\p{L}"))
 
     # Shares are rounded, so that an exact median needs a bounded table of counts.
     counts = with_fields(known, F.struct(_class_counts(F.col("text")).alias("counts")))
-    shares = [F.round(F.col("counts")[i] / F.length("text"), 3) for i in range(_N_CLASSES)]
+    shares = [F.round(F.col("counts")[i] / _total(F.col("counts")), 3) for i in range(_N_CLASSES)]
     by_language = counts.groupBy("lang").agg(
         F.array(*map(F.median, shares)).alias("medians"), F.count("*").alias("n_docs")
     )
+    by_language = by_language.join(_widest_used_words(known, n_words, max_word_chars), "lang")
+
+    profiles = {}
+    for row in by_language.orderBy(F.desc("n_docs"), "lang").take(max_languages):
+        common = [word for word in row.words if 5 * word.n_users >= 2 * row.n_docs]
+        weights = [word.weight for word in common]
+        profiles[row.lang] = LanguageProfile(
+            [share / (sum(row.medians) or 1) for share in row.medians],
+            [word.word for word in common],
+            [weight / row.weight for weight in (*weights, row.weight - sum(weights))],
+        )
+    return profiles
+
 
+def _widest_used_words(known: DataFrame, n_words: int, max_word_chars: int) -> DataFrame:
+    """Per ``lang``, the best ``words`` with their ``n_users`` and ``weight``, and the total weight.
+
+    A document's words share one unit of weight, which is a whole number so that sums are exact.
+    """
+    worded = evaluate_once(known, "own", _words(F.col("text")))
+    uses = worded.selectExpr("lang", "size(own) AS n", "posexplode(own || array_distinct(own))")
+    word = F.when(F.length("col") <= max_word_chars, F.col("col")).alias("word")
+    words = uses.groupBy("lang", word).agg(
+        F.count_if(F.expr("pos >= n")).alias("n_users"),
+        F.sum(F.expr("if(pos < n, 1 + 10000000 div n, 0)")).alias("weight"),
+    )
     # Each of many groups offers its best words, so that no task sees a whole language's.
-    group = F.pmod(F.xxhash64("word"), F.lit(1024)).alias("group")
-    words = known.select("lang", F.explode(_words(F.col("text"))).alias("word"))
-    words = words.groupBy("lang", "word").count().select("*", group)
-    within = Window.partitionBy("lang", "group").orderBy(F.desc("count"), "word")
-    offer = F.when(F.row_number().over(within) <= n_words, F.struct(-F.col("count"), "word"))
+    within = Window.partitionBy("lang", F.hash("word") % 512).orderBy(F.desc("n_users"), "word")
+    is_offered = F.isnotnull("word") & (F.row_number().over(within) <= n_words + 1)
+    offer = F.when(is_offered, F.struct(-F.col("n_users"), "word", "n_users", "weight"))
+    best = F.slice(F.sort_array(F.collect_list("offer")), 1, n_words).alias("words")
     words = words.withColumn("offer", offer).groupBy("lang")
-    words = words.agg(F.slice(F.sort_array(F.collect_list("offer")), 1, n_words), F.sum("count"))
-
-    largest = by_language.join(words, "lang").orderBy(F.desc("n_docs"), "lang").limit(max_languages)
-    return {
-        lang: LanguageProfile(
-            [share / (sum(medians) or 1) for share in medians],
-            [word for _, word in best],
-            [*(-n / total for n, _ in best), (total + sum(n for n, _ in best)) / total],
-        )
-        for lang, medians, _, best, total in largest.collect()
-    }
+    return words.agg(best, F.sum("weight").alias("weight"))
 
 
 def apply_quality_rules(

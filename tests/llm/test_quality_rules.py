@@ -75,10 +75,18 @@ def test_distances_are_those_of_the_definition(spark):
     assert row["word_distance"] == pytest.approx(jensen_shannon([2, 0, 1, 4], profile.word_shares))
 
 
-def test_profiles_take_median_shares_and_the_commonest_words(spark):
+def test_profiles_take_median_shares_and_the_most_widely_used_words(spark):
     docs = documents(spark, ["b a c", "b a d", "b ~~~", "z"], ["x", "x", "x", "y"])
-    expected = LanguageProfile([0.4, 0.6, *[0] * 5], ["b", "a", "c"], [3 / 8, 2 / 8, 1 / 8, 2 / 8])
-    assert learn_profiles(docs, n_words=3, max_languages=1) == {"x": expected}
+    word_shares = pytest.approx([7 / 18, 4 / 18, 7 / 18])
+    expected = LanguageProfile([0.4, 0.6, *[0] * 5], ["b", "a"], word_shares)
+    assert learn_profiles(docs, max_languages=1) == {"x": expected}
+
+
+def test_a_third_of_junk_copies_does_not_make_ordinary_documents_diverge(spark):
+    texts = [prose(n, 400) for n in range(60)] + ["BUY now! " * 3000] * 30
+    docs = documents(spark, texts, ["aa"] * 90)
+    kept = column(apply_quality_rules(docs, learn_profiles(docs)), "kept")
+    assert kept == [True] * 60 + [False] * 30
 
 
 def test_divergent_documents_go_and_ordinary_ones_stay(spark, profiles):
