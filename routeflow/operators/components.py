@@ -31,11 +31,11 @@ def component_leaders(edges: DataFrame) -> Lookup:
     """Each linked ``node`` with a ``leader``: some node that stands for its whole component."""
     passes = []
     edges, n_edges = _store_edges(edges)
-    while n_edges or not passes:
+    while n_edges:
         passes.append(Lookup(_pick_leaders(edges, seed=len(passes))))
         edges, n_edges = _store_edges(_contract(edges, passes[-1]))
 
-    final = passes.pop()
+    final = passes.pop() if passes else Lookup(edges.toDF("node", "leader"))
     for leaders in reversed(passes):
         final = Lookup(_follow(leaders.table, final))
     return final
