@@ -67,23 +67,23 @@ class JaccardJoin:
         links lead to.
 
         Every set is first compared with one pivot per shingle, which ties a group of near copies
-        to its centre in linear time. Of all other pairs, only those that are not already known to
-        be connected are then formed.
+        together under one hub in linear time. Only pairs with different hubs are formed after that.
         """
         entry, pivot = F.col("entry"), F.col("pivot")
         near_pivot = self._postings.where(self._passes_filters(entry, pivot))
         tried = materialize(_distinct_pairs(near_pivot, entry, pivot), "candidates")
-        first_links = materialize(self._verify(tried).select("a", "b"), "links")
+        hubs = component_leaders(self._verify(tried).select("a", "b"))
 
-        untried = self._candidates(self._with_hubs(first_links)).join(tried, ["a", "b"], "anti")
-        leaders = component_leaders(first_links.union(self._verify(untried).select("a", "b")))
+        postings = _with_leaders(self._postings, hubs, hub="entry.set_id", main_hub="pivot.set_id")
+        postings = postings.selectExpr("shingle", "entry", "hub", "hub = main_hub AS settled")
+        candidates = self._candidates(materialize(postings, "postings"))
+        bridges = materialize(self._verify(candidates.join(tried, ["a", "b"], "anti")), "links")
+        leaders = component_leaders(_with_leaders(bridges, hubs, a="a", b="b"))
 
-        nodes = self._classes.select("set_id", "doc_id", F.col("set_id").alias("node"))
-        nodes = nodes.join(leaders.table, "node", "left")
-        firsts = nodes.dropna(subset="leader").groupBy("leader").agg(F.min("doc_id").alias("first"))
-        named = Lookup(firsts).join(nodes, ["leader"], "left")
-        named = named.withColumn("doc_id", F.coalesce("first", "doc_id"))
-        return self._per_row(named, "component_id")
+        sets = _with_leaders(self._classes.select("set_id", "doc_id"), hubs, hub="set_id")
+        sets = _with_leaders(sets, leaders, group="hub")
+        firsts = Lookup(sets.groupBy("group").agg(F.min("doc_id").alias("doc_id")))
+        return self._per_row(firsts.join(sets.drop("doc_id"), ["group"]), "component_id")
 
     def _per_row(self, ids_by_set: DataFrame, name: str) -> DataFrame:
         ids = Lookup(ids_by_set.select("set_id", F.col("doc_id").alias(name)))
@@ -120,31 +120,12 @@ class JaccardJoin:
         once = sets.groupBy("set_id").agg(F.min("doc_id"), F.any_value("shingles"))
         return materialize(once.toDF("set_id", "doc_id", "shingles"), "sets")
 
-    def _with_hubs(self, links: DataFrame) -> DataFrame:
-        """Give each posting a ``hub``: the best linked set among its own and its neighbours.
-
-        Sets with the same hub are connected. A posting is ``settled`` if it has its pivot's hub.
-        """
-        ends = links.select("a", "b", F.explode(F.array("a", "b")).alias("hub"))
-        offers = Lookup(ends.groupBy("hub").count()).join(ends, ["hub"])
-        offers = offers.select(F.explode(F.array("a", "b")).alias("set_id"), "count", "hub")
-        best = F.max(F.struct("count", "hub"))["hub"]
-        hubs = Lookup(offers.groupBy("set_id").agg(best.alias("best")))
-
-        postings = self._postings
-        for side, name in (("entry", "hub"), ("pivot", "pivot_hub")):
-            keyed = postings.withColumn("set_id", F.col(side)["set_id"])
-            joined = hubs.join(keyed, ["set_id"], "left")
-            postings = joined.withColumn(name, F.coalesce("best", "set_id")).drop("best")
-        settled = (F.col("hub") == F.col("pivot_hub")).alias("settled")
-        return materialize(postings.select("shingle", "entry", "hub", settled), "postings")
-
     def _candidates(self, postings: DataFrame) -> DataFrame:
         """The pairs with different hubs that pass all filters under some shingle.
 
         Those that can be the smaller side are put in cells by shingle, size and whether they are
-        settled. A set is tested against whole cells first, and meets only the sets in the cells
-        that pass, so two settled sets cost nothing however many there are.
+        ``settled``: under the hub of the pivot. A set is tested against whole cells first, and
+        meets only the sets in those that pass, so settled sets never meet, however many there are.
         """
         entry, other, bound = F.col("entry"), F.col("other"), F.col("bound")
         cell = ["shingle", "size", "other_settled"]
@@ -211,6 +192,14 @@ class JaccardJoin:
         return self._may_overlap(x, y) & self._is_enough(overlap, x["size"] + y["size"])
 
 
+def _with_leaders(rows: DataFrame, leaders: Lookup, **sets: str) -> DataFrame:
+    """Under each keyword, the leader of the set in that column. An unlinked set leads itself."""
+    for name, column in sets.items():
+        joined = leaders.join(rows.withColumn("node", F.col(column)), ["node"], "left")
+        rows = joined.withColumn(name, F.coalesce("leader", "node")).drop("node", "leader")
+    return rows
+
+
 def _distinct_pairs(rows: DataFrame, x: Column, y: Column) -> DataFrame:
     ids = x["set_id"], y["set_id"]
     pairs = rows.select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b"))

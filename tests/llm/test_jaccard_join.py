@@ -67,7 +67,8 @@ def test_links_and_groups_are_those_of_comparing_all_pairs(spark, monkeypatch, w
     assert column(join.components(), "component_id") == smallest_reachable(len(sets), links)
 
 
-def test_a_large_group_of_near_copies_takes_linearly_many_comparisons(spark, monkeypatch):
+@pytest.mark.parametrize("n_originals", [500, 0])
+def test_near_copies_take_linearly_many_comparisons(spark, monkeypatch, n_originals):
     verified, verify = Counter(), JaccardJoin._verify
 
     def count_and_verify(join, pairs):
@@ -77,8 +78,9 @@ def test_a_large_group_of_near_copies_takes_linearly_many_comparisons(spark, mon
     monkeypatch.setattr(JaccardJoin, "_verify", count_and_verify)
     words = [f"w{n}" for n in range(200)]
     copies = [[*words[: n % 200], f"new{n}", *words[n % 200 + 1 :]] for n in range(1500)]
-    texts = [" ".join(own) for own in [*copies, *[words] * 500]]
-    assert bag(JaccardJoin(documents(spark, texts)).components(), "component_id") == {(0,): 2000}
+    texts = [" ".join(own) for own in [*copies, *[words] * n_originals]]
+    groups = JaccardJoin(documents(spark, texts)).components()
+    assert bag(groups, "component_id") == {(0,): len(texts)}
     assert max(verified.values()) == 1
     assert len(verified) < 10 * len(copies)
 
