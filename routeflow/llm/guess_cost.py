@@ -10,7 +10,8 @@ from __future__ import annotations
 import math
 import re
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 # Passwords that attackers try first, the most common first.
@@ -51,7 +52,7 @@ _DATES = [(re.compile(f"(?=({_YEAR}))", re.ASCII), math.log2(200))] + [
 
 
 class Part(NamedTuple):
-    """``kind`` is ``common``, ``word``, ``date``, ``repeat``, ``walk`` or ``brute``."""
+    """``kind`` is common (a well-known password), word, date, repeat, walk, sequence or brute."""
 
     kind: str
     start: int
@@ -118,14 +119,13 @@ class Guesser:
 
 
 def runs(value: str) -> list[Run]:
-    """Brute force, keyboard walks, and repeats of the last so many characters."""
+    """Brute force, keyboard walks, sequences like abc, and repeats of the last few characters."""
     brute = [math.log2(_alphabet_size(value))] * len(value)
-    moves = [None, *map(_move, value, value[1:])]
-    steps = [
-        math.inf if move is None else 0.25 if move == before else 3.0
-        for before, move in zip([None, *moves], moves, strict=False)
+    result = [
+        Run("brute", brute, brute),
+        Run("walk", [math.log2(len(_KEYS))] * len(value), _step_bits(value, _keyboard_move)),
+        Run("sequence", [bits + 1 for bits in brute], _step_bits(value, _alphabet_move)),
     ]
-    result = [Run("brute", brute, brute), Run("walk", [math.log2(len(_KEYS))] * len(value), steps)]
     for period in range(1, min(MAX_PERIOD + 1, len(value))):
         echoes = [at >= period and value[at] == value[at - period] for at in range(len(value))]
         later = [0.125 if echo else math.inf for echo in echoes]
@@ -133,16 +133,22 @@ def runs(value: str) -> list[Run]:
     return result
 
 
-def _move(here: str, there: str) -> tuple | None:
-    """The direction from a key to its neighbour, or from a letter to the next in the alphabet."""
-    if here not in _KEYS or there not in _KEYS or _KEYS[here] == _KEYS[there]:
+def _step_bits(value: str, move: Callable[[str, str], object]) -> list[float]:
+    """Going on in the same direction is nearly free, and a turn is a choice among a few."""
+    moves = [None, None, *map(move, value, value[1:])]
+    return [math.inf if not new else 0.25 if new == old else 3.0 for old, new in pairwise(moves)]
+
+
+def _keyboard_move(here: str, there: str) -> tuple[float, float] | None:
+    if here not in _KEYS or there not in _KEYS:
         return None
     down, right = (b - a for a, b in zip(_KEYS[here], _KEYS[there], strict=True))
-    if here.isalnum() and there.isalnum() and abs(ord(there) - ord(here)) == 1 and down:
-        return ("alphabet", ord(there) - ord(here))
-    if abs(down) <= 1 and abs(right) <= 1:
-        return down, right
-    return ("alphabet", ord(there) - ord(here)) if abs(ord(there) - ord(here)) == 1 else None
+    return (down, right) if 0 < max(abs(down), abs(right)) <= 1 else None
+
+
+def _alphabet_move(here: str, there: str) -> int | None:
+    step = ord(there) - ord(here)
+    return step if abs(step) == 1 else None
 
 
 def _variant_bits(spelled: str, word: str) -> float:

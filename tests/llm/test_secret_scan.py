@@ -60,7 +60,7 @@ def plain_spans(text):
         ("p@ssw0rd24.12.1987", [("common", "p@ssw0rd"), ("date", "24.12.1987")]),
         ("horsehorsehorse", [("word", "horse"), ("repeat", "horsehorse")]),
         ("sdfghjkX9%", [("walk", "sdfghjk"), ("brute", "X9%")]),
-        ("abcdefghijklmn", [("walk", "abcdefghijklmn")]),
+        ("abcdefghijklmn", [("sequence", "abcdefghijklmn")]),
         ("", []),
     ],
 )
