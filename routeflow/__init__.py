@@ -1,3 +1,3 @@
 """Validate, route and audit streams of JSON person records with Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
