@@ -86,16 +86,13 @@ class OutputFolder:
         record = f"_added/{label}"
         if not self._fs.exists(self / record):
             self.save_note(record, self.stage(write))
-        staged, moves = self._fs.read_text(self / record), {}
-        for folder in self.find(staged, depth):
-            source, target = posixpath.join(staged, folder), place(folder)
-            if self._fs.exists(self / target):
-                moves |= {f"{source}/{name}": f"{target}/{name}" for name in self.find(source)}
-            else:
-                moves[source] = target
-        self.move_all(moves)
+        staged = self._fs.read_text(self / record)
+        targets = {posixpath.join(staged, name): place(name) for name in self.find(staged, depth)}
+        with ThreadPoolExecutor(_MOVE_THREADS) as pool:
+            left_over = pool.map(self._move_folder, targets, targets.values())
+        self.move_all({source: target for moves in left_over for source, target in moves.items()})
         if temporary and staged in self._own:
-            self._own.update(moves.values())
+            self._own.update(targets.values())
         self.discard(staged)
 
     def save_note(self, name: str, text: str) -> None:
@@ -152,3 +149,10 @@ class OutputFolder:
         sources, targets = ([self / path for path in paths] for paths in (moves, moves.values()))
         with ThreadPoolExecutor(_MOVE_THREADS) as pool:
             list(pool.map(self._fs.move, sources, targets))
+
+    def _move_folder(self, source: str, target: str) -> dict[str, str]:
+        """Rename a folder if its target is new. Otherwise return the moves of its single files."""
+        if self._fs.move(self / source, self / target):
+            # If another job made the target at the last moment, the folder has landed inside it.
+            source = f"{target}/{posixpath.basename(source.rstrip('/'))}"
+        return {posixpath.join(source, name): f"{target}/{name}" for name in self.find(source)}

@@ -85,6 +85,21 @@ def test_a_new_folder_is_published_by_one_rename(spark, folder, fail_move):
     assert text_files(folder) == files
 
 
+@pytest.mark.parametrize("noticed", [True, False])
+def test_no_file_is_lost_if_another_job_makes_the_folder_first(spark, folder, monkeypatch, noticed):
+    def overtaken(self, source, target, move=FileSystem.move):
+        if target.endswith("/window"):
+            write_files(folder, {"window/theirs": "text"})
+            # A rename onto a folder that appeared after the check moves into that folder.
+            target += "" if noticed else "/window"
+        return move(self, source, target)
+
+    monkeypatch.setattr(FileSystem, "move", overtaken)
+    write = partial(write_files, contents={"window/mine": "text"})
+    OutputFolder(spark, folder).add_once("label", write, depth=1)
+    assert sorted(text_files(folder)) == ["window/mine", "window/theirs"]
+
+
 def test_fifty_batches_leave_no_more_hidden_entries_than_one(spark, folder):
     output, n_hidden = OutputFolder(spark, folder), set()
     for number in range(50):
