@@ -82,6 +82,20 @@ def test_any_ids_decode_as_in_the_library(coders, lists):
     assert decoded == [library.decode(ids) if ids else "" for ids in lists]
 
 
+@pytest.fixture(scope="module")
+def encoder():
+    return PieceEncoder(read_piece_model(tokenizer_path()))
+
+
+@settings(deadline=None, max_examples=200)
+@given(_TEXTS)
+def test_each_piece_covers_the_source_that_the_library_gives_it(encoder, library, texts):
+    for text, _, starts, ends in zip(texts, *encoder.encode(pa.array(texts)), strict=True):
+        offsets = library.encode(text, return_type="offset_mapping")["offsets"]
+        sources = [text.encode()[start:end].decode() for start, end in zip(starts, ends)]
+        assert sources == [text[start:end] for start, end in offsets]
+
+
 def test_pieces_are_projected_through_the_character_map(tmp_path):
     model = read_piece_model(model_with(tmp_path, "nmt_nfkc", collapse=True))
     text = " ﬁne   Ｃａｆé ½𓀀 "
