@@ -92,7 +92,7 @@ def _widest_used_words(known: DataFrame, n_words: int, max_word_chars: int) -> D
 
     A document's words share one unit of weight, which is a whole number so that sums are exact.
     """
-    worded = evaluate_once(known, "own", _words(F.col("text")))
+    worded = evaluate_once(known, "own", F.array_remove(_between_spaces(F.col("text")), ""))
     uses = worded.selectExpr("lang", "size(own) AS n", "posexplode(own || array_distinct(own))")
     word = F.when(F.length("col") <= max_word_chars, F.col("col")).alias("word")
     words = uses.groupBy("lang", word).agg(
@@ -147,7 +147,7 @@ def apply_quality_rules(
         nearest = F.array_min(F.transform(candidates, lambda profile: compare(profile, classes)))
         return let(nearest, lambda nearest: judge(nearest, classes))
 
-    counted = _with_base_counts(evaluate_once(docs, name, _words(whole_text())), tokens)
+    counted = _with_base_counts(docs, name)
     return with_fields(counted, let(_class_counts(whole_text()), verdict)).drop(name)
 
 
@@ -159,22 +159,24 @@ def with_base_rules(docs: DataFrame) -> DataFrame:
     ``base_failed`` is true with fewer than 50 words, or if more than half of them repeat.
     """
     name = unused_name()
-    worded = evaluate_once(docs, name, _words(whole_text()))
-    return _with_base_counts(worded, F.col(name)).drop(name)
+    return _with_base_counts(docs, name).drop(name)
 
 
-def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+def _between_spaces(text: Column) -> Column:
+    """The words, and an empty piece wherever white space has no word beside it."""
+    return F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " ")
 
 
-def _with_base_counts(docs: DataFrame, words: Column) -> DataFrame:
-    # As a column of its own the sort runs in generated code, on unboxed numbers.
-    text, name = whole_text(), unused_name()
+def _with_base_counts(docs: DataFrame, words_name: str) -> DataFrame:
+    """Each step is a column of its own, so that it runs once and in generated code."""
+    text, words, name = whole_text(), F.col(words_name), unused_name()
+    pieces = _between_spaces(text)
+    word_chars = (F.length(text) - F.size(pieces) + 1).cast("long").alias("word_chars")
+    docs = with_fields(docs, F.struct(word_chars, F.array_remove(pieces, "").alias(words_name)))
     docs = evaluate_once(docs, name, F.sort_array(_run_tags(words)))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     counts = {
         "n_words": F.size(words),
-        "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
         "n_dup_lines": let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))),
         "n_repeat_words": _n_repeat_words(words, F.col(name)),
@@ -188,7 +190,7 @@ def _run_tags(words: Column) -> Column:
     """For each run of three words, a hash in the high half and its start in the low half."""
 
     def tag(third: Column, start: Column) -> Column:
-        return F.shiftleft(F.xxhash64(words[start], words[start + 1], third), 32) + start
+        return F.shiftleft(F.hash(words[start], words[start + 1], third).cast("long"), 32) + start
 
     return F.transform(F.slice(words, 3, F.size(words)), tag)
 
@@ -248,7 +250,9 @@ def _word_counts(tokens: Column, words: Column) -> Column:
         counts = let(firsts, lambda at: F.transform(words, lambda _, i: at[i + 1] - at[i] - 1))
         return F.array_append(counts, (F.size(tokens) - F.size(ranks)).cast("long"))
 
-    ranks = F.transform(tokens, lambda token: F.array_position(words, token))
+    longest = F.array_max(F.transform(words, lambda word: F.octet_length(word)))
+    short = let(longest, lambda n: F.filter(tokens, lambda token: F.octet_length(token) <= n))
+    ranks = F.transform(short, lambda token: F.array_position(words, token))
     return let(F.array_remove(ranks, F.lit(0).cast("long")), count)
 
 
