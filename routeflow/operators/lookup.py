@@ -11,7 +11,7 @@ from routeflow.storage import materialize_measured
 
 # Session setting: the largest table, in uncompressed bytes, that is sent to every executor.
 BROADCAST_LIMIT = "spark.routeflow.broadcastBytes"
-_DEFAULT_LIMIT = 32 * 2**20
+_DEFAULT_LIMIT = 10 * 2**20
 _ROW_OVERHEAD = 32
 
 
