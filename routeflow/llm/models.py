@@ -114,9 +114,11 @@ def collect_examples(
     """
     sample = with_computed(sample, lambda *given: extract(*given).to_arrow(), _FEATURES, *inputs)
     example = F.min(F.struct("feature_ids", "feature_values", "label")).alias("example")
-    examples = sample.groupBy("doc_id").agg(example).select("doc_id", "example.*")
-    examples = examples.toArrow().sort_by("doc_id")
-    return SparseRows.from_arrow(examples), examples["label"].to_numpy()
+    examples = sample.groupBy("doc_id").agg(example).select("doc_id", "example.*").toArrow()
+    order = np.argsort(examples["doc_id"].to_numpy())
+    rows = SparseRows.from_arrow(examples).take(order)
+    pa.default_memory_pool().release_unused()
+    return rows, examples["label"].to_numpy()[order]
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
