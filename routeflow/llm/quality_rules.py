@@ -6,21 +6,25 @@ Everything here is a Spark SQL expression: no row reaches Python, and judging sh
 from __future__ import annotations
 
 import json
+import operator
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routeflow.functions.evaluation import evaluate_once, let
-from routeflow.llm.batches import unused_name, whole_text, with_fields
+from routeflow.llm.batches import unused_name, with_fields
 from routeflow.llm.tables import read_corpus_table
+from routeflow.storage import materialize
 
-# The classes of characters besides the space and the line end: small letters, caseless letters,
-# capitals, digits, the punctuation of prose, and lastly all others.
-_CLASSES = (r"\p{Ll}+", r"[\p{Lo}\p{Lm}\p{M}]+", r"\p{L}+", r"\p{N}+", r"""[.,;:'"()-]+""")
-_N_CLASSES = len(_CLASSES) + 2
+# Characters are blanks, small letters, one of these classes (caseless letters, capitals, digits,
+# the punctuation of prose), or else of a last class.
+_RARER_CLASSES = (r"[\p{Lo}\p{Lm}\p{M}]+", r"\p{L}+", r"\p{N}+", r"""[.,;:'"()-]+""")
+_N_CLASSES = len(_RARER_CLASSES) + 3
+_IN_WORD = r"[^\x20\x09-\x0D]"
 _REFERENCES = (
     "map<string, struct<class_shares: array<double>, words: array<string>, "
     "word_shares: array<double>>>"
@@ -54,65 +58,25 @@ class DivergenceLimit:
         return F.zeroifnull(F.when(n >= self.min_count, distance**2 / allowed))
 
 
-def learn_profiles(
-    docs: DataFrame, n_words: int = 24, max_word_chars: int = 6, max_languages: int = 200
-) -> dict[str, LanguageProfile]:
-    """A profile for each of the ``max_languages`` commonest values of ``lang``, from all its texts.
-
-    Junk and copies must not shape a profile, even if they are a third of the corpus. So class
-    shares are medians over the documents, and a common word is a short one that two documents in
-    five use. The ``n_words`` most widely used are taken, ties by spelling, each with its mean share
-    of a document. Texts without a letter or without a language are left out.
-    """
-    known = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
-    known = known.where(F.col("text").rlike(r"\p{L}"))
-
-    # Shares are rounded, so that an exact median needs a bounded table of counts.
-    counts = with_fields(known, F.struct(_class_counts(F.col("text")).alias("counts")))
-    shares = [F.round(F.col("counts")[i] / _total(F.col("counts")), 3) for i in range(_N_CLASSES)]
-    by_language = counts.groupBy("lang").agg(
-        F.array(*map(F.median, shares)).alias("medians"), F.count("*").alias("n_docs")
-    )
-    by_language = by_language.join(_widest_used_words(known, n_words, max_word_chars), "lang")
-
-    profiles = {}
-    for row in by_language.orderBy(F.desc("n_docs"), "lang").take(max_languages):
-        common = [word for word in row.words if 5 * word.n_users >= 2 * row.n_docs]
-        weights = [word.weight for word in common]
-        profiles[row.lang] = LanguageProfile(
-            [share / (sum(row.medians) or 1) for share in row.medians],
-            [word.word for word in common],
-            [weight / row.weight for weight in (*weights, row.weight - sum(weights))],
-        )
-    return profiles
+CLASS_LIMIT = DivergenceLimit(0.2, min_count=200, tolerance=20.0)
+WORD_LIMIT = DivergenceLimit(0.22, min_count=50)
 
 
-def _widest_used_words(known: DataFrame, n_words: int, max_word_chars: int) -> DataFrame:
-    """Per ``lang``, the best ``words`` with their ``n_users`` and ``weight``, and the total weight.
+def learn_profiles(docs: DataFrame, **choices: int) -> dict[str, LanguageProfile]:
+    """A profile for each ``lang`` that ``common_words`` finds with ``choices``, from all its texts.
 
-    A document's words share one unit of weight, which is a whole number so that sums are exact.
+    Junk and copies must not shape a profile, even if they are a third of the corpus. So class
+    shares are medians over the documents, and a word's share is its mean share of a document. Texts
+    without a word or without a language are left out.
     """
-    worded = evaluate_once(known, "own", F.array_remove(_between_spaces(F.col("text")), ""))
-    uses = worded.selectExpr("lang", "size(own) AS n", "posexplode(own || array_distinct(own))")
-    word = F.when(F.length("col") <= max_word_chars, F.col("col")).alias("word")
-    words = uses.groupBy("lang", word).agg(
-        F.count_if(F.expr("pos >= n")).alias("n_users"),
-        F.sum(F.expr("if(pos < n, 1 + 10000000 div n, 0)")).alias("weight"),
-    )
-    # Each of many groups offers its best words, so that no task sees a whole language's.
-    within = Window.partitionBy("lang", F.hash("word") % 512).orderBy(F.desc("n_users"), "word")
-    is_offered = F.isnotnull("word") & (F.row_number().over(within) <= n_words + 1)
-    offer = F.when(is_offered, F.struct(-F.col("n_users"), "word", "n_users", "weight"))
-    best = F.slice(F.sort_array(F.collect_list("offer")), 1, n_words).alias("words")
-    words = words.withColumn("offer", offer).groupBy("lang")
-    return words.agg(best, F.sum("weight").alias("weight"))
+    return _measure_corpus(docs.select("text", "lang"), **choices)[1]
 
 
 def apply_quality_rules(
     docs: DataFrame,
     profiles: dict[str, LanguageProfile],
-    characters: DivergenceLimit = DivergenceLimit(0.2, min_count=200, tolerance=20.0),
-    words: DivergenceLimit = DivergenceLimit(0.22, min_count=50),
+    characters: DivergenceLimit = CLASS_LIMIT,
+    words: DivergenceLimit = WORD_LIMIT,
 ) -> DataFrame:
     """Add the counts of ``with_base_rules``, ``class_distance``, ``word_distance`` and ``kept``.
 
@@ -121,34 +85,99 @@ def apply_quality_rules(
     the two limits add up to more than one. A null or empty text has null distances and fails the
     base rules. Without profiles, they alone decide.
     """
+    name, common = unused_name(), {lang: profile.words for lang, profile in profiles.items()}
+    return _with_verdicts(_with_histograms(docs, name, common), name, profiles, characters, words)
+
+
+def common_words(
+    docs: DataFrame, n_words: int = 24, max_word_chars: int = 6, max_languages: int = 200
+) -> dict[str, list[str]]:
+    """For the ``max_languages`` commonest values of ``lang``, the ``n_words`` short words that most
+    documents use, ties by spelling. A word counts only if two documents in five use it.
+    """
+    known = docs.select(F.col("lang").cast("string"), "text").dropna()
+    known = known.where(F.col("text").rlike(_IN_WORD))
+    # Every document uses the empty word, which thus comes first and counts the documents.
+    used = F.array_union(F.split(_spaced(F.col("text")), " "), F.array(F.lit("")))
+    words = known.select("lang", F.explode(used).alias("word"))
+    words = words.where(F.length("word") <= max_word_chars).groupBy("lang", "word").count()
+
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    best = words.withColumn("rank", rank).where(F.col("rank") <= n_words + 1).groupBy("lang")
+    best = best.agg(F.max("count").alias("n"), F.collect_list(F.struct("rank", "word", "count")))
+    return {
+        lang: [word for _, word, n_users in sorted(ranked) if word and 5 * n_users >= 2 * n_docs]
+        for lang, n_docs, ranked in best.orderBy(F.desc("n"), "lang").take(max_languages)
+    }
+
+
+def _measure_corpus(docs: DataFrame, **choices: int) -> tuple[DataFrame, dict]:
+    """The documents with ``histograms`` in place of their texts, and the profiles of those."""
+    common = common_words(docs, **choices)
+    measured = materialize(_with_histograms(docs, "histograms", common).drop("text"), "histograms")
+    known = measured.where("n_words > 0").selectExpr("string(lang)", "n_words", "histograms.*")
+    known = known.withColumn("counts", F.try_element_at("by_language", "lang")).dropna()
+
+    # Shares are rounded, so that a median needs a bounded table of counts and a sum is exact.
+    classes = F.col("classes")
+    medians = (F.median(F.round(classes[i] / _total(classes), 3)) for i in range(_N_CLASSES))
+    n_bins = max(map(len, common.values()), default=0) + 1
+    sums = (F.sum(F.expr(f"get(counts, {i}) * 10000000 div n_words")) for i in range(n_bins))
+    summaries = known.groupBy("lang").agg(F.array(*medians), F.array_compact(F.array(*sums)))
+    return measured, {
+        lang: LanguageProfile(_as_shares(by_class), common[lang], _as_shares(by_word))
+        for lang, by_class, by_word in summaries.collect()
+    }
+
+
+def _as_shares(values: list[float]) -> list[float]:
+    return [value / sum(values) if any(values) else 1 / len(values) for value in values]
+
+
+def _with_histograms(docs: DataFrame, name: str, common: dict[str, list[str]]) -> DataFrame:
+    """The base counts, and in ``name`` the counts of ``classes`` and of words ``by_language``."""
+    lists = F.from_json(F.lit(json.dumps(common)), "map<string, array<string>>")
+    lang, tokens = F.col("lang").cast("string"), F.col(name)["words"]
+    lacks_own = F.isnull(F.try_element_at(lists, lang))
+    candidates = F.map_filter(lists, lambda key, _: (key == lang) | lacks_own)
+
+    def count(found: Column) -> Column:
+        n_tokens = F.col("n_words")
+        return F.transform_values(candidates, lambda _, own: _word_counts(found, n_tokens, own))
+
+    found = F.filter(tokens, lambda token: token.isin(sorted(set().union(*common.values()))))
+    classes, by_language = _class_counts(F.col(name)), let(found, count)
+    histograms = F.struct(classes.alias("classes"), by_language.alias("by_language"))
+    return evaluate_once(_with_base_counts(docs, name), name, histograms)
+
+
+def _with_verdicts(
+    measured: DataFrame,
+    name: str,
+    profiles: dict[str, LanguageProfile],
+    characters: DivergenceLimit = CLASS_LIMIT,
+    words: DivergenceLimit = WORD_LIMIT,
+) -> DataFrame:
     encoded = json.dumps({lang: asdict(profile) for lang, profile in profiles.items()})
-    known = F.from_json(F.lit(encoded), _REFERENCES)
-    own = F.try_element_at(known, F.col("lang").cast("string"))
-    candidates = F.when(own.isNull(), F.map_values(known)).otherwise(F.array(own))
-    name = unused_name()
-    tokens = F.col(name)
+    known, classes = F.from_json(F.lit(encoded), _REFERENCES), F.col(name)["classes"]
 
-    def compare(profile: Column, classes: Column) -> Column:
-        word_distance = _distance(_word_counts(tokens, profile["words"]), profile["word_shares"])
+    def compare(counted: Column) -> Column:
+        profile = known[counted["key"]]
         return F.struct(
-            word_distance.alias("word_distance"),
+            _distance(counted["value"], profile["word_shares"]).alias("word_distance"),
             _distance(classes, profile["class_shares"]).alias("class_distance"),
-            F.size(profile["word_shares"]).alias("n_bins"),
+            F.size(counted["value"]).alias("n_bins"),
         )
 
-    def judge(nearest: Column, classes: Column) -> Column:
+    def judge(nearest: Column) -> Column:
         by_class, by_word = nearest["class_distance"], nearest["word_distance"]
         used = characters.share_used(by_class, _total(classes), F.size(classes))
-        used += words.share_used(by_word, F.size(tokens), nearest["n_bins"])
+        used += words.share_used(by_word, F.col("n_words"), nearest["n_bins"])
         kept = (~F.col("base_failed") & (used <= 1)).alias("kept")
         return F.struct(by_class.alias("class_distance"), by_word.alias("word_distance"), kept)
 
-    def verdict(classes: Column) -> Column:
-        nearest = F.array_min(F.transform(candidates, lambda profile: compare(profile, classes)))
-        return let(nearest, lambda nearest: judge(nearest, classes))
-
-    counted = _with_base_counts(docs, name)
-    return with_fields(counted, let(_class_counts(whole_text()), verdict)).drop(name)
+    nearest = F.array_min(F.transform(F.map_entries(F.col(name)["by_language"]), compare))
+    return with_fields(measured, let(nearest, judge)).drop(name)
 
 
 def with_base_rules(docs: DataFrame) -> DataFrame:
@@ -162,22 +191,41 @@ def with_base_rules(docs: DataFrame) -> DataFrame:
     return _with_base_counts(docs, name).drop(name)
 
 
-def _between_spaces(text: Column) -> Column:
-    """The words, and an empty piece wherever white space has no word beside it."""
-    return F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " ")
+def _spaced(text: Column) -> Column:
+    """With a space for all ASCII white space. Plain searches cost far less than a pattern."""
+    is_unusual = reduce(operator.or_, map(text.contains, "\t\v\f\r"))
+    by_pattern = F.regexp_replace(text, r"[\x09-\x0D]", " ")
+    return F.when(is_unusual, by_pattern).otherwise(F.replace(text, F.lit("\n"), F.lit(" ")))
+
 
+def _words(spaced: Column) -> Column:
+    return F.array_remove(F.split(spaced, " "), "")
 
-def _with_base_counts(docs: DataFrame, words_name: str) -> DataFrame:
-    """Each step is a column of its own, so that it runs once and in generated code."""
-    text, words, name = whole_text(), F.col(words_name), unused_name()
-    pieces = _between_spaces(text)
-    word_chars = (F.length(text) - F.size(pieces) + 1).cast("long").alias("word_chars")
-    docs = with_fields(docs, F.struct(word_chars, F.array_remove(pieces, "").alias(words_name)))
+
+def _characters(spaced: Column) -> Column:
+    """How many there are, how many are blank, and the ``rest`` that is not small letters either."""
+    visible = F.replace(spaced, F.lit(" "))
+    return F.struct(
+        F.length(spaced).alias("n_chars"),
+        (F.octet_length(spaced) - F.octet_length(visible)).alias("n_blanks"),
+        F.regexp_replace(visible, r"\p{Ll}+", "").alias("rest"),
+    )
+
+
+def _with_base_counts(docs: DataFrame, seen_name: str) -> DataFrame:
+    """Also leaves the ``_characters`` and ``words`` of the text in the column ``seen_name``.
+
+    Each step is a column of its own, so that it runs once and in generated code.
+    """
+    text, seen, name = F.coalesce("text", F.lit("")), F.col(seen_name), unused_name()
+    docs, words = evaluate_once(docs, seen_name, _spaced(text)), seen["words"]
+    docs = evaluate_once(docs, seen_name, _characters(seen).withField("words", _words(seen)))
     docs = evaluate_once(docs, name, F.sort_array(_run_tags(words)))
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_IN_WORD))
     counts = {
         "n_words": F.size(words),
-        "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
+        "word_chars": seen["n_chars"] - seen["n_blanks"],
+        "n_symbols": F.regexp_count(seen["rest"], F.lit("[#*$%&|<>]")),
         "n_dup_lines": let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))),
         "n_repeat_words": _n_repeat_words(words, F.col(name)),
     }
@@ -187,12 +235,16 @@ def _with_base_counts(docs: DataFrame, words_name: str) -> DataFrame:
 
 
 def _run_tags(words: Column) -> Column:
-    """For each run of three words, a hash in the high half and its start in the low half."""
+    """For each run of three words, a hash in the high half and its start in the low half.
+
+    The last two runs are cut short, and so equal no other.
+    """
 
-    def tag(third: Column, start: Column) -> Column:
-        return F.shiftleft(F.hash(words[start], words[start + 1], third).cast("long"), 32) + start
+    def tag(first: Column, start: Column) -> Column:
+        run = F.hash(first, F.get(words, start + 1), F.get(words, start + 2))
+        return F.shiftleft(run.cast("long"), 32) + start
 
-    return F.transform(F.slice(words, 3, F.size(words)), tag)
+    return F.transform(words, tag)
 
 
 def _n_repeat_words(words: Column, sorted_tags: Column) -> Column:
@@ -200,7 +252,7 @@ def _n_repeat_words(words: Column, sorted_tags: Column) -> Column:
 
     def spelled(tag: Column) -> Column:
         start = tag.bitwiseAND(2**32 - 1).cast("int")
-        run = F.concat_ws(" ", *(words[start + step] for step in range(3)))
+        run = F.concat_ws(" ", *(F.get(words, start + step) for step in range(3)))
         return F.struct(run.alias("run"), start.alias("start"))
 
     likely = _with_equal_neighbour(sorted_tags, lambda tag: F.shiftright(tag, 32))
@@ -212,16 +264,13 @@ def _n_repeat_words(words: Column, sorted_tags: Column) -> Column:
 
 def _with_equal_neighbour(values: Column, key: Callable[[Column], Column]) -> Column:
     """Both values of every neighbouring pair with the same ``key``."""
-    followers = F.slice(values, 2, F.size(values))
-    places = F.transform(
-        followers, lambda own, i: F.when(key(own) == key(values[i]), i).otherwise(-1)
-    )
-    pairs = F.transform(F.array_remove(places, -1), lambda i: F.array(values[i], values[i + 1]))
-    return F.flatten(pairs)
+    every_place = F.sequence(F.lit(0), F.size(values))
+    places = F.filter(every_place, lambda i: key(F.get(values, i)) == key(F.get(values, i + 1)))
+    return F.flatten(F.transform(places, lambda i: F.array(values[i], values[i + 1])))
 
 
-def _class_counts(text: Column) -> Column:
-    """Each class is counted by removing it from what the classes before it have left."""
+def _class_counts(seen: Column) -> Column:
+    """From ``_characters``. A class is counted by removing it from what the others have left."""
 
     def lengths(rest: Column, patterns: tuple[str, ...]) -> Column:
         if not patterns:
@@ -230,15 +279,15 @@ def _class_counts(text: Column) -> Column:
         return F.concat(F.array(F.length(rest)), shorter)
 
     def differences(left: Column) -> Column:
-        ends = [F.length(text), *(left[i] for i in range(_N_CLASSES - 1)), F.lit(0)]
+        ends = [seen["n_chars"], seen["n_chars"] - seen["n_blanks"]]
+        ends += [*(left[i] for i in range(_N_CLASSES - 2)), F.lit(0)]
         return F.array(*(before - after for before, after in pairwise(ends)))
 
-    visible = F.replace(F.replace(text, F.lit(" ")), F.lit("\n"))
-    return let(let(visible, lambda rest: lengths(rest, _CLASSES)), differences)
+    return let(lengths(seen["rest"], _RARER_CLASSES), differences)
 
 
-def _word_counts(tokens: Column, words: Column) -> Column:
-    """How often each of ``words`` occurs among ``tokens``, and lastly how often any other does."""
+def _word_counts(common: Column, n_tokens: Column, words: Column) -> Column:
+    """How often each of ``words`` is among the ``common`` tokens, and then all other tokens."""
 
     def count(ranks: Column) -> Column:
         # With one marker for each rank sorted in, a count is the distance between two ranks.
@@ -248,11 +297,9 @@ def _word_counts(tokens: Column, words: Column) -> Column:
             lambda ordered: F.transform(markers, lambda rank: F.array_position(ordered, rank)),
         )
         counts = let(firsts, lambda at: F.transform(words, lambda _, i: at[i + 1] - at[i] - 1))
-        return F.array_append(counts, (F.size(tokens) - F.size(ranks)).cast("long"))
+        return F.array_append(counts, (n_tokens - F.size(ranks)).cast("long"))
 
-    longest = F.array_max(F.transform(words, lambda word: F.octet_length(word)))
-    short = let(longest, lambda n: F.filter(tokens, lambda token: F.octet_length(token) <= n))
-    ranks = F.transform(short, lambda token: F.array_position(words, token))
+    ranks = F.transform(common, lambda token: F.array_position(words, token))
     return let(F.array_remove(ranks, F.lit(0).cast("long")), count)
 
 
@@ -274,9 +321,10 @@ def _distance(counts: Column, shares: Column) -> Column:
 
 
 def document_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each document against profiles that are learned from the corpus itself."""
+    """Judge each document against the corpus's own profiles, measuring it once for both."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    return apply_quality_rules(docs, learn_profiles(docs)).select(
+    measured, profiles = _measure_corpus(docs)
+    return _with_verdicts(measured, "histograms", profiles).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", "class_distance", "word_distance"),
     )

@@ -33,7 +33,7 @@ _BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 def profiles(spark):
     langs = ["aa", "bb"] * 30
     texts = [prose(n, 300, lang) for n, lang in enumerate(langs)]
-    return learn_profiles(documents(spark, [*texts, None, "x", "1"], [*langs, "n", None, "d"]))
+    return learn_profiles(documents(spark, [*texts, None, "x", " \n"], [*langs, "n", None, "d"]))
 
 
 def base_counts(text):
