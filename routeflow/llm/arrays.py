@@ -83,15 +83,23 @@ class Ragged:
         lengths = self.lengths[rows]
         return Ragged.from_lengths(self.values[ranges(self.bounds[rows], lengths)], lengths)
 
-    def as_sets(self) -> Ragged:
-        """Each row sorted and without repeats."""
+    def sorted(self) -> Ragged:
         ordered = self.holding(self.values.copy())
         for row in ordered:
             row.sort()
+        return ordered
+
+    def starts_run(self) -> np.ndarray:
+        """Whether each value is the first of its row or differs from the one before it."""
         is_new = np.ones(len(self.values) + 1, bool)
-        is_new[1:-1] = ordered.values[1:] != ordered.values[:-1]
+        is_new[1:-1] = self.values[1:] != self.values[:-1]
         is_new[self.bounds] = True
-        return ordered.where(is_new[:-1])
+        return is_new[:-1]
+
+    def as_sets(self) -> Ragged:
+        """Each row sorted and without repeats."""
+        ordered = self.sorted()
+        return ordered.where(ordered.starts_run())
 
     def distinct_rows(self) -> tuple[Ragged, np.ndarray]:
         """The different rows, and for each row its number among them."""
@@ -155,18 +163,24 @@ def fold_case(texts: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " ")
 
 
-def split_words(texts: pa.Array, folding: bytes, stem_bytes: int | None = None) -> Words:
-    """The words of each text. With ``stem_bytes``, words that begin alike get the same hash."""
+def split_words(texts: pa.Array, folding: bytes) -> Words:
     source = utf8_bytes(texts, " ")
     data = source.values.tobytes().translate(folding) + b" " * 8
     edges = np.flatnonzero(np.diff(np.frombuffer(data, np.uint8) != SPACE, prepend=False))
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
-    hashed = lengths if stem_bytes is None else np.minimum(lengths, stem_bytes)
-    hashes = Ragged(_hash_ranges(data, starts, hashed), np.searchsorted(starts, source.bounds))
+    hashes = Ragged(_hash_ranges(data, starts, lengths), np.searchsorted(starts, source.bounds))
     starts = starts - np.repeat(source.bounds[:-1], hashes.lengths)
     return Words(hashes, starts, starts + lengths)
 
 
+def leading_bytes(texts: pa.Array, words: Words) -> Ragged:
+    """The first eight bytes of each word, padded with zeros, as numbers that sort as they do."""
+    source = utf8_bytes(texts)
+    at = words.starts + source.bounds[words.hashes.owners]
+    heads = _read_blocks(source.values.tobytes() + bytes(8), at, words.ends - words.starts)
+    return words.hashes.holding(heads.byteswap())
+
+
 def shingles(words: Ragged, width: int) -> Ragged:
     """A hash for each run of ``width`` words. A shorter text is one shingle, unless it is empty."""
     gap = width - 1
@@ -180,13 +194,17 @@ def shingles(words: Ragged, width: int) -> Ragged:
     return Ragged.from_lengths(hashes[ranges(firsts, counts)], counts)
 
 
+def _read_blocks(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """At most eight bytes of each range as a number. ``data`` must end in eight spare bytes."""
+    eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    return eight_bytes_at[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+
+
 def _hash_ranges(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash eight bytes at a time. Each block is mixed with its distance from the range's end."""
-    eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
 
     def hash_blocks(positions: np.ndarray, remaining: np.ndarray) -> np.ndarray:
-        blocks = eight_bytes_at[positions] & _LOW_BYTES[np.minimum(remaining, 8)]
-        return mix(mix(blocks) + remaining.astype(np.uint64))
+        return mix(mix(_read_blocks(data, positions, remaining)) + remaining.astype(np.uint64))
 
     hashes, long = hash_blocks(starts, lengths), np.flatnonzero(lengths > 8)
     n_more = (lengths[long] - 1) // 8

@@ -10,10 +10,12 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from routeflow.llm.arrays import AT_PUNCTUATION, Ragged, fold_case, split_words
+from routeflow.llm.arrays import AT_PUNCTUATION, Ragged, fold_case, leading_bytes, mix, split_words
 
-# Words that agree in this many leading bytes count as forms of one another.
-STEM_BYTES = 6
+# Words that agree in one of these numbers of leading bytes may be forms of one another.
+STEM_BYTES = range(4, 9)
+# A long text holds almost any stem by chance, so one counts only if it begins one word in so many.
+WORDS_PER_STEM = 200
 # Bounds the table of vote patterns that the label model is fitted to.
 MAX_VOTERS = 18
 
@@ -57,10 +59,21 @@ DEFAULT_VOTERS = (
 
 
 def term_sets(folded: pa.Array) -> Ragged:
-    """The different words and word stems of each text, as hashes."""
-    words, stems = (split_words(folded, AT_PUNCTUATION, n).hashes for n in (None, STEM_BYTES))
-    both = np.column_stack([words.values, stems.values]).ravel().view(np.int64)
-    return Ragged(both, 2 * words.bounds).as_sets()
+    """The different words of each text and the stems that are frequent in it, as hashes."""
+    words = split_words(folded, AT_PUNCTUATION)
+    whole, heads = words.hashes.as_sets(), leading_bytes(folded, words).sorted()
+    terms, owners = [whole.values], [whole.owners]
+    for n_bytes in STEM_BYTES:
+        stems = heads.holding(heads.values >> 8 * (8 - n_bytes))
+        firsts = np.flatnonzero(stems.starts_run())
+        counts, own = np.diff(firsts, append=len(heads.values)), heads.owners[firsts]
+        is_long_enough = stems.values[firsts] & 0xFF > 0
+        counted = is_long_enough & (counts * WORDS_PER_STEM >= heads.lengths[own])
+        terms.append(mix(stems.values[firsts[counted]]))
+        owners.append(own[counted])
+    terms, owners = np.concatenate(terms).view(np.int64), np.concatenate(owners)
+    order = np.argsort(owners, kind="stable")
+    return Ragged.from_owners(terms[order], owners[order], len(folded))
 
 
 class Ballot:

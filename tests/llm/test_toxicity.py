@@ -1,14 +1,17 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from routeflow.llm.arrays import fold_case
 from routeflow.llm.label_model import LabelModel
 from routeflow.llm.toxicity import ToxicityClassifier, document_toxicity_scores
-from routeflow.llm.toxicity_voters import DEFAULT_VOTERS, Ballot
+from routeflow.llm.toxicity_voters import DEFAULT_VOTERS, STEM_BYTES, Ballot, term_sets
 from tests.llm.support import by_id, column, documents, labels, on_odd_rows, prose, sample_rows
 
 
@@ -31,6 +34,7 @@ def test_the_label_model_recovers_accuracies_and_dependencies_without_labels():
     assert echoed == pytest.approx(alone, abs=0.03)
 
 
+# The insults and threats in this file are made up for the tests.
 @pytest.mark.parametrize(
     "text, names",
     [
@@ -45,6 +49,20 @@ def test_voters_fire_on_whole_words_in_any_case(text, names):
     assert {voter.name for bit, voter in enumerate(DEFAULT_VOTERS) if votes >> bit & 1} == names
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("aaaab é", max_size=40), min_size=2, max_size=2), st.integers(0, 450))
+def test_terms_are_the_words_and_the_frequent_stems(texts, n_fillers):
+    def spelled_out(text):
+        words = text.encode().split()
+        stems = Counter(word[:n] for word in words for n in STEM_BYTES if len(word) >= n)
+        return {*words, *(("stem", stem) for stem, n in stems.items() if 200 * n >= len(words))}
+
+    texts = [texts[0] + " x" * n_fillers, texts[1]]
+    found, (first, second) = term_sets(pa.array(texts)), map(spelled_out, texts)
+    assert found.lengths.tolist() == [len(first), len(second)]
+    assert len(np.intersect1d(found[0], found[1])) == len(first & second)
+
+
 def abusive_corpus(insults):
     """Every tenth text has three of ``insults`` and two invented ones that no lexicon knows."""
     rng, texts = random.Random(4), [prose(n, 40) for n in range(500)]
@@ -68,6 +86,15 @@ def test_labels_teach_abuse_that_no_given_voter_knows(spark):
     assert [n for n, score in enumerate(scores) if score >= 0.3] == list(range(0, 500, 10))
 
 
+def test_unseen_forms_of_a_short_stem_are_found_unless_they_are_stray(spark):
+    texts = [prose(n, 40) + f" brak{n}a brak{n}b" * (n % 10 == 0) for n in range(500)]
+    known = labels(spark, ((n, int(n % 10 == 0)) for n in range(500)))
+    classifier = ToxicityClassifier.fit(documents(spark, texts), known)
+    unseen = documents(spark, [prose("a", 40) + " brakzy brakyz", prose("b", 4000) + " brakzy"])
+    dense, stray = column(classifier.score(unseen), "score")
+    assert dense > 0.5 and stray < 0.1
+
+
 def test_many_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
     texts = [*abusive_corpus(["idiot", "scum", "vile"]), *["lovely garden roses idiot scum"] * 100]
     known = labels(spark, ((n, int(n % 10 == 0 or n >= 500)) for n in range(600)))
