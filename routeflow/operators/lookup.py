@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from routeflow.session import shuffle_partitions
-from routeflow.storage import materialize_measured
+from routeflow.storage import materialize, materialize_measured
 
 # Session setting: the largest table, in uncompressed bytes, that is sent to every executor.
 BROADCAST_LIMIT = "spark.routeflow.broadcastBytes"
 _DEFAULT_LIMIT = 10 * 2**20
 _ROW_OVERHEAD = 32
+# The 64-bit words in a Bloom filter. They bound its broadcast, however many keys it holds.
+_FILTER_WORDS = 2**18
 
 
 class Lookup:
@@ -56,6 +58,29 @@ class Lookup:
         table = table.join(hot, on, "left").withColumn("_salt", F.explode(every_salt))
         return salted.join(table, [*on, "_salt"], how).drop("_salt", "_is_hot")
 
+    def pick(self, rows: DataFrame, on: list[str]) -> DataFrame:
+        """An inner join for wide rows of which few match, such as texts picked by their ids.
+
+        If the table is too large to broadcast, a Bloom filter of its keys first drops most other
+        rows where they lie: 99% of them for a million keys, and ever fewer beyond that.
+        """
+        hash_alike = rows.select(*on).dtypes == self.table.select(*on).dtypes
+        if self._n_bytes > self._limit and hash_alike:
+            rows = _possible_matches(rows, self.table, on)
+        return self.join(rows, on)
+
+
+def _possible_matches(rows: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
+    """Each key of the table sets three bits in one word. A row stays if it finds all of its own."""
+    hashed = F.xxhash64(*on)
+    word, bits = F.pmod(hashed, F.lit(_FILTER_WORDS)), F.lit(0)
+    for shift in (40, 46, 52):
+        position = F.shiftright(hashed, shift).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), position))
+    words = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_found = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(materialize(words, "filter")), is_found, "left_semi")
+
 
 def _total_bytes(table: DataFrame) -> Column:
     size = F.lit(_ROW_OVERHEAD + 8 * len(table.columns)).cast("long")

@@ -41,6 +41,22 @@ def test_a_large_lookup_spreads_a_hot_key_over_the_tasks(spark, hot_key):
         assert max(bag(joined, F.spark_partition_id()).values()) < 48_000 / 5
 
 
+@pytest.mark.parametrize("kind, most_shuffled", [("bigint", 1100), ("int", 50_000)])
+def test_picking_shuffles_little_more_than_the_matches(spark, monkeypatch, kind, most_shuffled):
+    n_shuffled, join = [], Lookup.join
+
+    def count_and_join(lookup, rows, on):
+        n_shuffled.append(rows.count())
+        return join(lookup, rows, on)
+
+    monkeypatch.setattr(Lookup, "join", count_and_join)
+    rows = spark.range(-25_000, 25_000).selectExpr("nullif(id, 50) AS key", "string(id) AS text")
+    table = spark.range(-25_000, 75_000, 50).selectExpr(f"{kind}(nullif(id, 100)) AS key", "id")
+    with configured(spark, {BROADCAST_LIMIT: 1000}):
+        assert bag(Lookup(table).pick(rows, ["key"])) == bag(rows.join(table, "key"))
+    assert n_shuffled[0] <= most_shuffled
+
+
 @pytest.mark.parametrize("cut_share", [0, 0.2, 1])
 def test_runs_are_the_same_wherever_the_cuts_fall(spark, cut_share):
     rng = random.Random(1)
