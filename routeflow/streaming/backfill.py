@@ -14,13 +14,15 @@ from routeflow.sources.text_files import SMALL_FILES, numbered
 from routeflow.streaming.job import Batch, StreamJob
 
 _ORIGIN = "file_path string, line_no bigint, window_start timestamp"
+_ROUTED = f"{_ORIGIN}, branch string, out_value string"
 
 
 class ArchiveBackfill(StreamJob):
     """Routes the lines of ``stream_text_files``, each as a message that arrived at ``written_at``.
 
-    Empty lines are numbered but skipped. Bad lines go to ``quarantine``, and ``routed`` says where
-    each good one went. The checkpoint remembers the dumps, so a rerun takes only new ones.
+    Empty lines are numbered but skipped. Bad lines go to ``quarantine``. The checkpoint remembers
+    the dumps, so a rerun takes only new ones. Text lines do not say where they came from. With
+    ``trace`` the table ``routed`` does, at the price of writing every good line twice.
     """
 
     scan_settings = SMALL_FILES
@@ -31,13 +33,13 @@ class ArchiveBackfill(StreamJob):
         folder: str,
         settings: RouteSettings = DEFAULT_SETTINGS,
         files: WindowFiles | BranchFiles | None = None,
+        *,
+        trace: bool = False,
     ):
         super().__init__(spark, f"{folder}/checkpoint/backfill-{settings.job}")
         self._settings = settings
         self.files = files or WindowFiles(spark, f"{folder}/files")
-        self.routed = AppendTable(
-            spark, f"{folder}/backfilled_lines", f"{_ORIGIN}, branch string, out_value string"
-        )
+        self.routed = AppendTable(spark, f"{folder}/backfilled_lines", _ROUTED) if trace else None
         self.quarantine = AppendTable(
             spark, f"{folder}/quarantined_lines", f"{_ORIGIN}, msg_value string, reason string"
         )
@@ -50,13 +52,16 @@ class ArchiveBackfill(StreamJob):
         with numbered(decode_messages(rows, settings)) as decoded:
             lines = as_window_lines(branch_records(decoded, settings), settings)
             self.files.append(lines, batch.label, settings.files_per_window)
-            self.routed.append(lines, batch.label)
+            if self.routed:
+                self.routed.append(lines, batch.label)
             bad_lines = rejected(decoded).where("msg_value != ''")
             bad_lines = with_fixed_window(bad_lines, length=settings.window)
             self.quarantine.append(bad_lines, batch.label)
 
     def outcomes(self) -> DataFrame:
         """Every line so far with its branch, or the reason why it was set aside."""
+        if not self.routed:
+            raise ValueError("only a backfill with trace=True knows where each line went")
         origin = ("file_path", "line_no")
         good = self.routed.read().selectExpr(
             *origin, "branch AS outcome", "window_start", "out_value"

@@ -176,6 +176,7 @@ def test_side_jobs_share_a_deployments_folder(spark, folder, routeflow, inbox, t
     registry = RegistryUpdater(spark, folder).read()
     assert bag(registry, "uid", "age") == {("a", 24): 1, ("b", None): 1}
     assert [path.split("/")[0] for path in text_files(f"{folder}/files")] == ["filter"]
+    assert not list(tmp_path.rglob("backfilled_lines"))
 
 
 @pytest.mark.parametrize(("options", "tags"), [([], ["all"]), (["--fan-out"], ["all", "adult"])])
