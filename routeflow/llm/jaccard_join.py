@@ -116,7 +116,7 @@ class JaccardJoin:
         needed = self._postings.select("entry.set_id").distinct()
         ids = Lookup(self._classes.join(needed, "set_id", "left_semi").select("doc_id"))
         schema = "set_id binary, shingles array<bigint>"
-        sets = with_computed(ids.join(texts, ["doc_id"]), compute, schema, F.col("text"))
+        sets = with_computed(ids.pick(texts, ["doc_id"]), compute, schema, F.col("text"))
         once = sets.groupBy("set_id").agg(F.min("doc_id"), F.any_value("shingles"))
         return materialize(once.toDF("set_id", "doc_id", "shingles"), "sets")
 

@@ -100,9 +100,9 @@ def _one_per_family(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def _learned_lexicons(texts: DataFrame, labels: Lookup, max_terms: int) -> list[Voter]:
-    labelled = labels.join(texts, ["doc_id"])
+    labelled = labels.pick(texts, ["doc_id"])
     labelled = with_computed(labelled, lambda t: [_families(t)], "family bigint", F.col("text"))
-    terms = _telling_terms(Lookup(_one_per_family(labelled)).join(texts, ["doc_id"]), max_terms)
+    terms = _telling_terms(Lookup(_one_per_family(labelled)).pick(texts, ["doc_id"]), max_terms)
     lexicons = (terms[first::N_LEARNED_LEXICONS].tolist() for first in range(N_LEARNED_LEXICONS))
     return [Voter(f"learned {n}", tuple(own)) for n, own in enumerate(lexicons, 1) if own]
 

@@ -79,7 +79,7 @@ def test_the_classifier_reaches_beyond_the_voters_without_any_label(spark):
     assert toxic > 0.5 and clean < 0.1
 
 
-def test_labels_teach_abuse_that_no_given_voter_knows(spark):
+def test_labels_teach_abuse_that_no_given_voter_knows(spark, either_join):
     docs = documents(spark, abusive_corpus(["brak", "snorv", "quilb", "druz"]))
     known = labels(spark, ((n, int(n % 10 == 0)) for n in range(200)))
     scores = column(ToxicityClassifier.fit(docs, known).score(docs), "score")
