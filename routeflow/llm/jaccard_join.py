@@ -59,8 +59,19 @@ class JaccardJoin:
         ``right_id``, ``n_shared`` and ``similarity``. Prefer ``components`` if that is all you
         need, since a large group of near copies has quadratically many links.
         """
-        apart = self._postings.withColumns({"hub": F.col("entry.set_id"), "settled": F.lit(False)})
-        return self._verify(self._candidates(apart)).drop("a", "b")
+        return self._all_links().drop("a", "b")
+
+    def link_counts(self) -> DataFrame:
+        """For each row: ``doc_id``, and as ``n_links`` the number of other rows that it is linked
+        to directly. Copies are counted, not paired, so this costs about as much as ``pairs``.
+        """
+        rows = self._rows.selectExpr("doc_id", "if(doc_id IS NULL, NULL, set_id) AS set_id")
+        copies = Lookup(rows.dropna().groupBy("set_id").agg(F.count("*").alias("n")))
+        ends = self._all_links().selectExpr("stack(2, a, b, b, a) AS (own, set_id)")
+        across = copies.join(materialize(ends, "links"), ["set_id"]).select("own", "n")
+        links = copies.table.selectExpr("set_id", "n - 1 AS n").union(across)
+        totals = Lookup(links.groupBy("set_id").agg(F.sum("n").alias("n")))
+        return totals.join(rows, ["set_id"], "left").selectExpr("doc_id", "nvl(n, 0) AS n_links")
 
     def components(self) -> DataFrame:
         """For each row: ``doc_id``, ``n_shingles``, and as ``component_id`` the smallest id that
@@ -85,6 +96,10 @@ class JaccardJoin:
         firsts = Lookup(sets.groupBy("group").agg(F.min("doc_id").alias("doc_id")))
         return self._per_row(firsts.join(sets.drop("doc_id"), ["group"]), "component_id")
 
+    def _all_links(self) -> DataFrame:
+        apart = self._postings.withColumns({"hub": F.col("entry.set_id"), "settled": F.lit(False)})
+        return self._verify(self._candidates(apart))
+
     def _per_row(self, ids_by_set: DataFrame, name: str) -> DataFrame:
         ids = Lookup(ids_by_set.select("set_id", F.col("doc_id").alias(name)))
         rows = ids.join(self._rows.select("doc_id", "size", "set_id"), ["set_id"], "left")

@@ -65,6 +65,8 @@ def test_links_and_groups_are_those_of_comparing_all_pairs(spark, monkeypatch, w
     members = [(i, len(own), firsts[i] if own else i) for i, own in enumerate(sets)]
     assert bag(join.members()) == Counter(members)
     assert column(join.components(), "component_id") == smallest_reachable(len(sets), links)
+    degrees = Counter(end for link in links for end in link[:2])
+    assert column(join.link_counts(), "n_links") == [degrees[i] for i in range(len(sets))]
 
 
 @pytest.mark.parametrize("n_originals", [500, 0])
@@ -107,6 +109,13 @@ def test_texts_without_words_are_linked_to_nothing_and_no_rows_give_none(spark):
     assert JaccardJoin(documents(spark, [])).components().count() == 0
 
 
+def test_repeated_rows_count_as_links_but_null_ids_and_blank_texts_do_not(spark):
+    docs = documents(spark, ["x", "x", "X", "x", "", "", None], ids=[1, 1, 2, None, 3, 3, 4])
+    expected = [(1, 2), (1, 2), (2, 2), (None, 0), (3, 0), (3, 0), (4, 0)]
+    assert bag(JaccardJoin(docs).link_counts()) == Counter(expected)
+    assert JaccardJoin(documents(spark, [])).link_counts().count() == 0
+
+
 def test_sample_documents_are_grouped_as_by_the_statement(spark, sample_tables):
     result = similar_document_groups(spark, sample_tables)
     assert_matches_statement(result, SIMILAR_GROUPS_SQL, sample_tables)
