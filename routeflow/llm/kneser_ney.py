@@ -1,18 +1,20 @@
-"""Interpolated Kneser-Ney character models: estimated in Spark, kept in sorted hash arrays.
+"""Interpolated Kneser-Ney character models: estimated in Spark and stored whole as a table.
 
+The commonest contexts are also held in sorted hash arrays, so that most grams need no join.
 See Chen and Goodman, "An empirical study of smoothing techniques for language modeling" (1998).
 """
 
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cache, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routeflow.llm.arrays import N_CODE_POINTS, SPACE, Ragged, code_points, factorize, mix
@@ -30,8 +32,7 @@ class SortedTable:
     @classmethod
     def of(cls, values: pd.Series, order: int) -> SortedTable:
         """From values that are indexed by strings of at most ``order`` characters."""
-        codes = values.index.to_numpy(f"<U{order}").view("<i4").reshape(-1, order)
-        hashes = _hash_grams(codes)
+        hashes = _hash_strings(values.index, order)
         ascending = np.argsort(hashes)
         return cls(hashes[ascending], values.to_numpy()[ascending])
 
@@ -47,6 +48,12 @@ class CharacterModel:
     shares: SortedTable
     leftovers: SortedTable
 
+    @classmethod
+    def of(cls, entries: pd.DataFrame, order: int) -> CharacterModel:
+        shares = entries.set_index("gram")["share"]
+        leftovers = (1 - entries.groupby("context")["share"].sum()).clip(lower=1e-15)
+        return cls(SortedTable.of(shares, order), SortedTable.of(leftovers, order))
+
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """The chance of the last code point of each row after the others."""
         chances = np.full(len(grams), 1 / N_LETTERS)
@@ -56,6 +63,54 @@ class CharacterModel:
         return chances
 
 
+@dataclass(frozen=True)
+class HeldModels:
+    """The part of the models that every executor has in memory.
+
+    ``contexts`` are the sorted hashes of the longest contexts that are held in full, with all the
+    shorter ones that they end in. It is None if the models are held whole.
+    """
+
+    order: int
+    languages: list[str]
+    models: dict[str, CharacterModel]
+    contexts: np.ndarray | None
+
+    @classmethod
+    def of(cls, entries: DataFrame, order: int, max_grams: int) -> HeldModels:
+        """At most ``max_grams`` entries of ``estimate_models``, context by context."""
+        # A context occurs at least as often as any that ends in it, so it comes before those.
+        by_use = F.desc("n_uses"), F.length("context"), "context", "lang", F.desc("share"), "gram"
+        first = entries.orderBy(*by_use).limit(max_grams + 1).drop("n_uses").toArrow().to_pandas()
+        held = first.iloc[:max_grams]
+        models = {lang: CharacterModel.of(own, order) for lang, own in held.groupby("lang")}
+        if len(first) <= max_grams:
+            return cls(order, list(models), models, None)
+
+        languages = sorted(entries.select("lang").distinct().toArrow()["lang"].to_pylist())
+        complete = set(held["context"]) - {first["context"].iloc[-1]}
+        longest = [context for context in complete if len(context) == order - 1]
+        return cls(order, languages, models, np.sort(_hash_strings(longest, order)))
+
+    @property
+    def is_whole(self) -> bool:
+        return self.contexts is None
+
+    def covers(self, grams: np.ndarray) -> np.ndarray:
+        """Whether all that the chance of each gram depends on is held, in every language."""
+        if self.is_whole or not len(self.contexts):
+            return np.full(len(grams), self.is_whole)
+        hashes = _hash_grams(grams[:, :-1])
+        return self.contexts[np.searchsorted(self.contexts[:-1], hashes)] == hashes
+
+    def bits(self, grams: np.ndarray, lang: str) -> np.ndarray:
+        """The cost of each gram that is covered. The others get 0, and need ``stored_bits``."""
+        bits, covered = np.zeros(len(grams)), self.covers(grams)
+        if covered.any():
+            bits[covered] = -np.log2(self.models[lang].probabilities(grams[covered]))
+        return bits
+
+
 def character_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, Ragged]:
     """The different grams as rows of code points, and each text as a sequence of their numbers.
 
@@ -75,38 +130,76 @@ def character_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, Ragged]:
     return windows[starts[examples]], Ragged.from_lengths(numbers, codes.sums(ends_gram[order:]))
 
 
-def estimate_models(counts: DataFrame, order: int, max_grams: int) -> dict[str, CharacterModel]:
-    """A model for each ``lang`` from the counts ``n`` of its ``gram``s of full order.
+def estimate_models(counts: DataFrame, order: int) -> DataFrame:
+    """Every entry of each ``lang``'s model, from the counts ``n`` of its ``gram``s of full order.
 
-    All counts enter the estimates. Only the ``max_grams`` entries that matter most within their
-    language are stored, and the share of any other goes to the shorter context.
+    An entry has a ``gram`` of any length and its discounted ``share``. Of its ``context`` it has
+    the ``leftover`` for the next shorter one, and the ``n_uses`` in all languages together.
     """
-    levels = [counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))]
+    keys, n_seen = ("lang", "gram"), F.sum("n_seen").alias("n_seen")
+    levels = [counts.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("n").alias("n_seen"))]
     for _ in range(order - 1):
         # A shorter gram counts the different characters that precede it.
-        suffixes = levels[-1].select("lang", F.substring("gram", 2, order).alias("gram"))
-        levels.append(suffixes.groupBy("lang", "gram").agg(F.count("*").alias("n")))
-    grams = reduce(DataFrame.union, levels).selectExpr(
-        "*", "length(gram) AS size", "left(gram, length(gram) - 1) AS context"
-    )
-    total = F.sum("n").over(Window.partitionBy("lang", "context"))
-    grams = materialize(grams.withColumn("total", total), "grams")
+        suffixes = levels[-1].withColumn("gram", _suffix())
+        levels.append(suffixes.groupBy(*keys).agg(F.count("*").alias("n"), n_seen))
+    grams = reduce(DataFrame.union, levels)
+    grams = grams.withColumns({"size": F.length("gram"), "context": _context()})
+    grams = grams.withColumn("n_uses", F.sum("n_seen").over(Window.partitionBy("context")))
+    rivals = Window.partitionBy("context", "lang")
+    totals = {"total": F.sum("n").over(rivals), "n_rivals": F.count("*").over(rivals)}
+    grams = materialize(grams.withColumns(totals).drop("n_seen"), "grams")
 
     once, twice = (F.count_if(F.col("n") == n) + 1 for n in (1, 2))
-    by_level = grams.groupBy("lang", "size").agg(
-        (once / (once + 2 * twice)).alias("discount"), F.sum("n").alias("level_total")
-    )
-    entries = grams.join(materialize(by_level, "discounts"), ["lang", "size"]).selectExpr(
-        "lang", "gram", "context", "(n - discount) / total AS share", "n / level_total AS weight"
+    by_level = grams.groupBy("lang", "size").agg((once / (once + 2 * twice)).alias("discount"))
+    return grams.join(materialize(by_level, "discounts"), ["lang", "size"]).selectExpr(
+        *keys,
+        "context",
+        "(n - discount) / total AS share",
+        "n_rivals * discount / total AS leftover",
+        "n_uses",
     )
-    entries = entries.orderBy(F.desc("weight"), "lang", "gram").limit(max_grams).drop("weight")
-    return {
-        lang: CharacterModel(
-            SortedTable.of(own.set_index("gram")["share"], order),
-            SortedTable.of((1 - own.groupby("context")["share"].sum()).clip(lower=1e-15), order),
-        )
-        for lang, own in entries.toArrow().to_pandas().groupby("lang")
-    }
+
+
+def stored_bits(grams: DataFrame, entries: DataFrame, held: HeldModels) -> DataFrame:
+    """Each different ``gram`` with its cost in each language as ``bits``, by joins to ``entries``.
+
+    The chances are built up over the different suffixes of each length, so no key of a join has
+    more rows than there are letters.
+    """
+    levels = [materialize(grams.select("gram").distinct(), "grams")]
+    for _ in range(held.order - 1):
+        levels.append(levels[-1].select(_suffix().alias("gram")).distinct())
+    entries = materialize(entries, "entries")
+    shares = entries.select("lang", "gram", "share")
+    leftovers = materialize(entries.select("lang", "context", "leftover").distinct(), "contexts")
+
+    language, shorter = F.posexplode(F.lit(held.languages)).alias("place", "lang"), None
+    chance = F.expr("lower * coalesce(leftover, 1) + coalesce(share, 0)").alias("chance")
+    for level in reversed(levels):
+        level = level.select("*", _suffix().alias("suffix"), _context().alias("context"), language)
+        if shorter is None:
+            level = level.withColumn("lower", F.lit(1 / N_LETTERS))
+        else:
+            level = level.join(shorter, ["lang", "suffix"])
+        # These tables are far larger in memory than on disk, and must not be broadcast.
+        level = level.join(leftovers.hint("merge"), ["lang", "context"], "left")
+        level = level.join(shares.hint("merge"), ["lang", "gram"], "left")
+        chances = level.select("lang", "place", "gram", chance)
+        shorter = chances.selectExpr("lang", "gram AS suffix", "chance AS lower")
+    costs = F.collect_list(F.struct("place", (-F.log2("chance")).alias("bits")))
+    return chances.groupBy("gram").agg(F.sort_array(costs)["bits"].alias("bits"))
+
+
+def _suffix() -> Column:
+    return F.expr("substring(gram, 2)")
+
+
+def _context() -> Column:
+    return F.expr("left(gram, length(gram) - 1)")
+
+
+def _hash_strings(strings: Collection[str], order: int) -> np.ndarray:
+    return _hash_grams(np.array(strings, f"<U{order}").view("<i4").reshape(-1, order))
 
 
 def _hash_grams(codes: np.ndarray) -> np.ndarray:

@@ -3,17 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeflow.llm.batches import map_batches, slices, whole_text, with_computed
-from routeflow.llm.kneser_ney import CharacterModel, character_grams, estimate_models
+from routeflow.llm.batches import map_batches, slices, unused_name, whole_text, with_computed
+from routeflow.llm.kneser_ney import (
+    CharacterModel,
+    HeldModels,
+    character_grams,
+    estimate_models,
+    stored_bits,
+)
 from routeflow.llm.tables import in_fold, read_corpus_table
+from routeflow.operators.lookup import Lookup
 from routeflow.storage import materialize
 
 UNDETERMINED = "und"
@@ -27,28 +35,47 @@ _IDENTIFIED = "lang_pred string, score double, entropy double, fit double, rejec
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """``n_worse[language, length class, step]`` counts the calibration texts whose cross-entropy
-    under their own language reached that step.
+    under their own language reached that step. ``entries`` is the table of the whole models, or
+    None if they are ``held`` whole in memory.
     """
 
-    order: int
-    models: dict[str, CharacterModel]
+    held: HeldModels
+    entries: DataFrame | None
     n_worse: np.ndarray
 
+    @property
+    def order(self) -> int:
+        return self.held.order
+
+    @property
+    def models(self) -> dict[str, CharacterModel]:
+        """What is held in memory of each language's model."""
+        return self.held.models
+
     @classmethod
     def fit(cls, docs: DataFrame, order: int = 4, max_grams: int = 1_000_000) -> LanguageIdentifier:
         """Learn from every ``text`` of ``docs`` that has a ``lang`` and a letter.
 
-        Repeated rows count as often as they occur. The models hold at most ``max_grams`` entries
-        together. For calibration the texts are split in two, copies staying together, and each is
+        Repeated rows count as often as they occur. At most ``max_grams`` entries are held in
+        memory, and grams that need others are scored by joins, so it decides the cost and not the
+        result. For calibration the texts are split in two, copies staying together, and each is
         scored by the models of the other half.
         """
         known = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
         known = known.withColumn("half", F.pmod(F.hash("text"), F.lit(2)))
         counts = materialize(_gram_counts(known, order), "grams")
-        models = estimate_models(counts, order, max_grams)
-        judges = [estimate_models(counts.where(f"half != {n}"), order, max_grams) for n in (0, 1)]
-        n_texts = _entropy_histogram(known, judges, list(models), order)
-        return cls(order, models, np.cumsum(n_texts[..., ::-1], axis=-1)[..., ::-1])
+        entries = estimate_models(counts, order)
+        held = HeldModels.of(entries, order, max_grams)
+
+        judges, rare = [], []
+        for half in (0, 1):
+            others = estimate_models(counts.where(F.col("half") != half), order)
+            judges.append(HeldModels.of(others, order, max_grams))
+            if not judges[half].is_whole:
+                rare.append(_rare_bits(known.where(F.col("half") == half), others, judges[half]))
+        n_texts = _entropy_histogram(_with_rare_bits(known, "rare", rare), judges, held.languages)
+        n_worse = np.cumsum(n_texts[..., ::-1], axis=-1)[..., ::-1]
+        return cls(held, None if held.is_whole else entries, n_worse)
 
     def identify(self, docs: DataFrame, false_rejections: float = 0.01) -> DataFrame:
         """Add the language of lowest cross-entropy as ``lang_pred``; the first by name if tied.
@@ -59,19 +86,23 @@ class LanguageIdentifier:
         which thus bounds the share of genuine texts that are. A null text, one without a letter,
         and any text if nothing was learned, is ``und`` and rejected, with a score and fit of 0.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
+        shared = docs.sparkSession.sparkContext.broadcast(replace(self, entries=None))
 
-        def compute(texts: pa.Array) -> tuple:
-            languages, scores, entropies, fits = shared.value._identify(texts)
+        def compute(texts: pa.Array, rare_bits: pa.Array) -> tuple:
+            languages, scores, entropies, fits = shared.value._identify(texts, rare_bits)
             return languages, scores, entropies, fits, fits <= false_rejections
 
-        return with_computed(docs, compute, _IDENTIFIED, whole_text())
+        rare = [] if self.held.is_whole else [_rare_bits(docs, self.entries, self.held)]
+        name = unused_name()
+        docs = _with_rare_bits(docs, name, rare)
+        return with_computed(docs, compute, _IDENTIFIED, whole_text(), F.col(name)).drop(name)
 
-    def _identify(self, texts: pa.Array) -> tuple:
-        if not self.models:
+    def _identify(self, texts: pa.Array, rare_bits: pa.Array) -> tuple:
+        names = self.held.languages
+        if not names:
             zeros = np.zeros(len(texts))
             return [UNDETERMINED] * len(texts), zeros, pa.nulls(len(texts)), zeros
-        entropies, lengths = _cross_entropies(texts, self.models, self.order)
+        entropies, lengths = _cross_entropies(texts, rare_bits, self.held, names)
         best, least = entropies.argmin(axis=0), entropies.min(axis=0)
         # Grams overlap, so about one in ``order`` is a fresh piece of evidence.
         scores = 1 / np.exp2((least - entropies) * lengths / self.order).sum(axis=0)
@@ -79,42 +110,79 @@ class LanguageIdentifier:
         fits = (1 + self.n_worse[best, classes, steps]) / (1 + self.n_worse[best, classes, 0])
 
         has_letter = np.asarray(pc.match_substring_regex(texts, r"\pL")) & (lengths > 0)
-        languages = np.where(has_letter, np.array(list(self.models), object)[best], UNDETERMINED)
+        languages = np.where(has_letter, np.array(names, object)[best], UNDETERMINED)
         return languages, scores * has_letter, pa.array(least, mask=~has_letter), fits * has_letter
 
 
-def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, pa.Array]]:
-    """Slices of texts that agree in ``lang`` and ``half``."""
+def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, pa.RecordBatch]]:
+    """Slices of rows that agree in ``lang`` and ``half``."""
     for batch in batches:
         keys = batch.select(["lang", "half"]).to_pandas()
         for (lang, half), rows in keys.groupby(["lang", "half"]).indices.items():
-            texts = batch["text"].take(rows)
-            yield from ((lang, half, texts[part]) for part in slices(texts))
+            own = batch.take(rows)
+            yield from ((lang, half, own[part]) for part in slices(own["text"]))
+
+
+def _spelled(grams: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(grams).view(f"<U{grams.shape[1]}").ravel()
 
 
 def _gram_counts(known: DataFrame, order: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for lang, half, texts in _by_language(batches):
-            grams, numbers = character_grams(texts, order)
+        for lang, half, rows in _by_language(batches):
+            grams, numbers = character_grams(rows["text"], order)
             keys = pa.repeat(lang, len(grams)), pa.repeat(half, len(grams))
-            strings = np.ascontiguousarray(grams).view(f"<U{order}").ravel()
-            yield *keys, strings, np.bincount(numbers.values)
+            yield *keys, _spelled(grams), np.bincount(numbers.values)
 
     counts = map_batches(known, count, "lang string, half int, gram string, n bigint")
     return counts.groupBy("lang", "half", "gram").agg(F.sum("n").alias("n"))
 
 
+def _digest() -> Column:
+    return F.unhex(F.sha2(whole_text(), 256))
+
+
+def _rare_bits(docs: DataFrame, entries: DataFrame, held: HeldModels) -> DataFrame:
+    """By each text's ``digest``, the ``bits`` per language of its grams that are not covered."""
+    shared = docs.sparkSession.sparkContext.broadcast(held)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+            grams, numbers = character_grams(rows["text"], shared.value.order)
+            rare = numbers.where(~shared.value.covers(grams)[numbers.values])
+            spellings = pa.array(_spelled(grams).tolist(), pa.string())
+            yield rows["digest"], rare.to_arrow(spellings.take(rare.values))
+
+    texts = docs.select(_digest().alias("digest"), whole_text().alias("text"))
+    rare = map_batches(texts, find, "digest binary, grams array<string>").where("size(grams) > 0")
+    rare = materialize(rare.distinct(), "rare").select("digest", F.explode("grams").alias("gram"))
+    priced = Lookup(stored_bits(rare, entries, held)).join(rare, ["gram"])
+    # Decimals add up alike in any order, so reruns agree and ties between languages stay ties.
+    sums = (F.sum(F.col("bits")[n].cast("decimal(18, 14)")) for n in range(len(held.languages)))
+    return priced.groupBy("digest").agg(F.array(*sums).cast("array<double>").alias("bits"))
+
+
+def _with_rare_bits(docs: DataFrame, name: str, tables: list[DataFrame]) -> DataFrame:
+    """Add each text's row of those ``tables`` from ``_rare_bits``, or null if it has none."""
+    if not tables:
+        return docs.withColumn(name, F.lit(None).cast("array<double>"))
+    key = unused_name()
+    by_text = Lookup(reduce(DataFrame.union, tables).toDF(key, name))
+    return by_text.join(docs.withColumn(key, _digest()), [key], "left").drop(key)
+
+
 def _entropy_histogram(
-    known: DataFrame, judges: list[dict[str, CharacterModel]], languages: list[str], order: int
+    known: DataFrame, judges: list[HeldModels], languages: list[str]
 ) -> np.ndarray:
     """Each text is scored by its own language's model among the ``judges`` of its half."""
     shared = known.sparkSession.sparkContext.broadcast(judges)
     n_texts = np.zeros((len(languages), len(_LENGTH_CLASSES) + 1, _N_STEPS), np.int64)
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for lang, half, texts in _by_language(batches):
-            if judge := shared.value[half].get(lang):
-                (own,), lengths = _cross_entropies(texts, {lang: judge}, order)
+        for lang, half, rows in _by_language(batches):
+            judge = shared.value[half]
+            if lang in judge.languages:
+                (own,), lengths = _cross_entropies(rows["text"], rows["rare"], judge, [lang])
                 classes, steps = _cells(own[lengths > 0], lengths[lengths > 0])
                 yield np.full(len(steps), languages.index(lang)), classes, steps
 
@@ -125,12 +193,14 @@ def _entropy_histogram(
 
 
 def _cross_entropies(
-    texts: pa.Array, models: dict[str, CharacterModel], order: int
+    texts: pa.Array, rare_bits: pa.Array, held: HeldModels, languages: list[str]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Bits per character for each model and text, and the texts' lengths."""
-    grams, numbers = character_grams(texts, order)
-    costs = (-np.log2(model.probabilities(grams)) for model in models.values())
+    """Bits per character for each of ``languages`` and each text, and the texts' lengths."""
+    grams, numbers = character_grams(texts, held.order)
+    costs = (held.bits(grams, lang) for lang in languages)
     bits = np.array([numbers.sums(cost.take(numbers.values)) for cost in costs])
+    rare = np.asarray(rare_bits.flatten()).reshape(-1, len(held.languages)).T
+    bits[:, np.asarray(rare_bits.is_valid())] += rare[list(map(held.languages.index, languages))]
     return bits / np.maximum(numbers.lengths, 1), numbers.lengths
 
 

@@ -9,6 +9,7 @@ import pytest
 from routeflow.llm.kneser_ney import N_LETTERS
 from routeflow.llm.language_id import LanguageIdentifier, document_languages
 from tests.llm.support import by_id, column, documents, on_odd_rows, prose, sample_rows
+from tests.support import dicts
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +57,21 @@ def test_a_model_of_bounded_size_still_gives_a_distribution(spark):
         assert model.probabilities(grams).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("max_grams", [1, 150])
+def test_the_memory_bound_changes_no_result(spark, either_join, max_grams):
+    langs = ["aa", "bb"] * 20
+    texts = [prose(n, 30, lang) for n, lang in enumerate(langs)]
+    training = documents(spark, [*texts, texts[0], "да нет"], [*langs, "aa", "zz"])
+    unseen = ["да", "да", None, "12", *(prose(99, 30, lang) for lang in ("aa", "bb", "cc"))]
+    whole, bounded = (
+        dicts(LanguageIdentifier.fit(training, 3, bound).identify(documents(spark, unseen)))
+        for bound in (10_000, max_grams)
+    )
+    whole, bounded = (sorted(rows, key=lambda row: row["doc_id"]) for rows in (whole, bounded))
+    assert [row["lang_pred"] for row in bounded[:6]] == ["zz", "zz", "und", "und", "aa", "bb"]
+    assert bounded == [pytest.approx(row, rel=1e-9) for row in whole]
+
+
 def test_an_unknown_language_is_rejected_and_few_genuine_texts_are(spark, identifier):
     langs = random.Random(5).choices(["aa", "bb", "cc"], k=900)
     docs = documents(spark, [prose(-n - 0.5, 40, lang) for n, lang in enumerate(langs)], langs)

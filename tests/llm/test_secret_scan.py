@@ -4,6 +4,7 @@ import hashlib
 import re
 from functools import cache
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,7 +17,15 @@ from routeflow.llm.secret_scan import (
     mask_secrets,
     scan_secrets,
 )
-from tests.llm.support import by_id, column, documents, on_odd_rows, prose, sample_rows
+from tests.llm.support import (
+    by_id,
+    column,
+    document_table,
+    documents,
+    on_odd_rows,
+    prose,
+    sample_rows,
+)
 
 _WORDS = ["horse", "battery", "required", "summer"]
 _GUESSER = Guesser(_WORDS)
@@ -43,9 +52,9 @@ _IN_CONTEXT = {
 }
 
 
-def plain_spans(text):
+def plain_spans(text, whole_matches=False):
     spans = [
-        (found.start(group), number, kind, found.end(group))
+        (found.start(0 if whole_matches else group), number, kind, found.end(group))
         for number, (kind, pattern, group, least) in enumerate(_PLAIN)
         for found in re.finditer(pattern, text)
         if len(found[group]) >= least
@@ -120,11 +129,27 @@ def test_the_dictionary_holds_the_commonest_words(spark):
     assert learn_dictionary(documents(spark, [])) == []
 
 
+def test_whole_matches_are_listed_and_only_values_are_masked(spark, tmp_path):
+    spans_by_text = {
+        "🙂 API_KEY = 'abc123'": "assign:2:19",
+        "token=" + "0f" * 12: "assign:0:30,hex:6:30",
+        "AKIA" + "Z" * 16 + "TOKEN: abc123": "access:0:25,assign:20:33",
+        "secret=aaaaa": "",
+    }
+    pq.write_table(document_table(list(spans_by_text)), tmp_path / "documents.parquet")
+    found = by_id(document_secrets(spark, str(tmp_path)))
+    for doc_id, spans in enumerate(spans_by_text.values()):
+        assert found[doc_id]["spans"] == spans
+        assert found[doc_id]["base_sha256"] == hashlib.sha256(spans.encode()).hexdigest()
+    masked = column(scan_secrets(documents(spark, list(spans_by_text))), "masked_text")
+    assert masked[:2] == ["🙂 API_KEY = '[SECRET]'", "token=[SECRET]"]
+
+
 def test_sample_documents_get_the_spans_of_the_plain_patterns(spark, sample_tables):
     found = by_id(document_secrets(spark, sample_tables))
     assert sum(row["n_assign"] for row in found.values()) > 0
     for doc in sample_rows(sample_tables, "documents"):
-        row, spans = found[doc["doc_id"]], plain_spans(doc["text"])
+        row, spans = found[doc["doc_id"]], plain_spans(doc["text"], whole_matches=True)
         listed = [":".join(map(str, span)) for span in spans]
         assert row["base_sha256"] == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row["spans"].split(","))
