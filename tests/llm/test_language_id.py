@@ -69,7 +69,10 @@ def test_the_memory_bound_changes_no_result(spark, either_join, max_grams):
     )
     whole, bounded = (sorted(rows, key=lambda row: row["doc_id"]) for rows in (whole, bounded))
     assert [row["lang_pred"] for row in bounded[:6]] == ["zz", "zz", "und", "und", "aa", "bb"]
-    assert bounded == [pytest.approx(row, rel=1e-9) for row in whole]
+    assert bounded == [
+        {name: pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for name, v in row.items()}
+        for row in whole
+    ]
 
 
 def test_an_unknown_language_is_rejected_and_few_genuine_texts_are(spark, identifier):
