@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from routeflow.operators.flat_map import RecordFunction, apply_per_record, emitted, failures
-from routeflow.session import cached
 from routeflow.sources.tables import read_table
-from routeflow.storage import scratch_folder, store
+from routeflow.storage import scratch_folder, spooled, store
 
 ADDRESS_PIECES = StructType().add("uid", "string").add("piece_no", "integer").add("piece", "string")
 
@@ -19,7 +18,7 @@ def flat_map_to_tables(
     records: DataFrame, function: RecordFunction, schema: StructType, folder: str
 ) -> tuple[DataFrame, DataFrame]:
     """Write what ``function`` emits to ``rows``, and the records it fails on to ``failures``."""
-    with cached(apply_per_record(records, function, schema)) as outcomes:
+    with spooled(apply_per_record(records, function, schema), f"{folder}/_staging") as outcomes:
         rows = store(emitted(outcomes), f"{folder}/rows")
         return rows, store(failures(outcomes), f"{folder}/failures")
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
@@ -157,6 +158,20 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return store(rows, scratch_folder(rows.sparkSession, label))
 
 
+@contextmanager
+def spooled(rows: DataFrame, under: str) -> Iterator[DataFrame]:
+    """Compute ``rows`` once into a new folder, which is removed when the block ends.
+
+    Unlike a cache, which holds each partition as one block, the files are compressed and are read
+    by column and in splits, however much a task has written.
+    """
+    folder = scratch_folder(rows.sparkSession, "spool", under)
+    try:
+        yield store(rows, folder)
+    finally:
+        FileSystem(rows.sparkSession, folder).delete(folder)
+
+
 def materialize_measured(
     rows: DataFrame, label: str, *measures: Column, under: str | None = None
 ) -> tuple[DataFrame, *tuple[int, ...]]:

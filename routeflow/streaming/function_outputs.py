@@ -17,10 +17,9 @@ from routeflow.operators.records import accepted, rejected
 from routeflow.operators.routing import EVEN, ODD
 from routeflow.plans.addresses import address_splitter
 from routeflow.schemas import ARRIVAL_ORDER, PERSON, POSITION
-from routeflow.session import cached
 from routeflow.sinks.tables import AppendTable, Quarantine
 from routeflow.sources.tables import stream_messages
-from routeflow.storage import scratch_folder
+from routeflow.storage import scratch_folder, spooled
 from routeflow.streaming.job import Batch, StreamJob
 
 Person = dict[str, Any]
@@ -41,6 +40,9 @@ class FunctionRouter(StreamJob):
     If the function raises, or emits a tag outside ``tags`` or something that is no person, all that
     it emitted for the record is discarded, and the message goes to ``failures`` with the error.
     Invalid messages go to ``quarantine``. Neither stops the stream.
+
+    A function may emit far more than it is given, so a batch is not cached. The outcomes wait in
+    files until all outputs are written, and the invalid messages take a second pass over the batch.
     """
 
     def __init__(
@@ -48,6 +50,7 @@ class FunctionRouter(StreamJob):
     ):
         super().__init__(spark, f"{folder}/checkpoint/function")
         self._function = _checked(function, frozenset(tags))
+        self._staging = f"{folder}/_staging"
         self.outputs = AppendTable(spark, f"{folder}/emitted", _OUTPUTS, partition_by="output")
         self.failures = AppendTable(spark, f"{folder}/failed", _FAILURES)
         self.quarantine = Quarantine(spark, f"{folder}/quarantine")
@@ -58,14 +61,14 @@ class FunctionRouter(StreamJob):
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         records = accepted(rows).select(*POSITION, "msg_value", *PERSON.names, "branch")
-        outcomes = apply_per_record(records, self._function, _EMISSION, keep=POSITION)
-        with cached(rows), cached(outcomes):
+        applied = apply_per_record(records, self._function, _EMISSION, keep=POSITION)
+        with spooled(applied, self._staging) as outcomes:
             emitted = outcomes.select(*POSITION, F.posexplode("rows"))
             emitted = emitted.selectExpr(*POSITION, "col.tag", "pos + 1 AS emit_no", "col.person.*")
             emitted = with_output(emitted).withColumn("output", folder_name(F.col("tag")))
             self.outputs.append(emitted, batch.label)
             self.failures.append(failures(outcomes).select("record.*", "error"), batch.label)
-            self.quarantine.append(rejected(rows), batch.label)
+        self.quarantine.append(rejected(rows), batch.label)
 
 
 def _checked(function: TaggingFunction, tags: frozenset[str]) -> RecordFunction:

@@ -4,6 +4,7 @@ import logging
 from collections import Counter
 from contextlib import contextmanager
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -100,3 +101,27 @@ def test_a_callers_function_feeds_tagged_outputs_and_its_failures_are_kept(spark
     errors = bag(job.failures.read().selectExpr("msg_value", "substring_index(error, ':', 1)"))
     assert errors == Counter([(values[2], "AttributeError"), (values[3], "ValueError")])
     assert bag(job.quarantine.read(), "msg_value") == {("torn",): 1}
+
+
+def test_a_function_runs_once_per_record_and_its_batch_is_not_cached(spark, folder, inbox):
+    context = spark.sparkContext
+    calls, n_cached = context.accumulator(0), []
+
+    def function(record):
+        calls.add(1)
+        return [("copy", record)] * int(record["uid"])
+
+    job = FunctionRouter(spark, folder, function, tags=["copy"])
+    append, before = job.failures.append, set(context._jsc.getPersistentRDDs())
+
+    def look_and_append(rows, label):
+        n_cached.append(len(set(context._jsc.getPersistentRDDs()) - before))
+        append(rows, label)
+
+    job.failures.append = look_and_append
+    values = [person("500"), person("no number"), None]
+    job.run(inbox.deliver(*(message(*pair) for pair in enumerate(values))))
+    assert n_cached == [0] and calls.value == 2
+    assert not list(Path(folder, "_staging").iterdir())
+    tables = job.outputs, job.failures, job.quarantine
+    assert [table.read().count() for table in tables] == [500, 1, 1]
