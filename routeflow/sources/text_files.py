@@ -5,6 +5,7 @@ Lines end at CRLF, LF or CR, and one byte-order mark at the start of a file is d
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -15,7 +16,7 @@ from routeflow.functions.paths import decoded_path
 from routeflow.operators.lookup import Lookup
 from routeflow.session import cached, configured, quick_listing
 from routeflow.sources.topics import file_stream
-from routeflow.storage import literal
+from routeflow.storage import FileSystem, literal
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _BLOCK = ["file_path", "block_start"]
@@ -24,14 +25,30 @@ _BLOCK = ["file_path", "block_start"]
 # tasks a few tiny files each, and packs the large files together.
 SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
 
+# A stream walks its folders twice, and then looks up each file of a batch. A job that lists them
+# sends back several hundred bytes per file every time. One request lists a whole folder, so a job
+# pays off only for very many paths. Block locations are left out, as parsing outweighs reading.
+LEAN_LISTING = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": 1000,
+    "spark.sql.sources.ignoreDataLocality": "true",
+}
 
-def stream_text_files(spark: SparkSession, folder: str) -> DataFrame:
+
+def stream_text_files(
+    spark: SparkSession, folder: str, files_per_batch: int = 100_000
+) -> DataFrame:
     """Each line of each file under ``folder``, at any depth. A file is never split over batches.
 
     The columns are file_path, block_start, written_at (when the file last changed) and line_text.
+    A backlog of more than ``files_per_batch`` files is worked off in several batches, each no
+    larger than that many files of its average size.
     """
-    reader = file_stream(spark).option("recursiveFileLookup", "true")
-    with configured(spark, quick_listing(spark)):
+    n_files, n_bytes = FileSystem(spark, folder).usage(folder)
+    max_bytes = math.inf
+    if n_files > files_per_batch:
+        max_bytes = max(n_bytes * files_per_batch // n_files, 1)
+    reader = file_stream(spark, max_bytes).option("recursiveFileLookup", "true")
+    with configured(spark, quick_listing(spark) | LEAN_LISTING):
         lines = reader.text(literal(folder))
     return lines.select(
         decoded_path(F.col("_metadata.file_path")).alias("file_path"),

@@ -6,6 +6,7 @@ Both readers give the columns of ``schemas.MESSAGES``, so every job runs on eith
 from __future__ import annotations
 
 import json
+import math
 import posixpath
 from collections.abc import Mapping
 
@@ -33,9 +34,10 @@ def bytes_per_batch(spark: SparkSession) -> int:
     return _tasks_per_batch(spark) * bytes_per_task
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
+def file_stream(spark: SparkSession, max_bytes: float = math.inf) -> DataStreamReader:
     """A reader that takes files in bounded batches and, unlike the default, skips none for age."""
-    return spark.readStream.options(maxFileAge="100000d", maxBytesPerTrigger=bytes_per_batch(spark))
+    n_bytes = min(bytes_per_batch(spark), max_bytes)
+    return spark.readStream.options(maxFileAge="100000d", maxBytesPerTrigger=n_bytes)
 
 
 def read_folder_topic(spark: SparkSession, path: str, schema: str = MESSAGES) -> DataFrame:

@@ -35,6 +35,13 @@ class FileSystem:
         """The bytes in a file, or in all files under a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
+    def usage(self, folder: str) -> tuple[int, int]:
+        """The number of files under a folder and their bytes; zeros if it does not exist."""
+        if not self.exists(folder):
+            return 0, 0
+        summary = self._fs.getContentSummary(self._path(folder))
+        return summary.getFileCount(), summary.getLength()
+
     def make_folder(self, path: str) -> None:
         if not self._fs.mkdirs(self._path(path)):
             raise OSError(f"could not create {path}")

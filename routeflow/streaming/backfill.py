@@ -10,7 +10,7 @@ from routeflow.operators.routing import with_fixed_window
 from routeflow.settings import DEFAULT_SETTINGS, RouteSettings
 from routeflow.sinks.tables import AppendTable
 from routeflow.sinks.window_files import BranchFiles, WindowFiles
-from routeflow.sources.text_files import SMALL_FILES, numbered
+from routeflow.sources.text_files import LEAN_LISTING, SMALL_FILES, numbered
 from routeflow.streaming.job import Batch, StreamJob
 
 _ORIGIN = "file_path string, line_no bigint, window_start timestamp"
@@ -25,7 +25,7 @@ class ArchiveBackfill(StreamJob):
     ``trace`` the table ``routed`` does, at the price of writing every good line twice.
     """
 
-    scan_settings = SMALL_FILES
+    scan_settings = SMALL_FILES | LEAN_LISTING
 
     def __init__(
         self,
