@@ -28,15 +28,16 @@ UNDETERMINED = "und"
 
 # Short texts vary more, so they are calibrated apart, in classes divided at these lengths.
 _LENGTH_CLASSES = np.array([32, 128, 512, 2048])
-_STEPS_PER_BIT, _N_STEPS = 32, 512
+_STEPS_PER_BIT = 32
 _IDENTIFIED = "lang_pred string, score double, entropy double, fit double, rejected boolean"
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """``n_worse[language, length class, step]`` counts the calibration texts whose cross-entropy
-    under their own language reached that step. ``entries`` is the table of the whole models, or
-    None if they are ``held`` whole in memory.
+    under their own language reached that step. Its last step is one that none reached, and so
+    stands for all later ones. ``entries`` is the table of the whole models, or None if they are
+    ``held`` whole in memory.
     """
 
     held: HeldModels
@@ -107,6 +108,7 @@ class LanguageIdentifier:
         # Grams overlap, so about one in ``order`` is a fresh piece of evidence.
         scores = 1 / np.exp2((least - entropies) * lengths / self.order).sum(axis=0)
         classes, steps = _cells(least, lengths)
+        steps = np.minimum(steps, self.n_worse.shape[-1] - 1)
         fits = (1 + self.n_worse[best, classes, steps]) / (1 + self.n_worse[best, classes, 0])
 
         has_letter = np.asarray(pc.match_substring_regex(texts, r"\pL")) & (lengths > 0)
@@ -155,11 +157,23 @@ def _rare_bits(docs: DataFrame, entries: DataFrame, held: HeldModels) -> DataFra
 
     texts = docs.select(_digest().alias("digest"), whole_text().alias("text"))
     rare = map_batches(texts, find, "digest binary, grams array<string>").where("size(grams) > 0")
-    rare = materialize(rare.distinct(), "rare").select("digest", F.explode("grams").alias("gram"))
-    priced = Lookup(stored_bits(rare, entries, held)).join(rare, ["gram"])
-    # Decimals add up alike in any order, so reruns agree and ties between languages stay ties.
-    sums = (F.sum(F.col("bits")[n].cast("decimal(18, 14)")) for n in range(len(held.languages)))
-    return priced.groupBy("digest").agg(F.array(*sums).cast("array<double>").alias("bits"))
+    # Copies become one only after summing, which saves a shuffle of the lists of grams.
+    rare = materialize(rare.withColumn("row", F.monotonically_increasing_id()), "rare")
+    uses = rare.select("row", F.explode("grams").alias("gram"))
+    priced = Lookup(stored_bits(uses, entries, held)).join(uses, ["gram"])
+    sums = (_stable_sum(F.col("bits")[n]) for n in range(len(held.languages)))
+    by_row = priced.groupBy("row").agg(F.array(*sums).alias("bits"))
+    return rare.select("row", "digest").join(by_row, "row").drop("row").distinct()
+
+
+def _stable_sum(bits: Column) -> Column:
+    """Integers add up alike in any order, so copies agree and ties between languages stay ties.
+
+    The unit is 2**-48 bits. High and low digits are added apart, lest a long text overflow them.
+    """
+    units = (bits * 2.0**48).cast("long")
+    high, low = F.sum(F.shiftright(units, 24)), F.sum(units.bitwiseAND(2**24 - 1))
+    return high / 2.0**24 + low / 2.0**48
 
 
 def _with_rare_bits(docs: DataFrame, name: str, tables: list[DataFrame]) -> DataFrame:
@@ -174,9 +188,11 @@ def _with_rare_bits(docs: DataFrame, name: str, tables: list[DataFrame]) -> Data
 def _entropy_histogram(
     known: DataFrame, judges: list[HeldModels], languages: list[str]
 ) -> np.ndarray:
-    """Each text is scored by its own language's model among the ``judges`` of its half."""
+    """Each text is scored by its own language's model among the ``judges`` of its half.
+
+    The steps go up to that of the most surprising text, and an empty one follows.
+    """
     shared = known.sparkSession.sparkContext.broadcast(judges)
-    n_texts = np.zeros((len(languages), len(_LENGTH_CLASSES) + 1, _N_STEPS), np.int64)
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for lang, half, rows in _by_language(batches):
@@ -187,8 +203,11 @@ def _entropy_histogram(
                 yield np.full(len(steps), languages.index(lang)), classes, steps
 
     cells = map_batches(known, locate, "language int, length_class int, step int")
-    *cell, counts = cells.groupBy(*cells.columns).count().toArrow().columns
-    n_texts[tuple(axis.to_numpy() for axis in cell)] = counts.to_numpy()
+    filled = cells.groupBy(*cells.columns).count().toArrow()
+    numbers, classes, steps, counts = (column.to_numpy() for column in filled.columns)
+    n_steps = steps.max(initial=0) + 2
+    n_texts = np.zeros((len(languages), len(_LENGTH_CLASSES) + 1, n_steps), np.int64)
+    n_texts[numbers, classes, steps] = counts
     return n_texts
 
 
@@ -205,8 +224,7 @@ def _cross_entropies(
 
 
 def _cells(entropies: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    steps = np.minimum(entropies * _STEPS_PER_BIT, _N_STEPS - 1).astype(int)
-    return np.searchsorted(_LENGTH_CLASSES, lengths), steps
+    return np.searchsorted(_LENGTH_CLASSES, lengths), (entropies * _STEPS_PER_BIT).astype(int)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,6 +75,16 @@ def test_the_memory_bound_changes_no_result(spark, either_join, max_grams):
     ]
 
 
+def test_copies_of_a_long_text_are_scored_by_joins_as_by_the_textbook_formula(spark):
+    training, text = prose(1, 30), prose(2, 20_000, "bb")
+    model = LanguageIdentifier.fit(documents(spark, [training], ["aa"]), order=3, max_grams=1)
+    counts, uses = Counter(trigrams(training)), Counter(trigrams(text))
+    bits = sum(-n * math.log2(textbook_chance(gram, counts)) for gram, n in uses.items())
+    rows = dicts(model.identify(documents(spark, [text] * 3, ids=[0, 0, None])))
+    assert [row["entropy"] for row in rows] == [rows[0]["entropy"]] * 3
+    assert rows[0]["entropy"] == pytest.approx(bits / uses.total(), rel=1e-12)
+
+
 def test_an_unknown_language_is_rejected_and_few_genuine_texts_are(spark, identifier):
     langs = random.Random(5).choices(["aa", "bb", "cc"], k=900)
     docs = documents(spark, [prose(-n - 0.5, 40, lang) for n, lang in enumerate(langs)], langs)
@@ -85,6 +95,21 @@ def test_an_unknown_language_is_rejected_and_few_genuine_texts_are(spark, identi
     assert all(row["rejected"] for row in rows if row["lang"] == "cc")
 
 
+def test_calibration_tells_texts_apart_however_surprising_they_are(spark):
+    def letters(seed, codes):
+        return "".join(map(chr, random.Random(seed).choices(codes, k=100)))
+
+    # Made up for the test: random letters of two very large alphabets.
+    han, hangul = range(0x20000, 0x20000 + 40_000), range(0xAC00, 0xAC00 + 11_000)
+    training = documents(spark, [letters(n, han) for n in range(400)], ["zh"] * 400)
+    unseen = documents(spark, [letters(400, han), letters(401, hangul)])
+    rows = by_id(LanguageIdentifier.fit(training).identify(unseen))
+    genuine, foreign = rows[0], rows[1]
+    assert 16 < genuine["entropy"] < foreign["entropy"]
+    assert (foreign["fit"], foreign["rejected"]) == (1 / 401, True)
+    assert genuine["fit"] < 1 and not genuine["rejected"]
+
+
 def test_odd_rows(spark, identifier):
     assert list(identifier.models) == ["aa", "bb"]
     rows = on_odd_rows(spark, identifier.identify)
